@@ -44,6 +44,7 @@ _TYPES = {
     "rejected_rows": _LONG,
     "revision": _INT,
     "row_idx": _LONG,
+    "rule_no": _INT,
     "saved_at": _TIME,
     "sheet_row": _INT,
     "target": _DOUBLE,
