@@ -15,7 +15,7 @@ from fieldtally.functions.dates import month_label, month_number
 from fieldtally.functions.numbers import from_log
 from fieldtally.functions.text import text_array
 from fieldtally.operators.progress import monthly_series
-from fieldtally.runtime import materialize
+from fieldtally.runtime import checkpoint
 from fieldtally.schemas import NATIONAL_KEY
 
 MEDIAN_LENGTHS = (3, 5, 7, 9, 11, 15)
@@ -30,7 +30,7 @@ def forecast_totals(clean: DataFrame, registry: DataFrame, calendar: Sequence[st
     """
     calendar = sorted(calendar) if len(calendar) >= 2 * horizon else []
     months, earlier = text_array(calendar), len(calendar) - horizon
-    series = materialize(
+    series = checkpoint(
         monthly_series(clean, registry.select("indicator_code"), calendar)
         .withColumn("position", F.array_position(months, F.col("report_month")).cast("int"))
         .withColumn("known", F.expr(f"bool_or(reported AND position <= {earlier}) OVER (PARTITION BY indicator_code)"))
@@ -44,7 +44,7 @@ def forecast_totals(clean: DataFrame, registry: DataFrame, calendar: Sequence[st
         "log1p(actual_value) AS y",
     ).where("position <= cutoff")
 
-    trials = materialize(_trials(_with_growth(histories), horizon))
+    trials = checkpoint(_trials(_with_growth(histories), horizon))
     losses = trials.groupBy("kind", "length").agg(F.round(F.sum("loss"), 6).alias("loss"))
     best = losses.groupBy("kind").agg(F.min(F.struct("loss", "length"))["length"].alias("length"))
     step = F.col("step")

@@ -1,57 +1,65 @@
 """Proposing a figure for rows whose value is not a number.
 
 On a log scale a value is modelled as a sum of effects: of its indicator, its team, the two together,
-its breakdowns and its month. Each effect is the mean of what the earlier ones leave unexplained,
-shrunk toward zero where there are few rows. An unseen team or indicator simply has no effect.
+its breakdowns and its indicator's month. Each effect is the mean of what the earlier ones leave
+unexplained, shrunk toward zero where there are few rows. An unseen team or indicator has no effect.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import from_log
-from fieldtally.operators.frames import join_matching_nulls
-from fieldtally.runtime import materialize
-from fieldtally.schemas import BREAKDOWNS, MART_KEY, NATIONAL_KEY, OBSERVATION, ROW
+from fieldtally.operators.validation import fails_exactly
+from fieldtally.runtime import checkpoint, materialize
+from fieldtally.schemas import BREAKDOWNS, NATIONAL_KEY, ROW
 from fieldtally.settings import Rule
 
-PAIR = ["team", "indicator_code"]
-# Indicators are fitted again after teams, since an indicator of large teams at first looks large itself.
-SIZE_EFFECTS = (["indicator_code"], ["team"], ["indicator_code"], PAIR)
-DETAIL_EFFECTS = (BREAKDOWNS, ["report_month"], NATIONAL_KEY)
+# The factors and their columns. A factor's levels are hashed, which keeps its table small and its join fast.
+FACTORS = {
+    "by_indicator": ["indicator_code"],
+    "by_team": ["team"],
+    "by_pair": ["team", "indicator_code"],
+    "by_breakdown": BREAKDOWNS,
+    "by_month": NATIONAL_KEY,
+}
+SIZE_FACTORS = ["by_indicator", "by_team", "by_pair"]
+DETAIL_FACTORS = ["by_breakdown", "by_month"]
 
 
 @dataclass(frozen=True)
 class ValueModel:
-    """An overall mean and tables of effects, each with its key columns and `effect`."""
+    """An overall mean and, for each factor, a table of its levels with their `effect`."""
 
     mean: float
-    effects: list[DataFrame]
-
-    def with_log_estimate(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("fitted", F.lit(self.mean))
-        for effect in self.effects:
-            rows = _add_effect(rows, effect)
-        return rows
+    effects: dict[str, DataFrame]
 
     def estimate(self, rows: DataFrame) -> DataFrame:
         """Add `estimate`, from the row's month, team, indicator and breakdowns."""
-        return self.with_log_estimate(rows).withColumn("estimate", from_log(F.col("fitted"))).drop("fitted")
+        fitted = self.with_fitted(_with_factors(rows))
+        return fitted.select(*rows.columns, from_log(F.col("fitted")).alias("estimate"))
+
+    def with_fitted(self, levels: DataFrame) -> DataFrame:
+        levels = levels.withColumn("fitted", F.lit(self.mean))
+        for factor, effect in self.effects.items():
+            joined = levels.join(effect, factor, "left")
+            levels = joined.withColumn("fitted", F.expr("fitted + coalesce(effect, 0)")).drop("effect")
+        return levels
 
 
 def fit_value_model(clean: DataFrame) -> ValueModel:
     """Learn from accepted rows in two passes. All effects are fitted on aggregates of them."""
-    logs = clean.select(*OBSERVATION, F.log1p("value").alias("y"))
+    logs = _with_factors(clean).select(*FACTORS, F.log1p("value").alias("y"))
     # A pair's weight levels off, so that one huge feed does not set an indicator's size for all teams.
-    pairs = materialize(logs.groupBy(*PAIR).agg(F.avg("y").alias("y"), F.expr("least(count(*), 50)").alias("weight")))
-    mean = pairs.agg(F.zeroifnull(F.avg("y"))).first()[0]
-    sizes = ValueModel(mean, _fit_effects(pairs.withColumn("fitted", F.lit(mean)), SIZE_EFFECTS, prior_rows=2))
+    pairs = checkpoint(logs.groupBy(*SIZE_FACTORS).agg(F.expr("avg(y) AS y"), F.expr("least(count(*), 50) AS weight")))
+    sizes = _fit(pairs, pairs.agg(F.zeroifnull(F.avg("y"))).first()[0], SIZE_FACTORS, prior_rows=2)
     # Clipping keeps a figure with three zeros too many from dragging its whole month along.
-    clipped = F.expr("greatest(-1, least(1, y - fitted))")
-    cells = sizes.with_log_estimate(logs).groupBy(*MART_KEY).agg(F.avg(clipped).alias("y"), F.count("*").alias("weight"))
-    details = _fit_effects(materialize(cells).withColumn("fitted", F.lit(0.0)), DETAIL_EFFECTS, prior_rows=8)
-    return ValueModel(mean, sizes.effects + details)
+    unexplained = F.expr("avg(greatest(-1, least(1, y - fitted))) AS y")
+    cells = checkpoint(sizes.with_fitted(logs).groupBy(*DETAIL_FACTORS).agg(unexplained, F.count("*").alias("weight")))
+    details = _fit(cells, 0.0, DETAIL_FACTORS, prior_rows=8)
+    return ValueModel(sizes.mean, sizes.effects | details.effects)
 
 
 def estimate_missing_values(screened: DataFrame, hold_out_every: int = 5) -> DataFrame:
@@ -60,24 +68,22 @@ def estimate_missing_values(screened: DataFrame, hold_out_every: int = 5) -> Dat
     `screened` are rows scored by the error rules. `kind` is 'missing' or 'holdout', and the model
     learns from the accepted rows whose position is not a multiple of `hold_out_every`.
     """
-    kind = F.expr(f"""
-        CASE WHEN failed_rules = array({Rule.MISSING_VALUE:d}, {Rule.NOT_NUMERIC:d}) THEN 'missing'
-             WHEN accepted AND row_idx % {hold_out_every} = 0 THEN 'holdout'
-             WHEN accepted THEN 'training' END""")
-    rows = screened.withColumn("kind", kind)
-    model = fit_value_model(rows.where("kind = 'training'"))
-    return model.estimate(rows.where("kind != 'training'")).select(*ROW, "kind", "value", "estimate")
-
-
-def _fit_effects(cells: DataFrame, keys_in_order: tuple[list[str], ...], prior_rows: float) -> list[DataFrame]:
-    shrunk_mean = F.expr(f"sum(weight * (y - fitted)) / (sum(weight) + {prior_rows})")
-    effects = []
-    for keys in keys_in_order:
-        effects.append(materialize(cells.groupBy(*keys).agg(shrunk_mean.alias("effect"))))
-        cells = _add_effect(cells, effects[-1])
-    return effects
-
-
-def _add_effect(rows: DataFrame, effect: DataFrame) -> DataFrame:
-    joined = join_matching_nulls(rows, effect, effect.columns[:-1], "left")
-    return joined.withColumn("fitted", F.expr("fitted + coalesce(effect, 0)")).drop("effect")
+    accepted, held_out = F.col("accepted"), F.col("row_idx") % hold_out_every == 0
+    model = fit_value_model(screened.where(accepted & ~held_out))
+    wanted = screened.where((accepted & held_out) | fails_exactly(Rule.MISSING_VALUE, Rule.NOT_NUMERIC))
+    kind = F.when(F.isnull("value"), "missing").otherwise("holdout")
+    return model.estimate(wanted).select(*ROW, kind.alias("kind"), "value", "estimate")
+
+
+def _with_factors(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({factor: F.xxhash64(*columns) for factor, columns in FACTORS.items()})
+
+
+def _fit(cells: DataFrame, mean: float, factors: Sequence[str], prior_rows: float) -> ValueModel:
+    """Fit one factor after the other to cells that have a mean `y` and a `weight`."""
+    shrunk_mean = F.expr(f"sum(weight * (y - fitted)) / (sum(weight) + {prior_rows}) AS effect")
+    model = ValueModel(mean, {})
+    for factor in factors:
+        effect = materialize(model.with_fitted(cells).groupBy(factor).agg(shrunk_mean))
+        model = ValueModel(mean, model.effects | {factor: effect})
+    return model

@@ -9,8 +9,8 @@ from fieldtally.functions.text import is_blank
 from fieldtally.models.allocation import GENDERS
 from fieldtally.operators.months import batch_months, in_months
 from fieldtally.operators.standardize import standardize
-from fieldtally.operators.validation import validate
-from fieldtally.runtime import materialize
+from fieldtally.operators.validation import fails_any, validate
+from fieldtally.runtime import checkpoint
 from fieldtally.schemas import FILE
 from fieldtally.settings import DEFAULTS, Rule, Settings
 
@@ -32,7 +32,7 @@ def file_features(rows: DataFrame, registry: DataFrame, settings: Settings = DEF
     rules = {rule for fault in FAULTS for rule in fault}
     checked = validate(standardize(rows, settings), registry, settings, rules).rows
     signs = [
-        *[F.arrays_overlap("failed_rules", F.lit([int(rule) for rule in fault])) for fault in FAULTS],
+        *[fails_any(*fault) for fault in FAULTS],
         ~F.coalesce(F.col("gender").isin(*GENDERS), F.lit(False)),
         is_blank(F.col("age_band")),
     ]
@@ -69,7 +69,7 @@ def backtest_risk(
     """
     labels = resubmitted.select(*FILE).distinct().withColumn("resubmitted", F.lit(True))
     features = file_features(in_months(rows, batch_months(resubmitted)), registry, settings)
-    files = materialize(features.join(labels, FILE, "left").fillna({"resubmitted": False}))
+    files = checkpoint(features.join(labels, FILE, "left").fillna({"resubmitted": False}))
     months = batch_months(files)
     training, held_out = in_months(files, months[:-held_out_months]), in_months(files, months[-held_out_months:])
     return score_risk(training, held_out).select(*FILE, "resubmitted", "risk")

@@ -69,3 +69,11 @@ def reconcile(raw: DataFrame, clean: DataFrame, exceptions: DataFrame, mart: Dat
         "clean_value",
         "mart_value",
     )
+
+
+def damaged_months(audit: DataFrame) -> DataFrame:
+    """The rows of `reconcile` that sound layers cannot give."""
+    return audit.where("""
+        raw_rows != clean_rows + rejected_rows
+        OR unexplained_rows + clean_null_rows + repeated_mart_keys > 0
+        OR abs(clean_value - mart_value) > 1e-9 * abs(clean_value)""")

@@ -7,7 +7,7 @@ grows with the logarithm of a chain's length, and no step adds links or gathers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.runtime import materialize
+from fieldtally.runtime import checkpoint
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -17,15 +17,15 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(edges.where("node != root").distinct())
+    edges = checkpoint(edges.where("node != root").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = checkpoint(_small_star(_large_star(edges)))
     return edges
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     """Stored, so that the join on it is a plain one in which Spark can split a hub's links."""
-    return materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
+    return checkpoint(edges.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,45 +1,9 @@
 """Observations that were sent more than once."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators.blocks import by_file_length, with_block
-from fieldtally.operators.frames import join_matching_nulls
-from fieldtally.schemas import FILE, OBSERVATION
-from fieldtally.settings import DEFAULTS, Settings
-
-KEY_IN_FILE = [*FILE, *OBSERVATION]
-
-
-def with_first_position(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add `first_row_idx`, the lowest position of the row's observation key in its file."""
-    long = partial(first_position_in_long_files, settings=settings)
-    return by_file_length(raw, settings.block_rows, first_position_in_short_files, long)
-
-
-def first_position_in_short_files(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("first_row_idx", F.min("row_idx").over(Window.partitionBy(*KEY_IN_FILE)))
-
-
-def first_position_in_long_files(raw: DataFrame, settings: Settings) -> DataFrame:
-    """Reduce each block to one row per key first, so that a key on every line still spreads out."""
-    blocked = with_block(raw, settings.block_rows)
-    all_blocks = Window.partitionBy(*KEY_IN_FILE)
-    repeated = (
-        blocked.groupBy(*KEY_IN_FILE, "block")
-        .agg(
-            F.min(F.min("row_idx")).over(all_blocks).alias("first_row_idx"),
-            F.sum(F.count("*")).over(all_blocks).alias("occurrences"),
-        )
-        .where("occurrences > 1")
-    )
-    return (
-        join_matching_nulls(blocked, repeated.hint("merge"), [*KEY_IN_FILE, "block"], "left")
-        .withColumn("first_row_idx", F.coalesce("first_row_idx", "row_idx"))
-        .drop("block", "occurrences")
-    )
+from fieldtally.schemas import KEY_IN_FILE, OBSERVATION
 
 
 def repeated_keys(raw: DataFrame) -> DataFrame:

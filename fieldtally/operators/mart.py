@@ -12,6 +12,11 @@ def mart_totals(clean: DataFrame) -> DataFrame:
     return clean.groupBy(*MART_KEY).agg(total("value").alias("actual_value"))
 
 
+def folder_subtotals(clean: DataFrame) -> DataFrame:
+    """Condense accepted rows to one per month folder and mart key. They give the same mart."""
+    return clean.groupBy("batch_month", *MART_KEY).agg(total("value").alias("value"))
+
+
 def national_totals(clean: DataFrame) -> DataFrame:
     """Sum accepted values by month and indicator."""
     return clean.groupBy(*NATIONAL_KEY).agg(total("value").alias("actual_value"))

@@ -6,7 +6,7 @@ All numbers of a file count, whatever their indicator, including negative and re
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.blocks import by_file_length, join_on_file
@@ -22,10 +22,10 @@ def outlier_bounds(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per file: its count of numbers `n`, the exact `q1` and `q3`, and `upper_bound`."""
 
     def of_short_files(rows: DataFrame) -> DataFrame:
-        statistics = [aggregate.alias(name) for name, aggregate in _file_statistics().items()]
-        return _with_bound(rows.groupBy(*FILE).agg(*statistics), settings)
+        statistics = [aggregate.alias(name) for name, aggregate in file_statistics().items()]
+        return with_bound(rows.groupBy(*FILE).agg(*statistics), settings)
 
-    of_long_files = partial(_bounds_of_long_files, settings=settings)
+    of_long_files = partial(bounds_of_long_files, settings=settings)
     bounds = by_file_length(raw, settings.block_rows, of_short_files, of_long_files)
     return bounds.select(*FILE, "n", "q1", "q3", "upper_bound")
 
@@ -41,7 +41,7 @@ def estimated_outlier_bounds(raw: DataFrame, settings: Settings = DEFAULTS, accu
         F.percentile_approx("value", QUARTILES, accuracy).alias("quartiles"),
     )
     # Sketches depend on the order in which they merge, so the estimates are fixed before counting.
-    bounds = materialize(_with_bound(sketched, settings).where("upper_bound IS NOT NULL"))
+    bounds = materialize(with_bound(sketched, settings).where("upper_bound IS NOT NULL"))
     return (
         join_on_file(raw, bounds, "inner", settings.block_rows)
         .groupBy(*bounds.columns)
@@ -49,18 +49,6 @@ def estimated_outlier_bounds(raw: DataFrame, settings: Settings = DEFAULTS, accu
     )
 
 
-def bound_in_short_files(raw: DataFrame, settings: Settings) -> DataFrame:
-    """Add the file's `upper_bound` to each row, and whether all its rows hold whole numbers."""
-    whole_file = Window.partitionBy(*FILE)
-    statistics = {name: aggregate.over(whole_file) for name, aggregate in _file_statistics().items()}
-    return _with_bound(raw.withColumns(statistics), settings)
-
-
-def bound_in_long_files(raw: DataFrame, settings: Settings) -> DataFrame:
-    """The same as `bound_in_short_files`, without gathering a file in one task."""
-    return join_on_file(raw, materialize(_bounds_of_long_files(raw, settings)), "inner", settings.block_rows)
-
-
 def ranked_values(raw: DataFrame) -> DataFrame:
     """One row per file and distinct value, with the positions it takes in the file's sorted numbers.
 
@@ -96,17 +84,20 @@ def _all_whole() -> Column:
     return F.expr("bool_and(value IS NOT NULL AND value = rint(value))")
 
 
-def _file_statistics() -> dict[str, Column]:
+def file_statistics() -> dict[str, Column]:
+    """The aggregates that `with_bound` needs. They hold a file's values in memory, so only for short files."""
     return {"n": F.count("value"), "quartiles": F.percentile("value", QUARTILES), "all_whole": _all_whole()}
 
 
-def _with_bound(statistics: DataFrame, settings: Settings) -> DataFrame:
+def with_bound(statistics: DataFrame, settings: Settings) -> DataFrame:
+    """Turn `n` and `quartiles` into `q1`, `q3` and `upper_bound`, which is null with too few numbers."""
     q1, q3 = F.get("quartiles", 0), F.get("quartiles", 1)
     bound = F.when(F.col("n") >= settings.outlier_min_values, upper_bound(q1, q3, settings))
     return statistics.withColumns({"q1": q1, "q3": q3, "upper_bound": bound}).drop("quartiles")
 
 
-def _bounds_of_long_files(raw: DataFrame, settings: Settings) -> DataFrame:
+def bounds_of_long_files(raw: DataFrame, settings: Settings) -> DataFrame:
+    """One row per file, as from `file_statistics` and `with_bound`, for files of any length."""
     quartiles = interpolated_quartiles(F.col("total_copies"), ranked_value_at)
     statistics = (
         ranked_values(raw)
@@ -114,4 +105,4 @@ def _bounds_of_long_files(raw: DataFrame, settings: Settings) -> DataFrame:
         .agg(F.array(*quartiles).alias("quartiles"), _all_whole().alias("all_whole"))
         .withColumnRenamed("total_copies", "n")
     )
-    return _with_bound(statistics, settings)
+    return with_bound(statistics, settings)

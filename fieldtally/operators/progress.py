@@ -10,6 +10,7 @@ from fieldtally.functions.numbers import progress, total
 from fieldtally.functions.text import text_array
 from fieldtally.operators.mart import national_totals
 from fieldtally.operators.running import with_running_totals
+from fieldtally.operators.validation import fails_any
 from fieldtally.schemas import BREAKDOWNS, NATIONAL_KEY
 from fieldtally.settings import Rule
 
@@ -84,8 +85,7 @@ def breakdown_slices(clean: DataFrame) -> DataFrame:
 
 def warned_shares(scored: DataFrame, registry: DataFrame) -> DataFrame:
     """Split each national total into duplicates, outliers and the rest, from fully validated rows."""
-    duplicate = F.array_contains("failed_rules", int(Rule.DUPLICATE))
-    outlier = F.array_contains("failed_rules", int(Rule.OUTLIER))
+    duplicate, outlier = fails_any(Rule.DUPLICATE), fails_any(Rule.OUTLIER)
     pieces = {
         "actual_value": total("value"),
         "duplicate_value": total("value", duplicate),

@@ -11,7 +11,7 @@ from fieldtally.operators.rules import checks
 from fieldtally.operators.running import with_running_totals
 from fieldtally.operators.standardize import standardize
 from fieldtally.operators.validation import accepted_rows, by_rule, validate, with_given_cells
-from fieldtally.runtime import materialize
+from fieldtally.runtime import checkpoint
 from fieldtally.schemas import BREAKDOWNS, CELLS, FILE, NATIONAL_KEY
 from fieldtally.settings import DEFAULTS, Rule, Settings
 
@@ -40,10 +40,11 @@ def frequent_offenders(
 ) -> DataFrame:
     """Per field, the cell texts that fail validation most often, exactly as they were submitted."""
     raw = standardize(with_given_cells(rows), settings)
-    log = validate(raw, registry, settings, SPELLING_RULES).exceptions("given")
-    cell_text = by_rule({rule: F.col(f"given.{checks(settings)[rule].field}") for rule in SPELLING_RULES})
+    given = {rule: f"given_{checks(settings)[rule].field}" for rule in SPELLING_RULES}
     counts = (
-        log.withColumn("cell_text", cell_text)
+        validate(raw, registry, settings, SPELLING_RULES)
+        .exceptions(*given.values())
+        .withColumn("cell_text", by_rule({rule: F.col(name) for rule, name in given.items()}))
         .where("cell_text IS NOT NULL")
         .groupBy("field", "cell_text")
         .agg(F.count("*").alias("row_count"), F.count_distinct(*FILE).alias("file_count"))
@@ -61,7 +62,7 @@ def team_scorecard(scored: DataFrame) -> DataFrame:
         "errors": F.sum("errors"),
         "warnings": F.sum("warnings"),
     }
-    cards = materialize(
+    cards = checkpoint(
         scored.groupBy("batch_month", "team")
         .agg(F.count_distinct("source_file").alias("files_sent"), *[n.alias(name) for name, n in counts.items()])
         .withColumn("faultless_share", F.expr("faultless_rows / raw_rows"))

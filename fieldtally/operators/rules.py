@@ -52,7 +52,7 @@ def checks(settings: Settings) -> dict[Rule, Check]:
             "region", ~region.isin("", *settings.valid_regions), F.format_string(INVALID_REGION, region)
         ),
         Rule.DATE_SHAPE: Check("submitted_on", ~has_date_shape(F.col("submitted_on")), F.lit(DATE_SHAPE)),
-        Rule.DUPLICATE: Check("record", F.col("row_idx") > F.col("first_row_idx"), F.lit(DUPLICATE)),
+        Rule.DUPLICATE: Check("record", F.col("is_repeat"), F.lit(DUPLICATE)),
         Rule.OUTLIER: Check("value", value > F.col("upper_bound"), _outlier_issue()),
     }
 

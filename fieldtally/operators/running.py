@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.operators.frames import join_matching_nulls
-from fieldtally.runtime import materialize
+from fieldtally.runtime import checkpoint
 
 
 def with_running_totals(
@@ -19,7 +19,7 @@ def with_running_totals(
     a cut takes over the sums of its other slices.
     """
     # The cuts come from a sample, so they are stored: both passes below must see the same ones.
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id()))
+    sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id()))
 
     slices = Window.partitionBy(*group)
     earlier = slices.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

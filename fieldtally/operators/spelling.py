@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.text import WHITE_SPACE, ascii_lower, ascii_upper, is_blank, strip, without_character
 from fieldtally.operators.components import component_roots
-from fieldtally.runtime import materialize
+from fieldtally.runtime import checkpoint
 
 
 def suggest_codes(rows: DataFrame, registry: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -20,7 +20,7 @@ def suggest_codes(rows: DataFrame, registry: DataFrame, max_distance: int = 2) -
     """
     code = F.col("indicator_code")
     plain = ascii_upper(strip(code))
-    unknown = materialize(
+    unknown = checkpoint(
         rows.groupBy(code)
         .agg(F.count("*").alias("row_count"))
         .where(~is_blank(code))
@@ -55,7 +55,7 @@ def cluster_team_names(rows: DataFrame) -> DataFrame:
     are linked, and a cluster is all that chains of links join.
     """
     team = F.col("team")
-    spellings = materialize(
+    spellings = checkpoint(
         rows.groupBy(team)
         .agg(F.count("*").alias("row_count"))
         .where(~is_blank(team))
@@ -64,7 +64,7 @@ def cluster_team_names(rows: DataFrame) -> DataFrame:
     roots = component_roots(_one_edit_links(spellings.select("node").distinct()))
     members = spellings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     most_rows = F.min(F.struct(-F.col("row_count"), team))["team"]
-    clusters = materialize(members.groupBy("root").agg(most_rows.alias("main_team"), F.count("*").alias("spellings")))
+    clusters = checkpoint(members.groupBy("root").agg(most_rows.alias("main_team"), F.count("*").alias("spellings")))
     return members.join(clusters, "root").select(team, "row_count", "main_team", "spellings")
 
 
@@ -91,7 +91,7 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     )
     inserted = remnants.join(names.selectExpr("node AS remnant"), "remnant", "left_semi").select("node", "remnant")
     # Names with the same gap differ only there. Linking each to the least of them connects them all.
-    shared_gaps = materialize(
+    shared_gaps = checkpoint(
         remnants.groupBy(*gap).agg(F.min("node").alias("least"), F.count("*").alias("names")).where("names > 1")
     )
     replaced = remnants.join(shared_gaps.hint("merge"), gap).select("node", "least")

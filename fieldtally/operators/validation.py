@@ -1,30 +1,34 @@
 """Validating standardized rows, file by file.
 
 Every rule sees every row, also one that another rule rejects, so a row can raise several
-exceptions. Only errors reject a row.
+exceptions. Only errors reject a row. A row's outcome is the integer `faults`, in which bit n is set
+if the row fails rule n.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators import duplicates, outliers
 from fieldtally.operators.blocks import by_file_length
+from fieldtally.operators.file_facts import facts_in_long_files, facts_in_short_files
 from fieldtally.operators.rules import checks
 from fieldtally.operators.standardize import standardize
 from fieldtally.schemas import CELLS, FILE, REQUIRED_TEXT, ROW
 from fieldtally.settings import DEFAULTS, Rule, Settings
 
+# The rules that compare a row with the others of its file.
+FILE_RULES = (Rule.DUPLICATE, Rule.OUTLIER)
+
 
 @dataclass(frozen=True)
 class Validation:
     """The outcome of `validate`.
 
     Attributes:
-        rows: The input rows with `failed_rules`, the ascending numbers of the rules they fail.
+        rows: The input rows with `faults` and the facts about their file that the rules needed.
         columns: The columns of the input.
         rules: The rules that were applied.
         settings: The settings they were applied with.
@@ -37,20 +41,23 @@ class Validation:
 
     def scored(self) -> DataFrame:
         """All rows, with their counts of `errors` and `warnings` and whether they are `accepted`."""
-        rejecting = [rule for rule in self.rules if rule in self.settings.error_rules]
-        failures = errors = F.size("failed_rules")
-        if rejecting != self.rules:
-            errors = F.size(F.array_intersect("failed_rules", _numbers(rejecting)))
-        return self.rows.withColumns({"errors": errors, "warnings": failures - errors, "accepted": errors == 0})
+        rejecting = _bits(self.settings.error_rules)
+        return self.rows.selectExpr(
+            "*",
+            f"bit_count(faults & {rejecting}) AS errors",
+            f"bit_count(faults & ~{rejecting}) AS warnings",
+            f"faults & {rejecting} = 0 AS accepted",
+        )
 
     def clean(self) -> DataFrame:
         """The rows without an error."""
-        return self.scored().where("accepted").select(*self.columns)
+        return self.scored().where("accepted").selectExpr(*self.columns)
 
     def exceptions(self, *extra_columns: str) -> DataFrame:
         """The exception log: one record per row and failed rule."""
         check = checks(self.settings)
-        return self.rows.withColumn("rule_no", F.explode("failed_rules")).select(
+        failures = self.rows.where("faults != 0").withColumn("rule_no", F.explode(_numbers(self.rules)))
+        return failures.where("getbit(faults, rule_no) = 1").select(
             *ROW,
             "rule_no",
             *REQUIRED_TEXT,
@@ -70,17 +77,30 @@ def validate(
     """Apply `rules` to standardized rows, doing only the work that those rules need.
 
     The registry must list each code once, and is needed only for the rule on unknown codes. The
-    rules on duplicates and outliers shuffle the rows; all others also work on a stream.
+    rules on duplicates and outliers share one shuffle. All others need none and work on a stream.
     """
+    if Rule.UNKNOWN_CODE in rules and registry is None:
+        raise ValueError("Checking indicator codes needs the registry")
     rules = sorted(rules)
-    rows = _with_file_facts(raw, settings, rules)
-    if Rule.UNKNOWN_CODE in rules:
-        if registry is None:
-            raise ValueError("Checking indicator codes needs the registry")
-        rows = rows.join(registry.selectExpr("indicator_code", "true AS registered"), "indicator_code", "left")
-    outcomes = [F.when(checks(settings)[rule].fails, int(rule)).otherwise(0) for rule in rules]
-    failed_rules = F.array_remove(F.array(*outcomes), 0) if rules else _numbers([])
-    return Validation(rows.withColumn("failed_rules", failed_rules), raw.columns, rules, settings)
+    file_rules = [rule for rule in rules if rule in FILE_RULES]
+
+    def check_rows(rows: DataFrame) -> DataFrame:
+        if Rule.UNKNOWN_CODE in rules:
+            rows = rows.join(registry.selectExpr("indicator_code", "true AS registered"), "indicator_code", "left")
+        row_rules = [rule for rule in rules if rule not in FILE_RULES]
+        return rows.withColumn("faults", _with_faults(F.lit(0), row_rules, settings)).drop("registered")
+
+    if not file_rules:
+        return Validation(check_rows(raw), raw.columns, rules, settings)
+    # Single rows are checked first, so that the cells which only those checks read stay out of the shuffle.
+    rows = by_file_length(
+        raw,
+        settings.block_rows,
+        short=lambda rows: facts_in_short_files(check_rows(rows), file_rules, settings),
+        long=lambda rows: facts_in_long_files(check_rows(rows), file_rules, settings),
+    )
+    rows = rows.withColumn("faults", _with_faults(F.col("faults"), file_rules, settings))
+    return Validation(rows, raw.columns, rules, settings)
 
 
 def screen(raw: DataFrame, registry: DataFrame, settings: Settings = DEFAULTS) -> Validation:
@@ -94,37 +114,41 @@ def accepted_rows(rows: DataFrame, registry: DataFrame, settings: Settings = DEF
 
 
 def rejected_rows(rows: DataFrame, registry: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The submitted rows with an error, their cells as given and `error_rules` beside them."""
-    screened = screen(standardize(with_given_cells(rows), settings), registry, settings).scored()
-    return screened.where("NOT accepted").select(*ROW, "given.*", F.col("failed_rules").alias("error_rules"))
+    """The submitted rows with an error, their cells as given and the ascending `error_rules` beside them."""
+    screened = screen(standardize(with_given_cells(rows), settings), registry, settings)
+    error_rules = F.filter(_numbers(screened.rules), lambda rule_no: F.getbit("faults", rule_no) == 1)
+    given = [F.col(f"given_{name}").alias(name) for name in CELLS]
+    return screened.rows.where("faults != 0").select(*ROW, *given, error_rules.alias("error_rules"))
 
 
 def with_given_cells(rows: DataFrame) -> DataFrame:
-    """Keep a copy of the submitted text in the struct `given`, which standardizing leaves alone."""
-    return rows.withColumn("given", F.struct(*CELLS))
+    """Keep a copy of each submitted text as `given_<column>`, which standardizing leaves alone."""
+    return rows.selectExpr("*", *[f"{name} AS given_{name}" for name in CELLS])
+
+
+def fails_any(*rules: Rule) -> Column:
+    """Whether a validated row fails at least one of the rules."""
+    return F.expr(f"faults & {_bits(rules)} != 0")
+
+
+def fails_exactly(*rules: Rule) -> Column:
+    """Whether a validated row fails all of the rules and no other that was applied."""
+    return F.expr(f"faults = {_bits(rules)}")
 
 
 def by_rule(choices: Mapping[Rule, Column | str]) -> Column:
     """Pick the column or constant text that belongs to the row's `rule_no`."""
-    return F.coalesce(*[F.when(F.expr(f"rule_no = {int(rule)}"), choice) for rule, choice in choices.items()])
+    return F.elt("rule_no", *[F.lit(choices.get(rule)) for rule in Rule])
 
 
-def _numbers(rules: list[Rule]) -> Column:
-    return F.lit([int(rule) for rule in rules]).cast("array<int>")
+def _bits(rules: Iterable[Rule]) -> int:
+    return sum(1 << rule for rule in rules)
 
 
-def _with_file_facts(raw: DataFrame, settings: Settings, rules: list[Rule]) -> DataFrame:
-    """Add what the rules need to know about the rest of a row's file."""
-    if Rule.OUTLIER not in rules:
-        return duplicates.with_first_position(raw, settings) if Rule.DUPLICATE in rules else raw
-    short = partial(outliers.bound_in_short_files, settings=settings)
-    long = partial(outliers.bound_in_long_files, settings=settings)
-    if Rule.DUPLICATE not in rules:
-        return by_file_length(raw, settings.block_rows, short, long)
-    return by_file_length(
-        raw,
-        settings.block_rows,
-        # In this order both windows share one shuffle and one sort.
-        lambda rows: short(duplicates.first_position_in_short_files(rows.repartition(*FILE))),
-        lambda rows: duplicates.first_position_in_long_files(long(rows), settings),
-    )
+def _numbers(rules: Iterable[Rule]) -> Column:
+    return F.expr(f"array({', '.join(map(str, rules))})")
+
+
+def _with_faults(faults: Column, rules: Iterable[Rule], settings: Settings) -> Column:
+    bits = [F.when(checks(settings)[rule].fails, 1 << rule).otherwise(0) for rule in rules]
+    return reduce(lambda some, other: some.bitwiseOR(other), bits, faults)

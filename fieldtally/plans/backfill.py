@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.audit import layer_counts
-from fieldtally.operators.months import batch_months, month_frame
+from fieldtally.operators.months import batch_months, in_months, month_frame
 from fieldtally.plans.load import Load
 from fieldtally.runtime import run_together
 from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, FINISHED_MONTHS, MART, RAW, Warehouse
@@ -20,7 +20,7 @@ def backfill(
     registry: DataFrame,
     first_month: str,
     last_month: str,
-    months_per_step: int = 6,
+    months_per_step: int = 12,
     should_stop: StopSignal = lambda months: False,
 ) -> bool:
     """Load the month folders from `first_month` to `last_month` that no backfill has finished yet.
@@ -34,22 +34,23 @@ def backfill(
     """
     warehouse = load.warehouse
     finished = batch_months(warehouse.read(FINISHED_MONTHS))
-    in_range = rows.where(F.col("batch_month").between(first_month, last_month))
-    pending = [month for month in batch_months(in_range) if month not in finished]
+    in_range = batch_months(rows.where(F.col("batch_month").between(first_month, last_month)))
+    pending = [month for month in in_range if month not in finished]
     load.store_registry(registry)
     for start in range(0, len(pending), months_per_step):
         months = pending[start : start + months_per_step]
-        load.store_raw(rows, months)
+        load.store_raw(load.raw_rows(in_months(rows, months)), months)
         if should_stop(months):
             return False
         _finish(load, months)
-    load.rebuild_mart()
+    load.rebuild_mart(in_range)
     return True
 
 
 def _finish(load: Load, months: Sequence[str]) -> None:
     spark = load.warehouse.spark
-    run_together(spark, lambda: load.store_clean(months), lambda: load.store_exceptions(months))
+    raw = load.warehouse.read(RAW, months)
+    run_together(spark, lambda: load.store_clean(raw, months), lambda: load.store_exceptions(raw, months))
     load.warehouse.append(FINISHED_MONTHS, month_frame(spark, months).withColumn("loaded_at", F.lit(load.run_time)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from fieldtally.operators.brief import brief_lines
 from fieldtally.operators.mart import summarize_nationally
-from fieldtally.runtime import materialize
+from fieldtally.runtime import checkpoint
 from fieldtally.sources.storage import Storage
 from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, RAW, REGISTRY, Warehouse
 
@@ -33,7 +33,7 @@ def publish_briefs(warehouse: Warehouse, months: Sequence[str], folder: str, run
 
 def write_briefs(lines: DataFrame, folder: str, run_time: datetime) -> DataFrame:
     """Replace `monthly_brief_<month>.md` for each month in `brief_lines`, and return the lines written."""
-    lines = materialize(lines)
+    lines = checkpoint(lines)
     briefs = defaultdict(lambda: defaultdict(list))
     # A brief has 13 lines at most, however much data lies behind it.
     for row in sorted(lines.collect(), key=lambda row: row.line_no):

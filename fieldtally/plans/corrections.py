@@ -8,7 +8,7 @@ from fieldtally.operators.frames import join_matching_nulls, stack
 from fieldtally.operators.mart import mart_totals, with_targets
 from fieldtally.operators.months import batch_months
 from fieldtally.operators.revisions import TOLERANCE, apply_revisions, latest_revision, split_by_files
-from fieldtally.operators.standardize import raw_layer, standardize
+from fieldtally.operators.standardize import standardize
 from fieldtally.operators.validation import accepted_rows
 from fieldtally.plans.load import Load
 from fieldtally.runtime import materialize
@@ -24,7 +24,7 @@ def revise_raw(load: Load, resubmitted: DataFrame) -> list[str]:
     """
     months = batch_months(resubmitted)
     if months:
-        arrived = raw_layer(resubmitted, load.run_time, load.settings)
+        arrived = load.raw_rows(resubmitted)
         current = apply_revisions(load.warehouse.read(RAW, months), arrived, load.settings)
         load.warehouse.replace_months(RAW, current, months)
     return months
@@ -37,7 +37,7 @@ def reload_months(load: Load, resubmitted: DataFrame) -> list[str]:
     """
     months = revise_raw(load, resubmitted)
     if months:
-        load.derive_layers(months)
+        load.derive(load.warehouse.read(RAW, months), months)
     return months
 
 

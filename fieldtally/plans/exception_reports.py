@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.operators.months import in_months
-from fieldtally.runtime import materialize, run_together
+from fieldtally.runtime import checkpoint, run_together
 from fieldtally.sources.csv_output import RECORDS_PER_FILE, as_text, read_csv, write_csv
 
 # The columns of the report. `row_ref` is the row's position among its file's data lines, from 0.
@@ -49,7 +49,7 @@ def write_exception_reports(
 def read_exception_reports(spark: SparkSession, months: Sequence[str], folder: str) -> DataFrame:
     """The records of written reports, with `batch_month` and `line_no`, their position from 1."""
     # A part file is read from top to bottom by one task, so its records get consecutive ids.
-    records = materialize(
+    records = checkpoint(
         read_csv(spark, [report_path(folder, month) for month in months], REPORT_COLUMNS).select(
             "*", F.col("_metadata.file_path").alias("part"), F.monotonically_increasing_id().alias("id")
         )

@@ -3,26 +3,26 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators.mart import indicator_mart
+from fieldtally.operators.mart import folder_subtotals, indicator_mart
 from fieldtally.operators.months import batch_months, in_months
 from fieldtally.operators.registry import require_unique_codes
 from fieldtally.operators.standardize import raw_layer
 from fieldtally.operators.validation import rejected_rows, screen, validate
 from fieldtally.runtime import run_together, utc_now
 from fieldtally.settings import DEFAULTS, Settings
-from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, QUARANTINE, RAW, REGISTRY, Warehouse
+from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, QUARANTINE, RAW, REGISTRY, SUBTOTALS, Warehouse
 
 
 @dataclass(frozen=True)
 class Load:
     """The steps of one load, which share their settings and one run time.
 
-    Each step replaces whole months of one table and can be repeated. The later layers are derived
-    from the stored raw rows and the stored registry, so they agree with what a reader sees there.
+    Each step replaces whole months of one table, and so can be repeated.
     """
 
     warehouse: Warehouse
@@ -33,45 +33,57 @@ class Load:
         """Replace the registry and the given months, by default those of `rows`, and rebuild the mart."""
         months = batch_months(rows) if months is None else months
         self.store_registry(registry)
-        self.store_raw(rows, months)
-        self.derive_layers(months)
+        raw = self.raw_rows(in_months(rows, months))
+        run_together(self.warehouse.spark, partial(self.store_raw, raw, months), partial(self.derive, raw, months))
+
+    def derive(self, raw: DataFrame, months: Sequence[str]) -> None:
+        """Bring the clean table, the exception log and the mart in line with all raw rows of some months."""
+
+        def clean_then_mart() -> None:
+            self.store_clean(raw, months)
+            self.rebuild_mart(months)
+
+        run_together(self.warehouse.spark, clean_then_mart, partial(self.store_exceptions, raw, months))
+
+    def raw_rows(self, rows: DataFrame) -> DataFrame:
+        return raw_layer(rows, self.run_time, self.settings)
+
+    def clean_rows(self, raw: DataFrame) -> DataFrame:
+        return screen(raw, self.warehouse.read(REGISTRY), self.settings).clean()
+
+    def exception_log(self, raw: DataFrame) -> DataFrame:
+        log = validate(raw, self.warehouse.read(REGISTRY), self.settings).exceptions()
+        return log.withColumn("created_at", F.lit(self.run_time))
 
     def store_registry(self, registry: DataFrame) -> None:
-        """Replace the registry table. Raises `RegistryError` first if a code is null or repeated."""
+        """Replace the registry that the other steps use. Raises `RegistryError` if a code is null or repeated."""
         require_unique_codes(registry)
         self.warehouse.replace(REGISTRY, registry)
 
-    def store_raw(self, rows: DataFrame, months: Sequence[str]) -> None:
-        self.warehouse.replace_months(RAW, raw_layer(in_months(rows, months), self.run_time, self.settings), months)
+    def store_raw(self, raw: DataFrame, months: Sequence[str]) -> None:
+        self.warehouse.replace_months(RAW, raw, months)
 
-    def store_clean(self, months: Sequence[str]) -> None:
-        clean = self.clean_rows(self.warehouse.read(RAW, months))
-        self.warehouse.replace_months(CLEAN, clean, months, regroup=False)
+    def store_clean(self, raw: DataFrame, months: Sequence[str]) -> None:
+        self.warehouse.replace_months(CLEAN, self.clean_rows(raw), months)
 
-    def store_exceptions(self, months: Sequence[str]) -> None:
-        self.warehouse.replace_months(EXCEPTIONS, self.exception_log(self.warehouse.read(RAW, months)), months)
+    def store_exceptions(self, raw: DataFrame, months: Sequence[str]) -> None:
+        self.warehouse.replace_months(EXCEPTIONS, self.exception_log(raw), months)
 
     def store_rejected(self, rows: DataFrame, months: Sequence[str]) -> None:
         """Quarantine the submitted rows that have an error, with the original text that raw has lost."""
         rejected = rejected_rows(in_months(rows, months), self.warehouse.read(REGISTRY), self.settings)
         self.warehouse.replace_months(QUARANTINE, rejected, months)
 
-    def rebuild_mart(self) -> None:
-        """Recompute all months under the current registry, so that a changed target restates history."""
-        self.warehouse.replace(MART, indicator_mart(self.warehouse.read(CLEAN), self.warehouse.read(REGISTRY)))
-
-    def derive_layers(self, months: Sequence[str]) -> None:
-        """Bring the clean table, the exception log and the mart in line with the stored raw rows."""
-
-        def clean_then_mart() -> None:
-            self.store_clean(months)
-            self.rebuild_mart()
-
-        run_together(self.warehouse.spark, clean_then_mart, lambda: self.store_exceptions(months))
-
-    def clean_rows(self, raw: DataFrame) -> DataFrame:
-        return screen(raw, self.warehouse.read(REGISTRY), self.settings).clean()
-
-    def exception_log(self, raw: DataFrame) -> DataFrame:
-        log = validate(raw, self.warehouse.read(REGISTRY), self.settings).exceptions()
-        return log.withColumn("created_at", F.lit(self.run_time))
+    def rebuild_mart(self, changed: Sequence[str]) -> None:
+        """Rebuild all months of the mart under the current registry, so that a new target restates history.
+
+        The mart is added up from subtotals that are kept per month folder. Only the clean rows of
+        the `changed` folders, and of those without subtotals, are read again. The cost of a monthly
+        run therefore does not grow with the history.
+        """
+        warehouse = self.warehouse
+        others = set(warehouse.partitions(CLEAN)) - set(changed)
+        summed = batch_months(warehouse.read(SUBTOTALS)) if others else []
+        stale = sorted(others.difference(summed).union(changed))
+        warehouse.replace_months(SUBTOTALS, folder_subtotals(warehouse.read(CLEAN, stale)), stale)
+        warehouse.replace(MART, indicator_mart(warehouse.read(SUBTOTALS), warehouse.read(REGISTRY)))

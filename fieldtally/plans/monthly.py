@@ -14,7 +14,7 @@ from fieldtally.plans.load import Load
 from fieldtally.runtime import materialize, run_together
 from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sources.landing import open_landing
-from fieldtally.sources.sheets import decode_submissions, file_outcomes, submitted_rows
+from fieldtally.sources.sheets import file_outcomes, read_submission_files, submitted_rows
 from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, FILE_LOG, RAW, Warehouse
 
 
@@ -90,9 +90,9 @@ def store_landed_files(load: Load, months: Sequence[str] | None, input_path: str
     warehouse = load.warehouse
     landing = open_landing(warehouse.spark, input_path, months)
     months = landing.ready_months()
-    sheets = materialize(decode_submissions(landing.submission_files()))
-    load.run(submitted_rows(sheets, load.settings), registry, months)
-    warehouse.replace_months(FILE_LOG, file_outcomes(sheets).withColumn("loaded_at", F.lit(load.run_time)), months)
+    lines = materialize(read_submission_files(landing.submission_files(), load.settings))
+    load.run(submitted_rows(lines), registry, months)
+    warehouse.replace_months(FILE_LOG, file_outcomes(lines).withColumn("loaded_at", F.lit(load.run_time)), months)
     return months
 
 

@@ -10,8 +10,9 @@ from fieldtally.operators.frames import stack
 from fieldtally.operators.mart import with_targets
 from fieldtally.operators.registry import RegistryError, key_violations
 from fieldtally.plans.load import Load
-from fieldtally.runtime import materialize, spread
-from fieldtally.sources.sheets import decode_registries, file_outcomes, registry_lines
+from fieldtally.runtime import checkpoint
+from fieldtally.sources.sheets import file_outcomes, read_registry_sheets, registry_entries
+from fieldtally.sources.tables import read_input
 from fieldtally.sources.warehouse import MART, REFUSED_WORKBOOKS, REGISTRY, Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,16 +23,18 @@ def review_workbooks(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A workbook is sound, with no faults, if it has the sheet and no null code, null name or repeated code.
     """
-    sheets = materialize(decode_registries(spread(workbooks)))
-    lines = registry_lines(sheets)
+    sheets = checkpoint(read_registry_sheets(workbooks))
+    lines = registry_entries(sheets)
     findings = stack(file_outcomes(sheets), key_violations(lines, "workbook_id"))
     faults = F.sort_array(F.collect_set(F.coalesce("reason", "violation")))
     verdicts = findings.groupBy("workbook_id").agg(F.max("saved_at").alias("saved_at"), faults.alias("faults"))
-    return lines, materialize(verdicts)
+    return lines, checkpoint(verdicts)
 
 
-def read_registry_workbook(spark: SparkSession, path: str) -> DataFrame:
-    """The registry in one workbook file. Raises `RegistryError` unless the workbook is sound."""
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """The registry in a Parquet table or an .xlsx file. Raises `RegistryError` unless the workbook is sound."""
+    if not path.endswith(".xlsx"):
+        return read_input(spark, path, schemas.REGISTRY)
     file = spark.read.format("binaryFile").load(path)
     lines, verdicts = review_workbooks(file.selectExpr("0L AS workbook_id", "modificationTime AS saved_at", "content"))
     verdict = verdicts.first()
@@ -68,4 +71,4 @@ def restate_mart(warehouse: Warehouse, registry: DataFrame) -> None:
     Load(warehouse).store_registry(registry)
     totals = warehouse.read(MART).select(*schemas.MART_KEY, "actual_value")
     restated = with_targets(totals, warehouse.read(REGISTRY))
-    warehouse.replace_months(MART, restated, MART.partitions_of(totals), regroup=False)
+    warehouse.replace_months(MART, restated, MART.partitions_of(totals))

@@ -7,7 +7,7 @@ from fieldtally.operators.quality import profile_columns
 from fieldtally.operators.standardize import raw_layer
 from fieldtally.runtime import utc_now
 from fieldtally.sources.landing import Landing, open_landing
-from fieldtally.sources.sheets import decode_submissions, file_outcomes, submitted_rows
+from fieldtally.sources.sheets import file_outcomes, read_submission_files, submitted_rows
 from fieldtally.sources.tables import read_table, table_path
 
 
@@ -18,17 +18,17 @@ def batch_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all readable CSV submissions, each bound by its own header, with file and position."""
-    return submitted_rows(decode_submissions(_landing(spark, data_dir).submission_files(["csv"])))
+    return submitted_rows(read_submission_files(_landing(spark, data_dir).submission_files(["csv"])))
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the submission sheet of all readable workbooks, with file and position."""
-    return submitted_rows(decode_submissions(_landing(spark, data_dir).submission_files(["xlsx"])))
+    return submitted_rows(read_submission_files(_landing(spark, data_dir).submission_files(["xlsx"])))
 
 
 def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submission files that teams must send again, with the reason."""
-    outcomes = file_outcomes(decode_submissions(_landing(spark, data_dir).submission_files()))
+    outcomes = file_outcomes(read_submission_files(_landing(spark, data_dir).submission_files()))
     return outcomes.where("reason IS NOT NULL")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators.audit import reconcile
 from fieldtally.operators.months import batch_months
-from fieldtally.operators.standardize import standardize
 from fieldtally.plans.backfill import backfill, stored_history
 from fieldtally.plans.corrections import merge_into_mart, reload_months, stored_files
 from fieldtally.plans.exception_reports import read_exception_reports, write_exception_reports
@@ -58,8 +57,8 @@ def exceptions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     output = OutputFolder(scratch_folder(spark, "output"))
     load = Load(Warehouse(spark, output.tables))
     load.store_registry(registry)
-    load.warehouse.replace(EXCEPTIONS, load.exception_log(standardize(rows)))
     months = batch_months(rows)
+    load.store_exceptions(load.raw_rows(rows), months)
     write_exception_reports(load.warehouse.read(EXCEPTIONS), months, output.exception_reports)
     return read_exception_reports(spark, months, output.exception_reports)
 

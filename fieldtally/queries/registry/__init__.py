@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators import registry as editions
 from fieldtally.operators.mart import summarize_nationally
-from fieldtally.operators.standardize import raw_layer, standardize
+from fieldtally.operators.months import batch_months
+from fieldtally.operators.standardize import standardize
 from fieldtally.operators.validation import accepted_rows
 from fieldtally.plans.load import Load
 from fieldtally.plans.registry import load_latest_registry, restate_mart
 from fieldtally.runtime import scratch_folder
 from fieldtally.schemas import NATIONAL_KEY
 from fieldtally.sources.tables import read_submissions, read_table
-from fieldtally.sources.warehouse import CLEAN, MART, REGISTRY, Warehouse
+from fieldtally.sources.warehouse import MART, REGISTRY, Warehouse
 
 
 def registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,9 @@ def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     load = Load(warehouse)
     load.store_registry(registry)
-    warehouse.replace(CLEAN, load.clean_rows(raw_layer(rows, load.run_time)))
-    load.rebuild_mart()
+    months = batch_months(rows)
+    load.store_clean(load.raw_rows(rows), months)
+    load.rebuild_mart(months)
 
     restate_mart(warehouse, editions.newest_edition(_editions(spark, data_dir)))
 

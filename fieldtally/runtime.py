@@ -17,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Submission rows take about six bytes each in Parquet, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.files.maxPartitionBytes": "64m",
@@ -67,6 +68,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into a reliable checkpoint in the shared folder.
+
+    This costs about half as much as `materialize`, and suits a result that is read back whole.
+    """
+    context = frame.sparkSession.sparkContext
+    folder = _shared_folder(frame.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side. Return their results or raise the first failure."""
     with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
@@ -74,7 +87,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [future.result() for future in futures]
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of heavy work per row. A large one is not shuffled."""
+def spread(scan: DataFrame, *order: str) -> DataFrame:
+    """Deal a small scan out to all cores in runs of `order`, ahead of heavy work. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartitionByRange(cores, *order) if scan.rdd.getNumPartitions() <= cores else scan

@@ -6,6 +6,7 @@ FILE = ["batch_month", "source_file"]
 ROW = [*FILE, "row_idx"]
 BREAKDOWNS = ["region", "gender", "age_band"]
 OBSERVATION = ["report_month", "team", "indicator_code", *BREAKDOWNS]
+KEY_IN_FILE = [*FILE, *OBSERVATION]
 CELLS = [*OBSERVATION, "value", "submitted_on"]
 REQUIRED_TEXT = ["report_month", "team", "indicator_code"]
 REQUIRED = [*REQUIRED_TEXT, "value"]
@@ -82,6 +83,7 @@ REGISTRY_WORKBOOKS = _schema("workbook_id", "saved_at", "content")
 RAW = _schema(*ROW, "revision", *CELLS, "loaded_at", value=_DOUBLE)
 CLEAN = _schema(*ROW, *CELLS, "loaded_at", value=_DOUBLE)
 EXCEPTIONS = _schema(*ROW, "rule_no", *REQUIRED_TEXT, "field", "issue", "severity", "created_at")
+SUBTOTALS = _schema("batch_month", *MART_KEY, "value", value=_DOUBLE)
 MART = _schema(*MART_KEY, "actual_value", "baseline", "target", "progress_to_target")
 QUARANTINE = _schema(*ROW, *CELLS, "error_rules")
 FILE_LOG = _schema("file_id", *FILE, "reason", "loaded_at")

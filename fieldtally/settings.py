@@ -1,7 +1,7 @@
 """The choices a programme can make about how its submissions are mended and judged."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, fields
 from enum import IntEnum
 
 ERROR = "error"
@@ -54,7 +54,7 @@ class Settings:
 
     header_aliases: Mapping[str, str] = field(default_factory=HEADER_ALIASES.copy)
     region_fixes: Mapping[str, str] = field(default_factory=REGION_FIXES.copy)
-    valid_regions: tuple[str, ...] = VALID_REGIONS
+    valid_regions: Sequence[str] = VALID_REGIONS
     outlier_factor: float = 3.0
     outlier_min_values: int = 11
     severities: Mapping[Rule, str] = field(default_factory=dict)
@@ -69,6 +69,15 @@ class Settings:
         if min(self.outlier_min_values, self.block_rows) < 1:
             raise ValueError("outlier_min_values and block_rows must be at least 1")
 
+    @classmethod
+    def from_dict(cls, values: Mapping) -> "Settings":
+        """Settings as parsed from JSON, where `severities` names its rules, such as "duplicate"."""
+        rules = {rule.name.lower(): rule for rule in Rule}
+        severities = values.get("severities", {})
+        if unknown := (values.keys() - {known.name for known in fields(cls)}) | (severities.keys() - rules.keys()):
+            raise ValueError(f"Unknown settings or rules: {', '.join(sorted(unknown))}")
+        return cls(**{**values, "severities": {rules[name]: severity for name, severity in severities.items()}})
+
     def severity(self, rule: Rule) -> str:
         return self.severities.get(rule, ERROR if rule <= Rule.NEGATIVE else WARNING)
 

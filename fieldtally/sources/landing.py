@@ -96,7 +96,7 @@ class PackedLanding(Landing):
         return files.withColumn("length", F.length("content"))
 
     def _with_content(self, listed: DataFrame) -> DataFrame:
-        return spread(listed.select("file_id", *FILE, "content"))
+        return spread(listed.select("file_id", *FILE, "content"), *FILE)
 
 
 class FolderLanding(Landing):

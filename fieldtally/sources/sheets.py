@@ -57,7 +57,43 @@ _CHUNK = pa.schema(
 )
 
 
-def decode_sheets(files: DataFrame, chunk_rows: int = 5000) -> DataFrame:
+def read_submission_files(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replace each file's `content` with its lines: `row_idx` and the standard columns, still as text.
+
+    A file without data lines keeps one row with a null `row_idx`, and with a `reason` if it cannot
+    be read. `submitted_rows` and `file_outcomes` take the result apart.
+    """
+    sheet_name = F.when(F.col("source_file").endswith(".xlsx"), SUBMISSION_SHEET)
+    chunks = trim_headers(_decode(files.withColumn("sheet_name", sheet_name)))
+    return bind_cells(_sheet_rows(chunks), accepted_headers(settings))
+
+
+def read_registry_sheets(workbooks: DataFrame) -> DataFrame:
+    """The same for the registry sheet of each workbook, whose headers must match exactly."""
+    chunks = _decode(workbooks.withColumn("sheet_name", F.lit(REGISTRY_SHEET)))
+    return bind_cells(_sheet_rows(chunks), {name: [name] for name in REGISTRY.names})
+
+
+def submitted_rows(lines: DataFrame) -> DataFrame:
+    """The data rows of the submission files that were read."""
+    return lines.where("row_idx IS NOT NULL").select(*ROW, *CELLS)
+
+
+def registry_entries(lines: DataFrame) -> DataFrame:
+    """The lines with any value of the registry sheets that were read. They are not yet checked."""
+    return (
+        lines.dropna(how="all", subset=REGISTRY.names)
+        .withColumns({name: parse_number(F.col(name)) for name in ("baseline", "target")})
+        .withColumnRenamed("row_idx", "sheet_row")
+    )
+
+
+def file_outcomes(lines: DataFrame) -> DataFrame:
+    """One row per file that was read. Its `reason` is null if that succeeded."""
+    return lines.where("row_idx IS NULL OR row_idx = 0").drop("row_idx", *CELLS, *REGISTRY.names)
+
+
+def _decode(files: DataFrame, chunk_rows: int = 5000) -> DataFrame:
     """Replace `content` and `sheet_name`, which is null for CSV, with the file's records in chunks.
 
     Each file gives at least one chunk. A chunk has the file's `headers`, some of its `records` and
@@ -86,42 +122,11 @@ def decode_sheets(files: DataFrame, chunk_rows: int = 5000) -> DataFrame:
     return files.mapInArrow(decode, T.StructType([*kept, *from_arrow_schema(_CHUNK)]))
 
 
-def decode_submissions(files: DataFrame) -> DataFrame:
-    """Decode submission files, telling workbooks from CSV files by the ending of `source_file`."""
-    sheet_name = F.when(F.col("source_file").endswith(".xlsx"), SUBMISSION_SHEET)
-    return decode_sheets(files.withColumn("sheet_name", sheet_name))
-
-
-def file_outcomes(sheets: DataFrame) -> DataFrame:
-    """One row per decoded file. Its `reason` is null if it could be read."""
-    return sheets.where("offset = 0").drop("headers", "offset", "records")
-
-
-def sheet_rows(sheets: DataFrame) -> DataFrame:
-    """One row per data record, with `row_idx`, `headers` and `cells`. Missing markers become null."""
+def _sheet_rows(chunks: DataFrame) -> DataFrame:
+    """One row per record, with `row_idx`, `headers` and `cells`. Missing markers become null."""
     cells = F.transform("record", lambda cell: F.when(~cell.isin(*MISSING_MARKERS), cell))
     return (
-        sheets.select("*", F.posexplode("records").alias("position", "record"))
+        chunks.select("*", F.posexplode_outer("records").alias("position", "record"))
         .withColumns({"row_idx": F.col("offset") + F.col("position"), "cells": cells})
-        .drop("reason", "offset", "records", "position", "record")
-    )
-
-
-def submitted_rows(sheets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of decoded submission files under the standard columns, every cell still text."""
-    return bind_cells(sheet_rows(trim_headers(sheets)), accepted_headers(settings)).select(*ROW, *CELLS)
-
-
-def decode_registries(workbooks: DataFrame) -> DataFrame:
-    """Decode the registry sheet of each workbook."""
-    return decode_sheets(workbooks.withColumn("sheet_name", F.lit(REGISTRY_SHEET)))
-
-
-def registry_lines(sheets: DataFrame) -> DataFrame:
-    """The lines of decoded registry sheets, unchecked. Headers match exactly and empty lines are skipped."""
-    return (
-        bind_cells(sheet_rows(sheets), {name: [name] for name in REGISTRY.names})
-        .dropna(how="all", subset=REGISTRY.names)
-        .withColumns({name: parse_number(F.col(name)) for name in ("baseline", "target")})
-        .withColumnRenamed("row_idx", "sheet_row")
+        .drop("offset", "records", "position", "record")
     )

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldtally import schemas
 from fieldtally.functions.numbers import nan_as_null
@@ -24,9 +25,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. A NaN baseline or target means none, and becomes null."""
-    schema = INPUT_SCHEMAS[name]
-    table = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return read_input(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
+
+
+def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet with a declared schema. A NaN baseline or target means none, and becomes null."""
+    table = spark.read.schema(schema).parquet(path)
     if "target" not in schema.names:
         return table
     return table.withColumns({column: nan_as_null(F.col(column)) for column in ("baseline", "target")})

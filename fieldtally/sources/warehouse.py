@@ -27,9 +27,17 @@ PERIOD = "period"
 
 @dataclass(frozen=True, eq=False)
 class Table:
+    """A stored table.
+
+    The rows of a `compact` table are gathered by partition before they are written. That suits the
+    small tables, where each task would otherwise leave a tiny file in every month. The large ones
+    are written as they come, without a shuffle.
+    """
+
     name: str
     schema: T.StructType
     partition: str | None = None
+    compact: bool = False
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -52,14 +60,15 @@ class Table:
 
 RAW = Table("raw_submissions", schemas.RAW, "batch_month")
 CLEAN = Table("clean_submissions", schemas.CLEAN, "batch_month")
-EXCEPTIONS = Table("dq_exceptions", schemas.EXCEPTIONS, "batch_month")
-MART = Table("gold_indicator_mart", schemas.MART, PERIOD)
+EXCEPTIONS = Table("dq_exceptions", schemas.EXCEPTIONS, "batch_month", compact=True)
+SUBTOTALS = Table("folder_subtotals", schemas.SUBTOTALS, "batch_month", compact=True)
+MART = Table("gold_indicator_mart", schemas.MART, PERIOD, compact=True)
 REGISTRY = Table("dim_indicator_registry", schemas.REGISTRY)
-QUARANTINE = Table("rejected_submissions", schemas.QUARANTINE, "batch_month")
-FILE_LOG = Table("loaded_files", schemas.FILE_LOG, "batch_month")
+QUARANTINE = Table("rejected_submissions", schemas.QUARANTINE, "batch_month", compact=True)
+FILE_LOG = Table("loaded_files", schemas.FILE_LOG, "batch_month", compact=True)
 FINISHED_MONTHS = Table("backfilled_months", schemas.FINISHED_MONTHS)
 REFUSED_WORKBOOKS = Table("refused_registry_workbooks", schemas.REFUSED_WORKBOOKS)
-REPEATED_KEYS = Table("repeated_keys", schemas.REPEATED_KEYS, "batch_month")
+REPEATED_KEYS = Table("repeated_keys", schemas.REPEATED_KEYS, "batch_month", compact=True)
 DAILY_INTAKE = Table("daily_intake", schemas.DAILY_INTAKE)
 
 
@@ -83,27 +92,34 @@ class Warehouse:
             stored = in_months(stored, months, table.partition)
         return stored.selectExpr(*table.schema.names)
 
+    def partitions(self, table: Table) -> dict[str, str]:
+        """The folder of each month that a table has been written for."""
+        folder, prefix = self.path(table), f"{table.partition}="
+        names = [name for name in self.storage.names(folder) if name.startswith(prefix)]
+        return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole table. `rows` must not be read from it."""
-        self._writer(table, rows, regroup=True).option("partitionOverwriteMode", "static").save(mode="overwrite")
+        self._writer(table, rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
         self._written(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._writer(table, rows, regroup=True).save(mode="append")
+        self._writer(table, rows).save(mode="append")
         self._written(table)
 
-    def replace_months(self, table: Table, rows: DataFrame, months: Sequence[str], regroup: bool = True) -> None:
-        """Replace the partitions `months` with `rows`, which may be read from them, and keep all others.
-
-        Pass `regroup=False` if the rows come straight from a table with the same partitions.
-        """
+    def replace_months(self, table: Table, rows: DataFrame, months: Sequence[str]) -> None:
+        """Replace the partitions `months` with `rows`, which may be read from them, and keep all others."""
         # Spark replaces only the partitions that get rows. One that still has an old file got none.
-        old_files = {folder: self.storage.any_entry(folder) for folder in self._partition_folders(table, months)}
-        writer = self._writer(table, rows, regroup=regroup and len(months) > 1)
-        writer.option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
-        for folder, old_file in old_files.items():
-            if old_file and self.storage.exists(old_file):
-                self._no_rows(table).drop(table.partition).write.mode("overwrite").parquet(folder)
+        stored = self.partitions(table)
+        old_files = {month: self.storage.any_entry(stored[month]) for month in months if month in stored}
+        self._writer(table, rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        self.clear_months(table, [month for month, file in old_files.items() if file and self.storage.exists(file)])
+
+    def clear_months(self, table: Table, months: Sequence[str]) -> None:
+        """Replace the partitions `months` with no rows."""
+        stored = self.partitions(table) if months else {}
+        for month in stored.keys() & set(months):
+            self._no_rows(table).drop(table.partition).write.mode("overwrite").parquet(stored[month])
         self._written(table)
 
     def merge(self, table: Table, changes: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> None:
@@ -126,14 +142,10 @@ class Warehouse:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema]
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def _partition_folders(self, table: Table, months: Sequence[str]) -> list[str]:
-        wanted = {f"{table.partition}={month}" for month in months}
-        return [f"{self.path(table)}/{name}" for name in self.storage.names(self.path(table)) if unquote(name) in wanted]
-
-    def _writer(self, table: Table, rows: DataFrame, regroup: bool) -> DataFrameWriter:
+    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         rows = table.with_partition(rows.to(table.schema))
-        if table.partition and regroup:
-            # Few files per month. Adaptive execution still splits a large month over many tasks.
+        if table.compact:
+            # Adaptive execution still splits a large month over many tasks.
             rows = rows.hint("rebalance", table.partition)
         writer = rows.write.format("parquet").option("path", self.path(table))
         return writer.partitionBy(table.partition) if table.partition else writer

@@ -8,15 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.operators.audit import layer_counts
 from fieldtally.operators.months import batch_months
-from fieldtally.operators.standardize import raw_layer
 from fieldtally.plans.corrections import revise_raw
 from fieldtally.plans.load import Load
 from fieldtally.runtime import materialize, run_together, spread
 from fieldtally.schemas import FILE, ROW
 from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sources.landing import classify_paths
-from fieldtally.sources.sheets import decode_submissions, file_outcomes, submitted_rows
-from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, FILE_LOG, RAW, Table, Warehouse
+from fieldtally.sources.sheets import file_outcomes, read_submission_files, submitted_rows
+from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, FILE_LOG, RAW, SUBTOTALS, Table, Warehouse
 from fieldtally.streaming.runner import start_stream
 
 
@@ -70,17 +69,19 @@ class _FileAppender:
 
     def __call__(self, files: DataFrame) -> None:
         load = Load(self.warehouse, self.settings)
-        new_files = spread(files).join(self.warehouse.read(FILE_LOG), FILE, "left_anti")
-        sheets = materialize(decode_submissions(new_files))
-        raw = materialize(raw_layer(submitted_rows(sheets, self.settings), load.run_time, self.settings))
-        append = partial(self._append, months=batch_months(sheets))
+        new_files = spread(files, *FILE).join(self.warehouse.read(FILE_LOG), FILE, "left_anti")
+        lines = materialize(read_submission_files(new_files, self.settings))
+        raw, months = load.raw_rows(submitted_rows(lines)), batch_months(lines)
+        # Without their subtotals, these months are added up afresh when the mart is next rebuilt.
+        self.warehouse.clear_months(SUBTOTALS, months)
+        append = partial(self._append, months=months)
         run_together(
             self.warehouse.spark,
             partial(append, RAW, raw, ROW),
             partial(append, CLEAN, load.clean_rows(raw), ROW),
             partial(append, EXCEPTIONS, load.exception_log(raw), [*ROW, "rule_no"]),
         )
-        self.warehouse.append(FILE_LOG, file_outcomes(sheets).withColumn("loaded_at", F.lit(load.run_time)))
+        self.warehouse.append(FILE_LOG, file_outcomes(lines).withColumn("loaded_at", F.lit(load.run_time)))
         self.resuming = False
 
     def _append(self, table: Table, rows: DataFrame, key: list[str], months: list[str]) -> None:

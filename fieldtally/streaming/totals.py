@@ -7,14 +7,14 @@ totals so far, never an increment, so a batch that is repeated after a failure d
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldtally.operators.duplicates import KEY_IN_FILE, repeated_keys
+from fieldtally.operators.duplicates import repeated_keys
 from fieldtally.operators.mart import mart_totals, with_targets
 from fieldtally.operators.registry import require_unique_codes
 from fieldtally.operators.reports import daily_intake
 from fieldtally.operators.standardize import standardize
 from fieldtally.operators.validation import accepted_rows, screen
 from fieldtally.runtime import materialize
-from fieldtally.schemas import MART_KEY
+from fieldtally.schemas import KEY_IN_FILE, MART_KEY
 from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sources.warehouse import DAILY_INTAKE, MART, REPEATED_KEYS, Warehouse
 from fieldtally.streaming.runner import start_stream
