@@ -54,4 +54,4 @@ def utc_date(instant: Column) -> Column:
 def utc_text(instant: Column) -> Column:
     """Print a timestamp like 2030-01-02T03:04:05+00:00, whatever the session's time zone is."""
     on_utc_clock = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.format_string("%s+00:00", F.replace(on_utc_clock.cast("string"), F.lit(" "), F.lit("T")))
+    return F.concat(F.replace(on_utc_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("+00:00"))

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 # Spark's cast alone would also take 12d, 0x1p3 and NaN.
 _DECIMAL = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
-# Enough places to write out the smallest double.
-_ALL_PLACES = "%.345f"
 
 
 def nan_as_null(number: Column) -> Column:
@@ -41,13 +39,27 @@ def from_log(estimate: Column) -> Column:
 
 
 def plain_decimal(number: Column) -> Column:
-    """Print a double without an exponent and with at least one fraction digit: 12000000.0, 0.25."""
-    text = number.cast("string")
-    written_out = F.regexp_extract(F.format_string(_ALL_PLACES, number), r"(.*\.(?:\d*[1-9]|0))", 1)
-    return F.when(text.contains("E"), written_out).otherwise(text)
+    """Print a double in its fewest digits, without an exponent and with a fraction: 12000000.0, 0.25."""
+    text, size = number.cast("string"), F.abs(number)
+    # Java 17 prints some doubles with needless digits, such as 2e23 as 1.9999999999999998E23.
+    written_out = F.aggregate(
+        F.array(F.format_string("%.15e", size), F.format_string("%.14e", size)),
+        F.format_string("%.16e", size),
+        lambda longer, shorter: F.when(shorter.cast("double") == size, shorter).otherwise(longer),
+        _without_exponent,
+    )
+    return F.when(text.contains("E"), F.concat(F.when(number < 0, "-").otherwise(""), written_out)).otherwise(text)
 
 
 def percent(ratio: Column) -> Column:
     """Print a ratio of four places as a percentage of one, halves away from zero. Null stays null."""
     # Rounding to two places first removes the binary noise of the multiplication.
     return F.when(ratio.isNotNull(), F.format_string("%.1f%%", F.round(F.round(ratio * 100, 2), 1)))
+
+
+def _without_exponent(scientific: Column) -> Column:
+    exponent = F.substring_index(scientific, "e", -1).cast("int")
+    digits, zero = F.regexp_replace(scientific, r"\.|e.*", ""), F.lit("0")
+    padded = F.concat(F.repeat(zero, -exponent), digits, F.repeat(zero, exponent))
+    pointed = F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, 0)
+    return F.regexp_extract(pointed, r".*\.(?:\d*[1-9]|0)", 0)

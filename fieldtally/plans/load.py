@@ -13,7 +13,7 @@ from fieldtally.operators.months import batch_months, in_months
 from fieldtally.operators.registry import require_unique_codes
 from fieldtally.operators.standardize import raw_layer
 from fieldtally.operators.validation import rejected_rows, screen, validate
-from fieldtally.runtime import run_together, utc_now
+from fieldtally.runtime import checkpoint, run_together, utc_now
 from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, QUARANTINE, RAW, REGISTRY, SUBTOTALS, Warehouse
 
@@ -57,6 +57,8 @@ class Load:
 
     def store_registry(self, registry: DataFrame) -> None:
         """Replace the registry that the other steps use. Raises `RegistryError` if a code is null or repeated."""
+        # The copy lets a caller pass the stored registry itself, which is about to be overwritten.
+        registry = checkpoint(registry)
         require_unique_codes(registry)
         self.warehouse.replace(REGISTRY, registry)
 

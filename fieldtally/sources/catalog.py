@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,7 +81,7 @@ class PublishedWarehouse(Warehouse):
     def _create_database(self) -> None:
         home = self.storage.absolute(f"{self.root}/_catalog")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :home", args={"home": home})
-        if self.storage.absolute(self.spark.catalog.getDatabase(self.database).locationUri) != home:
+        if self.storage.absolute(unquote(self.spark.catalog.getDatabase(self.database).locationUri)) != home:
             raise ValueError(f"The database {self.database} does not belong to the warehouse at {self.root}")
 
     def _create_table(self, table: Table) -> None:

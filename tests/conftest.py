@@ -4,6 +4,7 @@ import pytest
 
 from fieldtally.runtime import build_session
 from fieldtally.sources.warehouse import Warehouse
+from tests.awkward import write_awkward_tables
 from tests.builders import registry_frame
 
 
@@ -30,6 +31,11 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture(scope="session")
 def registry(spark):
     return registry_frame(spark, {"A": 800.0, "B": 0.0, "C": None})
