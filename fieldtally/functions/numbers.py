@@ -6,6 +6,9 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Sums that differ by no more than this count as equal, since doubles can add up in any order.
+TOLERANCE = 1e-6
+
 # Spark's cast alone would also take 12d, 0x1p3 and NaN.
 _DECIMAL = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.runtime import materialize
+from fieldtally.runtime import fits_broadcast, materialize
 from fieldtally.schemas import FILE
 
 Step = Callable[[DataFrame], DataFrame]
@@ -22,22 +22,33 @@ def with_block(rows: DataFrame, block_rows: int) -> DataFrame:
     return rows.withColumn("block", F.expr(f"greatest(row_idx, 0) div {block_rows}"))
 
 
-def _beyond_first_block(rows: DataFrame, block_rows: int) -> DataFrame:
-    return rows.select(*FILE, "row_idx").where(f"row_idx >= {block_rows}")
+def long_files(rows: DataFrame, block_rows: int) -> DataFrame | None:
+    """The files of more than one block, or None if there are none."""
+    overflow = _beyond_first_block(rows, block_rows)
+    return None if overflow.isEmpty() else materialize(overflow.select(*FILE).distinct())
 
 
 def by_file_length(rows: DataFrame, block_rows: int, short: Step, long: Step) -> DataFrame:
     """Apply `short` to the files of a single block and `long` to all others, and stack the results."""
-    overflow = _beyond_first_block(rows, block_rows)
-    if overflow.isEmpty():
+    files = long_files(rows, block_rows)
+    if files is None:
         return short(rows)
-    long_files = materialize(overflow.select(*FILE).distinct())
-    short_rows, long_rows = (rows.join(long_files, FILE, how) for how in ("left_anti", "left_semi"))
+    short_rows, long_rows = (join_on_file(rows, files, how, block_rows) for how in ("left_anti", "left_semi"))
     return short(short_rows).unionByName(long(long_rows))
 
 
 def join_on_file(rows: DataFrame, per_file: DataFrame, how: str, block_rows: int) -> DataFrame:
-    """Join rows to a frame with one row per file, which is repeated for each block of a long file."""
+    """Join rows to a materialized frame with one row per file.
+
+    A small frame is broadcast. A large one is repeated for each block of a long file, and the rows
+    are shuffled by file and block.
+    """
+    if fits_broadcast(per_file):
+        return rows.join(F.broadcast(per_file), FILE, how)
     later_blocks = with_block(_beyond_first_block(rows, block_rows), block_rows).drop("row_idx").distinct()
     per_block = per_file.withColumn("block", F.lit(0)).unionByName(per_file.join(later_blocks, FILE))
     return with_block(rows, block_rows).join(per_block, [*FILE, "block"], how).drop("block")
+
+
+def _beyond_first_block(rows: DataFrame, block_rows: int) -> DataFrame:
+    return rows.select(*FILE, "row_idx").where(f"row_idx >= {block_rows}")

@@ -1,8 +1,7 @@
 """What the rules on duplicates and outliers need to know about the rest of a row's file.
 
-For the rule on duplicates that is `is_repeat` and `first_row_idx`, the lowest position of the row's
-observation key. For the rule on outliers it is `upper_bound`, and `all_whole`, whether every row of
-the file holds a whole number. Short and long files get the same facts in different ways.
+All rows are shuffled once, by file and block, and one window compares each row with its block. For
+a short file that is the whole answer. For a long file, aggregates supply what its other blocks add.
 """
 
 from collections.abc import Collection
@@ -11,67 +10,76 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.operators.blocks import join_on_file, with_block
-from fieldtally.operators.frames import join_matching_nulls
+from fieldtally.operators.frames import stack
 from fieldtally.operators.outliers import bounds_of_long_files, file_statistics, with_bound
 from fieldtally.runtime import materialize
 from fieldtally.schemas import FILE, KEY_IN_FILE, OBSERVATION
 from fieldtally.settings import Rule, Settings
 
 
-def facts_in_short_files(rows: DataFrame, rules: Collection[Rule], settings: Settings) -> DataFrame:
-    """Gather each file in one place. All facts share one shuffle, one sort and one window."""
+def with_file_facts(
+    rows: DataFrame, long_rows: DataFrame | None, rules: Collection[Rule], settings: Settings
+) -> DataFrame:
+    """Add the facts that `rules` need. `long_rows` are those rows that belong to long files, if any.
+
+    The rule on duplicates gets `is_repeat` and `first_row_idx`, the lowest position of the row's
+    observation key. The rule on outliers gets `upper_bound` and `all_whole`, whether every row of
+    the file holds a whole number.
+    """
+    rows = with_block(rows, settings.block_rows)
+    if long_rows is None:
+        return _compare_within_blocks(rows, rules, settings)
+
+    if Rule.DUPLICATE in rules:
+        marked = stack(rows, _markers_of_earlier_keys(long_rows, settings))
+        rows = _compare_within_blocks(marked, rules, settings).where("marker IS NULL").drop("marker")
+    else:
+        rows = _compare_within_blocks(rows, rules, settings)
+    return _with_bounds_of_whole_files(rows, long_rows, settings) if Rule.OUTLIER in rules else rows
+
+
+def _compare_within_blocks(rows: DataFrame, rules: Collection[Rule], settings: Settings) -> DataFrame:
     # As a hash and a struct, a key of several texts sorts and copies about twice as fast.
-    packs = {"file": FILE, "key": OBSERVATION} if Rule.DUPLICATE in rules else {"file": FILE}
+    packs = {"place": [*FILE, "block"]} | ({"key": OBSERVATION} if Rule.DUPLICATE in rules else {})
     for name, columns in packs.items():
         rows = rows.withColumns({f"{name}_hash": F.xxhash64(*columns), name: F.struct(*columns)}).drop(*columns)
 
-    in_file = Window.partitionBy("file_hash", "file")
+    in_block = Window.partitionBy("place_hash", "place")
     facts = {}
     if Rule.DUPLICATE in rules:
-        in_file = in_file.orderBy("key_hash", "key", "row_idx")
-        facts["is_repeat"] = F.lag("key").over(in_file).eqNullSafe(F.col("key"))
+        in_block = in_block.orderBy("key_hash", "key", "row_idx")
+        facts["is_repeat"] = F.lag("key").over(in_block).eqNullSafe(F.col("key"))
     if Rule.OUTLIER in rules:
-        whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        facts |= {name: statistic.over(whole_file) for name, statistic in file_statistics().items()}
+        whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        facts |= {name: statistic.over(whole_block) for name, statistic in file_statistics().items()}
     rows = rows.withColumns(facts)
 
     if Rule.DUPLICATE in rules:
         first_of_key = F.last(F.when(~F.col("is_repeat"), F.col("row_idx")), ignorenulls=True)
-        rows = rows.withColumn("first_row_idx", first_of_key.over(in_file.rowsBetween(Window.unboundedPreceding, 0)))
+        rows = rows.withColumn("first_row_idx", first_of_key.over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
     if Rule.OUTLIER in rules:
-        rows = with_bound(rows, settings)
+        rows = with_bound(rows, settings).drop("n", "q1", "q3")
     for name in packs:
         rows = rows.select(f"{name}.*", "*").drop(name, f"{name}_hash")
-    return rows
+    return rows.drop("block")
 
 
-def facts_in_long_files(rows: DataFrame, rules: Collection[Rule], settings: Settings) -> DataFrame:
-    """Aggregate first and join the results back block by block, so that no task gets a whole file."""
-    with_facts = rows
-    if Rule.OUTLIER in rules:
-        bounds = materialize(bounds_of_long_files(rows, settings))
-        with_facts = join_on_file(with_facts, bounds, "inner", settings.block_rows)
-    if Rule.DUPLICATE in rules:
-        repeated = _repeated_keys_by_block(rows, settings).hint("merge")
-        with_facts = (
-            join_matching_nulls(with_block(with_facts, settings.block_rows), repeated, [*KEY_IN_FILE, "block"], "left")
-            .withColumn("first_row_idx", F.coalesce("first_row_idx", "row_idx"))
-            .withColumn("is_repeat", F.expr("row_idx > first_row_idx"))
-            .drop("block")
-        )
-    return with_facts
-
-
-def _repeated_keys_by_block(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Even a key on every line of a file comes to just one row per block here."""
+def _markers_of_earlier_keys(long_rows: DataFrame, settings: Settings) -> DataFrame:
+    """A stand-in for a key's first row in each later block that has the key. It sorts ahead of the repeats there."""
+    # Even a key on every line of a file comes to just one row per block in this window.
     all_blocks = Window.partitionBy(F.xxhash64(*KEY_IN_FILE), *KEY_IN_FILE)
     return (
-        with_block(rows, settings.block_rows)
+        with_block(long_rows, settings.block_rows)
         .groupBy(*KEY_IN_FILE, "block")
-        .agg(
-            F.min(F.min("row_idx")).over(all_blocks).alias("first_row_idx"),
-            F.sum(F.count("*")).over(all_blocks).alias("occurrences"),
-        )
-        .where("occurrences > 1")
-        .drop("occurrences")
+        .agg(F.min("row_idx").alias("first_in_block"))
+        .withColumn("row_idx", F.min("first_in_block").over(all_blocks))
+        .where("row_idx < first_in_block")
+        .selectExpr(*KEY_IN_FILE, "block", "row_idx", "true AS marker")
     )
+
+
+def _with_bounds_of_whole_files(rows: DataFrame, long_rows: DataFrame, settings: Settings) -> DataFrame:
+    facts = ("upper_bound", "all_whole")
+    bounds = materialize(bounds_of_long_files(long_rows, settings).select(*FILE, F.struct(*facts).alias("whole")))
+    overruled = {name: F.expr(f"if(whole IS NULL, {name}, whole.{name})") for name in facts}
+    return join_on_file(rows, bounds, "left", settings.block_rows).withColumns(overruled).drop("whole")

@@ -1,9 +1,12 @@
 """The indicator mart and the national views over it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.numbers import progress, total
+from fieldtally.functions.numbers import TOLERANCE, progress, total
+from fieldtally.operators.frames import stack
 from fieldtally.schemas import MART, MART_KEY, NATIONAL_KEY
 
 
@@ -37,6 +40,30 @@ def indicator_mart(clean: DataFrame, registry: DataFrame) -> DataFrame:
     return with_targets(mart_totals(clean), registry).select(*MART.names)
 
 
+def mart_changes(mart: DataFrame, subtotals: DataFrame, revised: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The mart rows that change when the `subtotals` of the folders `months` give way to `revised` ones.
+
+    `change` is 'inserted', 'updated' or 'deleted', and `old_value` or `new_value` is null where the row is absent.
+    """
+    replaced, value = F.col("batch_month").isin(list(months)), F.col("value")
+    sources = stack(
+        mart.selectExpr(*MART_KEY, "actual_value AS old_value"),
+        subtotals.select(*MART_KEY, F.when(replaced, value).alias("was"), F.when(~replaced, value).alias("new_value")),
+        revised.selectExpr(*MART_KEY, "value AS now", "value AS new_value"),
+    )
+    change = F.expr(f"""
+        CASE WHEN was <=> now THEN NULL
+             WHEN old_value IS NULL AND new_value IS NOT NULL THEN 'inserted'
+             WHEN new_value IS NULL AND old_value IS NOT NULL THEN 'deleted'
+             WHEN abs(new_value - old_value) > {TOLERANCE} THEN 'updated' END""")
+    return (
+        sources.groupBy(*MART_KEY)
+        .agg(*[F.sum(name).alias(name) for name in ("was", "now", "old_value", "new_value")])
+        .select(*MART_KEY, change.alias("change"), "old_value", "new_value")
+        .where("change IS NOT NULL")
+    )
+
+
 def summarize_nationally(mart: DataFrame, registry: DataFrame) -> DataFrame:
     """Roll the mart up to one row per month and indicator. Codes no longer registered drop out."""
     totals = mart.groupBy(*NATIONAL_KEY).agg(

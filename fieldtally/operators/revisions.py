@@ -1,29 +1,25 @@
 """Corrected files. A revision is a complete file, and the highest one replaces all others."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.functions.numbers import TOLERANCE
 from fieldtally.operators.blocks import join_on_file
-from fieldtally.operators.frames import side_by_side, stack
+from fieldtally.operators.frames import stack
 from fieldtally.operators.standardize import standardize
 from fieldtally.operators.validation import validate
 from fieldtally.runtime import materialize
-from fieldtally.schemas import FILE, OBSERVATION, ROW
+from fieldtally.schemas import CELLS, FILE, OBSERVATION, ROW
 from fieldtally.settings import DEFAULTS, Settings
 
-# Sums that differ by no more than this count as equal, since doubles can add up in any order.
-TOLERANCE = 1e-6
-
-
-def highest_revisions(rows: DataFrame) -> DataFrame:
-    """One row per file with its `highest` revision."""
-    return rows.groupBy(*FILE).agg(F.max("revision").alias("highest"))
 
-
-def latest_revision(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each file's highest revision, whenever it arrived, with retried rows taken once."""
-    marked = join_on_file(rows, highest_revisions(rows), "inner", settings.block_rows)
-    return marked.where("revision = highest").drop("highest").dropDuplicates(ROW)
+def latest_revision(resubmitted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each file's highest revision, whenever it arrived. Retries, which repeat rows exactly, count once."""
+    highest = materialize(resubmitted.groupBy(*FILE).agg(F.max("revision").alias("highest")))
+    marked = join_on_file(resubmitted, highest, "inner", settings.block_rows)
+    return marked.where("revision = highest").select(*ROW, "revision", *CELLS).distinct()
 
 
 def split_by_files(rows: DataFrame, others: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
@@ -35,14 +31,25 @@ def split_by_files(rows: DataFrame, others: DataFrame, settings: Settings = DEFA
     )
 
 
-def apply_revisions(current: DataFrame, arrived: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge arrived rows into the current ones. Both frames have the same columns, with `revision`.
+def sift_revisions(
+    stored: DataFrame, arrived: DataFrame, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that stay and the arrived rows that are new. Both frames have `revision`.
 
-    A higher revision replaces the file, more rows of the same revision complete it, and a lower
-    revision or a retried row changes nothing. Files that did not arrive again are not regrouped.
+    A higher revision replaces the stored file, more rows of the same revision complete it, and a
+    lower revision or a retried row brings nothing new.
     """
-    contested, untouched = split_by_files(current, arrived, settings)
-    return untouched.unionByName(latest_revision(contested.unionByName(arrived), settings))
+    revisions = stack(stored.selectExpr(*FILE, "revision AS held"), arrived.selectExpr(*FILE, "revision AS offered"))
+    files = materialize(
+        revisions.groupBy(*FILE)
+        .agg(F.max("held").alias("held"), F.max("offered").alias("offered"))
+        .where("held IS NULL OR offered >= held")
+    )
+    on_file = partial(join_on_file, block_rows=settings.block_rows)
+    offered = on_file(arrived, files, "inner").where("revision = offered").select(*ROW, "revision", *CELLS)
+    held_already = on_file(stored.select(*ROW), files.where("offered = held"), "left_semi")
+    kept = on_file(stored, files.where("offered > held"), "left_anti")
+    return kept, offered.join(held_already.hint("merge"), ROW, "left_anti").distinct()
 
 
 def changed_observations(first: DataFrame, resubmitted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,21 +86,23 @@ def remediation(
     first: DataFrame, resubmitted: DataFrame, registry: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per corrected file and rule, the exceptions of its first and its latest version."""
-    before = materialize(standardize(split_by_files(first, resubmitted, settings)[0], settings))
-    after = materialize(standardize(latest_revision(resubmitted, settings), settings))
-
-    def counted(raw: DataFrame, name: str) -> DataFrame:
-        log = validate(raw, registry, settings).exceptions()
-        return log.groupBy(*FILE, "rule_no").agg(F.count("*").alias(name))
-
+    before, _ = split_by_files(first, resubmitted, settings)
+    # With its version ahead of its folder, each version is a file of its own, and one pass validates both.
+    versions = stack(
+        before.withColumn("batch_month", F.expr("'0' || batch_month")),
+        latest_revision(resubmitted, settings).withColumn("batch_month", F.expr("'1' || batch_month")),
+    )
+    is_after = F.col("batch_month").startswith("1")
+    counts = (
+        validate(standardize(versions, settings), registry, settings)
+        .exceptions()
+        .groupBy(F.expr("substring(batch_month, 2) AS batch_month"), "source_file", "rule_no")
+        .agg(F.count_if(~is_after).alias("exceptions_before"), F.count_if(is_after).alias("exceptions_after"))
+    )
     outcome = F.expr("""
         CASE WHEN exceptions_after = 0 THEN 'resolved'
              WHEN exceptions_before = 0 THEN 'new'
              WHEN exceptions_after < exceptions_before THEN 'fewer'
              WHEN exceptions_after = exceptions_before THEN 'same'
              ELSE 'more' END""")
-    return side_by_side(
-        [*FILE, "rule_no"],
-        counted(before, "exceptions_before"),
-        counted(after, "exceptions_after").join(before.select(*FILE).distinct(), FILE, "left_semi"),
-    ).withColumn("outcome", outcome)
+    return counts.join(first.select(*FILE).distinct(), FILE, "left_semi").withColumn("outcome", outcome)

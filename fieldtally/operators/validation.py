@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators.blocks import by_file_length
-from fieldtally.operators.file_facts import facts_in_long_files, facts_in_short_files
+from fieldtally.operators.blocks import join_on_file, long_files
+from fieldtally.operators.file_facts import with_file_facts
 from fieldtally.operators.rules import checks
 from fieldtally.operators.standardize import standardize
 from fieldtally.schemas import CELLS, FILE, REQUIRED_TEXT, ROW
@@ -82,24 +82,20 @@ def validate(
     if Rule.UNKNOWN_CODE in rules and registry is None:
         raise ValueError("Checking indicator codes needs the registry")
     rules = sorted(rules)
+    row_rules = [rule for rule in rules if rule not in FILE_RULES]
     file_rules = [rule for rule in rules if rule in FILE_RULES]
 
-    def check_rows(rows: DataFrame) -> DataFrame:
-        if Rule.UNKNOWN_CODE in rules:
-            rows = rows.join(registry.selectExpr("indicator_code", "true AS registered"), "indicator_code", "left")
-        row_rules = [rule for rule in rules if rule not in FILE_RULES]
-        return rows.withColumn("faults", _with_faults(F.lit(0), row_rules, settings)).drop("registered")
-
-    if not file_rules:
-        return Validation(check_rows(raw), raw.columns, rules, settings)
     # Single rows are checked first, so that the cells which only those checks read stay out of the shuffle.
-    rows = by_file_length(
-        raw,
-        settings.block_rows,
-        short=lambda rows: facts_in_short_files(check_rows(rows), file_rules, settings),
-        long=lambda rows: facts_in_long_files(check_rows(rows), file_rules, settings),
-    )
-    rows = rows.withColumn("faults", _with_faults(F.col("faults"), file_rules, settings))
+    rows = raw
+    if Rule.UNKNOWN_CODE in rules:
+        rows = rows.join(registry.selectExpr("indicator_code", "true AS registered"), "indicator_code", "left")
+    rows = rows.withColumn("faults", _with_faults(F.lit(0), row_rules, settings)).drop("registered")
+
+    if file_rules:
+        files = long_files(raw, settings.block_rows)
+        long_rows = None if files is None else join_on_file(raw, files, "left_semi", settings.block_rows)
+        rows = with_file_facts(rows, long_rows, file_rules, settings)
+        rows = rows.withColumn("faults", _with_faults(F.col("faults"), file_rules, settings))
     return Validation(rows, raw.columns, rules, settings)
 
 

@@ -4,29 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.audit import layer_counts
-from fieldtally.operators.frames import join_matching_nulls, stack
-from fieldtally.operators.mart import mart_totals, with_targets
-from fieldtally.operators.months import batch_months
-from fieldtally.operators.revisions import TOLERANCE, apply_revisions, latest_revision, split_by_files
-from fieldtally.operators.standardize import standardize
+from fieldtally.operators.frames import stack
+from fieldtally.operators.mart import folder_subtotals, mart_changes, with_targets
+from fieldtally.operators.months import batch_months, in_months
+from fieldtally.operators.revisions import latest_revision, sift_revisions, split_by_files
 from fieldtally.operators.validation import accepted_rows
 from fieldtally.plans.load import Load
-from fieldtally.runtime import materialize
+from fieldtally.runtime import checkpoint
 from fieldtally.schemas import FILE, MART_KEY
 from fieldtally.settings import DEFAULTS, Settings
-from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, RAW, REGISTRY, Warehouse
+from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, RAW, REGISTRY, SUBTOTALS, Warehouse
 
 
 def revise_raw(load: Load, resubmitted: DataFrame) -> list[str]:
     """Give each resubmitted file the rows of its highest revision in the raw table.
 
-    Returns the months that were rewritten, which are those that the files came for.
+    Only months that get a new row are rewritten. Returns all months that the files came for.
     """
     months = batch_months(resubmitted)
-    if months:
-        arrived = load.raw_rows(resubmitted)
-        current = apply_revisions(load.warehouse.read(RAW, months), arrived, load.settings)
-        load.warehouse.replace_months(RAW, current, months)
+    kept, new = sift_revisions(load.warehouse.read(RAW, months), resubmitted, load.settings)
+    new = checkpoint(load.raw_rows(new).hint("rebalance", "batch_month"))
+    if changed := batch_months(new):
+        load.store_raw(in_months(kept, changed).unionByName(new), changed)
     return months
 
 
@@ -55,29 +54,20 @@ def merge_into_mart(
 ) -> DataFrame:
     """Update only the mart rows that corrected files affect, and return the figures that changed.
 
-    `first` holds the first versions of all files and `resubmitted` all revisions so far. A mart row
-    is affected if any version of a resubmitted file has a row for it. Such rows are added up
-    anew from the current files rather than adjusted, so merging twice changes nothing.
+    `first` holds the first versions of the files and `resubmitted` their revisions so far. Only the
+    folders with a resubmission are read. Their subtotals are added up anew rather than adjusted, so
+    the result equals a full rebuild and merging twice changes nothing. The row layers are left to
+    `reload_months`.
     """
     registry = warehouse.read(REGISTRY)
-    replaced, untouched = split_by_files(first, resubmitted, settings)
-
-    def accepted(rows: DataFrame) -> DataFrame:
-        return accepted_rows(rows, registry, settings).select(*MART_KEY, "value")
-
-    any_version = standardize(stack(replaced, resubmitted), settings)
-    affected = materialize(any_version.select(*MART_KEY).distinct())
-    periods = MART.partitions_of(affected)
-    current = accepted(untouched).unionByName(accepted(latest_revision(resubmitted, settings)))
-    new = mart_totals(MART.rows_in(current, periods)).withColumnRenamed("actual_value", "new_value")
-    old = warehouse.read(MART, periods).selectExpr(*MART_KEY, "actual_value AS old_value")
+    months = batch_months(resubmitted)
+    _, untouched = split_by_files(in_months(first, months), resubmitted, settings)
+    current = stack(untouched, latest_revision(resubmitted, settings))
+    subtotals = checkpoint(folder_subtotals(accepted_rows(current, registry, settings)))
 
-    compared = join_matching_nulls(join_matching_nulls(affected, old, MART_KEY, "left"), new, MART_KEY, "left")
-    change = F.expr(f"""
-        CASE WHEN old_value IS NULL AND new_value IS NOT NULL THEN 'inserted'
-             WHEN new_value IS NULL AND old_value IS NOT NULL THEN 'deleted'
-             WHEN abs(new_value - old_value) > {TOLERANCE} THEN 'updated' END""")
-    changed = compared.withColumns({"change": change, "actual_value": F.col("new_value")}).where("change IS NOT NULL")
-    changes = materialize(with_targets(changed, registry))
+    changed = mart_changes(warehouse.read(MART), warehouse.read(SUBTOTALS), subtotals, months)
+    changes = checkpoint(with_targets(changed.withColumn("actual_value", F.col("new_value")), registry))
+    # The mart goes first: while the old subtotals stand, a repeated run still finds the affected rows.
     warehouse.merge(MART, changes, MART_KEY, deleted=F.col("change") == "deleted")
+    warehouse.replace_months(SUBTOTALS, subtotals, months)
     return changes.selectExpr(*MART_KEY, "change", "old_value", "new_value", "progress_to_target AS new_progress")

@@ -87,5 +87,15 @@ class Load:
         others = set(warehouse.partitions(CLEAN)) - set(changed)
         summed = batch_months(warehouse.read(SUBTOTALS)) if others else []
         stale = sorted(others.difference(summed).union(changed))
-        warehouse.replace_months(SUBTOTALS, folder_subtotals(warehouse.read(CLEAN, stale)), stale)
-        warehouse.replace(MART, indicator_mart(warehouse.read(SUBTOTALS), warehouse.read(REGISTRY)))
+        self.store_mart(warehouse.read(CLEAN, stale), stale)
+
+    def store_mart(self, clean: DataFrame, months: Sequence[str]) -> None:
+        """Replace the subtotals of some folders with those of their `clean` rows, and the whole mart with them."""
+        warehouse = self.warehouse
+        fresh = checkpoint(folder_subtotals(clean))
+        subtotals = warehouse.read(SUBTOTALS).where(~F.col("batch_month").isin(list(months))).unionByName(fresh)
+        run_together(
+            warehouse.spark,
+            partial(warehouse.replace, MART, indicator_mart(subtotals, warehouse.read(REGISTRY))),
+            partial(warehouse.replace_months, SUBTOTALS, fresh, months),
+        )

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators.audit import reconcile
 from fieldtally.operators.months import batch_months
+from fieldtally.operators.validation import accepted_rows
 from fieldtally.plans.backfill import backfill, stored_history
 from fieldtally.plans.corrections import merge_into_mart, reload_months, stored_files
 from fieldtally.plans.exception_reports import read_exception_reports, write_exception_reports
 from fieldtally.plans.export import NATIONAL_SUMMARY, control_totals, export_datasets
 from fieldtally.plans.load import Load
 from fieldtally.plans.monthly import OutputFolder, load_months, refresh_month, store_landed_files
-from fieldtally.queries.reporting import gold_indicator_mart
 from fieldtally.runtime import scratch_folder
 from fieldtally.sources.catalog import PublishedWarehouse
 from fieldtally.sources.csv_output import read_csv
@@ -73,10 +73,10 @@ def month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart of the first load, merge the corrected files into it, and return the changed figures."""
     rows, registry = read_submissions(spark, data_dir)
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    Load(warehouse).store_registry(registry)
-    warehouse.replace(MART, gold_indicator_mart(spark, data_dir))
-    return merge_into_mart(warehouse, rows, read_table(spark, data_dir, "resubmission_rows"))
+    load = Load(Warehouse(spark, scratch_folder(spark, "warehouse")))
+    load.store_registry(registry)
+    load.store_mart(accepted_rows(rows, registry), batch_months(rows))
+    return merge_into_mart(load.warehouse, rows, read_table(spark, data_dir, "resubmission_rows"))
 
 
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:

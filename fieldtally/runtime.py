@@ -68,6 +68,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame's size, as far as Spark knows it, is within the session's limit for broadcasts."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a reliable checkpoint in the shared folder.
 

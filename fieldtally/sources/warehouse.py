@@ -18,6 +18,7 @@ from fieldtally import schemas
 from fieldtally.functions.dates import is_real_month
 from fieldtally.operators.frames import join_matching_nulls
 from fieldtally.operators.months import in_months
+from fieldtally.settings import DEFAULTS
 from fieldtally.sources.storage import Storage
 
 # `report_month` is typed by teams and may be any text, so it cannot name folders itself. This
@@ -145,7 +146,8 @@ class Warehouse:
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         rows = table.with_partition(rows.to(table.schema))
         if table.compact:
-            # Adaptive execution still splits a large month over many tasks.
-            rows = rows.hint("rebalance", table.partition)
+            # A long file is dealt over eight lanes, and adaptive execution splits whatever is still large.
+            lane = F.expr(f"row_idx div {DEFAULTS.block_rows} % 8" if "row_idx" in table.schema.names else "0")
+            rows = rows.withColumn("lane", lane).hint("rebalance", table.partition, "lane").drop("lane")
         writer = rows.write.format("parquet").option("path", self.path(table))
         return writer.partitionBy(table.partition) if table.partition else writer

@@ -13,7 +13,7 @@ from fieldtally.operators.registry import require_unique_codes
 from fieldtally.operators.reports import daily_intake
 from fieldtally.operators.standardize import standardize
 from fieldtally.operators.validation import accepted_rows, screen
-from fieldtally.runtime import materialize
+from fieldtally.runtime import checkpoint
 from fieldtally.schemas import KEY_IN_FILE, MART_KEY
 from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sources.warehouse import DAILY_INTAKE, MART, REPEATED_KEYS, Warehouse
@@ -35,7 +35,7 @@ def start_mart_stream(
     require_unique_codes(registry)
 
     def upsert(changed: DataFrame) -> None:
-        warehouse.merge(MART, materialize(with_targets(changed, registry)), MART_KEY)
+        warehouse.merge(MART, checkpoint(with_targets(changed, registry)), MART_KEY)
 
     totals = mart_totals(accepted_rows(rows, registry, settings))
     return start_stream(totals, warehouse, MART.name, "update", upsert, interval)
@@ -50,7 +50,7 @@ def start_repeated_keys_stream(
     """
 
     def upsert(changed: DataFrame) -> None:
-        warehouse.merge(REPEATED_KEYS, materialize(changed), KEY_IN_FILE)
+        warehouse.merge(REPEATED_KEYS, checkpoint(changed), KEY_IN_FILE)
 
     repeats = repeated_keys(standardize(rows, settings))
     return start_stream(repeats, warehouse, REPEATED_KEYS.name, "update", upsert, interval)
@@ -67,7 +67,7 @@ def start_daily_intake_stream(
     require_unique_codes(registry)
 
     def replace(counts: DataFrame) -> None:
-        warehouse.replace(DAILY_INTAKE, materialize(counts))
+        warehouse.replace(DAILY_INTAKE, checkpoint(counts))
 
     days = daily_intake(screen(standardize(rows, settings), registry, settings).scored())
     return start_stream(days, warehouse, DAILY_INTAKE.name, "complete", replace, interval)

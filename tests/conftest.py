@@ -44,3 +44,14 @@ def registry(spark):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def like_a_cluster(spark):
+    """The session, set so that nothing is small enough to broadcast or to gather in one task."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield spark
+    for key in conf:
+        spark.conf.unset(key)

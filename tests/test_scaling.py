@@ -10,14 +10,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fieldtally.operators.revisions import changed_observations
 from fieldtally.operators.running import with_running_totals
 from fieldtally.operators.standardize import standardize
 from fieldtally.operators.validation import validate
 from fieldtally.queries import reporting, validation
-from fieldtally.runtime import materialize, scratch_folder
+from fieldtally.runtime import fits_broadcast, materialize, scratch_folder
 from fieldtally.settings import Settings
+from fieldtally.sources.tables import read_submissions, read_table
 from tests.builders import file_of_values, frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_duckdb, assert_same_rows
 
 
 @pytest.fixture
@@ -29,15 +31,6 @@ def plan_of(spark, data_dir, capsys):
     return plan
 
 
-@pytest.fixture
-def like_a_cluster(spark):
-    """A session in which nothing is small enough to broadcast or to gather in one task."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
-
-
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -72,6 +65,15 @@ def test_one_file_with_one_key_is_spread_over_the_tasks(like_a_cluster, registry
     assert max(per_task) < 4000 / 3
 
 
+def test_results_are_the_same_when_nothing_can_be_broadcast(like_a_cluster, awkward_dir):
+    rows, registry = read_submissions(like_a_cluster, awkward_dir)
+    resubmitted = read_table(like_a_cluster, awkward_dir, "resubmission_rows")
+    settings = Settings(block_rows=11)
+    assert not fits_broadcast(registry)
+    assert_matches_duckdb(validate(standardize(rows), registry, settings).exceptions(), "dq_exceptions", awkward_dir)
+    assert_matches_duckdb(changed_observations(rows, resubmitted, settings), "resubmission_changes", awkward_dir)
+
+
 def test_running_totals_equal_a_window_and_split_a_hot_group(like_a_cluster):
     chance = random.Random(5)
     rows = [(chance.choice(["hot"] * 6 + [None] * 3 + [str(n % 40)]), n, chance.randrange(9)) for n in range(3000)]
