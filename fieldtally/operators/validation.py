@@ -134,7 +134,8 @@ def fails_exactly(*rules: Rule) -> Column:
 
 def by_rule(choices: Mapping[Rule, Column | str]) -> Column:
     """Pick the column or constant text that belongs to the row's `rule_no`."""
-    return F.elt("rule_no", *[F.lit(choices.get(rule)) for rule in Rule])
+    first, *others = [(F.expr(f"rule_no = {rule:d}"), choice) for rule, choice in choices.items()]
+    return reduce(lambda chain, branch: chain.when(*branch), others, F.when(*first))
 
 
 def _bits(rules: Iterable[Rule]) -> int:
