@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.text import WHITE_SPACE, replace_whole, strip, text_array
 from fieldtally.schemas import CELLS, FILE, REQUIRED
-from fieldtally.settings import DEFAULTS, Settings
+from fieldtally.settings import DEFAULTS, HEADER_ALIASES, Settings
 
 
 def accepted_headers(settings: Settings = DEFAULTS) -> dict[str, list[str]]:
@@ -21,7 +21,10 @@ def accepted_headers(settings: Settings = DEFAULTS) -> dict[str, list[str]]:
 
 
 def trim_headers(sheets: DataFrame) -> DataFrame:
-    return sheets.withColumn("headers", F.transform("headers", strip))
+    """Strip the white space around each of the `headers`. The usual ones skip that slower step."""
+    usual = [*CELLS, *HEADER_ALIASES]
+    trimmed = F.transform("headers", lambda header: F.when(header.isin(usual), header).otherwise(strip(header)))
+    return sheets.withColumn("headers", trimmed)
 
 
 def bind_cells(sheet_rows: DataFrame, headers_by_column: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Further views of progress: through the year, by team, by breakdown and without warned rows."""
+"""Further views of progress: through the year, by team and without warned rows."""
 
 from collections.abc import Sequence
 
@@ -11,7 +11,7 @@ from fieldtally.functions.text import text_array
 from fieldtally.operators.mart import national_totals
 from fieldtally.operators.running import with_running_totals
 from fieldtally.operators.validation import fails_any
-from fieldtally.schemas import BREAKDOWNS, NATIONAL_KEY
+from fieldtally.schemas import NATIONAL_KEY
 from fieldtally.settings import Rule
 
 
@@ -53,36 +53,6 @@ def team_shares(clean: DataFrame) -> DataFrame:
     )
 
 
-def breakdown_slices(clean: DataFrame) -> DataFrame:
-    """Monthly totals for each of the eight subsets of the breakdowns.
-
-    The flags `by_<breakdown>` tell a null cell from a breakdown that was summed away.
-    """
-    cells = clean.groupBy(*NATIONAL_KEY, "team", *BREAKDOWNS).agg(F.sum("value").alias("value"))
-    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(BREAKDOWNS) - 1)))
-    kept = {name: F.expr(f"getbit(subset, {bit}) = 1") for bit, name in enumerate(BREAKDOWNS)}
-    slice_key = [*NATIONAL_KEY, "subset", *BREAKDOWNS]
-    # With a team's cells side by side, they are multiplied by eight and reduced again without a shuffle.
-    slices = (
-        cells.repartition(*NATIONAL_KEY, "team")
-        .withColumn("subset", subsets)
-        .withColumns({name: F.when(flag, F.col(name)) for name, flag in kept.items()})
-        .groupBy(*slice_key, "team")
-        .agg(F.sum("value").alias("value"))
-        .groupBy(*slice_key)
-        .agg(F.sum("value").alias("actual_value"), F.count("*").alias("teams_reporting"))
-    )
-    national = national_totals(cells).withColumnRenamed("actual_value", "national_value")
-    return slices.join(national, NATIONAL_KEY).select(
-        *NATIONAL_KEY,
-        *[flag.alias(f"by_{name}") for name, flag in kept.items()],
-        *BREAKDOWNS,
-        "actual_value",
-        "teams_reporting",
-        F.try_divide("actual_value", "national_value").alias("national_share"),
-    )
-
-
 def warned_shares(scored: DataFrame, registry: DataFrame) -> DataFrame:
     """Split each national total into duplicates, outliers and the rest, from fully validated rows."""
     duplicate, outlier = fails_any(Rule.DUPLICATE), fails_any(Rule.OUTLIER)

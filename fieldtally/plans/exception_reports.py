@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.operators.months import in_months
-from fieldtally.runtime import checkpoint, run_together
+from fieldtally.runtime import checkpoint, materialize, run_together
 from fieldtally.sources.csv_output import RECORDS_PER_FILE, as_text, read_csv, write_csv
 
 # The columns of the report. `row_ref` is the row's position among its file's data lines, from 0.
@@ -61,4 +61,4 @@ def read_exception_reports(spark: SparkSession, months: Sequence[str], folder: s
         .agg(month.alias("batch_month"), F.count("*").alias("lines"), F.max("id").alias("last_id"))
         .withColumn("shift", F.sum("lines").over(parts_so_far) - F.col("last_id"))
     )
-    return records.join(shifts, "part").selectExpr("batch_month", "id + shift AS line_no", *REPORT_COLUMNS)
+    return records.join(materialize(shifts), "part").selectExpr("batch_month", "id + shift AS line_no", *REPORT_COLUMNS)

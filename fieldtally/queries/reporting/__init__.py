@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.operators import mart, progress, reports
 from fieldtally.operators.brief import brief_lines
 from fieldtally.operators.months import batch_months, reporting_calendar
+from fieldtally.operators.slices import breakdown_slices
 from fieldtally.operators.standardize import standardize
 from fieldtally.operators.validation import accepted_rows, validate
 from fieldtally.plans.briefs import write_briefs
@@ -74,7 +75,7 @@ def year_to_date_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals for every combination of region, gender and age band that a dashboard can filter on."""
-    return progress.breakdown_slices(accepted_rows(*read_submissions(spark, data_dir)))
+    return breakdown_slices(accepted_rows(*read_submissions(spark, data_dir)))
 
 
 def team_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

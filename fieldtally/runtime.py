@@ -1,9 +1,10 @@
 """What every job needs from Spark: a session, a run time, scratch space and parallel actions."""
 
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,7 @@ SESSION_DEFAULTS = {
 }
 
 _PARALLEL_ACTIONS = 8
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(app_name: str = "fieldtally", conf: dict[str, str] | None = None) -> SparkSession:
@@ -39,12 +41,22 @@ def utc_now() -> datetime:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder that all executors can reach. It is removed when the application ends."""
-    folder = f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    Storage(spark, folder).make_temporary_folder(folder)
+    """Make a new folder that all executors can reach. It lasts until its `scratch_scope` or the application ends."""
+    shared = _shared_folder(spark)
+    folder, remove = Storage(spark, shared).make_temporary_folder(shared, label)
+    if scope := _scratch_scope.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, so that a long-lived job does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -89,7 +101,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side. Return their results or raise the first failure."""
     with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

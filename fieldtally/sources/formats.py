@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import chain
 from xml.etree import ElementTree
 
 Record = list[str | None]
@@ -36,34 +37,43 @@ class Unreadable(Exception):
     """A file cannot be read. The message is the reason that is reported to its team."""
 
 
-def read_records(content: bytes, sheet_name: str | None) -> list[Record]:
-    """The header and the data records of a workbook's named sheet, or of a CSV file if none is named."""
+def read_records(content: bytes, sheet_name: str | None) -> Iterator[Record]:
+    """The header and then the data records of a workbook's named sheet, or of a CSV file if none is named.
+
+    `Unreadable` may be raised at any point, and then none of the file's records count.
+    """
     if not content:
         raise Unreadable("empty")
     if sheet_name is None:
-        return _csv_records(content)
+        yield from _csv_records(content)
+        return
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return _Workbook(archive).records(sheet_name)
+            yield from _Workbook(archive).records(sheet_name)
     except _DAMAGE as error:
         raise Unreadable("not_a_workbook") from error
 
 
-def _csv_records(content: bytes) -> list[Record]:
+def _csv_records(content: bytes) -> Iterator[Record]:
     try:
         text = content.decode("utf-8-sig")
     except UnicodeDecodeError as error:
         raise Unreadable("bad_encoding") from error
-    # A carriage return alone is cell text. It passes the reader as a character that UTF-8 cannot hold.
-    stand_in = chr(0xD800)
+    # Two characters that UTF-8 cannot hold help the reader along. One stands in for a carriage return
+    # on its own, which is cell text. The other is a last line, which an open quote would swallow.
+    stand_in, end_mark = chr(0xD800), chr(0xD801)
     text, lone_returns = re.subn(r"\r(?!\n)", stand_in, text)
+    lines = chain((line[0] for line in re.finditer(r"[^\n]*\n?", text)), ["\n", end_mark])
     csv.field_size_limit(2**31 - 1)
-    # The added empty line comes back as an empty record, unless an open quote swallows it.
-    *lines, swallowed = csv.reader(io.StringIO(text + "\n\n", newline="\n"))
-    records = [line for line in lines if line]
-    if swallowed or not records or max(map(len, records)) > len(records[0]):
-        raise Unreadable("malformed")
-    return [[cell.replace(stand_in, "\r") for cell in record] for record in records] if lone_returns else records
+    width = None
+    for record in filter(None, csv.reader(lines)):
+        if record == [end_mark] and width:
+            return
+        width = width or len(record)
+        if len(record) > width or record[-1].endswith(end_mark):
+            break
+        yield [cell.replace(stand_in, "\r") for cell in record] if lone_returns else record
+    raise Unreadable("malformed")
 
 
 class _Workbook:
@@ -81,21 +91,24 @@ class _Workbook:
         styles = (style.get("numFmtId", "0") for style in self._find("styles", "{*}cellXfs/{*}xf"))
         self.date_styles = {str(n) for n, number in enumerate(styles) if _shows_date(int(number), codes.get(number))}
 
-    def records(self, sheet_name: str) -> list[Record]:
+    def records(self, sheet_name: str) -> Iterator[Record]:
+        """Every row up to the last with any content. A sheet without any has one, an empty header."""
         sheets = (sheet for sheet in self.book.iter(f"{self.ns}sheet") if sheet.get("name") == sheet_name)
         link = next((value for sheet in sheets for key, value in sheet.items() if key.endswith("}id")), None)
         if link is None:
             raise Unreadable("no_sheet")
-        filled, number, row_tag = {}, 0, f"{self.ns}row"
+        number, given, row_tag = 0, 0, f"{self.ns}row"
         for _, element in ElementTree.iterparse(self.archive.open(self.links[link])):
             if element.tag == row_tag:
                 number = int(element.get("r", number + 1))
-                if not 1 <= number <= _MAX_SHEET_ROWS:
-                    raise ValueError(f"A sheet has no row {number}")
+                if not given < number <= _MAX_SHEET_ROWS:
+                    raise ValueError(f"Row {number} is out of place")
                 if any(record := self._record(element)):
-                    filled[number] = record
+                    yield from [[]] * (number - given - 1) + [record]
+                    given = number
                 element.clear()
-        return [filled.get(number, []) for number in range(1, max(filled, default=1) + 1)]
+        if not given:
+            yield []
 
     def _part(self, path: str) -> ElementTree.Element:
         return ElementTree.fromstring(self.archive.read(path))
@@ -119,12 +132,15 @@ class _Workbook:
         return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
     def _record(self, row: ElementTree.Element) -> Record:
-        cells, column = {}, 0
+        record = []
         for cell in row.findall(f"{self.ns}c"):
-            letters = cell.get("r", "")[:3].rstrip("0123456789")
-            column = sum((ord(letter) - 64) * 26**place for place, letter in enumerate(letters[::-1])) or column + 1
-            cells[column] = self._value(cell)
-        return [cells.get(column) for column in range(1, max(cells, default=0) + 1)]
+            if address := cell.get("r"):
+                column = 0
+                for letter in address[:3].rstrip("0123456789"):
+                    column = column * 26 + ord(letter) - ord("@")
+                record += [None] * (column - 1 - len(record))
+            record.append(self._value(cell))
+        return record
 
     def _value(self, cell: ElementTree.Element) -> str | None:
         kind, saved = cell.get("t", "n"), cell.findtext(f"{self.ns}v")

@@ -5,6 +5,7 @@ workbook reader. So executors split each file into text cells, and Spark does ev
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -47,6 +48,7 @@ MISSING_MARKERS = (
     "null",
 )
 
+_CHUNKS_PER_BATCH = 50
 _CHUNK = pa.schema(
     {
         "reason": pa.string(),
@@ -101,23 +103,25 @@ def _decode(files: DataFrame, chunk_rows: int = 5000) -> DataFrame:
     """
     kept = files.drop("content", "sheet_name").schema
 
+    def chunks_of(content: bytes, sheet_name: str | None) -> pa.Table:
+        records = formats.read_records(content, sheet_name)
+        try:
+            headers, chunks = next(records), []
+            while (some := list(islice(records, chunk_rows))) or not chunks:
+                chunk = {"headers": headers, "offset": len(chunks) * chunk_rows, "records": some}
+                chunks.append(pa.RecordBatch.from_pylist([chunk], _CHUNK))
+        except formats.Unreadable as reason:
+            chunks = [pa.RecordBatch.from_pylist([{"reason": str(reason)}], _CHUNK)]
+        return pa.Table.from_batches(chunks)
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunks, owners, held = [], [], 0
-            for n, (content, sheet_name) in enumerate(zip(batch["content"], batch["sheet_name"])):
-                try:
-                    reason, (headers, *records) = None, formats.read_records(content.as_py(), sheet_name.as_py())
-                except formats.Unreadable as unreadable:
-                    reason, headers, records = str(unreadable), [], []
-                for offset in range(0, max(len(records), 1), chunk_rows):
-                    some = records[offset : offset + chunk_rows]
-                    chunks.append({"reason": reason, "headers": headers, "offset": offset, "records": some})
-                    owners.append(n)
-                held += len(records)
-                if held >= chunk_rows or n == len(batch) - 1:
-                    columns = batch.select(kept.names).take(owners).columns + pa.Table.from_pylist(chunks, _CHUNK).columns
-                    yield from pa.table(columns, names=kept.names + _CHUNK.names).to_batches()
-                    chunks, owners, held = [], [], 0
+            decoded = [chunks_of(c.as_py(), name.as_py()) for c, name in zip(batch["content"], batch["sheet_name"])]
+            owners = [n for n, chunks in enumerate(decoded) for _ in range(len(chunks))]
+            columns = batch.select(kept.names).take(owners).columns + pa.concat_tables(decoded).columns
+            table = pa.table(columns, names=kept.names + _CHUNK.names)
+            for start in range(0, len(table), _CHUNKS_PER_BATCH):
+                yield from table.slice(start, _CHUNKS_PER_BATCH).combine_chunks().to_batches()
 
     return files.mapInArrow(decode, T.StructType([*kept, *from_arrow_schema(_CHUNK)]))
 

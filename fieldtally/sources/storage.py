@@ -1,5 +1,8 @@
 """Folder listings and small documents, through the file system connectors that Spark itself uses."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -35,12 +38,18 @@ class Storage:
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Make a folder that did not exist before and have it removed when the application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
-        self.make_folder(folder)
-        self._files.deleteOnExit(self._path(folder))
+    def make_temporary_folder(self, parent: str, label: str) -> tuple[str, Callable[[], None]]:
+        """Make a folder with a new name. Returns it and a function that removes it before the application ends."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        made = self._path(folder)
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+
+        def remove_early() -> None:
+            self._files.delete(made, True)
+            self._files.cancelDeleteOnExit(made)
+
+        return folder, remove_early
 
     def write_text(self, path: str, text: str) -> None:
         stream = self._files.create(self._path(path), True)

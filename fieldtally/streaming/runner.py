@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldtally.runtime import scratch_scope
 from fieldtally.sources.warehouse import Warehouse
 
 # State may grow with the data, so it is kept on disk unless the session has chosen otherwise.
@@ -31,10 +32,15 @@ def start_stream(
     has arrived and ends. After a failure Spark repeats the unfinished batch, so `store` must give
     the same tables when it is called twice.
     """
+
+    def store_batch(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            store(batch)
+
     writer = (
         results.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .foreachBatch(lambda batch, _: store(batch))
+        .foreachBatch(store_batch)
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     conf = results.sparkSession.conf

@@ -3,12 +3,14 @@
 import contextlib
 import csv
 import io
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fieldtally.sources.formats import Unreadable, read_records
+from fieldtally.sources import formats
+from fieldtally.sources.formats import Unreadable
 from tests.builders import sheet_xml, workbook_bytes
 
 TABLES = st.lists(st.lists(st.text(',"\r\n \\é🌱a<&', min_size=1), min_size=3, max_size=3), min_size=1)
@@ -22,6 +24,10 @@ SHARED = "<si><t> plain </t></si><si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>hin
 WORKBOOK = workbook_bytes({"submission": sheet_xml([["team"], ["Hill"]])})
 
 
+def read_records(content: bytes, sheet_name: str | None) -> list:
+    return list(formats.read_records(content, sheet_name))
+
+
 def sheet(rows: str, **parts: str) -> list:
     return read_records(workbook_bytes({"Read me": "", "submission": rows}, **parts), "submission")
 
@@ -51,6 +57,26 @@ def test_csv_dialect(content, records):
     assert read_records(content, None) == records
 
 
+@settings(database=None, max_examples=2000)
+@given(st.text(',"\r\na', max_size=12))
+def test_csv_reading_matches_the_grammar(text):
+    field = r'(?:"((?:[^"]|"")*+)"|(?!"))((?:[^,\r\n]|\r(?!\n))*)(,|\r?\n|\Z)'
+    expected, record, position = [], [], 0
+    while (position < len(text) or record) and (match := re.compile(field).match(text, position)):
+        quoted, bare, end = match.groups()
+        if record or bare or end == "," or quoted is not None:
+            record.append((quoted or "").replace('""', '"') + bare)
+        if record and end != ",":
+            expected, record = [*expected, record], []
+        position = match.end()
+    if position < len(text) or not expected or max(map(len, expected)) > len(expected[0]):
+        with pytest.raises(Unreadable, match="malformed"):
+            for cells in formats.read_records(text.encode(), None):
+                assert "".join(cells).isascii()
+    else:
+        assert read_records(text.encode(), None) == expected
+
+
 def test_long_cells_are_read_whole():
     assert read_records(b"a\n" + b"x" * 300_000, None)[1] == ["x" * 300_000]
 

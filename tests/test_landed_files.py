@@ -10,6 +10,7 @@ import pytest
 from fieldtally.queries import ingest, jobs, registry, streams
 from fieldtally.schemas import CELLS, FILE, REGISTRY, ROW
 from fieldtally.sources.landing import open_landing
+from fieldtally.sources.sheets import file_outcomes, read_submission_files, submitted_rows
 from fieldtally.sources.tables import INPUT_SCHEMAS, table_path
 from tests.builders import deliver, land
 from tests.comparing import assert_matches_duckdb, assert_same_rows, run_duckdb
@@ -66,6 +67,14 @@ def test_unreadable_files_are_listed(spark, data_dir, landed):
     assert_same_rows(ingest.unreadable_files(spark, data_dir), expected)
 
 
+def test_a_long_file_keeps_its_positions_and_a_late_fault_discards_all_its_rows(spark):
+    content = b"value\n" + b"".join(b"%d\n" % n for n in range(12_000))
+    files = [("2025-01", "long.csv", content), ("2025-01", "broken.csv", content + b"1,2\n")]
+    lines = read_submission_files(spark.createDataFrame(files, [*FILE, "content"]))
+    assert_same_rows(submitted_rows(lines).select("row_idx", "value"), [(n, str(n)) for n in range(12_000)])
+    assert_same_rows(file_outcomes(lines), [("2025-01", "long.csv", None), ("2025-01", "broken.csv", "malformed")])
+
+
 def test_real_folders_give_the_same_files_as_the_packed_table(spark, data_dir, tmp_path):
     files = {file["file_path"]: file["content"] for file in records_of(data_dir, "submission_files")}
     folder = open_landing(spark, land(tmp_path / "landing área", files))

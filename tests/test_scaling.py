@@ -15,7 +15,7 @@ from fieldtally.operators.running import with_running_totals
 from fieldtally.operators.standardize import standardize
 from fieldtally.operators.validation import validate
 from fieldtally.queries import reporting, validation
-from fieldtally.runtime import fits_broadcast, materialize, scratch_folder
+from fieldtally.runtime import fits_broadcast, materialize, run_together, scratch_folder, scratch_scope
 from fieldtally.settings import Settings
 from fieldtally.sources.tables import read_submissions, read_table
 from tests.builders import file_of_values, frame
@@ -92,6 +92,14 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert stored.is_relative_to(urlparse(shared).path)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        inside = [scratch_folder(spark, "inside"), *run_together(spark, lambda: scratch_folder(spark, "beside"))]
+    after = scratch_folder(spark, "after")
+    assert [Path(urlparse(folder).path).exists() for folder in (before, *inside, after)] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
