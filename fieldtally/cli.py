@@ -21,25 +21,38 @@ from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sources.catalog import PublishedWarehouse
 from fieldtally.sources.csv_output import write_csv
 from fieldtally.sources.landing import open_landing
-from fieldtally.sources.tables import read_submissions, read_table
+from fieldtally.sources.tables import read_submissions, read_table, stream_table
 from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, RAW, Warehouse
+from fieldtally.streaming.files import start_file_intake, start_resubmission_stream
+from fieldtally.streaming.totals import start_daily_intake_stream, start_mart_stream, start_repeated_keys_stream
 
 ROWS_SHOWN = 200
 
+# Each streaming job: its input table, the function that starts it, and whether that takes the registry.
+STREAMS = {
+    "files": ("submission_files", start_file_intake, True),
+    "resubmissions": ("resubmission_rows", start_resubmission_stream, False),
+    "mart": ("submission_rows", start_mart_stream, True),
+    "repeated-keys": ("submission_rows", start_repeated_keys_stream, False),
+    "daily-intake": ("submission_rows", start_daily_intake_stream, True),
+}
+
 OPTIONS = {
     "month": {"help": "a month, as YYYY-MM"},
     "months": {"nargs": "+", "metavar": "month", "help": "one or more months, as YYYY-MM"},
     "first_month": {"help": "the first month to load"},
     "last_month": {"help": "the last month to load"},
+    "job": {"choices": list(STREAMS), "help": "what the stream keeps current"},
     "query": {"help": "Spark SQL over the published tables and views"},
     "--input": {"required": True, "help": "the folder of month folders, or a packed .parquet table of files"},
     "--output": {"required": True, "help": "the folder for tables, reports, briefs and datasets"},
     "--registry": {"required": True, "help": "the registry as an .xlsx workbook or a Parquet table"},
     "--data": {"required": True, "help": "the folder of Parquet input tables"},
     "--settings": {"type": Path, "help": "a JSON file with settings that differ from the defaults"},
+    "--every": {"help": "keep running with a batch at this interval, such as '5 minutes', instead of catching up once"},
     "--month": {"help": "the value of :month in the query"},
     "--database": {"default": "fieldtally", "help": "the database to publish the tables in"},
-    "--csv": {"help": "write the whole result to this folder instead of printing its first rows"},
+    "--csv": {"help": "write the whole result to this new folder instead of printing its first rows"},
 }
 
 
@@ -91,6 +104,14 @@ def correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stored_history(run.warehouse).orderBy("batch_month")
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job over an input table, resuming where it last stopped."""
+    table, start, needs_registry = STREAMS[args.job]
+    registry = [read_table(spark, args.data, "indicator_registry")] if needs_registry else []
+    warehouse = Warehouse(spark, OutputFolder(args.output).tables)
+    start(stream_table(spark, args.data, table), *registry, warehouse, _settings(args), args.every).awaitTermination()
+
+
 def restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the registry and restate all months of the mart under its targets."""
     restate_mart(_stored_warehouse(spark, args), read_registry(spark, args.registry))
@@ -107,7 +128,7 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Query the stored tables and reporting views by name."""
     warehouse = PublishedWarehouse(spark, _stored_warehouse(spark, args).root, args.database)
     result = warehouse.sql(args.query, month=args.month)
-    return write_csv(result, args.csv) if args.csv else result
+    return write_csv(result, args.csv, "errorifexists") if args.csv else result
 
 
 COMMANDS = {
@@ -118,6 +139,7 @@ COMMANDS = {
     brief: ["months", "--output"],
     history: ["first_month", "last_month", "--data", "--output", "--settings"],
     correct: ["--data", "--output", "--settings"],
+    stream: ["job", "--data", "--output", "--settings", "--every"],
     restate: ["--registry", "--output"],
     audit: ["--output"],
     sql: ["query", "--output", "--month", "--database", "--csv"],

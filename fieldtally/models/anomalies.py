@@ -88,9 +88,8 @@ def find_anomalies(clean: DataFrame, thresholds: Thresholds = Thresholds()) -> D
 def _with_copy_source(parts: DataFrame) -> DataFrame:
     """Add `copy_of`, the first file that had exactly a part's figures, unless that is its own."""
     # Two teams can send the same one to three figures by chance, so those match only within a team.
-    signed = parts.withColumns(
-        {"path": F.concat_ws("/", *FILE), "signature": F.expr("xxhash64(indicator_code, n, fingerprint, if(n < 4, team, ''))")}
-    )
+    signature = F.xxhash64("indicator_code", "n", "fingerprint", F.expr("if(n < 4, team, '')"))
+    signed = parts.withColumns({"path": F.concat_ws("/", *FILE), "signature": signature})
     originals = signed.groupBy("signature").agg(F.min("path").alias("original"), F.count("*").alias("copies"))
     joined = signed.join(materialize(originals.where("copies > 1")), "signature", "left")
     return joined.withColumn("copy_of", F.nullif("original", "path"))

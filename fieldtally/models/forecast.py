@@ -56,7 +56,8 @@ def forecast_totals(clean: DataFrame, registry: DataFrame, calendar: Sequence[st
         .join(best, ["kind", "length"])
         .withColumn("report_month", month)
         .join(series.select(*NATIONAL_KEY, "actual_value"), NATIONAL_KEY, "left")
-        .select("indicator_code", "report_month", "kind", "actual_value", from_log(F.col("predicted")).alias("forecast"))
+        .withColumn("forecast", from_log(F.col("predicted")))
+        .select("indicator_code", "report_month", "kind", "actual_value", "forecast")
     )
 
 

@@ -32,7 +32,7 @@ def require_unique_codes(registry: DataFrame) -> None:
 
 
 def key_violations(sheets: DataFrame, version: str) -> DataFrame:
-    """One row per registry line and violation, judged within each value of the column `version`."""
+    """One row per registry line and violation, found within each value of the column `version`."""
     key = [version, "indicator_code"]
     counts = sheets.groupBy(*key).agg(F.count("*").alias("occurrences"))
     violations = F.array(

@@ -22,13 +22,17 @@ def latest_revision(resubmitted: DataFrame, settings: Settings = DEFAULTS) -> Da
     return marked.where("revision = highest").select(*ROW, "revision", *CELLS).distinct()
 
 
-def split_by_files(rows: DataFrame, others: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
-    """The rows of the files that also occur in `others`, and the rows of all remaining files."""
-    files = materialize(others.select(*FILE).distinct())
-    return (
-        join_on_file(rows, files, "left_semi", settings.block_rows),
-        join_on_file(rows, files, "left_anti", settings.block_rows),
-    )
+def first_versions(first: DataFrame, resubmitted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows that the resubmitted files had at first. Months without a resubmission are not read."""
+    files = materialize(resubmitted.select(*FILE).distinct())
+    return join_on_file(in_months(first, batch_months(files)), files, "left_semi", settings.block_rows)
+
+
+def current_versions(first: DataFrame, resubmitted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every file as it stands: its highest revision, or its first version if it was never sent again."""
+    files = materialize(resubmitted.select(*FILE).distinct())
+    untouched = join_on_file(first, files, "left_anti", settings.block_rows)
+    return stack(untouched, latest_revision(resubmitted, settings)).select(*ROW, *CELLS)
 
 
 def sift_revisions(
@@ -57,7 +61,7 @@ def changed_observations(first: DataFrame, resubmitted: DataFrame, settings: Set
 
     Rows are matched by their observation key, because positions shift between versions.
     """
-    old, _ = split_by_files(first, resubmitted, settings)
+    old = first_versions(first, resubmitted, settings)
     new = latest_revision(resubmitted, settings)
     is_new = F.col("is_new")
     both = stack(old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
@@ -86,7 +90,7 @@ def remediation(
     first: DataFrame, resubmitted: DataFrame, registry: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per corrected file and rule, the exceptions of its first and its latest version."""
-    before, _ = split_by_files(first, resubmitted, settings)
+    before = first_versions(first, resubmitted, settings)
     # With its version ahead of its folder, each version is a file of its own, and one pass validates both.
     versions = stack(
         before.withColumn("batch_month", F.expr("'0' || batch_month")),
@@ -105,4 +109,4 @@ def remediation(
              WHEN exceptions_after < exceptions_before THEN 'fewer'
              WHEN exceptions_after = exceptions_before THEN 'same'
              ELSE 'more' END""")
-    return counts.join(first.select(*FILE).distinct(), FILE, "left_semi").withColumn("outcome", outcome)
+    return counts.join(before.select(*FILE).distinct(), FILE, "left_semi").withColumn("outcome", outcome)

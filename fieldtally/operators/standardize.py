@@ -1,5 +1,6 @@
 """Turning submitted text into the values of the raw layer."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import lru_cache
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import parse_number
 from fieldtally.functions.text import WHITE_SPACE, replace_whole, strip
-from fieldtally.schemas import CELLS, ROW
+from fieldtally.operators.running import with_running_totals
+from fieldtally.schemas import CELLS, FILE, ROW
 from fieldtally.settings import DEFAULTS, Settings
 
 
@@ -28,6 +30,12 @@ def raw_layer(rows: DataFrame, run_time: datetime, settings: Settings = DEFAULTS
     )
 
 
+def number_rows(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Give a feed that arrives as a table its `row_idx`: the position from 0 in each file, by an order without ties."""
+    counted = with_running_totals(table.withColumn("lines", F.lit(1)), FILE, order, ["lines"])
+    return counted.withColumn("row_idx", F.col("running_lines") - 1).drop("lines", "running_lines", "total_lines")
+
+
 @lru_cache(maxsize=8)
 def _standard_values(settings: Settings) -> dict[str, Column]:
     region = F.col("region")

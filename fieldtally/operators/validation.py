@@ -16,7 +16,7 @@ from fieldtally.operators.blocks import join_on_file, long_files
 from fieldtally.operators.file_facts import with_file_facts
 from fieldtally.operators.rules import checks
 from fieldtally.operators.standardize import standardize
-from fieldtally.schemas import CELLS, FILE, REQUIRED_TEXT, ROW
+from fieldtally.schemas import CELLS, REQUIRED_TEXT, ROW
 from fieldtally.settings import DEFAULTS, Rule, Settings
 
 # The rules that compare a row with the others of its file.
@@ -77,7 +77,8 @@ def validate(
     """Apply `rules` to standardized rows, doing only the work that those rules need.
 
     The registry must list each code once, and is needed only for the rule on unknown codes. The
-    rules on duplicates and outliers share one shuffle. All others need none and work on a stream.
+    rules on duplicates and outliers share one shuffle, and look for long files right away. All
+    others need no shuffle and also work on a stream.
     """
     if Rule.UNKNOWN_CODE in rules and registry is None:
         raise ValueError("Checking indicator codes needs the registry")
@@ -92,6 +93,8 @@ def validate(
     rows = rows.withColumn("faults", _with_faults(F.lit(0), row_rules, settings)).drop("registered")
 
     if file_rules:
+        if raw.isStreaming:
+            raise ValueError("Duplicates and outliers can be told only in whole files, not in a stream of rows")
         files = long_files(raw, settings.block_rows)
         long_rows = None if files is None else join_on_file(raw, files, "left_semi", settings.block_rows)
         rows = with_file_facts(rows, long_rows, file_rules, settings)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.audit import layer_counts
-from fieldtally.operators.months import batch_months, in_months, month_frame
+from fieldtally.operators.months import batch_months, month_frame
 from fieldtally.plans.load import Load
 from fieldtally.runtime import run_together
 from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, FINISHED_MONTHS, MART, RAW, Warehouse
@@ -39,7 +39,7 @@ def backfill(
     load.store_registry(registry)
     for start in range(0, len(pending), months_per_step):
         months = pending[start : start + months_per_step]
-        load.store_raw(load.raw_rows(in_months(rows, months)), months)
+        load.store_raw(load.raw_rows(rows), months)
         if should_stop(months):
             return False
         _finish(load, months)

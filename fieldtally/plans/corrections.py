@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.audit import layer_counts
-from fieldtally.operators.frames import stack
 from fieldtally.operators.mart import folder_subtotals, mart_changes, with_targets
 from fieldtally.operators.months import batch_months, in_months
-from fieldtally.operators.revisions import latest_revision, sift_revisions, split_by_files
+from fieldtally.operators.revisions import current_versions, sift_revisions
 from fieldtally.operators.validation import accepted_rows
 from fieldtally.plans.load import Load
 from fieldtally.runtime import checkpoint
-from fieldtally.schemas import FILE, MART_KEY
+from fieldtally.schemas import FILE, MART_KEY, ROW
 from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, RAW, REGISTRY, SUBTOTALS, Warehouse
 
@@ -23,9 +22,8 @@ def revise_raw(load: Load, resubmitted: DataFrame) -> list[str]:
     """
     months = batch_months(resubmitted)
     kept, new = sift_revisions(load.warehouse.read(RAW, months), resubmitted, load.settings)
-    new = checkpoint(load.raw_rows(new).hint("rebalance", "batch_month"))
-    if changed := batch_months(new):
-        load.store_raw(in_months(kept, changed).unionByName(new), changed)
+    new = checkpoint(load.raw_rows(new).repartitionByRange(*ROW))
+    load.store_raw(kept.unionByName(new), batch_months(new))
     return months
 
 
@@ -61,8 +59,7 @@ def merge_into_mart(
     """
     registry = warehouse.read(REGISTRY)
     months = batch_months(resubmitted)
-    _, untouched = split_by_files(in_months(first, months), resubmitted, settings)
-    current = stack(untouched, latest_revision(resubmitted, settings))
+    current = current_versions(in_months(first, months), resubmitted, settings)
     subtotals = checkpoint(folder_subtotals(accepted_rows(current, registry, settings)))
 
     changed = mart_changes(warehouse.read(MART), warehouse.read(SUBTOTALS), subtotals, months)

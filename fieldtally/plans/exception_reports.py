@@ -41,7 +41,7 @@ def write_exception_reports(
 
     def write(month: str) -> None:
         ordered = in_months(records, [month]).orderBy("source_file", "rule_no", "row_ref")
-        write_csv(ordered.selectExpr(*REPORT_COLUMNS), report_path(folder, month), records_per_file)
+        write_csv(ordered.selectExpr(*REPORT_COLUMNS), report_path(folder, month), "overwrite", records_per_file)
 
     run_together(exceptions.sparkSession, *[partial(write, month) for month in months])
 

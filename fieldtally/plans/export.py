@@ -49,7 +49,8 @@ def dashboard_datasets(warehouse: Warehouse) -> dict[str, DataFrame]:
 def export_datasets(warehouse: Warehouse, folder: str) -> None:
     """Write each dataset under its name in `folder`, replacing any earlier export."""
     datasets = dashboard_datasets(warehouse)
-    run_together(warehouse.spark, *[partial(write_csv, rows, f"{folder}/{name}") for name, rows in datasets.items()])
+    writes = [partial(write_csv, rows, f"{folder}/{name}", "overwrite") for name, rows in datasets.items()]
+    run_together(warehouse.spark, *writes)
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:

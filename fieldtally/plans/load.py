@@ -29,10 +29,13 @@ class Load:
     settings: Settings = DEFAULTS
     run_time: datetime = field(default_factory=utc_now)
 
-    def run(self, rows: DataFrame, registry: DataFrame, months: Sequence[str] | None = None) -> None:
-        """Replace the registry and the given months, by default those of `rows`, and rebuild the mart."""
-        months = batch_months(rows) if months is None else months
+    def run(self, rows: DataFrame, registry: DataFrame) -> None:
+        """Replace the registry and every month that `rows` came in, and rebuild the mart."""
         self.store_registry(registry)
+        self.store_layers(rows, batch_months(rows))
+
+    def store_layers(self, rows: DataFrame, months: Sequence[str]) -> None:
+        """Replace some months in the raw, clean and exception tables, and rebuild the mart."""
         raw = self.raw_rows(in_months(rows, months))
         run_together(self.warehouse.spark, partial(self.store_raw, raw, months), partial(self.derive, raw, months))
 
@@ -73,7 +76,7 @@ class Load:
 
     def store_rejected(self, rows: DataFrame, months: Sequence[str]) -> None:
         """Quarantine the submitted rows that have an error, with the original text that raw has lost."""
-        rejected = rejected_rows(in_months(rows, months), self.warehouse.read(REGISTRY), self.settings)
+        rejected = rejected_rows(rows, self.warehouse.read(REGISTRY), self.settings)
         self.warehouse.replace_months(QUARANTINE, rejected, months)
 
     def rebuild_mart(self, changed: Sequence[str]) -> None:

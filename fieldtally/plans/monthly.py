@@ -90,16 +90,24 @@ def store_landed_files(load: Load, months: Sequence[str] | None, input_path: str
     warehouse = load.warehouse
     landing = open_landing(warehouse.spark, input_path, months)
     months = landing.ready_months()
+    load.store_registry(registry)
     lines = materialize(read_submission_files(landing.submission_files(), load.settings))
-    load.run(submitted_rows(lines), registry, months)
-    warehouse.replace_months(FILE_LOG, file_outcomes(lines).withColumn("loaded_at", F.lit(load.run_time)), months)
+    log = file_outcomes(lines).withColumn("loaded_at", F.lit(load.run_time))
+    run_together(
+        warehouse.spark,
+        lambda: load.store_layers(submitted_rows(lines), months),
+        lambda: warehouse.replace_months(FILE_LOG, log, months),
+    )
     return months
 
 
 def run_summary(warehouse: Warehouse, months: Sequence[str]) -> DataFrame:
     """Per month folder, the files that were read or not and what the stored tables hold from them."""
-    files = warehouse.read(FILE_LOG, months).groupBy("batch_month")
-    outcomes = files.agg(F.count_if(F.isnull("reason")).alias("files_read"), F.count("reason").alias("files_unreadable"))
+    outcomes = (
+        warehouse.read(FILE_LOG, months)
+        .groupBy("batch_month")
+        .agg(F.count_if(F.isnull("reason")).alias("files_read"), F.count("reason").alias("files_unreadable"))
+    )
     layers = [warehouse.read(table, months) for table in (RAW, CLEAN, EXCEPTIONS)]
     return layer_counts(["batch_month"], *layers, outcomes).select(
         *outcomes.columns, "raw_rows", "clean_rows", "exceptions_logged", "accepted_value"

@@ -18,7 +18,7 @@ from fieldtally.sources.warehouse import MART, REFUSED_WORKBOOKS, REGISTRY, Ware
 log = logging.getLogger(__name__)
 
 
-def review_workbooks(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
+def check_workbooks(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Read registry workbooks. Returns their lines, and one row per workbook with its `faults`.
 
     A workbook is sound, with no faults, if it has the sheet and no null code, null name or repeated code.
@@ -27,8 +27,8 @@ def review_workbooks(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines = registry_entries(sheets)
     findings = stack(file_outcomes(sheets), key_violations(lines, "workbook_id"))
     faults = F.sort_array(F.collect_set(F.coalesce("reason", "violation")))
-    verdicts = findings.groupBy("workbook_id").agg(F.max("saved_at").alias("saved_at"), faults.alias("faults"))
-    return lines, checkpoint(verdicts)
+    checked = findings.groupBy("workbook_id").agg(F.max("saved_at").alias("saved_at"), faults.alias("faults"))
+    return lines, checkpoint(checked)
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
@@ -36,9 +36,9 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     if not path.endswith(".xlsx"):
         return read_input(spark, path, schemas.REGISTRY)
     file = spark.read.format("binaryFile").load(path)
-    lines, verdicts = review_workbooks(file.selectExpr("0L AS workbook_id", "modificationTime AS saved_at", "content"))
-    verdict = verdicts.first()
-    if faults := verdict.faults if verdict else ["empty"]:
+    lines, checked = check_workbooks(file.selectExpr("0L AS workbook_id", "modificationTime AS saved_at", "content"))
+    workbook = checked.first()
+    if faults := workbook.faults if workbook else ["empty"]:
         raise RegistryError(f"The registry workbook {path} is refused: {', '.join(faults)}")
     return lines.select(*schemas.REGISTRY.names)
 
@@ -49,12 +49,12 @@ def load_latest_registry(warehouse: Warehouse, workbooks: DataFrame) -> int | No
     Refused workbooks are listed with their faults in a table of their own. If all are refused, the
     registry stays as it was and the result is None.
     """
-    lines, verdicts = review_workbooks(workbooks)
-    refused = verdicts.where("size(faults) > 0")
+    lines, checked = check_workbooks(workbooks)
+    refused = checked.where("size(faults) > 0")
     warehouse.replace(REFUSED_WORKBOOKS, refused)
     if count := refused.count():
         log.warning("Refused %d registry workbooks; see %s", count, warehouse.path(REFUSED_WORKBOOKS))
-    latest = verdicts.where("size(faults) = 0").orderBy(F.desc("saved_at"), F.desc("workbook_id")).first()
+    latest = checked.where("size(faults) = 0").orderBy(F.desc("saved_at"), F.desc("workbook_id")).first()
     if latest is None:
         return None
     warehouse.replace(REGISTRY, lines.where(F.col("workbook_id") == latest.workbook_id))

@@ -4,7 +4,7 @@ WITH required AS (
            regexp_replace(unnest(string_split(disagg_required, ',')), '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g')
                AS breakdown
     FROM indicator_registry
-), judged AS (
+), checked AS (
     SELECT *, regexp_full_match(
                   coalesce(CASE breakdown WHEN 'region' THEN region WHEN 'gender' THEN gender ELSE age_band END, ''),
                   '[\t-\r\x{85}\pZ]*'
@@ -15,5 +15,5 @@ WITH required AS (
 SELECT report_month, indicator_code, breakdown, count(*) AS row_count, count(*) FILTER (missing) AS missing_rows,
        sum(if(missing, value, 0)) AS missing_value, count(DISTINCT team) FILTER (missing) AS teams_missing,
        1 - missing_rows / row_count AS compliance
-FROM judged
+FROM checked
 GROUP BY report_month, indicator_code, breakdown

@@ -1,5 +1,5 @@
 -- What is stored for each file once the corrected ones have replaced their first versions.
-WITH judged AS (
+WITH checked AS (
     SELECT batch_month, source_file, 0 AS revision, value, errors, warnings
     FROM scored_rows ANTI JOIN resubmission_rows USING (batch_month, source_file)
     UNION ALL
@@ -9,5 +9,5 @@ WITH judged AS (
 )
 SELECT batch_month, source_file, revision, count(*) AS raw_rows, count(*) FILTER (errors = 0) AS clean_rows,
        sum(errors)::BIGINT AS errors, sum(warnings)::BIGINT AS warnings, sum(if(errors = 0, value, 0)) AS accepted_value
-FROM judged
+FROM checked
 GROUP BY batch_month, source_file, revision

@@ -1,6 +1,8 @@
 -- Progress under the edition in force at the end of each month, and under the current registry.
 WITH dated AS (
-    SELECT *, (SELECT max(issued_on) FROM registry_editions WHERE strftime(issued_on, '%Y-%m') <= report_month) AS issued_on
+    SELECT *,
+           (SELECT max(issued_on) FROM registry_editions WHERE strftime(issued_on, '%Y-%m') <= report_month)
+               AS issued_on
     FROM national_summary
     WHERE regexp_full_match(report_month, '\d{4}-(0[1-9]|1[0-2])') AND report_month >= '0001'
 )

@@ -1,7 +1,8 @@
 -- Each registered indicator's totals through the year.
 WITH grid AS (
     SELECT indicator_code, target,
-           unnest((SELECT list({report_month: batch_month, first_day: first_day}) FROM real_batch_months), recursive := true)
+           unnest((SELECT list({report_month: batch_month, first_day: first_day}) FROM real_batch_months),
+                  recursive := true)
     FROM registry_in_force
 ), series AS (
     SELECT grid.*, coalesce(actual_value, 0) AS actual_value

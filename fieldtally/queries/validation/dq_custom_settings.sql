@@ -4,7 +4,7 @@ WITH mended AS (
         CASE region WHEN 'SOUTH' THEN 'South' WHEN 'EAST' THEN 'East' WHEN 'WEST' THEN 'West' ELSE region END AS region
     )
     FROM scored_rows
-), judged AS (
+), checked AS (
     SELECT batch_month, value, errors AS default_errors,
            errors + (row_idx > min(row_idx) OVER same_key)::INTEGER AS row_errors,
            (coalesce(region, '') NOT IN ('North', 'South', 'East', 'West', 'Lakeside'))::INTEGER
@@ -23,5 +23,5 @@ SELECT batch_month, count(*) AS raw_rows,
        count(*) FILTER (row_errors = 0) AS clean_rows,
        coalesce(sum(value) FILTER (row_errors = 0), 0) AS accepted_value,
        count(*) FILTER (default_errors = 0) AS default_clean_rows
-FROM judged
+FROM checked
 GROUP BY batch_month

@@ -1,4 +1,4 @@
-"""The choices a programme can make about how its submissions are mended and judged."""
+"""The choices a programme can make about how its submissions are mended and checked."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields

@@ -12,6 +12,7 @@ RECORDS_PER_FILE = 1_000_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -24,12 +25,12 @@ def as_text(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: _PRINTERS[kind](F.col(name)) for name, kind in frame.dtypes if kind in _PRINTERS})
 
 
-def write_csv(frame: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Replace a dataset with part files that each have the header, even if there are no rows.
+def write_csv(frame: DataFrame, folder: str, mode: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+    """Write a dataset, in one of Spark's save modes, as parts that each have the header, even if there are no rows.
 
     If the frame is sorted, the parts keep its order when they are taken by name.
     """
-    writer = as_text(frame).write.mode("overwrite")
+    writer = as_text(frame).write.mode(mode)
     writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=records_per_file).csv(folder)
 
 

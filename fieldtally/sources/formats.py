@@ -20,6 +20,7 @@ Record = list[str | None]
 
 # Number formats that the workbook standard defines as dates or times.
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_USUAL_MAIN_PART = "xl/workbook.xml"
 _MAX_SHEET_ROWS = 1_048_576
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -81,7 +82,8 @@ class _Workbook:
 
     def __init__(self, archive: zipfile.ZipFile) -> None:
         self.archive = archive
-        main = self._links("")["officeDocument"]
+        self.paths = set(archive.namelist())
+        main = _USUAL_MAIN_PART if _USUAL_MAIN_PART in self.paths else self._links("")["officeDocument"]
         self.book = self._part(main)
         self.links = self._links(main)
         self.ns = self.book.tag.removesuffix("workbook")
@@ -114,7 +116,7 @@ class _Workbook:
         return ElementTree.fromstring(self.archive.read(path))
 
     def _find(self, kind: str, path: str) -> Iterator[ElementTree.Element]:
-        return self._part(self.links[kind]).iterfind(path) if kind in self.links else iter(())
+        return self._part(self.links[kind]).iterfind(path) if self.links.get(kind) in self.paths else iter(())
 
     def _links(self, part: str) -> dict[str, str]:
         """The paths of the parts that a part refers to, both by id and by kind."""

@@ -109,11 +109,14 @@ class Warehouse:
         self._written(table)
 
     def replace_months(self, table: Table, rows: DataFrame, months: Sequence[str]) -> None:
-        """Replace the partitions `months` with `rows`, which may be read from them, and keep all others."""
+        """Replace the partitions `months` with their part of `rows`, which may be read from them. Others stay."""
+        if not months:
+            return
         # Spark replaces only the partitions that get rows. One that still has an old file got none.
         stored = self.partitions(table)
         old_files = {month: self.storage.any_entry(stored[month]) for month in months if month in stored}
-        self._writer(table, rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        writer = self._writer(table, table.rows_in(rows, months))
+        writer.option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
         self.clear_months(table, [month for month, file in old_files.items() if file and self.storage.exists(file)])
 
     def clear_months(self, table: Table, months: Sequence[str]) -> None:
@@ -127,7 +130,7 @@ class Warehouse:
         """Insert or update a row for each change, or remove its key where `deleted` holds.
 
         Only the partitions that the changes fall in are rewritten. `changes` is read more than
-        once, so it should be materialized.
+        once, so it should be a checkpoint.
         """
         months = table.partitions_of(changes)
         if not months:

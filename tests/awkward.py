@@ -16,6 +16,7 @@ REMARK = ' said "no", then\r\nleft\rC:\\tallies\\ \n#1 🌱'
 # The calendar has a gap, crosses a year and holds folders that are no real month.
 FOLDERS = ["2024-11", "2024-12", "2025-01", "2025-04", "2025-13", "old=50% [x]"]
 FILE_NAMES = ["a.csv", "B (2).xlsx", "é+%20.csv", "🌱.csv", "ｚ.csv"]
+PATHS = ["2025-01/a.csv", "2025-01/.xlsx", "2025-01/a.CSV", "2025-01/x/a.csv", "2025-99/a.csv\n", "x/a.csv", "2025-02"]
 TARGETS = {"A": 800.0, "B": 0.0, "C": None, "D": math.nan, "E": -40.0, "F": 0.5, "G": 800.0, "é": 1e7, " ": 3.0}
 
 USUAL = {
@@ -67,7 +68,6 @@ def write_awkward_tables(data_dir: Path, seed: int = 0) -> str:
     listings = [*registry, *indicators({"NEW": 9.0, "A": 900.0, None: 1.0, "": 1.0}), {"indicator_code": "C"}, {}]
     days = ["2024-12-01", "2024-12-31", "2025-02-01", "2025-03-01", "2025-06-01"]
     headers = [*schemas.CELLS, *HEADER_ALIASES, f" value{NO_BREAK_SPACE}", "Month", "notes", "", None]
-    paths = ["2025-01/a.csv", "2025-01/.xlsx", "2025-01/a.CSV", "2025-01/old/a.csv", "2025-99/a.csv\n", "x/a.csv", "2025-02"]
     tables = {
         "submission_rows": first,
         "resubmission_rows": again + chance.sample(again, 20),
@@ -79,7 +79,7 @@ def write_awkward_tables(data_dir: Path, seed: int = 0) -> str:
         ],
         "submission_files": [
             {"file_id": n, "file_path": path, "received_at": RECEIVED, "content": b"x" * n}
-            for n, path in enumerate(paths)
+            for n, path in enumerate(PATHS)
         ],
         "indicator_registry": registry,
         "registry_editions": [line for day in days for line in edition(day, *chance.choices(listings, k=14))],

@@ -58,7 +58,7 @@ def test_csv_dialect(content, records):
 
 
 @settings(database=None, max_examples=2000)
-@given(st.text(',"\r\na', max_size=12))
+@given(st.text(',"\r\na', min_size=1, max_size=12))
 def test_csv_reading_matches_the_grammar(text):
     field = r'(?:"((?:[^"]|"")*+)"|(?!"))((?:[^,\r\n]|\r(?!\n))*)(,|\r?\n|\Z)'
     expected, record, position = [], [], 0

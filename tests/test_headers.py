@@ -1,5 +1,6 @@
 from fieldtally.operators.headers import conform_sheet_rows, conform_table, describe_headers
-from fieldtally.schemas import CELLS, SHEET_ROWS
+from fieldtally.operators.standardize import number_rows
+from fieldtally.schemas import CELLS, FILE, SHEET_ROWS
 from fieldtally.settings import Settings
 from tests.builders import file_of, frame
 from tests.comparing import tuples
@@ -22,6 +23,12 @@ def test_a_table_is_conformed_like_a_sheet(spark):
     assert tuples(conform_table(table.toDF("row_idx", *HEADERS), keep=["row_idx"])) == [(7, *CONFORMED)]
 
 
+def test_the_rows_of_a_table_are_numbered_from_zero_in_each_file(spark):
+    table = spark.createDataFrame([("2025-01", name, key) for name in "ab" for key in (30, 4)], [*FILE, "key"])
+    numbered = number_rows(table, ["key"]).drop("batch_month")
+    assert tuples(numbered) == [("a", 4, 0), ("a", 30, 1), ("b", 4, 0), ("b", 30, 1)]
+
+
 def test_aliases_are_a_setting(spark):
     rows = sheet(spark, ["sender", "month"], ["Hill", "2025-01"])
     settings = Settings(header_aliases={"sender": "team"})

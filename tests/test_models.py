@@ -41,7 +41,8 @@ def log_error(estimate: pd.Series, actual: pd.Series) -> float:
 def test_distinct_counts_are_within_five_percent(spark, request, tables):
     folder = request.getfixturevalue(tables)
     raw = stated("standardize_submissions", folder)
-    groups = {(False, None if pd.isna(month) else month): rows for month, rows in raw.groupby("report_month", dropna=False)}
+    by_month = raw.groupby("report_month", dropna=False)
+    groups = {(False, None if pd.isna(month) else month): rows for month, rows in by_month}
     groups[True, None] = raw
     found = {row[:2]: row[2:] for row in tuples(estimates.approx_intake_counts(spark, folder))}
     assert found.keys() == groups.keys()
@@ -172,8 +173,9 @@ def test_planted_anomalies_are_found_and_nothing_else(spark, registry):
     returns["2025-04", "Lake"] = [value / 10 for value in returns["2025-04", "Lake"]]
     returns["2025-06", "Lake"] = returns["2025-06", "Lake"][:3]
     returns["2025-09", "Newcomer"] = returns["2025-01", "Vale"]
-    rows = [row for (m, team), values in returns.items() for row in file_of_values(values, month=m, name=team, team=team)]
-    rows += file_of({"value": "31", "region": None}, month="2025-05", name="Hill supplement")
+    rows = file_of({"value": "31", "region": None}, month="2025-05", name="Hill supplement")
+    for (month, team), values in returns.items():
+        rows += file_of_values(values, month=month, name=team, team=team)
 
     found = find_anomalies(accepted_rows(frame(spark, rows), registry))
 
@@ -191,7 +193,8 @@ def test_short_returns_are_flagged_and_ordinary_ones_are_not(spark, data_dir):
     clean = stated("clean_submissions", data_dir)
     monthly = clean.groupby(["team", "batch_month"]).size()
     history = monthly.groupby("team")
-    habits = pd.DataFrame({"share_of_usual": monthly / history.transform("median"), "months": history.transform("size")})
+    share_of_usual = monthly / history.transform("median")
+    habits = pd.DataFrame({"share_of_usual": share_of_usual, "months": history.transform("size")})
     found = estimates.reporting_anomalies(spark, data_dir).toPandas().merge(habits.reset_index())
     assert len(found) == len(clean.drop_duplicates(FILE))
     assert found.query("share_of_usual > 0.5").flagged.mean() < 0.005

@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from fieldtally import schemas
 from fieldtally.cli import main
@@ -12,9 +13,10 @@ from fieldtally.operators.registry import RegistryError
 from fieldtally.plans.exception_reports import REPORT_COLUMNS
 from fieldtally.plans.export import CONTROL_COLUMNS
 from fieldtally.plans.monthly import OutputFolder, load_months, refresh_month
-from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, FILE_LOG, RAW, Warehouse
+from fieldtally.sources.warehouse import CLEAN, DAILY_INTAKE, EXCEPTIONS, FILE_LOG, RAW, Warehouse
 from tests.builders import (
     csv_bytes,
+    deliver,
     file_of,
     file_of_values,
     frame,
@@ -124,3 +126,18 @@ def test_the_command_line(spark, landing, output, tmp_path, capsys):
     run("audit")
     Warehouse(spark, output.tables).clear_months(CLEAN, ["2025-01"])
     assert "disagree" in run("audit", status=1)
+
+
+def test_the_commands_over_tables_of_rows(spark, output, tmp_path):
+    deliver(tmp_path, "indicator_registry", indicators({"A": 100.0}), schemas.REGISTRY)
+    deliver(tmp_path, "submission_rows", file_of_values([1, 2, "x"]), schemas.SUBMISSION_ROWS)
+    deliver(tmp_path, "resubmission_rows", file_of_values([1, 2, 3], revision=1), schemas.RESUBMISSION_ROWS)
+    for command in (["history", "2025-01", "2025-12"], ["correct"], ["stream", "daily-intake"]):
+        assert main([*command, "--data", str(tmp_path), "--output", output.root]) == 0
+    assert tuples(Warehouse(spark, output.tables).read(DAILY_INTAKE), "raw_rows", "rejected_rows") == [(3, 1)]
+
+    query = ["sql", "SELECT actual_value FROM vw_indicator_summary_national", "--database", "from_rows"]
+    assert main([*query, "--output", output.root, "--csv", str(tmp_path / "answer")]) == 0
+    assert read_dataset(tmp_path / "answer") == [["actual_value"], ["6.0"]]
+    with pytest.raises(AnalysisException, match="already exists"):
+        main([*query, "--output", output.root, "--csv", str(tmp_path / "answer")])

@@ -75,7 +75,8 @@ def test_code_suggestions(spark, request, tables):
 def test_team_clusters(spark, request, tables):
     folder = request.getfixturevalue(tables)
     rows = texts_in(folder, "submission_rows", "team")
-    plain = {team: re.sub(f"[{WHITE_SPACE}_-]", "", team.translate(TO_UPPER)) for team in rows if team.strip(WHITE_SPACE)}
+    teams = [team for team in rows if team.strip(WHITE_SPACE)]
+    plain = {team: re.sub(f"[{WHITE_SPACE}_-]", "", team.translate(TO_UPPER)) for team in teams}
     clusters = groups_of(plain, [(a, b) for a, b in combinations(plain, 2) if edit_distance(plain[a], plain[b]) <= 1])
     expected = [
         (team, rows[team], min(cluster, key=lambda spelling: (-rows[spelling], spelling)), len(cluster))

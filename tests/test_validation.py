@@ -1,5 +1,4 @@
 import random
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -93,7 +92,13 @@ def test_severities_decide_what_rejects(spark, registry):
 
 @pytest.mark.parametrize(
     "values",
-    [{"outlier_factor": -1}, {"block_rows": 0}, {"severities": {"outlier": "fatal"}}, {"severities": {"x": "error"}}, {"x": 1}],
+    [
+        {"outlier_factor": -1},
+        {"block_rows": 0},
+        {"severities": {"outlier": "fatal"}},
+        {"severities": {"no_such_rule": "error"}},
+        {"no_such_setting": 1},
+    ],
 )
 def test_impossible_settings_are_refused(values):
     with pytest.raises(ValueError):
@@ -147,7 +152,7 @@ def test_estimated_quartiles_are_within_one_percent_in_rank(spark):
     files = {str(n): [round(chance.lognormvariate(3, 1.5), 2) for _ in range(n)] for n in [*range(9, 30), 501, 9000]}
     rows = [row for name, values in files.items() for row in file_of_values([*values, "x"], name=name)]
     raw = standardize(frame(spark, rows).repartition(7))
-    bounds = estimated_outlier_bounds(raw, replace(DEFAULTS, block_rows=1000)).collect()
+    bounds = estimated_outlier_bounds(raw, Settings(block_rows=1000)).collect()
     assert {row.source_file for row in bounds} == files.keys() - {"9", "10"}
     for row in bounds:
         values = files[row.source_file]

@@ -1,6 +1,7 @@
 """Reloading, merging, restating, backfilling, auditing and publishing the stored tables."""
 
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
@@ -171,7 +172,7 @@ def test_a_report_keeps_its_order_across_part_files(spark, warehouse, registry,
     rows = [row for name in ("b.csv", "B.csv") for row in file_of_values([-1] * 12, name=name, submitted_on=None)]
     Load(warehouse).run(frame(spark, rows), registry)
     write_exception_reports(warehouse.read(EXCEPTIONS), ["2025-01"], str(tmp_path), records_per_file=5)
-    expected = [(name, field, str(n)) for name in ("B.csv", "b.csv") for field in ("value", "submitted_on") for n in range(12)]
+    expected = list(product(["B.csv", "b.csv"], ["value", "submitted_on"], map(str, range(12))))
     assert [(line[6], line[3], line[7]) for line in read_dataset(tmp_path / "exceptions_2025-01")[1:]] == expected
     read_back = read_exception_reports(spark, ["2025-01"], str(tmp_path))
     numbered = [(line_no, *record) for line_no, record in enumerate(expected, 1)]
