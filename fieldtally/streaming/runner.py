@@ -1,8 +1,10 @@
 """Starting a stream that writes to a warehouse and keeps its progress there."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.runtime import scratch_scope
@@ -17,6 +19,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 def start_stream(
     results: DataFrame,
@@ -43,13 +47,19 @@ def start_stream(
         .foreachBatch(store_batch)
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    conf = results.sparkSession.conf
-    unset = [key for key in STATE_DEFAULTS if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, STATE_DEFAULTS[key])
-    try:
-        # The stream takes its own copy of the settings here.
+    with _state_defaults(results.sparkSession):
         return writer.start()
-    finally:
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply `STATE_DEFAULTS` just long enough for a starting stream to take its copy of the settings."""
+    with _STARTING:
+        unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
         for key in unset:
-            conf.unset(key)
+            spark.conf.set(key, STATE_DEFAULTS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -25,7 +25,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -
     got = tuples(actual.drop(*RUN_TIME_COLUMNS))
     wanted = tuples(expected.drop(*RUN_TIME_COLUMNS)) if isinstance(expected, DataFrame) else _sorted(expected)
     for one, other in zip(got, wanted):
-        assert len(one) == len(other) and all(map(_close, one, other)), f"got {one}, expected {other}"
+        if one != other:
+            assert len(one) == len(other) and all(map(_close, one, other)), f"got {one}, expected {other}"
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
