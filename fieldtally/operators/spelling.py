@@ -61,7 +61,7 @@ def cluster_team_names(rows: DataFrame) -> DataFrame:
         .where(~is_blank(team))
         .withColumn("node", ascii_lower(F.translate(team, WHITE_SPACE + "_-", "")))
     )
-    roots = component_roots(_one_edit_links(spellings.select("node").distinct()))
+    roots = component_roots(_one_edit_links(_names_sharing_a_half(spellings.select("node").distinct())))
     members = spellings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     most_rows = F.min(F.struct(-F.col("row_count"), team))["team"]
     clusters = checkpoint(members.groupBy("root").agg(most_rows.alias("main_team"), F.count("*").alias("spellings")))
@@ -81,6 +81,20 @@ def _with_remnants(texts: DataFrame, column: str, deletions: int) -> DataFrame:
     return remnants.drop("position").distinct()
 
 
+def _names_sharing_a_half(names: DataFrame) -> DataFrame:
+    """The names that can have a link at all, since one edit leaves either the first or the last half intact.
+
+    This spares a long remark in the team column from being spelled out once for each of its characters.
+    """
+    halves = names.selectExpr("node", "explode(array(length(node), length(node) - 1)) AS shorter_length").selectExpr(
+        "*", "posexplode(array(left(node, shorter_length div 2), right(node, shorter_length div 2))) AS (side, half)"
+    )
+    # A half that only one name has gives that name one vote, and four votes rule it out.
+    votes = halves.groupBy("shorter_length", "side", "half").agg(F.expr("if(count(*) = 1, min(node), NULL) AS node"))
+    loners = votes.groupBy("node").count().where("count = 4")
+    return checkpoint(names.join(loners, "node", "left_anti"))
+
+
 def _one_edit_links(names: DataFrame) -> DataFrame:
     """Enough links between the texts in `node` to connect all that are one edit apart."""
     gap = ["position", "remnant"]

@@ -23,6 +23,7 @@ SESSION_DEFAULTS = {
     # Submission rows take about six bytes each in Parquet, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # A load runs many similar actions. These settings let them share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -11,10 +11,11 @@ import pytest
 
 from fieldtally.functions.text import WHITE_SPACE
 from fieldtally.operators.components import component_roots
+from fieldtally.operators.spelling import cluster_team_names
 from fieldtally.queries.follow_up import team_name_clusters, unknown_code_suggestions
 from fieldtally.schemas import REGISTRY, SUBMISSION_ROWS
 from fieldtally.sources.tables import table_path
-from tests.builders import deliver, file_of, indicators
+from tests.builders import deliver, file_of, frame, indicators
 from tests.comparing import assert_same_rows
 
 TO_UPPER = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
@@ -85,6 +86,12 @@ def test_team_clusters(spark, request, tables):
     assert_same_rows(team_name_clusters(spark, folder), expected)
 
 
+def test_a_very_long_remark_in_the_team_column_is_its_own_cluster(spark):
+    remark = "".join(random.Random(0).choices(string.ascii_lowercase, k=500_000))
+    rows = frame(spark, file_of({"team": remark}, {"team": "Hill"}, {"team": "Hill"}, {"team": "Hil"}))
+    assert_same_rows(cluster_team_names(rows), [(remark, 1, remark, 1), ("Hill", 2, "Hill", 2), ("Hil", 1, "Hill", 2)])
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     chance = random.Random(3)
     chain = chance.sample(range(300), 300)
