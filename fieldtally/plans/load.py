@@ -49,12 +49,15 @@ class Load:
         run_together(self.warehouse.spark, clean_then_mart, partial(self.store_exceptions, raw, months))
 
     def raw_rows(self, rows: DataFrame) -> DataFrame:
+        """Submitted rows as the raw table holds them."""
         return raw_layer(rows, self.run_time, self.settings)
 
     def clean_rows(self, raw: DataFrame) -> DataFrame:
+        """The raw rows that are accepted under the stored registry."""
         return screen(raw, self.warehouse.read(REGISTRY), self.settings).clean()
 
     def exception_log(self, raw: DataFrame) -> DataFrame:
+        """The exceptions of raw rows under the stored registry, stamped with the run time."""
         log = validate(raw, self.warehouse.read(REGISTRY), self.settings).exceptions()
         return log.withColumn("created_at", F.lit(self.run_time))
 
@@ -83,8 +86,8 @@ class Load:
         """Rebuild all months of the mart under the current registry, so that a new target restates history.
 
         The mart is added up from subtotals that are kept per month folder. Only the clean rows of
-        the `changed` folders, and of those without subtotals, are read again. The cost of a monthly
-        run therefore does not grow with the history.
+        the `changed` folders, and of those without subtotals, are read again. A monthly run
+        therefore never reads the rows of the history.
         """
         warehouse = self.warehouse
         others = set(warehouse.partitions(CLEAN)) - set(changed)

@@ -11,7 +11,7 @@ from fieldtally.plans.briefs import publish_briefs
 from fieldtally.plans.exception_reports import write_exception_reports
 from fieldtally.plans.export import export_datasets
 from fieldtally.plans.load import Load
-from fieldtally.runtime import materialize, run_together
+from fieldtally.runtime import materialize, run_together, scratch_scope
 from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sources.landing import open_landing
 from fieldtally.sources.sheets import file_outcomes, read_submission_files, submitted_rows
@@ -85,6 +85,7 @@ def refresh_month(
     return summary
 
 
+@scratch_scope()
 def store_landed_files(load: Load, months: Sequence[str] | None, input_path: str, registry: DataFrame) -> list[str]:
     """The part of `load_months` that fills the tables. Returns the months that it stored."""
     warehouse = load.warehouse

@@ -41,6 +41,11 @@ def build_session(app_name: str = "fieldtally", conf: dict[str, str] | None = No
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | (conf or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def utc_now() -> datetime:
     """The current UTC time in whole seconds. A job reads it once and stamps all its output with it."""
     return datetime.now(UTC).replace(microsecond=0)
@@ -68,7 +73,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldtally-"))
     return context.getCheckpointDir()

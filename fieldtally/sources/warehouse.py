@@ -109,7 +109,11 @@ class Warehouse:
         self._written(table)
 
     def replace_months(self, table: Table, rows: DataFrame, months: Sequence[str]) -> None:
-        """Replace the partitions `months` with their part of `rows`, which may be read from them. Others stay."""
+        """Replace the partitions `months` with their part of `rows`, which may be read from them. Others stay.
+
+        The old files stay until all new ones are written, so a failed write loses nothing. Only
+        the final swap of each folder is not atomic.
+        """
         if not months:
             return
         # Spark replaces only the partitions that get rows. One that still has an old file got none.

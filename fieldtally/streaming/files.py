@@ -41,7 +41,8 @@ def start_resubmission_stream(
 ) -> StreamingQuery:
     """Keep each file of the raw table at its highest revision, despite retries and stale revisions.
 
-    The table itself is the state: it says which revision and which of its rows have been seen.
+    The table itself is the state: it says which revision and which of its rows have been seen. The
+    other layers follow when `reload_months` is next run.
     """
 
     def revise(batch: DataFrame) -> None:

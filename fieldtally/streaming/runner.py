@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldtally.runtime import scratch_scope
+from fieldtally.runtime import is_local, scratch_scope
 from fieldtally.sources.warehouse import Warehouse
 
 # State may grow with the data, so it is kept on disk unless the session has chosen otherwise.
@@ -53,11 +53,15 @@ def start_stream(
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply `STATE_DEFAULTS` just long enough for a starting stream to take its copy of the settings."""
+    """Fill in unset settings just long enough for a starting stream to take its copy of them."""
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Each partition has a state store of its own, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STATE_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:

@@ -16,7 +16,7 @@ from fieldtally.operators.validation import accepted_rows, screen
 from fieldtally.runtime import checkpoint
 from fieldtally.schemas import KEY_IN_FILE, MART_KEY
 from fieldtally.settings import DEFAULTS, Settings
-from fieldtally.sources.warehouse import DAILY_INTAKE, MART, REPEATED_KEYS, Warehouse
+from fieldtally.sources.warehouse import DAILY_INTAKE, MART, REPEATED_KEYS, SUBTOTALS, Warehouse
 from fieldtally.streaming.runner import start_stream
 
 
@@ -30,8 +30,10 @@ def start_mart_stream(
     """Keep the mart current, upserting the totals that each batch changes.
 
     The state has one entry per mart row. The stream must be the only writer of this mart, and must
-    have seen every row that belongs in it.
+    have seen every row that belongs in it, so a warehouse that batch loads have filled is refused.
     """
+    if warehouse.partitions(SUBTOTALS):
+        raise ValueError(f"The mart in {warehouse.root} comes from batch loads, whose totals a stream would overwrite")
     require_unique_codes(registry)
 
     def upsert(changed: DataFrame) -> None:

@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "fieldtally-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, which never repay the JVM's optimizing compiler.

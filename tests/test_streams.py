@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fieldtally.operators.validation import accepted_rows
 from fieldtally.plans.load import Load
 from fieldtally.settings import Settings
 from fieldtally.sources.tables import INPUT_SCHEMAS, read_table, stream_table, table_path
 from fieldtally.sources.warehouse import CLEAN, DAILY_INTAKE, MART, RAW, REPEATED_KEYS, Table, Warehouse
 from fieldtally.streaming.files import logged_files, start_file_intake, start_resubmission_stream
 from fieldtally.streaming.totals import start_daily_intake_stream, start_mart_stream, start_repeated_keys_stream
-from tests.builders import csv_bytes, deliver, file_of, file_of_values, frame
+from tests.builders import csv_bytes, deliver, file_of, file_of_values, frame, stored_files_of
 from tests.comparing import assert_matches_duckdb, tuples
 
 
@@ -81,6 +82,23 @@ def test_the_highest_revision_wins_in_any_order(spark, awkward_dir, feed, wareho
     assert_matches_duckdb(warehouse.read(RAW), "current_rows", awkward_dir)
 
 
+def test_stale_revisions_and_retries_rewrite_nothing(spark, warehouse, tmp_path):
+    def catch_up(rows):
+        deliver(tmp_path, "resubmission_rows", rows, INPUT_SCHEMAS["resubmission_rows"])
+        start_resubmission_stream(stream_table(spark, str(tmp_path), "resubmission_rows"), warehouse).awaitTermination()
+        return stored_files_of(warehouse.path(RAW))
+
+    second = file_of_values([1, 2], revision=2)
+    assert catch_up(second) == catch_up(file_of_values([7, 8, 9], revision=1) + second)
+    assert tuples(warehouse.read(RAW), "revision", "value") == [(2, 1.0), (2, 2.0)]
+
+
+def test_the_mart_stream_does_not_take_over_a_loaded_mart(spark, awkward_dir, registry, warehouse):
+    Load(warehouse).store_mart(accepted_rows(frame(spark, file_of({})), registry), ["2025-01"])
+    with pytest.raises(ValueError, match="batch loads"):
+        start_mart_stream(stream_table(spark, awkward_dir, "submission_rows"), registry, warehouse)
+
+
 def test_each_file_is_stored_once_and_reaches_the_next_mart(spark, registry, feed, warehouse):
     Load(warehouse).run(frame(spark, file_of_values([100], name="loaded earlier.csv")), registry)
     faulty = csv_bytes(file_of({}, {"value": "x"}, {"region": None}))

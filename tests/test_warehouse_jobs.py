@@ -4,6 +4,8 @@ from datetime import timedelta
 from itertools import product
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from fieldtally import schemas
 from fieldtally.operators.audit import damaged_months, reconcile
@@ -31,7 +33,7 @@ from tests.builders import (
     stored_files_of,
     workbook_bytes,
 )
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import RUN_TIME_COLUMNS, assert_same_rows, tuples
 
 LAYERS = (RAW, CLEAN, EXCEPTIONS, MART)
 JANUARY = file_of({"value": "x"}, {"report_month": "2024-12"}, {"region": None, "age_band": None})
@@ -107,6 +109,25 @@ def test_a_load_may_use_the_stored_registry(spark, loaded, registry):
     assert_same_rows(loaded.read(REGISTRY), registry)
 
 
+def test_tasks_that_die_halfway_leave_no_trace(spark, loaded, rows, registry):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    expected = {table: tuples(loaded.read(table).drop(*RUN_TIME_COLUMNS)) for table in LAYERS}
+    Load(loaded).run(rows.coalesce(2).mapInArrow(die_on_first_attempt, rows.schema), registry)
+    for table in LAYERS:
+        assert_same_rows(loaded.read(table), expected[table])
+
+
+def test_a_write_that_fails_keeps_the_old_month(loaded):
+    before = tuples(loaded.read(RAW))
+    with pytest.raises(Exception, match="made-up failure"):
+        loaded.replace_months(RAW, loaded.read(RAW).withColumn("team", F.raise_error("made-up failure")), ["2025-01"])
+    assert tuples(loaded.read(RAW)) == before
+
+
 def test_a_restarted_backfill_equals_an_unbroken_load(spark, loaded, rows, registry, tmp_path, monkeypatch):
     resumed = Warehouse(spark, str(tmp_path / "resumed"))
     with_march = rows.union(frame(spark, file_of({}, month="2025-03")))
