@@ -1,4 +1,4 @@
-"""Further views of progress: through the year, by team and without warned rows."""
+"""Further views of progress: through the year, by load, by team and without warned rows."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.dates import month_number
 from fieldtally.functions.numbers import progress, total
 from fieldtally.functions.text import text_array
-from fieldtally.operators.mart import national_totals
+from fieldtally.operators.mart import national_totals, with_targets
 from fieldtally.operators.running import with_running_totals
 from fieldtally.operators.validation import fails_any
 from fieldtally.schemas import NATIONAL_KEY
@@ -39,6 +39,20 @@ def year_to_date(clean: DataFrame, registry: DataFrame, calendar: Sequence[str])
     )
 
 
+def totals_by_load(clean: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each national total that more than one folder adds to, as it stood after each of those folders."""
+    loads = Window.partitionBy(*NATIONAL_KEY)
+    return (
+        clean.groupBy(*NATIONAL_KEY, "batch_month")
+        .agg(F.sum("value").alias("added_value"))
+        .withColumn("actual_value", F.sum("added_value").over(loads.orderBy("batch_month")))
+        .withColumn("loads", F.count("*").over(loads))
+        .where("loads > 1")
+        .transform(with_targets, registry)
+        .select(*NATIONAL_KEY, "batch_month", "added_value", "actual_value", "progress_to_target")
+    )
+
+
 def team_shares(clean: DataFrame) -> DataFrame:
     """The teams behind each national total, largest first, with their own and their running share."""
     teams = clean.groupBy(*NATIONAL_KEY, "team").agg(F.sum("value").alias("team_value"), F.lit(1).alias("teams"))

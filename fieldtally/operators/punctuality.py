@@ -1,11 +1,17 @@
-"""When teams report: months they skip, how late they date their rows, and rows for other months."""
+"""When teams report: months and indicators they skip, how late rows are, and rows for other months."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.functions.dates import is_real_month, month_end, month_label, month_number, real_date
+from fieldtally.functions.dates import is_real_month, month_end, month_label, month_number, real_date, utc_date
 from fieldtally.functions.numbers import total
-from fieldtally.functions.text import is_blank
+from fieldtally.functions.text import ascii_lower, is_blank, strip
+from fieldtally.operators.progress import monthly_series
+
+# The reporting frequencies that the registry can name. Periods start in January.
+MONTHS_PER_PERIOD = {"monthly": 1, "quarterly": 3, "annual": 12}
 
 
 def silent_periods(rows: DataFrame) -> DataFrame:
@@ -32,6 +38,44 @@ def silent_periods(rows: DataFrame) -> DataFrame:
     )
 
 
+def missed_deadlines(clean: DataFrame, registry: DataFrame, calendar: Sequence[str]) -> DataFrame:
+    """The calendar months that close an indicator's reporting period without any accepted row for that period.
+
+    The period follows from the registry's `frequency`. An indicator without a known one is never due.
+    """
+    frequency = ascii_lower(strip(F.col("frequency")))
+    months = F.coalesce(*[F.when(frequency == name, length) for name, length in MONTHS_PER_PERIOD.items()])
+    scheduled = registry.select("indicator_code", strip(F.col("owner")).alias("owner"), months.alias("period_months"))
+    so_far = Window.partitionBy("indicator_code").orderBy("report_month")
+    due, period = month_number(F.col("report_month")), F.col("period_months")
+    return (
+        monthly_series(clean, scheduled, calendar)
+        .withColumn("last_reported", F.max(F.when(F.col("reported"), F.col("report_month"))).over(so_far))
+        .where((due + 1) % period == 0)
+        .where(F.isnull("last_reported") | (due - month_number(F.col("last_reported")) >= period))
+        .selectExpr("indicator_code", "report_month AS due_month", "owner", "period_months", "last_reported")
+    )
+
+
+def arrival_lags(raw: DataFrame) -> DataFrame:
+    """Per real month folder and team, how many days after the month's end its first and last rows came in.
+
+    `max_days_in_transit` is the most by which a row's own submission date precedes its arrival.
+    """
+    arrival, last_day = utc_date(F.col("received_at")), month_end(F.col("batch_month"))
+    return (
+        raw.where(is_real_month(F.col("batch_month")))
+        .select("batch_month", "team", "submitted_on", arrival.alias("arrival"))
+        .distinct()
+        .groupBy("batch_month", "team")
+        .agg(
+            F.datediff(F.min("arrival"), last_day).alias("first_arrival_days"),
+            F.datediff(F.max("arrival"), last_day).alias("last_arrival_days"),
+            F.max(F.datediff("arrival", real_date(F.col("submitted_on")))).alias("max_days_in_transit"),
+        )
+    )
+
+
 def submission_lags(raw: DataFrame) -> DataFrame:
     """Per real month and team, the days from the end of the month to the rows' submission dates."""
     lag = F.datediff(real_date(F.col("submitted_on")), month_end(F.col("report_month")))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.operators import punctuality, quality, revisions, spelling
 from fieldtally.operators.duplicates import keys_in_several_files
+from fieldtally.operators.months import reporting_calendar
 from fieldtally.operators.standardize import standardize
 from fieldtally.operators.validation import accepted_rows, screen, validate
 from fieldtally.sources.tables import read_submissions, read_table
@@ -36,6 +37,17 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.silent_periods(read_table(spark, data_dir, "submission_rows"))
 
 
+def overdue_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicators that nobody reported in a month or quarter in which they were due, with their owners."""
+    rows, registry = read_submissions(spark, data_dir)
+    return punctuality.missed_deadlines(accepted_rows(rows, registry), registry, reporting_calendar(rows))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the end of the month each team's rows really came in, whatever date they bear."""
+    return punctuality.arrival_lags(standardize(read_table(spark, data_dir, "submission_rows")))
+
+
 def submission_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after the end of the reporting month each team dates its submissions."""
     return punctuality.submission_lags(standardize(read_table(spark, data_dir, "submission_rows")))

@@ -73,6 +73,12 @@ def year_to_date_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.year_to_date(accepted_rows(rows, registry), registry, reporting_calendar(rows))
 
 
+def restated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How national totals and their progress moved as later loads brought more rows for their month."""
+    rows, registry = read_submissions(spark, data_dir)
+    return progress.totals_by_load(accepted_rows(rows, registry), registry)
+
+
 def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals for every combination of region, gender and age band that a dashboard can filter on."""
     return breakdown_slices(accepted_rows(*read_submissions(spark, data_dir)))

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import timedelta
+from itertools import cycle
 from pathlib import Path
 
 from fieldtally import schemas
@@ -64,6 +65,9 @@ def write_awkward_tables(data_dir: Path, seed: int = 0) -> str:
     ]
     required = [None, "", "region", f" gender{NO_BREAK_SPACE},gender,ward", "age_band,region,gender", "Region"]
     registry = [line | {"disagg_required": chance.choice(required)} for line in indicators(TARGETS)]
+    for line, frequency in zip(registry, cycle(["monthly", " Quarterly", "ANNUAL", None, "now and then"])):
+        line |= {"frequency": frequency, "owner": " Water Office"}
+    registry += [line | {"indicator_code": f"UNUSED {n}"} for n, line in enumerate(registry[:5])]
     registry[0] |= {"indicator_name": "🌱" * 60, "definition": REMARK, "baseline": math.nan}
     listings = [*registry, *indicators({"NEW": 9.0, "A": 900.0, None: 1.0, "": 1.0}), {"indicator_code": "C"}, {}]
     days = ["2024-12-01", "2024-12-31", "2025-02-01", "2025-03-01", "2025-06-01"]
