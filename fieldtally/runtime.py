@@ -102,10 +102,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
     This costs about half as much as `materialize`, and suits a result that is read back whole.
     """
-    context = frame.sparkSession.sparkContext
-    folder = _shared_folder(frame.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    spark = frame.sparkSession
+    folder = _shared_folder(spark)
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(Storage(spark, folder).absolute(folder)):
+        spark.sparkContext.setCheckpointDir(folder)
     return frame.checkpoint()
 
 
