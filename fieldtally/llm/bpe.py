@@ -24,7 +24,11 @@ from fieldtally.llm.inputs import texts_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _BLOCK = "words array<array<smallint>>, documents array<struct<doc_id: bigint, codes: array<int>>>"
-_MAP_BUCKETS = 16381
+_ID_BITS = 24
+_NO_MERGE = 2**_ID_BITS - 1
+# Above every id, and odd with mixed bits, so that pairs spread evenly over the buckets.
+_KEY_STRIDE = 0x9E3779B1
+_MAP_BUCKETS = 2**15
 _SHORT_WORD = 32
 
 
@@ -36,8 +40,8 @@ class Vocabulary:
     pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
-        if any(bytes([byte]) not in self.ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary needs a piece for each single byte")
+        if any(bytes([byte]) not in self.ranks for byte in range(256)) or self.size > _NO_MERGE:
+            raise ValueError(f"A byte-level vocabulary needs a piece for each byte, and ranks below {_NO_MERGE}")
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -62,8 +66,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 *
     byte_ids = literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
 
     def encode_words(rank_map: Column) -> Column:
-        merged = partial(_fold_merges, rank_map, vocabulary.size)
-        return F.transform("words", lambda word: merged(F.transform(word, lambda byte: byte_ids[byte])))
+        return F.transform("words", lambda word: _fold_merges(rank_map, F.transform(word, lambda byte: byte_ids[byte])))
 
     def encode_documents(words: Column) -> Column:
         def with_ids(document: Column) -> Column:
@@ -98,45 +101,61 @@ def _concatenate(ids: Column, pieces: Sequence[bytes | None]) -> Column:
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The rank of the piece that two pieces make, under the key `left * size + right`.
+    """The rank of the piece that two pieces make, under the key `left * _KEY_STRIDE + right`.
 
-    Spark searches a map from one end to the other, so this is an array of small maps, picked by the key's remainder.
+    Spark searches a map from one end to the other, so this is an array of small maps, picked by the key's low bits.
     """
-    ranks, size = vocabulary.ranks, vocabulary.size
+    ranks = vocabulary.ranks
     buckets = [{} for _ in range(_MAP_BUCKETS)]
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             if piece[:cut] in ranks and piece[cut:] in ranks:
-                key = ranks[piece[:cut]] * size + ranks[piece[cut:]]
+                key = ranks[piece[:cut]] * _KEY_STRIDE + ranks[piece[cut:]]
                 buckets[key % _MAP_BUCKETS][key] = rank
     return literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
 
 
-def _fold_merges(rank_map: Column, size: int, single_bytes: Column) -> Column:
-    """The ids of a word. The state is its pieces and, for each two neighbours, the rank of their merge or null."""
+def _fold_merges(rank_map: Column, single_bytes: Column) -> Column:
+    """The ids of a word, given those of its bytes.
 
-    def ranks_of(pieces: Column) -> Column:
-        keys = F.transform(F.slice(pieces, 2, F.size(pieces)), lambda right, n: pieces[n] * size + right)
-        return F.transform(keys, lambda key: rank_map[key % _MAP_BUCKETS][key])
-
-    def state_of(pieces: Column) -> Column:
-        return F.struct(pieces.alias("pieces"), ranks_of(pieces).alias("ranks"))
+    The state has one number per piece. Its low bits are the piece's id, and its high bits the rank of its
+    merge with the next piece, so the least number is the merge to make.
+    """
 
-    def merge(state: Column, rank: Column) -> Column:
-        pieces = state["pieces"]
-        at = F.array_position(state["ranks"], rank).cast("int")
-        first = F.concat(F.slice(pieces, 1, at - 1), F.array(rank), F.slice(pieces, at + 2, F.size(pieces)))
-        merged = F.when(F.size(pieces) <= _SHORT_WORD, first).otherwise(_merge_all(pieces, at, rank))
-        return F.when(rank.isNull(), F.struct(pieces.alias("pieces"), F.lit(None).alias("ranks"))).otherwise(
-            let(merged, state_of)
+    def entry(left: Column, right: Column) -> Column:
+        rank = let(left * _KEY_STRIDE + right, lambda key: rank_map[key.bitwiseAND(_MAP_BUCKETS - 1)][key])
+        return F.shiftleft(F.coalesce(rank, F.lit(_NO_MERGE)), _ID_BITS).bitwiseOR(left)
+
+    def id_of(number: Column) -> Column:
+        return number.bitwiseAND(2**_ID_BITS - 1)
+
+    def state_of(ids: Column) -> Column:
+        return F.transform(ids, lambda left, n: entry(left, F.get(ids, n + 1)))
+
+    def merge_one(state: Column, rank: Column, at: Column) -> Column:
+        def after_merge(following: Column, n: Column) -> Column:
+            return (
+                F.when(n > at, following)
+                .when(n == at, entry(rank, id_of(F.get(state, n + 2))))
+                .when(n == at - 1, entry(id_of(state[n]), rank))
+                .otherwise(state[n])
+            )
+
+        return F.transform(F.slice(state, 2, _SHORT_WORD), after_merge)
+
+    def merge(state: Column, least: Column) -> Column:
+        rank, at = F.shiftright(least, _ID_BITS), F.array_position(state, least).cast("int")
+        return (
+            F.when(rank == _NO_MERGE, state)
+            .when(F.size(state) <= _SHORT_WORD, let(at - 1, partial(merge_one, state, rank)))
+            .otherwise(let(_merge_all(F.transform(state, id_of), at, rank), state_of))
         )
 
     def step(state: Column, _: Column) -> Column:
-        ranks = state["ranks"]
-        return F.when(ranks.isNull(), state).otherwise(let(F.array_min(ranks), partial(merge, state)))
+        return let(F.array_min(state), partial(merge, state))
 
-    def fold(pieces: Column) -> Column:
-        return F.aggregate(pieces, state_of(pieces), step, lambda state: state["pieces"].cast("array<int>"))
+    def fold(ids: Column) -> Column:
+        return F.aggregate(ids, state_of(ids), step, lambda state: F.transform(state, lambda x: id_of(x).cast("int")))
 
     return let(single_bytes, fold)
 

@@ -14,4 +14,5 @@ def literal(value: list | dict, schema: str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing hands its start straight to its last step. `transform` would copy the result.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
