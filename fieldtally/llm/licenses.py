@@ -7,7 +7,6 @@ one, so neighbouring diagonals are merged into a span. Spans with enough votes a
 edit distance. Each hit carries the words around it for that, so texts are read once and never shuffled.
 """
 
-import string
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -16,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtally.functions.text import ascii_lower
 from fieldtally.llm.expressions import literal
 from fieldtally.llm.inputs import texts_of
 from fieldtally.llm.license_templates import BASE_PHRASES, TEMPLATES, WORD, Template, split_words
@@ -95,8 +95,11 @@ def _hits(documents: DataFrame, templates: Sequence[Template]) -> DataFrame:
         index = F.broadcast(index)
 
     text = F.coalesce("text", F.lit(""))
-    words = F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
+    # `lower` is many times faster, but does the same only where all characters are ASCII.
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(ascii_lower(text))
+    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
     split = texts_of(documents).select("doc_id", F.xxhash64(text).alias("text_hash"), words.alias("words"))
+    context = f"slice(words, context_start + 1, {2 * _CONTEXT_WORDS + _GRAM_WORDS})"
     return (
         _with_grams(split)
         .join(index, "gram", "left")
@@ -109,7 +112,7 @@ def _hits(documents: DataFrame, templates: Sequence[Template]) -> DataFrame:
             "place",
             "place - template_place AS diagonal",
             "context_start",
-            f"if(template IS NULL, NULL, slice(words, context_start + 1, {2 * _CONTEXT_WORDS + _GRAM_WORDS})) AS context",
+            f"if(template IS NULL, NULL, {context}) AS context",
         )
     )
 
