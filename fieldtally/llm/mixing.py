@@ -5,9 +5,9 @@ gives it. Each document gets a rate, the expected number of times that it is dra
 
     sum over sources and domains of (expected tokens - target tokens) ** 2 / tokens available
 
-between 0 and a highest rate, by projected gradient descent. The projection is lazy: it is applied to
-the sum of all steps so far. That sum is one number per source and domain, so no rate is ever stored
-and each step is one aggregation over a narrow table.
+between 0 and a highest rate, by projected gradient descent with Nesterov's momentum. The projection is
+lazy: it is applied to the sum of all steps so far. That sum is one number per source and domain, so no
+rate is ever stored and each step is one aggregation over a narrow table.
 
 All work on the corpus is done by Spark's own functions. Tokens are words between ASCII white space.
 """
@@ -23,8 +23,8 @@ from fieldtally.llm.domains import DomainClassifier, words_of
 from fieldtally.llm.expressions import literal
 from fieldtally.runtime import materialize
 
-# A document is in one source and, in all, one domain. That bounds the curvature by 2, and steps below 1 converge.
-_STEP = 2 / 3
+# A document is in one source and, in all, one domain. That bounds the curvature by 2.
+_STEP = 1 / 2
 
 
 @dataclass(frozen=True)
@@ -102,10 +102,12 @@ def fit_mixture(
     families = zip(np.split(weights, [len(sources) + 1]), np.split(available, [len(sources) + 1]))
     targets = epochs * np.concatenate([_share_out(*family) for family in families])
     mixture = Mixture(sources, epochs, max_rate, np.zeros(len(weights)), targets, min(epochs, max_rate) * available)
-    for _ in range(max_steps):
+    stepped = mixture.shifts
+    for step in range(max_steps):
         gradient = np.divide(mixture.totals - targets, available, out=np.zeros(len(weights)), where=available > 0)
+        earlier, stepped = stepped, mixture.shifts - _STEP * gradient
         # Nine decimals hide the order in which tasks added up their tokens, so a rerun draws the same documents.
-        moved = replace(mixture, shifts=np.round(mixture.shifts - _STEP * gradient, 9))
+        moved = replace(mixture, shifts=np.round(stepped + step / (step + 3) * (stepped - earlier), 9))
         before, mixture = mixture.totals, replace(moved, totals=totals_at(moved.rate()))
         if np.abs(mixture.totals - before).max() <= tolerance * targets[: len(sources) + 1].sum():
             break
