@@ -6,6 +6,7 @@ package and is sent along with the task, so executors need no installed copy.
 
 import csv
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -13,7 +14,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from itertools import chain
+from itertools import chain, repeat
 from xml.etree import ElementTree
 
 Record = list[str | None]
@@ -21,10 +22,12 @@ Record = list[str | None]
 # Number formats that the workbook standard defines as dates or times.
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _USUAL_MAIN_PART = "xl/workbook.xml"
-_MAX_SHEET_ROWS = 1_048_576
+# Spreadsheet programs hold this many rows. A sheet may have more, but a longer run of absent ones is damage.
+_LONGEST_GAP = 1_048_576
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -102,11 +105,12 @@ class _Workbook:
         number, given, row_tag = 0, 0, f"{self.ns}row"
         for _, element in ElementTree.iterparse(self.archive.open(self.links[link])):
             if element.tag == row_tag:
-                number = int(element.get("r", number + 1))
-                if not given < number <= _MAX_SHEET_ROWS:
+                previous, number = number, int(element.get("r", number + 1))
+                if not given < number <= previous + 1 + _LONGEST_GAP:
                     raise ValueError(f"Row {number} is out of place")
                 if any(record := self._record(element)):
-                    yield from [[]] * (number - given - 1) + [record]
+                    yield from repeat([], number - given - 1)
+                    yield record
                     given = number
                 element.clear()
         if not given:
@@ -128,10 +132,9 @@ class _Workbook:
         return links
 
     def _text(self, item: ElementTree.Element) -> str:
-        """Plain or rich text, without phonetic hints and with control characters unescaped."""
+        """Plain or rich text, without phonetic hints."""
         runs = [item, *item.findall(f"{self.ns}r")]
-        text = "".join(run.findtext(f"{self.ns}t", "") for run in runs)
-        return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+        return _unescaped("".join(run.findtext(f"{self.ns}t", "") for run in runs))
 
     def _record(self, row: ElementTree.Element) -> Record:
         record = []
@@ -148,8 +151,10 @@ class _Workbook:
         kind, saved = cell.get("t", "n"), cell.findtext(f"{self.ns}v")
         if kind == "inlineStr":
             return "".join(map(self._text, cell.findall(f"{self.ns}is")))
-        if not saved or kind == "str":
+        if not saved:
             return saved
+        if kind == "str":
+            return _unescaped(saved)
         if kind == "s":
             return self.shared_texts[int(saved)]
         if kind == "e":
@@ -171,6 +176,14 @@ class _Workbook:
             return "#N/A"
 
 
+def _unescaped(text: str) -> str:
+    """Turn each _xHHHH_ into its UTF-16 code unit. Half a surrogate pair becomes U+FFFD."""
+    if "_x" not in text:
+        return text
+    units = re.sub(r"_x([0-9A-Fa-f]{4})_", lambda code: chr(int(code[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def _shows_date(format_number: int, custom_code: str | None) -> bool:
     if custom_code is None:
         return format_number in _BUILT_IN_DATE_FORMATS

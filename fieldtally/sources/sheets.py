@@ -103,7 +103,7 @@ def _decode(files: DataFrame, chunk_rows: int = 5000) -> DataFrame:
     """
     kept = files.drop("content", "sheet_name").schema
 
-    def chunks_of(content: bytes, sheet_name: str | None) -> pa.Table:
+    def chunks_of(content: bytes, sheet_name: str | None) -> list[pa.RecordBatch]:
         records = formats.read_records(content, sheet_name)
         try:
             headers, chunks = next(records), []
@@ -112,16 +112,20 @@ def _decode(files: DataFrame, chunk_rows: int = 5000) -> DataFrame:
                 chunks.append(pa.RecordBatch.from_pylist([chunk], _CHUNK))
         except formats.Unreadable as reason:
             chunks = [pa.RecordBatch.from_pylist([{"reason": str(reason)}], _CHUNK)]
-        return pa.Table.from_batches(chunks)
+        return chunks
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoded = [chunks_of(c.as_py(), name.as_py()) for c, name in zip(batch["content"], batch["sheet_name"])]
-            owners = [n for n, chunks in enumerate(decoded) for _ in range(len(chunks))]
-            columns = batch.select(kept.names).take(owners).columns + pa.concat_tables(decoded).columns
-            table = pa.table(columns, names=kept.names + _CHUNK.names)
-            for start in range(0, len(table), _CHUNKS_PER_BATCH):
-                yield from table.slice(start, _CHUNKS_PER_BATCH).combine_chunks().to_batches()
+            # A file is decoded only when the chunks before it have been taken.
+            chunks = (
+                (row, chunk)
+                for row, (content, sheet_name) in enumerate(zip(batch["content"], batch["sheet_name"]))
+                for chunk in chunks_of(content.as_py(), sheet_name.as_py())
+            )
+            while some := list(islice(chunks, _CHUNKS_PER_BATCH)):
+                owners, decoded = map(list, zip(*some))
+                columns = batch.select(kept.names).take(owners).columns + pa.Table.from_batches(decoded).columns
+                yield from pa.table(columns, names=kept.names + _CHUNK.names).combine_chunks().to_batches()
 
     return files.mapInArrow(decode, T.StructType([*kept, *from_arrow_schema(_CHUNK)]))
 

@@ -4,6 +4,7 @@ import contextlib
 import csv
 import io
 import re
+import zipfile
 
 import pytest
 from hypothesis import given, settings
@@ -115,6 +116,7 @@ def test_no_damaged_byte_can_stop_a_load():
         ('<c t="s"><v>1</v></c>', "rich"),
         ('<c t="inlineStr"><is><t>a_x000D_b_x005F_x000D_</t></is></c>', "a\rb_x000D_"),
         ('<c t="str"><f>A1</f><v>007</v></c>', "007"),
+        ('<c t="str"><f>A1</f><v>a_x000D_b_x2028__xD83C__xDF31__xD83C_</v></c>', "a\rb\u2028🌱\ufffd"),
         ("<c><f>6*2</f><v>12.0</v></c>", "12"),
         ("<c><v>1200</v></c>", "1200"),
         ("<c><v>0.10000000000000001</v></c>", "0.1"),
@@ -144,3 +146,21 @@ def test_gaps_in_a_sheet_keep_their_place_and_trailing_empty_rows_go():
     rows = '<row r="2"><c r="B2"><v>1</v></c><c r="AA2"><v>2</v></c></row><row r="4"><c><v>3</v></c></row>'
     assert sheet(rows + '<row r="9"><c r="A9" s="1"/></row>') == [[], [None, "1", *[None] * 24, "2"], [], ["3"]]
     assert sheet("") == [[]]
+
+
+def test_rows_beyond_a_spreadsheets_limit_are_read_but_an_impossible_jump_is_damage():
+    def rows(*numbers):
+        return "".join(f'<row r="{number}"><c><v>{number}</v></c></row>' for number in numbers)
+
+    records = sheet(rows(1, 1_000_000, 1_200_000))
+    assert (len(records), records[-1]) == (1_200_000, ["1200000"])
+    with pytest.raises(Unreadable, match="not_a_workbook"):
+        sheet(rows(1, 4_000_000_000))
+
+
+def test_a_damaged_archive_packed_with_lzma_is_not_a_workbook():
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_LZMA) as archive:
+        archive.writestr("xl/workbook.xml", "<workbook/>" * 50)
+    with pytest.raises(Unreadable, match="not_a_workbook"):
+        read_records(content.getvalue()[:54] + b"\xff" * 4 + content.getvalue()[58:], "submission")
