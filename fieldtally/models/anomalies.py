@@ -5,7 +5,10 @@ once, into one `part` per file, team and indicator. Every later median runs over
 a file's indicators, which the calendar and the registry bound.
 """
 
+import math
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,21 +24,24 @@ TEAM_MONTH = ["team", "batch_month"]
 
 @dataclass(frozen=True)
 class Thresholds:
-    """When a file is flagged.
+    """When a file is flagged. Every file is scored, and its evidence grows with its rows and its team's months.
 
     Attributes:
-        min_months: A team needs this many months before it has habits.
-        min_rows: Smaller files are not called copied or rescaled, which they could be by chance.
         min_ratio: Values or volume must be off by this factor,
-        min_deviations: and by this many of the team's own standard deviations.
-        copied_share: This share of the rows must repeat an earlier file.
+        min_deviations: and by this many standard deviations.
+        noise: The standard deviation, on a log scale, of a single row or month. It is added to the team's own
+            in so far as there are few of them.
+        copied_share: This share of the rows must repeat an earlier file,
+        min_copy_evidence: with at least these log odds against a coincidence,
+        row_chance: given the chance that two unrelated rows of an indicator are equal.
     """
 
-    min_months: int = 4
-    min_rows: int = 8
     min_ratio: float = 2.5
     min_deviations: float = 3.5
+    noise: float = 0.7
     copied_share: float = 0.7
+    min_copy_evidence: float = 12.0
+    row_chance: float = 0.01
 
 
 def find_anomalies(clean: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -43,8 +49,11 @@ def find_anomalies(clean: DataFrame, thresholds: Thresholds = Thresholds()) -> D
 
     `scale_ratio` is how large its values are against the team's usual ones for the same indicators,
     `volume_ratio` the team's rows that month against its usual month, and `copied_share` the share
-    of rows under indicators whose figures all repeat an earlier file, such as `copy_of`. `findings`
-    lists 'copied', 'rescaled' and 'incomplete' as they apply.
+    of rows under indicators whose figures all repeat an earlier file, such as `copy_of`. Each comes with
+    its evidence. `findings` lists 'copied', 'rescaled' and 'incomplete' as they apply.
+
+    Without another month to compare with, a check cannot be made. Its figures are then null and it is listed
+    in `unchecked`. `flagged` is true with any finding, false only if all checks were made, and otherwise null.
     """
     # Neither half depends on the order of the rows. The sum notices equal rows, which cancel in the other.
     content = [*BREAKDOWNS, "value"]
@@ -55,53 +64,51 @@ def find_anomalies(clean: DataFrame, thresholds: Thresholds = Thresholds()) -> D
         )
     )
     is_copy = F.isnotnull("copy_of")
+    # Equal figures mean less the more parts there are that they could have equalled.
+    rivals = F.coalesce("rivals", "months", F.lit(1))
+    evidence = F.greatest(-F.col("n") * math.log(thresholds.row_chance) - F.log(rivals), F.lit(0.0))
     returns = materialize(
         _with_copy_source(parts)
-        .join(_usual_levels(parts, thresholds), ["team", "indicator_code"], "left")
+        .join(_usual_levels(parts), ["team", "indicator_code"], "left")
         .groupBy(*FILE, "team")
         .agg(
             F.sum("n").alias("clean_rows"),
+            total("n", F.isnotnull("usual_level")).alias("compared_rows"),
             F.expr("percentile(level - usual_level, 0.5, n)").alias("scale_shift"),
             (total("n", is_copy) / F.sum("n")).alias("copied_share"),
+            total(evidence, is_copy).alias("copy_evidence"),
             F.max(F.when(is_copy, F.struct("n", "copy_of")))["copy_of"].alias("copy_of"),
         )
     )
-    figures = ["clean_rows", "team", "scale_shift", "copied_share", "copy_of"]
+    figures = ["clean_rows", "team", "compared_rows", "scale_shift", "copied_share", "copy_evidence", "copy_of"]
     files = returns.groupBy(*FILE).agg(F.max(F.struct(*figures)).alias("main")).select(*FILE, "main.*")
-    return (
-        files.join(_team_habits(returns, thresholds), TEAM_MONTH, "left")
-        .withColumn("findings", _findings(thresholds))
-        .select(
-            *FILE,
-            "team",
-            "clean_rows",
-            F.round(F.exp("scale_shift"), 4).alias("scale_ratio"),
-            F.round(F.exp("volume_shift"), 4).alias("volume_ratio"),
-            "copied_share",
-            "copy_of",
-            "findings",
-            (F.size("findings") > 0).alias("flagged"),
-        )
-    )
+    return _judged(files.join(_team_habits(returns), TEAM_MONTH, "left"), thresholds)
 
 
 def _with_copy_source(parts: DataFrame) -> DataFrame:
-    """Add `copy_of`, the first file that had exactly a part's figures, unless that is its own."""
-    # Two teams can send the same one to three figures by chance, so those match only within a team.
-    signature = F.xxhash64("indicator_code", "n", "fingerprint", F.expr("if(n < 4, team, '')"))
-    signed = parts.withColumns({"path": F.concat_ws("/", *FILE), "signature": signature})
-    originals = signed.groupBy("signature").agg(F.min("path").alias("original"), F.count("*").alias("copies"))
-    joined = signed.join(materialize(originals.where("copies > 1")), "signature", "left")
-    return joined.withColumn("copy_of", F.nullif("original", "path"))
+    """Add `copy_of`: the team's first file with exactly a part's figures or else anyone's, unless that is its own.
+
+    Where it is another team's, `rivals` counts the parts of the same indicator and size.
+    """
+    size = ["indicator_code", "n"]
+    signatures = {"own": F.xxhash64(*size, "fingerprint", "team"), "any": F.xxhash64(*size, "fingerprint")}
+    signed = matched = parts.withColumns(signatures | {"path": F.concat_ws("/", *FILE)})
+    for scope in signatures:
+        firsts = signed.groupBy(scope).agg(F.min("path").alias(f"first_{scope}"), F.count("*").alias("copies"))
+        matched = matched.join(materialize(firsts.where("copies > 1").drop("copies")), scope, "left")
+    own = F.nullif("first_own", "path")
+    return matched.join(materialize(parts.groupBy(*size).count()), size).withColumns(
+        {"copy_of": F.coalesce(own, F.nullif("first_any", "path")), "rivals": F.when(own.isNull(), F.col("count"))}
+    )
 
 
-def _usual_levels(parts: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _usual_levels(parts: DataFrame) -> DataFrame:
     monthly = parts.groupBy(*TEAM_MONTH, "indicator_code").agg(F.expr("sum(level * n) / sum(n)").alias("level"))
-    usual = F.when(F.count("*") >= thresholds.min_months, F.median("level"))
-    return materialize(monthly.groupBy("team", "indicator_code").agg(usual.alias("usual_level")))
+    usual = F.when(F.count("*") > 1, F.median("level")).alias("usual_level")
+    return materialize(monthly.groupBy("team", "indicator_code").agg(usual, F.count("*").alias("months")))
 
 
-def _team_habits(returns: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _team_habits(returns: DataFrame) -> DataFrame:
     """Per team and month: its volume against the usual on a log scale, and how much the team varies."""
     history = Window.partitionBy("team")
 
@@ -111,23 +118,41 @@ def _team_habits(returns: DataFrame, thresholds: Thresholds) -> DataFrame:
     return materialize(
         returns.groupBy(*TEAM_MONTH)
         .agg(F.log(F.sum("clean_rows")).alias("volume"), F.avg("scale_shift").alias("scale_shift"))
-        .withColumn("months", F.count("*").over(history))
+        .withColumn("other_months", F.count("*").over(history) - 1)
         .withColumn("volume_shift", F.col("volume") - F.median("volume").over(history))
         .withColumns({"volume_spread": spread("volume_shift"), "scale_spread": spread("scale_shift")})
-        .where(F.col("months") >= thresholds.min_months)
-        .select(*TEAM_MONTH, "volume_shift", "volume_spread", "scale_spread")
+        .where("other_months > 0")
+        .select(*TEAM_MONTH, "other_months", "volume_shift", "volume_spread", "scale_spread")
     )
 
 
-def _findings(thresholds: Thresholds) -> Column:
-    def stands_out(shift: Column, spread: str) -> Column:
-        return (shift > F.log(F.lit(thresholds.min_ratio))) & (shift > F.col(spread) * thresholds.min_deviations)
-
-    large_enough = F.col("clean_rows") >= thresholds.min_rows
-    return F.array_compact(
-        F.array(
-            F.when(large_enough & (F.col("copied_share") >= thresholds.copied_share), "copied"),
-            F.when(large_enough & stands_out(F.abs("scale_shift"), "scale_spread"), "rescaled"),
-            F.when(stands_out(-F.col("volume_shift"), "volume_spread"), "incomplete"),
-        )
+def _judged(files: DataFrame, thresholds: Thresholds) -> DataFrame:
+    def deviations(figure: str, *samples: str) -> Column:
+        doubt = sum(F.try_divide(F.lit(thresholds.noise**2), sample) for sample in samples)
+        return F.try_divide(f"{figure}_shift", F.sqrt(F.col(f"{figure}_spread") ** 2 + doubt))
+
+    def stands_out(shift: Column, evidence: Column) -> Column:
+        return (shift > math.log(thresholds.min_ratio)) & (evidence > thresholds.min_deviations)
+
+    scale, volume = deviations("scale", "other_months", "compared_rows"), deviations("volume", "other_months")
+    mostly_copied = F.col("copied_share") >= thresholds.copied_share
+    checks = {
+        "copied": mostly_copied & (F.col("copy_evidence") >= thresholds.min_copy_evidence),
+        "rescaled": stands_out(F.abs("scale_shift"), F.abs(scale)),
+        "incomplete": stands_out(-F.col("volume_shift"), -volume),
+    }
+    return files.select(
+        *FILE,
+        "team",
+        "clean_rows",
+        F.round(F.exp("scale_shift"), 4).alias("scale_ratio"),
+        F.round(scale, 2).alias("scale_deviations"),
+        F.round(F.exp("volume_shift"), 4).alias("volume_ratio"),
+        F.round(volume, 2).alias("volume_deviations"),
+        "copied_share",
+        F.round("copy_evidence", 2).alias("copy_evidence"),
+        "copy_of",
+        F.array_compact(F.array(*[F.when(fails, name) for name, fails in checks.items()])).alias("findings"),
+        F.array_compact(F.array(*[F.when(fails.isNull(), name) for name, fails in checks.items()])).alias("unchecked"),
+        reduce(operator.or_, checks.values()).alias("flagged"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.numbers import from_log
 from fieldtally.operators.validation import fails_exactly
 from fieldtally.runtime import checkpoint, materialize
-from fieldtally.schemas import BREAKDOWNS, NATIONAL_KEY, ROW
+from fieldtally.schemas import BREAKDOWNS, NATIONAL_KEY, OBSERVATION, ROW
 from fieldtally.settings import Rule
 
 # The factors and their columns. A factor's levels are hashed, which keeps its table small and its join fast.
@@ -28,62 +28,105 @@ FACTORS = {
 SIZE_FACTORS = ["by_indicator", "by_team", "by_pair"]
 DETAIL_FACTORS = ["by_breakdown", "by_month"]
 
+_SALTS = 256
+_ROWS_PER_SALT = 1000
+
 
 @dataclass(frozen=True)
-class ValueModel:
-    """An overall mean and, for each factor, a table of its levels with their `effect`."""
+class Smoothing:
+    """How strongly the fit is held back. Each acts gradually, at every size.
+
+    Attributes:
+        pair_rows: A pair of team and indicator with n rows weighs 1 / (1 / n + 1 / pair_rows), so that one huge
+            feed does not set an indicator's size for all teams.
+        residual_scale: A residual r counts as scale * tanh(r / scale), so that a figure with three zeros too
+            many does not drag its whole month along.
+        size_prior_rows: Effects of teams and indicators are shrunk as if this many more rows had none,
+        detail_prior_rows: and those of breakdowns and months as if this many had.
+    """
+
+    pair_rows: float = 50.0
+    residual_scale: float = 1.5
+    size_prior_rows: float = 2.0
+    detail_prior_rows: float = 8.0
+
+
+@dataclass(frozen=True)
+class Effects:
+    """A mean and, for each of some factors, a table of its levels with their `effect`."""
 
     mean: float
-    effects: dict[str, DataFrame]
+    tables: dict[str, DataFrame]
+
+    def with_fitted(self, cells: DataFrame) -> DataFrame:
+        """Add `fitted` to a frame that has few rows for each combination of levels."""
+        cells = cells.withColumn("fitted", F.lit(self.mean))
+        for factor, effect in self.tables.items():
+            joined = cells.join(effect, factor, "left")
+            cells = joined.withColumn("fitted", F.expr("fitted + coalesce(effect, 0)")).drop("effect")
+        return cells
+
+    def added_to(self, rows: DataFrame, levels: DataFrame, name: str) -> DataFrame:
+        """Add the fit to single rows, as `name`. It is found per distinct cell of `levels`, and joined with a salt."""
+        key = [*self.tables, "salt"]
+        cells = materialize(self.with_fitted(levels.select(*key).distinct()).withColumnRenamed("fitted", name))
+        return rows.join(cells, key)
+
+
+@dataclass(frozen=True)
+class ValueModel:
+    """The effects that set a value's size, and those of the details that they leave unexplained."""
+
+    sizes: Effects
+    details: Effects
 
     def estimate(self, rows: DataFrame) -> DataFrame:
         """Add `estimate`, from the row's month, team, indicator and breakdowns."""
-        fitted = self.with_fitted(_with_factors(rows))
-        return fitted.select(*rows.columns, from_log(F.col("fitted")).alias("estimate"))
-
-    def with_fitted(self, levels: DataFrame) -> DataFrame:
-        levels = levels.withColumn("fitted", F.lit(self.mean))
-        for factor, effect in self.effects.items():
-            joined = levels.join(effect, factor, "left")
-            levels = joined.withColumn("fitted", F.expr("fitted + coalesce(effect, 0)")).drop("effect")
-        return levels
-
-
-def fit_value_model(clean: DataFrame) -> ValueModel:
-    """Learn from accepted rows in two passes. All effects are fitted on aggregates of them."""
-    logs = _with_factors(clean).select(*FACTORS, F.log1p("value").alias("y"))
-    # A pair's weight levels off, so that one huge feed does not set an indicator's size for all teams.
-    pairs = checkpoint(logs.groupBy(*SIZE_FACTORS).agg(F.expr("avg(y) AS y"), F.expr("least(count(*), 50) AS weight")))
-    sizes = _fit(pairs, pairs.agg(F.zeroifnull(F.avg("y"))).first()[0], SIZE_FACTORS, prior_rows=2)
-    # Clipping keeps a figure with three zeros too many from dragging its whole month along.
-    unexplained = F.expr("avg(greatest(-1, least(1, y - fitted))) AS y")
-    cells = checkpoint(sizes.with_fitted(logs).groupBy(*DETAIL_FACTORS).agg(unexplained, F.count("*").alias("weight")))
-    details = _fit(cells, 0.0, DETAIL_FACTORS, prior_rows=8)
-    return ValueModel(sizes.mean, sizes.effects | details.effects)
-
-
-def estimate_missing_values(screened: DataFrame, hold_out_every: int = 5) -> DataFrame:
+        levels = materialize(_with_factors(rows))
+        fitted = self.details.added_to(self.sizes.added_to(levels, levels, "size"), levels, "detail")
+        return fitted.select(*rows.columns, from_log(F.col("size") + F.col("detail")).alias("estimate"))
+
+
+def fit_value_model(clean: DataFrame, smoothing: Smoothing = Smoothing()) -> ValueModel:
+    """Learn from accepted rows. All effects are fitted on aggregates of them."""
+    logs = materialize(_with_factors(clean).select(*FACTORS, "salt", F.log1p("value").alias("y")))
+    weight = 1 / (1 / F.count("*") + 1 / smoothing.pair_rows)
+    pairs = checkpoint(logs.groupBy(*SIZE_FACTORS).agg(F.avg("y").alias("y"), weight.alias("weight")))
+    sizes = _fit(pairs, pairs.agg(F.zeroifnull(F.avg("y"))).first()[0], SIZE_FACTORS, smoothing.size_prior_rows)
+
+    residual = smoothing.residual_scale * F.tanh((F.col("y") - F.col("size")) / smoothing.residual_scale)
+    cells = sizes.added_to(logs, logs, "size").groupBy(*DETAIL_FACTORS)
+    unexplained = checkpoint(cells.agg(F.avg(residual).alias("y"), F.count("*").alias("weight")))
+    return ValueModel(sizes, _fit(unexplained, 0.0, DETAIL_FACTORS, smoothing.detail_prior_rows))
+
+
+def estimate_missing_values(
+    screened: DataFrame, hold_out_every: int = 5, smoothing: Smoothing = Smoothing()
+) -> DataFrame:
     """Estimate the rows rejected only for their value, and held-out accepted rows to show the error.
 
     `screened` are rows scored by the error rules. `kind` is 'missing' or 'holdout', and the model
     learns from the accepted rows whose position is not a multiple of `hold_out_every`.
     """
     accepted, held_out = F.col("accepted"), F.col("row_idx") % hold_out_every == 0
-    model = fit_value_model(screened.where(accepted & ~held_out))
+    model = fit_value_model(screened.where(accepted & ~held_out), smoothing)
     wanted = screened.where((accepted & held_out) | fails_exactly(Rule.MISSING_VALUE, Rule.NOT_NUMERIC))
     kind = F.when(F.isnull("value"), "missing").otherwise("holdout")
-    return model.estimate(wanted).select(*ROW, kind.alias("kind"), "value", "estimate")
+    estimated = model.estimate(wanted.select(*ROW, *OBSERVATION, "value"))
+    return estimated.select(*ROW, kind.alias("kind"), "value", "estimate")
 
 
 def _with_factors(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({factor: F.xxhash64(*columns) for factor, columns in FACTORS.items()})
+    """Add the factors' levels, and a `salt` that deals out the rows of a level by their file and place in it."""
+    salt = F.expr(f"pmod(xxhash64(batch_month, source_file, row_idx div {_ROWS_PER_SALT}), {_SALTS})")
+    return rows.withColumns({factor: F.xxhash64(*columns) for factor, columns in FACTORS.items()} | {"salt": salt})
 
 
-def _fit(cells: DataFrame, mean: float, factors: Sequence[str], prior_rows: float) -> ValueModel:
+def _fit(cells: DataFrame, mean: float, factors: Sequence[str], prior_rows: float) -> Effects:
     """Fit one factor after the other to cells that have a mean `y` and a `weight`."""
     shrunk_mean = F.expr(f"sum(weight * (y - fitted)) / (sum(weight) + {prior_rows}) AS effect")
-    model = ValueModel(mean, {})
+    model = Effects(mean, {})
     for factor in factors:
         effect = materialize(model.with_fitted(cells).groupBy(factor).agg(shrunk_mean))
-        model = ValueModel(mean, model.effects | {factor: effect})
+        model = Effects(mean, model.tables | {factor: effect})
     return model

@@ -43,9 +43,11 @@ def _cells_with_team_bits(clean: DataFrame) -> DataFrame:
     instead, and they are dense because the teams of an indicator get consecutive numbers.
     """
     pair = ["indicator_code", "team"]
-    numbered = clean.select(*pair).distinct().orderBy(*pair).withColumn("team_no", F.monotonically_increasing_id())
+    # However many rows a team sends, the calendar and the breakdowns bound its cells for an indicator.
+    cells = materialize(clean.groupBy(*MART_KEY, "team").agg(F.sum("value").alias("value")))
+    numbered = cells.select(*pair).distinct().orderBy(*pair).withColumn("team_no", F.monotonically_increasing_id())
     return (
-        clean.join(materialize(numbered), pair)
+        cells.join(materialize(numbered), pair)
         .groupBy(*MART_KEY, F.expr("team_no div 64 AS word"))
         .agg(F.sum("value").alias("value"), F.expr("bit_or(shiftleft(1L, int(team_no % 64))) AS team_bits"))
     )

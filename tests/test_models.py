@@ -189,6 +189,24 @@ def test_planted_anomalies_are_found_and_nothing_else(spark, registry):
     ]
 
 
+def test_small_files_are_judged_by_their_evidence_and_an_unchecked_file_is_not_a_passed_one(spark, registry):
+    returns = {(month, "Hill"): [20 + month, 30 - month, 25, 24] for month in range(1, 9)}
+    returns |= {(7, "Hill"): returns[2, "Hill"], (8, "Hill"): [2400, 2700, 2300], (1, "New"): [5], (2, "Newer"): [5]}
+    rows = [
+        row
+        for (month, team), values in returns.items()
+        for row in file_of_values(values, month=f"2025-0{month}", name=team, team=team)
+    ]
+    found = find_anomalies(accepted_rows(frame(spark, rows), registry)).where("batch_month > '2025-05' OR team > 'I'")
+    assert tuples(found, "team", "batch_month", "flagged", "findings", "unchecked") == [
+        ("Hill", "2025-06", False, [], []),
+        ("Hill", "2025-07", True, ["copied"], []),
+        ("Hill", "2025-08", True, ["rescaled"], []),
+        ("New", "2025-01", None, [], ["rescaled", "incomplete"]),
+        ("Newer", "2025-02", None, [], ["rescaled", "incomplete"]),
+    ]
+
+
 def test_short_returns_are_flagged_and_ordinary_ones_are_not(spark, data_dir):
     clean = stated("clean_submissions", data_dir)
     monthly = clean.groupby(["team", "batch_month"]).size()
