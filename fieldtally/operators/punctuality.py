@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import is_real_month, month_end, month_label, month_number, real_date, utc_date
 from fieldtally.functions.numbers import total
 from fieldtally.functions.text import ascii_lower, is_blank, strip
-from fieldtally.operators.progress import monthly_series
+from fieldtally.operators.months import in_months, month_frame
+from fieldtally.operators.registry import edition_in_force, listed_indicators
+from fieldtally.schemas import NATIONAL_KEY
 
 # The reporting frequencies that the registry can name. Periods start in January.
 MONTHS_PER_PERIOD = {"monthly": 1, "quarterly": 3, "annual": 12}
@@ -38,22 +40,36 @@ def silent_periods(rows: DataFrame) -> DataFrame:
     )
 
 
-def missed_deadlines(clean: DataFrame, registry: DataFrame, calendar: Sequence[str]) -> DataFrame:
+def missed_deadlines(scored: DataFrame, editions: DataFrame, calendar: Sequence[str]) -> DataFrame:
     """The calendar months that close an indicator's reporting period without any accepted row for that period.
 
-    The period follows from the registry's `frequency`. An indicator without a known one is never due.
+    The period and the owner are those of the edition in force on the month's last day. An indicator that it
+    does not list, or lists without a known `frequency`, is not due. `status` is 'all_rejected' if there were
+    rows for the period, and otherwise 'not_reported'.
     """
-    frequency = ascii_lower(strip(F.col("frequency")))
+    frequency, month = ascii_lower(strip(F.col("frequency"))), F.col("report_month")
     months = F.coalesce(*[F.when(frequency == name, length) for name, length in MONTHS_PER_PERIOD.items()])
-    scheduled = registry.select("indicator_code", strip(F.col("owner")).alias("owner"), months.alias("period_months"))
-    so_far = Window.partitionBy("indicator_code").orderBy("report_month")
-    due, period = month_number(F.col("report_month")), F.col("period_months")
+    listed = listed_indicators(editions).select(
+        "issued_on", "indicator_code", strip(F.col("owner")).alias("owner"), months.alias("period_months")
+    )
+    dated = month_frame(scored.sparkSession, calendar, "report_month")
+    scheduled = dated.withColumn("issued_on", edition_in_force(editions, month_end(month))).join(listed, "issued_on")
+    in_calendar = in_months(scored, calendar, "report_month")
+    sent = in_calendar.groupBy(*NATIONAL_KEY).agg(F.bool_or("accepted").alias("accepted"))
+
+    so_far = Window.partitionBy("indicator_code").orderBy(month)
+    due, period = month_number(month), F.col("period_months")
+
+    def in_period(last: str) -> Column:
+        return F.coalesce(due - month_number(F.col(last)) < period, F.lit(False))
+
     return (
-        monthly_series(clean, scheduled, calendar)
-        .withColumn("last_reported", F.max(F.when(F.col("reported"), F.col("report_month"))).over(so_far))
-        .where((due + 1) % period == 0)
-        .where(F.isnull("last_reported") | (due - month_number(F.col("last_reported")) >= period))
-        .selectExpr("indicator_code", "report_month AS due_month", "owner", "period_months", "last_reported")
+        scheduled.join(sent, NATIONAL_KEY, "full")
+        .withColumn("last_reported", F.max(F.when(F.col("accepted"), month)).over(so_far))
+        .withColumn("last_sent", F.max(F.when(F.isnotnull("accepted"), month)).over(so_far))
+        .where(((due + 1) % period == 0) & ~in_period("last_reported"))
+        .withColumn("status", F.when(in_period("last_sent"), "all_rejected").otherwise("not_reported"))
+        .selectExpr("indicator_code", "report_month AS due_month", "owner", "period_months", "last_reported", "status")
     )
 
 

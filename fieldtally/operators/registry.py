@@ -82,16 +82,20 @@ def validity_periods(editions: DataFrame) -> DataFrame:
     )
 
 
+def edition_in_force(editions: DataFrame, day: Column) -> Column:
+    """The date of the last edition issued by a day, or null if there is none."""
+    return F.array_max(F.filter(_date_array(editions), lambda issued: issued <= day))
+
+
 def progress_then_and_now(clean: DataFrame, registry: DataFrame, editions: DataFrame) -> DataFrame:
     """Each real month's progress under the edition in force on its last day, and under `registry`."""
-    in_force = F.array_max(F.filter(_date_array(editions), lambda issued: issued <= F.col("last_day")))
     then = listed_indicators(editions).selectExpr("issued_on", "indicator_code", "target AS target_then")
     now = registry.selectExpr("indicator_code", "target AS target_now")
     return (
         national_totals(clean)
         .withColumn("last_day", month_end(F.col("report_month")))
         .where("last_day IS NOT NULL")
-        .withColumn("issued_on", in_force)
+        .withColumn("issued_on", edition_in_force(editions, F.col("last_day")))
         .join(then, ["issued_on", "indicator_code"], "left")
         .join(now, "indicator_code", "left")
         .select(

@@ -38,9 +38,10 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicators that nobody reported in a month or quarter in which they were due, with their owners."""
+    """The indicators without an accepted row for a period in which they were due, with their owners and the cause."""
     rows, registry = read_submissions(spark, data_dir)
-    return punctuality.missed_deadlines(accepted_rows(rows, registry), registry, reporting_calendar(rows))
+    scored, editions = screen(standardize(rows), registry).scored(), read_table(spark, data_dir, "registry_editions")
+    return punctuality.missed_deadlines(scored, editions, reporting_calendar(rows))
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
