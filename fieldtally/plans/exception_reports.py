@@ -1,15 +1,14 @@
 """The monthly exceptions report, with which teams find and correct their faulty rows."""
 
 from collections.abc import Sequence
-from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.operators.months import in_months
-from fieldtally.runtime import checkpoint, materialize, run_together
-from fieldtally.sources.csv_output import RECORDS_PER_FILE, as_text, read_csv, write_csv
+from fieldtally.runtime import checkpoint, materialize
+from fieldtally.sources.csv_output import RECORDS_PER_FILE, as_text, read_csv, write_csv_folders
 
 # The columns of the report. `row_ref` is the row's position among its file's data lines, from 0.
 REPORT_COLUMNS = [
@@ -25,8 +24,8 @@ REPORT_COLUMNS = [
 ]
 
 
-def report_path(folder: str, month: str) -> str:
-    return f"{folder}/exceptions_{quote(month, safe='')}"
+def report_name(month: str) -> str:
+    return f"exceptions_{quote(month, safe='')}"
 
 
 def write_exception_reports(
@@ -34,23 +33,18 @@ def write_exception_reports(
 ) -> None:
     """Replace the report of each month folder, ordered by file, then rule, then row.
 
-    A month without exceptions gets a report with only the header. Pass the stored log, so that
-    each report reads only its own partition.
+    All months share one sort and one write. A month without exceptions gets a report with only the header.
     """
-    records = as_text(exceptions).withColumnRenamed("row_idx", "row_ref")
-
-    def write(month: str) -> None:
-        ordered = in_months(records, [month]).orderBy("source_file", "rule_no", "row_ref")
-        write_csv(ordered.selectExpr(*REPORT_COLUMNS), report_path(folder, month), "overwrite", records_per_file)
-
-    run_together(exceptions.sparkSession, *[partial(write, month) for month in months])
+    records = in_months(as_text(exceptions), months).orderBy("batch_month", "source_file", "rule_no", "row_idx")
+    lines = records.withColumn("row_ref", F.col("row_idx")).select(*REPORT_COLUMNS, "batch_month")
+    write_csv_folders(lines, "batch_month", folder, {month: report_name(month) for month in months}, records_per_file)
 
 
 def read_exception_reports(spark: SparkSession, months: Sequence[str], folder: str) -> DataFrame:
     """The records of written reports, with `batch_month` and `line_no`, their position from 1."""
     # A part file is read from top to bottom by one task, so its records get consecutive ids.
     records = checkpoint(
-        read_csv(spark, [report_path(folder, month) for month in months], REPORT_COLUMNS).select(
+        read_csv(spark, [f"{folder}/{report_name(month)}" for month in months], REPORT_COLUMNS).select(
             "*", F.col("_metadata.file_path").alias("part"), F.monotonically_increasing_id().alias("id")
         )
     )

@@ -1,10 +1,15 @@
 """The CSV dialect of reports and exports: UTF-8, a header, doubled quotes and nulls as empty fields."""
 
+import uuid
+from collections.abc import Mapping
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import utc_text
 from fieldtally.functions.numbers import plain_decimal
+from fieldtally.sources.storage import Storage
 
 # A part file stays small enough to open in a spreadsheet.
 RECORDS_PER_FILE = 1_000_000
@@ -34,7 +39,47 @@ def write_csv(frame: DataFrame, folder: str, mode: str, records_per_file: int =
     writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=records_per_file).csv(folder)
 
 
+def write_csv_folders(
+    frame: DataFrame, key: str, parent: str, names: Mapping[str, str], records_per_file: int = RECORDS_PER_FILE
+) -> None:
+    """Replace one dataset per value of the text column `key`, under that value's name in `parent`, in a single write.
+
+    Spark chooses the names of partition folders itself, except in a table whose partitions have locations of
+    their own. Such an external table exists for the time of the write. The frame's order is kept if it is
+    sorted by `key` first.
+    """
+    if not names:
+        return
+    spark, storage = frame.sparkSession, Storage(frame.sparkSession, parent)
+    records = as_text(frame).select(*frame.drop(key).columns, key)
+    table = f"default.csv_{uuid.uuid4().hex}"
+    options = _DIALECT | {"emptyValue": "", "maxRecordsPerFile": records_per_file, "partitionOverwriteMode": "static"}
+    listed = ", ".join(f"{option} {_quoted(str(value))}" for option, value in options.items())
+    places = [
+        f"PARTITION ({key} = {_quoted(value)}) LOCATION {_quoted(storage.absolute(f'{parent}/{name}'))}"
+        for value, name in names.items()
+    ]
+    with ExitStack() as cleanup:
+        staging, remove_staging = storage.make_temporary_folder(parent, "_staging")
+        cleanup.callback(remove_staging)
+        spark.sql(
+            f"CREATE TABLE {table} ({records.schema.toNullable().toDDL()}) USING csv OPTIONS ({listed}) "
+            f"PARTITIONED BY ({key}) LOCATION {_quoted(storage.absolute(staging))}"
+        )
+        cleanup.callback(spark.sql, f"DROP TABLE {table}")
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(places)}")
+        records.write.insertInto(table, overwrite=True)
+    for name in names.values():
+        if not storage.names(f"{parent}/{name}"):
+            storage.write_text(f"{parent}/{name}/part-00000.csv", ",".join(records.columns[:-1]) + "\n")
+
+
 def read_csv(spark: SparkSession, path: str | list[str], columns: list[str] | None = None) -> DataFrame:
     """Read what `write_csv` wrote, with every column as text. Without `columns`, the header names them."""
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
     return reader.csv(path, schema=columns and ", ".join(f"{name} string" for name in columns))
+
+
+def _quoted(text: str) -> str:
+    """A text as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
