@@ -16,7 +16,8 @@ from fieldtally.operators.blocks import join_on_file, long_files
 from fieldtally.operators.file_facts import with_file_facts
 from fieldtally.operators.rules import checks
 from fieldtally.operators.standardize import standardize
-from fieldtally.schemas import CELLS, REQUIRED_TEXT, ROW
+from fieldtally.runtime import materialize
+from fieldtally.schemas import CELLS, KEY_IN_FILE, REQUIRED_TEXT, ROW
 from fieldtally.settings import DEFAULTS, Rule, Settings
 
 # The rules that compare a row with the others of its file.
@@ -95,9 +96,7 @@ def validate(
     if file_rules:
         if raw.isStreaming:
             raise ValueError("Duplicates and outliers can be told only in whole files, not in a stream of rows")
-        files = long_files(raw, settings.block_rows)
-        long_rows = None if files is None else join_on_file(raw, files, "left_semi", settings.block_rows)
-        rows = with_file_facts(rows, long_rows, file_rules, settings)
+        rows = with_file_facts(rows, _long_rows(raw, file_rules, settings), file_rules, settings)
         rows = rows.withColumn("faults", _with_faults(F.col("faults"), file_rules, settings))
     return Validation(rows, raw.columns, rules, settings)
 
@@ -141,6 +140,15 @@ def by_rule(choices: Mapping[Rule, Column | str]) -> Column:
     return reduce(lambda chain, branch: chain.when(*branch), others, F.when(*first))
 
 
+def _long_rows(raw: DataFrame, rules: Collection[Rule], settings: Settings) -> DataFrame | None:
+    """What the rules need from the rows of long files, if there are any. Both rules share one stored copy."""
+    files = long_files(raw, settings.block_rows)
+    if files is None:
+        return None
+    rows = join_on_file(raw, files, "left_semi", settings.block_rows)
+    return materialize(rows.select(*KEY_IN_FILE, "row_idx", "value")) if len(rules) > 1 else rows
+
+
 def _bits(rules: Iterable[Rule]) -> int:
     return sum(1 << rule for rule in rules)
 

@@ -1,5 +1,6 @@
 """What every job needs from Spark: a session, a run time, scratch space and parallel actions."""
 
+import atexit
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -76,7 +77,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldtally-"))
+    # The only executor is this machine, so a folder of its own will do. It goes when the program ends.
+    own = tempfile.TemporaryDirectory(prefix="fieldtally-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
