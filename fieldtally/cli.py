@@ -13,9 +13,11 @@ from fieldtally.plans.backfill import backfill, stored_history
 from fieldtally.plans.briefs import publish_briefs
 from fieldtally.plans.corrections import reload_months
 from fieldtally.plans.export import control_totals, export_datasets
+from fieldtally.plans.feed import load_feed
 from fieldtally.plans.load import Load
 from fieldtally.plans.monthly import OutputFolder, load_months, refresh_month
 from fieldtally.plans.registry import read_registry, restate_mart
+from fieldtally.plans.repairs import repaired_rows, replay_rejected
 from fieldtally.runtime import build_session, utc_now
 from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sources.catalog import PublishedWarehouse
@@ -48,6 +50,8 @@ OPTIONS = {
     "--output": {"required": True, "help": "the folder for tables, reports, briefs and datasets"},
     "--registry": {"required": True, "help": "the registry as an .xlsx workbook or a Parquet table"},
     "--data": {"required": True, "help": "the folder of Parquet input tables"},
+    "--table": {"required": True, "help": "a Parquet table of submitted lines, with batch_month and source_file"},
+    "--order": {"required": True, "help": "the table's column that rises along the lines of a file"},
     "--settings": {"type": Path, "help": "a JSON file with settings that differ from the defaults"},
     "--every": {"help": "keep running with a batch at this interval, such as '5 minutes', instead of catching up once"},
     "--month": {"help": "the value of :month in the query"},
@@ -97,6 +101,13 @@ def history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stored_history(run.warehouse).orderBy("batch_month")
 
 
+def feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a feed that comes as one table under its own column names, however long its files are."""
+    registry = read_registry(spark, args.registry)
+    warehouse = load_feed(spark.read.parquet(args.table), args.order, args.output, registry, _settings(args))
+    return stored_history(warehouse).orderBy("batch_month")
+
+
 def correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Reload the months for which a table of resubmitted rows has corrected or late files."""
     run = Load(_stored_warehouse(spark, args), _settings(args))
@@ -104,6 +115,18 @@ def correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stored_history(run.warehouse).orderBy("batch_month")
 
 
+def replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Repair misspelt indicator codes in the stored rows, and validate their files again."""
+    warehouse = _stored_warehouse(spark, args)
+    replay_rejected(Load(warehouse, _settings(args)))
+    return repaired_rows(warehouse).groupBy("original_code", "indicator_code").count().orderBy("count", ascending=False)
+
+
+def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the mart from all stored clean rows, and change nothing else."""
+    Load(_stored_warehouse(spark, args)).rebuild_mart()
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over an input table, resuming where it last stopped."""
     table, start, needs_registry = STREAMS[args.job]
@@ -120,8 +143,11 @@ def restate(spark: SparkSession, args: argparse.Namespace) -> None:
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the stored layers against one another, and fail if they disagree."""
     layers = map(_stored_warehouse(spark, args).read, (RAW, CLEAN, EXCEPTIONS, MART))
-    if damaged := damaged_months(reconcile(*layers)).take(ROWS_SHOWN):
-        raise AuditFailed("The stored layers disagree:\n" + "\n".join(map(str, damaged)))
+    damaged = 0
+    for damaged, month in enumerate(damaged_months(reconcile(*layers)).toLocalIterator(), 1):
+        print(month)
+    if damaged:
+        raise AuditFailed(f"The stored layers disagree. Damaged months, all listed above: {damaged}")
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -138,7 +164,10 @@ COMMANDS = {
     export: ["--output"],
     brief: ["months", "--output"],
     history: ["first_month", "last_month", "--data", "--output", "--settings"],
+    feed: ["--table", "--order", "--output", "--registry", "--settings"],
     correct: ["--data", "--output", "--settings"],
+    replay: ["--output", "--settings"],
+    rebuild: ["--output"],
     stream: ["job", "--data", "--output", "--settings", "--every"],
     restate: ["--registry", "--output"],
     audit: ["--output"],

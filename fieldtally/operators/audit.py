@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.functions.numbers import progress
 from fieldtally.operators.frames import side_by_side
-from fieldtally.schemas import MART_KEY, REQUIRED_TEXT, ROW
+from fieldtally.schemas import MART_KEY, NATIONAL_KEY, REQUIRED_TEXT, ROW
 from fieldtally.settings import ERROR
 
 
@@ -28,6 +29,32 @@ def layer_counts(
     )
 
 
+def row_outcomes(rows: DataFrame, clean: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Add what the layers say of each row: the ascending `failed_rules`, `accepted` and `clean_value`."""
+    logged = exceptions.groupBy(*ROW).agg(F.sort_array(F.collect_list("rule_no")).alias("failed_rules"))
+    accepted = clean.selectExpr(*ROW, "true AS accepted", "value AS clean_value")
+    absent = {"failed_rules": F.coalesce("failed_rules", F.array()), "accepted": F.isnotnull("accepted")}
+    return rows.join(logged, ROW, "left").join(accepted, ROW, "left").withColumns(absent)
+
+
+def indicator_counts(raw: DataFrame, clean: DataFrame, exceptions: DataFrame, mart: DataFrame) -> DataFrame:
+    """What each layer holds for each month and indicator code that any of them names."""
+    totals = mart.groupBy(*NATIONAL_KEY).agg(
+        F.count("*").alias("mart_rows"), F.sum("actual_value").alias("mart_value"), F.max("target").alias("target")
+    )
+    return layer_counts(NATIONAL_KEY, raw, clean, exceptions, totals).select(
+        *NATIONAL_KEY,
+        "raw_rows",
+        "clean_rows",
+        "mart_rows",
+        "errors",
+        "warnings",
+        F.col("accepted_value").alias("clean_value"),
+        "mart_value",
+        progress("mart_value", "target").alias("progress_to_target"),
+    )
+
+
 def reconcile(raw: DataFrame, clean: DataFrame, exceptions: DataFrame, mart: DataFrame) -> DataFrame:
     """Measure each layer on its own, per month that raw rows name, so that a damaged layer shows.
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from fieldtally.functions.numbers import percent, plain_decimal
 from fieldtally.operators import reports
 from fieldtally.operators.frames import stack
+from fieldtally.operators.mart import summarize_clean_rows
 from fieldtally.operators.months import in_months, month_frame
+from fieldtally.runtime import checkpoint
+from fieldtally.schemas import NATIONAL_KEY, TALLIES, TALLY_KEY
 
 NAME_WIDTH = 52
 
@@ -22,21 +25,27 @@ RESULT_LINE = "%s — %s | Actual: %s | Target: %s | Progress: %s"
 WHEN_EMPTY = {"quality": "No exceptions recorded for this month.", "results": "No summary rows available."}
 
 
-def brief_lines(
-    months: Sequence[str], raw: DataFrame, clean: DataFrame, exceptions: DataFrame, summary: DataFrame
-) -> DataFrame:
+def brief_figures(scored: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The file tallies and the national summary of fully validated rows, from one pass over them."""
+    keys = [*TALLY_KEY, "indicator_code"]
+    accepted_value = F.sum(F.when(F.col("accepted"), F.col("value"))).alias("value")
+    sets = scored.groupingSets([TALLY_KEY, NATIONAL_KEY], *keys)
+    both = checkpoint(sets.agg(*reports.tally_figures(), accepted_value, F.grouping("team").alias("national")))
+    totals = both.where("national = 1 AND clean_rows > 0")
+    return both.where("national = 0").select(*TALLIES.names), summarize_clean_rows(totals, registry)
+
+
+def brief_lines(months: Sequence[str], tallies: DataFrame, summary: DataFrame) -> DataFrame:
     """One row per line of each month's brief: `report_month`, `section`, `line_no` and `line`.
 
     A brief covers the rows that name its month, whichever folder they came in.
     """
-    raw, clean, exceptions, summary = (
-        in_months(layer, months, "report_month") for layer in (raw, clean, exceptions, summary)
-    )
-    calendar = month_frame(raw.sparkSession, months, "report_month")
+    tallies, summary = (in_months(figures, months, "report_month") for figures in (tallies, summary))
+    calendar = month_frame(tallies.sparkSession, months, "report_month")
     lines = stack(
-        _intake_lines(reports.intake_counts(raw, clean, calendar)),
-        _quality_lines(reports.severity_counts(exceptions)),
-        _late_team_lines(reports.latest_teams(reports.late_flags(raw))),
+        _intake_lines(reports.intake_counts(tallies, calendar)),
+        _quality_lines(reports.tallied_severities(tallies)),
+        _late_team_lines(reports.latest_teams(reports.tallied_late_flags(tallies))),
         _result_lines(reports.leading_indicators(summary)),
         *[calendar.withColumns({"section": F.lit(name), "fallback": F.lit(text)}) for name, text in WHEN_EMPTY.items()],
     )

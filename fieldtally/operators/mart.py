@@ -1,8 +1,6 @@
 """The indicator mart and the national views over it."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import TOLERANCE, progress, total
@@ -16,8 +14,8 @@ def mart_totals(clean: DataFrame) -> DataFrame:
 
 
 def folder_subtotals(clean: DataFrame) -> DataFrame:
-    """Condense accepted rows to one per month folder and mart key. They give the same mart."""
-    return clean.groupBy("batch_month", *MART_KEY).agg(total("value").alias("value"))
+    """Condense accepted rows to one per month folder, `bucket` and mart key. They give the same mart."""
+    return clean.groupBy("batch_month", "bucket", *MART_KEY).agg(total("value").alias("value"))
 
 
 def national_totals(clean: DataFrame) -> DataFrame:
@@ -40,12 +38,12 @@ def indicator_mart(clean: DataFrame, registry: DataFrame) -> DataFrame:
     return with_targets(mart_totals(clean), registry).select(*MART.names)
 
 
-def mart_changes(mart: DataFrame, subtotals: DataFrame, revised: DataFrame, months: Sequence[str]) -> DataFrame:
-    """The mart rows that change when the `subtotals` of the folders `months` give way to `revised` ones.
+def mart_changes(mart: DataFrame, subtotals: DataFrame, revised: DataFrame, replaced: Column) -> DataFrame:
+    """The mart rows that change when the `subtotals` for which `replaced` holds give way to `revised` ones.
 
     `change` is 'inserted', 'updated' or 'deleted', and `old_value` or `new_value` is null where the row is absent.
     """
-    replaced, value = F.col("batch_month").isin(list(months)), F.col("value")
+    value = F.col("value")
     sources = stack(
         mart.selectExpr(*MART_KEY, "actual_value AS old_value"),
         subtotals.select(*MART_KEY, F.when(replaced, value).alias("was"), F.when(~replaced, value).alias("new_value")),

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.functions.dates import month_number
+from fieldtally.functions.dates import month_label, month_number
 from fieldtally.functions.numbers import progress, total
 from fieldtally.functions.text import text_array
 from fieldtally.operators.mart import national_totals, with_targets
+from fieldtally.operators.months import in_months
 from fieldtally.operators.running import with_running_totals
 from fieldtally.operators.validation import fails_any
 from fieldtally.schemas import NATIONAL_KEY
@@ -39,6 +40,35 @@ def year_to_date(clean: DataFrame, registry: DataFrame, calendar: Sequence[str])
     )
 
 
+def like_for_like(clean: DataFrame, calendar: Sequence[str]) -> DataFrame:
+    """Split the change in each national total between two calendar months in a row by the teams behind it.
+
+    Teams that report the indicator in both months give `continuing_change`. The rest of the change is
+    `joined_value`, from those that only report in the later month, less `left_value`.
+    """
+    number = month_number(F.col("report_month"))
+    teams = in_months(clean, calendar, "report_month").groupBy(*NATIONAL_KEY, "team").agg(total("value").alias("value"))
+    # A team's total is the later one of its own month and the earlier one of the next.
+    roles = teams.selectExpr("*", "stack(2, 0, value, NULL, 1, NULL, value) AS (ahead, later, earlier)")
+    compared = (
+        roles.withColumn("report_month", month_label(number + F.col("ahead")))
+        .where(F.col("report_month").isin(list(calendar)) & month_label(number - 1).isin(list(calendar)))
+        .groupBy(*NATIONAL_KEY, "team")
+        .agg(F.max("earlier").alias("earlier"), F.max("later").alias("later"))
+    )
+    joined, left = F.isnull("earlier"), F.isnull("later")
+    return compared.groupBy(*NATIONAL_KEY).agg(
+        F.count_if(~joined & ~left).alias("continuing_teams"),
+        F.count_if(joined).alias("joined_teams"),
+        F.count_if(left).alias("left_teams"),
+        total("earlier").alias("previous_value"),
+        total(F.col("later") - F.col("earlier")).alias("continuing_change"),
+        total("later", joined).alias("joined_value"),
+        total("earlier", left).alias("left_value"),
+        total("later").alias("actual_value"),
+    )
+
+
 def totals_by_load(clean: DataFrame, registry: DataFrame) -> DataFrame:
     """Each national total that more than one folder adds to, as it stood after each of those folders."""
     loads = Window.partitionBy(*NATIONAL_KEY)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import is_missing_or_short, utc_date
 from fieldtally.functions.numbers import total
-from fieldtally.operators.frames import side_by_side
-from fieldtally.schemas import OBSERVATION
+from fieldtally.operators.frames import side_by_side, stack
+from fieldtally.schemas import OBSERVATION, TALLY_KEY
+from fieldtally.settings import ERROR, WARNING
 
 
 def severity_counts(exceptions: DataFrame) -> DataFrame:
@@ -20,23 +21,54 @@ def late_flags(raw: DataFrame) -> DataFrame:
     return late.groupBy("report_month", "team").agg(F.count("*").alias("flagged_rows"))
 
 
-def intake_counts(raw: DataFrame, clean: DataFrame, months: DataFrame) -> DataFrame:
-    """Teams, file names, raw rows and accepted rows for each month that rows report on.
+def tally_figures() -> list[Column]:
+    """The aggregates of `file_tallies`, over validated rows."""
+    return [
+        F.count("*").alias("raw_rows"),
+        F.count_if("accepted").alias("clean_rows"),
+        F.count_if(is_missing_or_short(F.col("submitted_on"))).alias("flagged_rows"),
+        F.sum("errors").alias("errors"),
+        F.sum("warnings").alias("warnings"),
+    ]
+
+
+def file_tallies(scored: DataFrame, exceptions: DataFrame | None = None) -> DataFrame:
+    """Condense validated rows to counts per file, named month and team, which is all that a brief needs of them.
+
+    Rows that were only screened do not know their warnings. For those, pass their exception log.
+    """
+    tallies = scored.groupBy(*TALLY_KEY).agg(*tally_figures())
+    if exceptions is None:
+        return tallies
+    is_error = F.col("severity") == ERROR
+    figures = F.count_if(is_error).alias("errors"), F.count_if(~is_error).alias("warnings")
+    return side_by_side(TALLY_KEY, tallies.drop("errors", "warnings"), exceptions.groupBy(*TALLY_KEY).agg(*figures))
+
+
+def tallied_severities(tallies: DataFrame) -> DataFrame:
+    """`severity_counts` from `file_tallies`."""
+    both = tallies.selectExpr("report_month", f"stack(2, '{ERROR}', errors, '{WARNING}', warnings) AS (severity, n)")
+    return both.where("n > 0").groupBy("report_month", "severity").agg(F.sum("n").alias("n"))
+
+
+def tallied_late_flags(tallies: DataFrame) -> DataFrame:
+    """`late_flags` from `file_tallies`."""
+    flagged = tallies.where("flagged_rows > 0")
+    return flagged.groupBy("report_month", "team").agg(F.sum("flagged_rows").alias("flagged_rows"))
+
+
+def intake_counts(tallies: DataFrame, months: DataFrame) -> DataFrame:
+    """Teams, file names, raw rows and accepted rows for each month that `file_tallies` name.
 
     Every `report_month` in `months` gets a row too, with zeros if no row names it.
     """
-    received = (
-        raw.groupBy("report_month", "team", "source_file")
-        .count()
-        .groupBy("report_month")
-        .agg(
-            F.count_distinct("team").alias("teams_reporting"),
-            F.count_distinct("source_file").alias("files_received"),
-            F.sum("count").alias("raw_rows"),
-        )
+    named = stack(tallies, months).where("report_month IS NOT NULL")
+    return named.groupBy("report_month").agg(
+        F.count_distinct("team").alias("teams_reporting"),
+        F.count_distinct("source_file").alias("files_received"),
+        total("raw_rows").alias("raw_rows"),
+        total("clean_rows").alias("clean_rows"),
     )
-    accepted = clean.groupBy("report_month").agg(F.count("*").alias("clean_rows"))
-    return side_by_side(["report_month"], received, accepted, months).where("report_month IS NOT NULL")
 
 
 def estimated_intake_counts(raw: DataFrame, precision_bits: int = 15) -> DataFrame:

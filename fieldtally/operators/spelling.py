@@ -48,6 +48,18 @@ def suggest_codes(rows: DataFrame, registry: DataFrame, max_distance: int = 2) -
     )
 
 
+def code_alignments(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each unregistered `indicator_code` of the rows with the one `registered_code` that it spells differently.
+
+    Case, white space, underscores and hyphens are ignored. A code that then fits several, or is empty, has no row.
+    """
+    code = F.col("indicator_code")
+    plain = ascii_upper(F.translate(code, WHITE_SPACE + "_-", "")).alias("plain")
+    forms = registry.groupBy(plain).agg(F.min(code).alias("registered_code"), F.count("*").alias("codes"))
+    unknown = rows.select(code).distinct().join(registry, "indicator_code", "left_anti").select(code, plain)
+    return unknown.join(forms.where("codes = 1 AND plain != ''"), "plain").select(code, "registered_code")
+
+
 def cluster_team_names(rows: DataFrame) -> DataFrame:
     """Group the spellings of each team under `main_team`, the one with the most rows.
 

@@ -51,6 +51,7 @@ def _finish(load: Load, months: Sequence[str]) -> None:
     spark = load.warehouse.spark
     raw = load.warehouse.read(RAW, months)
     run_together(spark, lambda: load.store_clean(raw, months), lambda: load.store_exceptions(raw, months))
+    load.store_tallies(raw, months)
     load.warehouse.append(FINISHED_MONTHS, month_frame(spark, months).withColumn("loaded_at", F.lit(load.run_time)))
 
 

@@ -11,7 +11,7 @@ from fieldtally.operators.brief import brief_lines
 from fieldtally.operators.mart import summarize_nationally
 from fieldtally.runtime import checkpoint
 from fieldtally.sources.storage import Storage
-from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, RAW, REGISTRY, Warehouse
+from fieldtally.sources.warehouse import MART, OTHER_PERIOD, REGISTRY, TALLIES, Warehouse
 
 # What stands above the lines of each section, in the order of the document.
 SECTION_LEADS = {
@@ -26,9 +26,13 @@ FOOTER = "The month's exceptions report lists each faulty row for follow-up."
 
 def publish_briefs(warehouse: Warehouse, months: Sequence[str], folder: str, run_time: datetime) -> DataFrame:
     """Write the briefs of one or more months from the stored tables, and return their lines."""
-    raw, clean, exceptions, mart, registry = map(warehouse.read, (RAW, CLEAN, EXCEPTIONS, MART, REGISTRY))
-    lines = brief_lines(months, raw, clean, exceptions, summarize_nationally(mart, registry))
-    return write_briefs(lines, folder, run_time)
+    return write_briefs(stored_brief_lines(warehouse, months), folder, run_time)
+
+
+def stored_brief_lines(warehouse: Warehouse, months: Sequence[str]) -> DataFrame:
+    """The lines of some briefs, from the tallies and those months of the mart. No submitted row is read."""
+    mart = warehouse.read(MART, [*months, OTHER_PERIOD])
+    return brief_lines(months, warehouse.read(TALLIES), summarize_nationally(mart, warehouse.read(REGISTRY)))
 
 
 def write_briefs(lines: DataFrame, folder: str, run_time: datetime) -> DataFrame:

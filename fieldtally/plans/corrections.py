@@ -4,27 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.audit import layer_counts
-from fieldtally.operators.mart import folder_subtotals, mart_changes, with_targets
-from fieldtally.operators.months import batch_months, in_months
-from fieldtally.operators.revisions import current_versions, sift_revisions
-from fieldtally.operators.validation import accepted_rows
+from fieldtally.operators.months import batch_months
+from fieldtally.operators.revisions import sift_revisions
 from fieldtally.plans.load import Load
+from fieldtally.plans.replacement import FileReplacement
 from fieldtally.runtime import checkpoint
-from fieldtally.schemas import FILE, MART_KEY, ROW
-from fieldtally.settings import DEFAULTS, Settings
-from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, RAW, REGISTRY, SUBTOTALS, Warehouse
+from fieldtally.schemas import FILE, ROW
+from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, RAW, Warehouse
 
 
-def revise_raw(load: Load, resubmitted: DataFrame) -> list[str]:
-    """Give each resubmitted file the rows of its highest revision in the raw table.
+def revise_raw(load: Load, resubmitted: DataFrame) -> None:
+    """Give each resubmitted file the rows of its highest revision, in the raw table alone."""
+    files, raw = _revised_files(load, resubmitted)
+    files.swap(RAW, raw)
 
-    Only months that get a new row are rewritten. Returns all months that the files came for.
+
+def merge_corrections(load: Load, resubmitted: DataFrame) -> DataFrame:
+    """Do the same in all layers, and return the mart figures that changed.
+
+    Only the buckets that get a new row and the months of the mart that change are rewritten, so merging
+    twice changes nothing. Files that came in by any other way stay in the totals.
     """
-    months = batch_months(resubmitted)
-    kept, new = sift_revisions(load.warehouse.read(RAW, months), resubmitted, load.settings)
-    new = checkpoint(load.raw_rows(new).repartitionByRange(*ROW))
-    load.store_raw(kept.unionByName(new), batch_months(new))
-    return months
+    files, raw = _revised_files(load, resubmitted)
+    return files.swap_all_layers(raw)
 
 
 def reload_months(load: Load, resubmitted: DataFrame) -> list[str]:
@@ -32,9 +34,10 @@ def reload_months(load: Load, resubmitted: DataFrame) -> list[str]:
 
     All current files of those months are validated afresh. Other months are not touched.
     """
-    months = revise_raw(load, resubmitted)
+    months = batch_months(resubmitted)
     if months:
-        load.derive(load.warehouse.read(RAW, months), months)
+        revise_raw(load, resubmitted)
+        load.derive(months)
     return months
 
 
@@ -47,24 +50,10 @@ def stored_files(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def merge_into_mart(
-    warehouse: Warehouse, first: DataFrame, resubmitted: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Update only the mart rows that corrected files affect, and return the figures that changed.
-
-    `first` holds the first versions of the files and `resubmitted` their revisions so far. Only the
-    folders with a resubmission are read. Their subtotals are added up anew rather than adjusted, so
-    the result equals a full rebuild and merging twice changes nothing. The row layers are left to
-    `reload_months`.
-    """
-    registry = warehouse.read(REGISTRY)
-    months = batch_months(resubmitted)
-    current = current_versions(in_months(first, months), resubmitted, settings)
-    subtotals = checkpoint(folder_subtotals(accepted_rows(current, registry, settings)))
-
-    changed = mart_changes(warehouse.read(MART), warehouse.read(SUBTOTALS), subtotals, months)
-    changes = checkpoint(with_targets(changed.withColumn("actual_value", F.col("new_value")), registry))
-    # The mart goes first: while the old subtotals stand, a repeated run still finds the affected rows.
-    warehouse.merge(MART, changes, MART_KEY, deleted=F.col("change") == "deleted")
-    warehouse.replace_months(SUBTOTALS, subtotals, months)
-    return changes.selectExpr(*MART_KEY, "change", "old_value", "new_value", "progress_to_target AS new_progress")
+def _revised_files(load: Load, resubmitted: DataFrame) -> tuple[FileReplacement, DataFrame]:
+    """The files for which a row is new, and all the raw rows that they are to have."""
+    stored = load.warehouse.read_parts(RAW, load.warehouse.parts_of(RAW, resubmitted))
+    kept, new = sift_revisions(stored, resubmitted, load.settings)
+    new = checkpoint(load.raw_rows(new).repartitionByRange(*ROW))
+    files = FileReplacement(load, new)
+    return files, files.own(kept).unionByName(new)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from fieldtally.functions.numbers import total
 from fieldtally.operators.frames import stack
 from fieldtally.operators.mart import summarize_nationally, trend_of
-from fieldtally.operators.reports import late_flags, severity_counts
+from fieldtally.operators.reports import tallied_late_flags, tallied_severities
 from fieldtally.plans.exception_reports import REPORT_COLUMNS
-from fieldtally.runtime import run_together
+from fieldtally.runtime import checkpoint, run_together
 from fieldtally.schemas import ROW
 from fieldtally.sources.csv_output import read_csv, write_csv
-from fieldtally.sources.warehouse import EXCEPTIONS, MART, RAW, REGISTRY, Warehouse
+from fieldtally.sources.warehouse import EXCEPTIONS, MART, REGISTRY, TALLIES, Warehouse
 
 NATIONAL_SUMMARY = "vw_indicator_summary_national"
 
@@ -31,8 +31,8 @@ CONTROL_COLUMNS = {
 
 def dashboard_datasets(warehouse: Warehouse) -> dict[str, DataFrame]:
     """All months of each dataset, from the stored tables."""
-    raw, exceptions, mart, registry = map(warehouse.read, (RAW, EXCEPTIONS, MART, REGISTRY))
-    summary = summarize_nationally(mart, registry)
+    tallies, exceptions, mart, registry = map(warehouse.read, (TALLIES, EXCEPTIONS, MART, REGISTRY))
+    summary = checkpoint(summarize_nationally(mart, registry))
     # The id is built from the exception's key, so it stays the same when a month is loaded again.
     identified = exceptions.withColumns({"id": F.concat_ws("/", *ROW, "rule_no"), "row_ref": F.col("row_idx")})
     return {
@@ -40,9 +40,9 @@ def dashboard_datasets(warehouse: Warehouse) -> dict[str, DataFrame]:
         NATIONAL_SUMMARY: summary,
         "vw_indicator_trend_national": trend_of(summary),
         "dq_exceptions": identified.select("id", *REPORT_COLUMNS),
-        "dq_exceptions_monthly": severity_counts(exceptions),
+        "dq_exceptions_monthly": tallied_severities(tallies),
         "dim_indicator_registry": registry,
-        "late_reporting_flags": late_flags(raw),
+        "late_reporting_flags": tallied_late_flags(tallies),
     }
 
 

@@ -9,62 +9,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.mart import folder_subtotals, indicator_mart
-from fieldtally.operators.months import batch_months, in_months
+from fieldtally.operators.months import batch_months
 from fieldtally.operators.registry import require_unique_codes
+from fieldtally.operators.reports import file_tallies
 from fieldtally.operators.standardize import raw_layer
-from fieldtally.operators.validation import rejected_rows, screen, validate
+from fieldtally.operators.validation import Validation, rejected_rows, screen, validate
 from fieldtally.runtime import checkpoint, run_together, utc_now
 from fieldtally.settings import DEFAULTS, Settings
-from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, QUARANTINE, RAW, REGISTRY, SUBTOTALS, Warehouse
+from fieldtally.sources.warehouse import (
+    CLEAN,
+    EXCEPTIONS,
+    MART,
+    QUARANTINE,
+    RAW,
+    REGISTRY,
+    SUBTOTALS,
+    TALLIES,
+    Warehouse,
+)
 
 
 @dataclass(frozen=True)
 class Load:
     """The steps of one load, which share their settings and one run time.
 
-    Each step replaces whole months of one table, and so can be repeated.
+    Each step replaces whole months of one table, and so can be repeated. A warehouse whose mart belongs to
+    the mart stream is refused, because that mart's totals cannot be rebuilt from stored rows.
     """
 
     warehouse: Warehouse
     settings: Settings = DEFAULTS
     run_time: datetime = field(default_factory=utc_now)
 
+    def __post_init__(self) -> None:
+        if self.warehouse.storage.exists(self.warehouse.stream_path(MART.name)):
+            raise ValueError(f"The mart in {self.warehouse.root} comes from a stream, whose totals a load would erase")
+
     def run(self, rows: DataFrame, registry: DataFrame) -> None:
         """Replace the registry and every month that `rows` came in, and rebuild the mart."""
-        self.store_registry(registry)
-        self.store_layers(rows, batch_months(rows))
+        _, months = run_together(rows.sparkSession, partial(self.store_registry, registry), partial(batch_months, rows))
+        self.store_layers(rows, months)
 
     def store_layers(self, rows: DataFrame, months: Sequence[str]) -> None:
-        """Replace some months in the raw, clean and exception tables, and rebuild the mart."""
-        raw = self.raw_rows(in_months(rows, months))
-        run_together(self.warehouse.spark, partial(self.store_raw, raw, months), partial(self.derive, raw, months))
+        """Replace some months in all layers. The rows are standardized once, and the rest comes from the raw table."""
+        self.store_raw(self.raw_rows(rows), months)
+        self.derive(months)
 
-    def derive(self, raw: DataFrame, months: Sequence[str]) -> None:
-        """Bring the clean table, the exception log and the mart in line with all raw rows of some months."""
+    def derive(self, months: Sequence[str]) -> None:
+        """Bring the clean table, the exception log, the tallies and the mart in line with some months of raw rows."""
+        raw = self.warehouse.read(RAW, months)
 
         def clean_then_mart() -> None:
             self.store_clean(raw, months)
             self.rebuild_mart(months)
 
-        run_together(self.warehouse.spark, clean_then_mart, partial(self.store_exceptions, raw, months))
+        def exceptions_then_tallies() -> None:
+            self.store_exceptions(raw, months)
+            self.store_tallies(raw, months)
+
+        run_together(self.warehouse.spark, clean_then_mart, exceptions_then_tallies)
 
     def raw_rows(self, rows: DataFrame) -> DataFrame:
         """Submitted rows as the raw table holds them."""
         return raw_layer(rows, self.run_time, self.settings)
 
-    def clean_rows(self, raw: DataFrame) -> DataFrame:
-        """The raw rows that are accepted under the stored registry."""
-        return screen(raw, self.warehouse.read(REGISTRY), self.settings).clean()
+    def validated(self, raw: DataFrame) -> Validation:
+        """Whole files of raw rows, checked by all rules under the stored registry."""
+        return validate(raw, self.warehouse.read(REGISTRY), self.settings)
 
-    def exception_log(self, raw: DataFrame) -> DataFrame:
-        """The exceptions of raw rows under the stored registry, stamped with the run time."""
-        log = validate(raw, self.warehouse.read(REGISTRY), self.settings).exceptions()
-        return log.withColumn("created_at", F.lit(self.run_time))
+    def exception_log(self, validated: Validation) -> DataFrame:
+        return validated.exceptions().withColumn("created_at", F.lit(self.run_time))
+
+    def subtotals(self, clean: DataFrame) -> DataFrame:
+        """What clean rows add to the mart, per month folder and bucket, as a checkpoint."""
+        return checkpoint(folder_subtotals(self.warehouse.with_bucket(clean)))
 
     def store_registry(self, registry: DataFrame) -> None:
         """Replace the registry that the other steps use. Raises `RegistryError` if a code is null or repeated."""
-        # The copy lets a caller pass the stored registry itself, which is about to be overwritten.
-        registry = checkpoint(registry)
         require_unique_codes(registry)
         self.warehouse.replace(REGISTRY, registry)
 
@@ -72,33 +93,45 @@ class Load:
         self.warehouse.replace_months(RAW, raw, months)
 
     def store_clean(self, raw: DataFrame, months: Sequence[str]) -> None:
-        self.warehouse.replace_months(CLEAN, self.clean_rows(raw), months)
+        self.warehouse.replace_months(CLEAN, screen(raw, self.warehouse.read(REGISTRY), self.settings).clean(), months)
 
     def store_exceptions(self, raw: DataFrame, months: Sequence[str]) -> None:
-        self.warehouse.replace_months(EXCEPTIONS, self.exception_log(raw), months)
+        self.warehouse.replace_months(EXCEPTIONS, self.exception_log(self.validated(raw)), months)
+
+    def store_tallies(self, raw: DataFrame, months: Sequence[str]) -> None:
+        """Count each file's rows and stored exceptions, so that briefs and dashboards need not read them again."""
+        warehouse = self.warehouse
+        screened = screen(raw, warehouse.read(REGISTRY), self.settings).scored()
+        warehouse.replace_months(TALLIES, file_tallies(screened, warehouse.read(EXCEPTIONS, months)), months)
 
     def store_rejected(self, rows: DataFrame, months: Sequence[str]) -> None:
         """Quarantine the submitted rows that have an error, with the original text that raw has lost."""
         rejected = rejected_rows(rows, self.warehouse.read(REGISTRY), self.settings)
         self.warehouse.replace_months(QUARANTINE, rejected, months)
 
-    def rebuild_mart(self, changed: Sequence[str]) -> None:
+    def rebuild_mart(self, changed: Sequence[str] | None = None) -> None:
         """Rebuild all months of the mart under the current registry, so that a new target restates history.
 
-        The mart is added up from subtotals that are kept per month folder. Only the clean rows of
-        the `changed` folders, and of those without subtotals, are read again. A monthly run
-        therefore never reads the rows of the history.
+        The mart is added up from subtotals that are kept per month folder. Only the clean rows of the
+        `changed` folders, by default all, and of those without subtotals are read again.
         """
         warehouse = self.warehouse
-        others = set(warehouse.partitions(CLEAN)) - set(changed)
-        summed = batch_months(warehouse.read(SUBTOTALS)) if others else []
-        stale = sorted(others.difference(summed).union(changed))
+        if changed is None:
+            changed = [*warehouse.partitions(CLEAN), *warehouse.partitions(SUBTOTALS)]
+        stale = sorted({*changed, *self.unsummed_months(besides=changed)})
         self.store_mart(warehouse.read(CLEAN, stale), stale)
 
+    def unsummed_months(self, besides: Sequence[str] = ()) -> list[str]:
+        """The folders that have clean rows but no subtotals, as after a backfill that was stopped."""
+        warehouse = self.warehouse
+        months = set(warehouse.partitions(CLEAN)) - set(besides)
+        missing = months and months.difference(batch_months(warehouse.read(SUBTOTALS)))
+        return batch_months(warehouse.read(CLEAN, sorted(missing))) if missing else []
+
     def store_mart(self, clean: DataFrame, months: Sequence[str]) -> None:
         """Replace the subtotals of some folders with those of their `clean` rows, and the whole mart with them."""
         warehouse = self.warehouse
-        fresh = checkpoint(folder_subtotals(clean))
+        fresh = self.subtotals(clean)
         subtotals = warehouse.read(SUBTOTALS).where(~F.col("batch_month").isin(list(months))).unionByName(fresh)
         run_together(
             warehouse.spark,

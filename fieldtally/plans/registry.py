@@ -70,5 +70,4 @@ def restate_mart(warehouse: Warehouse, registry: DataFrame) -> None:
     """
     Load(warehouse).store_registry(registry)
     totals = warehouse.read(MART).select(*schemas.MART_KEY, "actual_value")
-    restated = with_targets(totals, warehouse.read(REGISTRY))
-    warehouse.replace_months(MART, restated, list(warehouse.partitions(MART)))
+    warehouse.replace(MART, with_targets(totals, warehouse.read(REGISTRY)))

@@ -9,12 +9,16 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 def duckdb_sql(name: str) -> str:
     """The statement in `<name>.sql`, ready to run over views named after the input tables.
 
-    A statement may select from another by its file name. Those are put ahead of it as named subqueries.
+    A statement may select from another by its file name. Those are put ahead of it as named subqueries. A line
+    `-- With <other> as <table>.` makes all of them read that other statement in place of an input table.
     """
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:
         text = _FILES[step].read_text(encoding="utf-8")
+        for stand_in, table in re.findall(r"^-- With (\w+) as (\w+)\.$", text, re.MULTILINE):
+            add(stand_in)
+            steps[table] = f"SELECT * FROM {stand_in}\n"
         for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if source in _FILES and source not in steps:
                 add(source)

@@ -29,7 +29,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submission files that teams must send again, with the reason."""
     outcomes = file_outcomes(read_submission_files(_landing(spark, data_dir).submission_files()))
-    return outcomes.where("reason IS NOT NULL")
+    return outcomes.where("reason IS NOT NULL").drop("received_at")
 
 
 def conform_headers(spark: SparkSession, data_dir: str) -> DataFrame:

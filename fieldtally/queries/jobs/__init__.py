@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators.audit import reconcile
 from fieldtally.operators.months import batch_months
-from fieldtally.operators.validation import accepted_rows
 from fieldtally.plans.backfill import backfill, stored_history
-from fieldtally.plans.corrections import merge_into_mart, reload_months, stored_files
+from fieldtally.plans.corrections import merge_corrections, reload_months, stored_files
 from fieldtally.plans.exception_reports import read_exception_reports, write_exception_reports
 from fieldtally.plans.export import NATIONAL_SUMMARY, control_totals, export_datasets
+from fieldtally.plans.feed import load_feed, stored_rows
 from fieldtally.plans.load import Load
 from fieldtally.plans.monthly import OutputFolder, load_months, refresh_month, store_landed_files
+from fieldtally.plans.repairs import repaired_rows, replay_rejected
 from fieldtally.runtime import scratch_folder
 from fieldtally.sources.catalog import PublishedWarehouse
 from fieldtally.sources.csv_output import read_csv
@@ -71,12 +72,22 @@ def month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mart of the first load, merge the corrected files into it, and return the changed figures."""
-    rows, registry = read_submissions(spark, data_dir)
-    load = Load(Warehouse(spark, scratch_folder(spark, "warehouse")))
-    load.store_registry(registry)
-    load.store_mart(accepted_rows(rows, registry), batch_months(rows))
-    return merge_into_mart(load.warehouse, rows, read_table(spark, data_dir, "resubmission_rows"))
+    """Store the first load, merge the corrected files into it, and return the mart figures that changed."""
+    load = Load(_loaded_warehouse(spark, data_dir))
+    return merge_corrections(load, read_table(spark, data_dir, "resubmission_rows"))
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the first load, repair its misspelt indicator codes, and return each repair with what it recovered."""
+    warehouse = _loaded_warehouse(spark, data_dir)
+    replay_rejected(Load(warehouse))
+    return repaired_rows(warehouse)
+
+
+def table_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the portal's table, and return each stored row with the rules it fails and whether it is accepted."""
+    feed, registry = read_table(spark, data_dir, "portal_feed"), read_table(spark, data_dir, "indicator_registry")
+    return stored_rows(load_feed(feed, "entry_id", scratch_folder(spark, "output"), registry))
 
 
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:

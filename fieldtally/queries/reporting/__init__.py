@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.operators import mart, progress, reports
-from fieldtally.operators.brief import brief_lines
+from fieldtally.operators.brief import brief_figures, brief_lines
 from fieldtally.operators.months import batch_months, reporting_calendar
 from fieldtally.operators.slices import breakdown_slices
 from fieldtally.operators.standardize import standardize
-from fieldtally.operators.validation import accepted_rows, validate
+from fieldtally.operators.validation import accepted_rows, screen, validate
 from fieldtally.plans.briefs import write_briefs
-from fieldtally.runtime import scratch_folder, utc_now
+from fieldtally.runtime import checkpoint, scratch_folder, utc_now
 from fieldtally.sources.tables import read_submissions, read_table
 
 
@@ -54,16 +54,15 @@ def top_late_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 def intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams, files, loaded rows and accepted rows for each month that has a folder or is reported on."""
     rows, registry = read_submissions(spark, data_dir)
-    folders = rows.selectExpr("batch_month AS report_month").distinct()
-    return reports.intake_counts(rows, accepted_rows(rows, registry), folders)
+    tallies = checkpoint(reports.file_tallies(screen(standardize(rows), registry).scored()).drop("flagged_rows"))
+    return reports.intake_counts(tallies, tallies.selectExpr("batch_month AS report_month"))
 
 
 def monthly_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the brief of every month that has a folder, and return the briefs' lines."""
     rows, registry = read_submissions(spark, data_dir)
-    clean = accepted_rows(rows, registry)
-    exceptions = validate(standardize(rows), registry).exceptions()
-    lines = brief_lines(batch_months(rows), rows, clean, exceptions, mart.summarize_clean_rows(clean, registry))
+    tallies, summary = brief_figures(validate(standardize(rows), registry).scored(), registry)
+    lines = brief_lines(batch_months(tallies), tallies, summary)
     return write_briefs(lines, scratch_folder(spark, "briefs"), utc_now())
 
 
@@ -73,6 +72,12 @@ def year_to_date_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.year_to_date(accepted_rows(rows, registry), registry, reporting_calendar(rows))
 
 
+def like_for_like_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in a national total, split between teams that went on, started and ceased to report."""
+    rows, registry = read_submissions(spark, data_dir)
+    return progress.like_for_like(accepted_rows(rows, registry), reporting_calendar(rows))
+
+
 def restated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How national totals and their progress moved as later loads brought more rows for their month."""
     rows, registry = read_submissions(spark, data_dir)

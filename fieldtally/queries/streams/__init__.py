@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.operators.audit import indicator_counts
 from fieldtally.operators.standardize import raw_layer
+from fieldtally.plans.load import Load
 from fieldtally.runtime import scratch_folder, utc_now
-from fieldtally.sources.tables import read_table, stream_table
-from fieldtally.sources.warehouse import DAILY_INTAKE, MART, RAW, REPEATED_KEYS, Warehouse
+from fieldtally.sources.tables import read_submissions, read_table, stream_table
+from fieldtally.sources.warehouse import CLEAN, DAILY_INTAKE, EXCEPTIONS, MART, RAW, REPEATED_KEYS, Warehouse
 from fieldtally.streaming.files import logged_files, start_file_intake, start_resubmission_stream
 from fieldtally.streaming.totals import start_daily_intake_stream, start_mart_stream, start_repeated_keys_stream
 
@@ -47,3 +49,15 @@ def stream_resubmission_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.replace(RAW, raw_layer(read_table(spark, data_dir, "submission_rows"), utc_now()))
     start_resubmission_stream(stream_table(spark, data_dir, "resubmission_rows"), warehouse).awaitTermination()
     return warehouse.read(RAW).drop("loaded_at")
+
+
+def stream_warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed and corrected files into a loaded warehouse, and measure each layer per month and indicator."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    rows, registry = read_submissions(spark, data_dir)
+    Load(warehouse).run(rows, registry)
+    landings = start_file_intake(stream_table(spark, data_dir, "submission_files"), registry, warehouse)
+    corrections = start_resubmission_stream(stream_table(spark, data_dir, "resubmission_rows"), warehouse)
+    for stream in (landings, corrections):
+        stream.awaitTermination()
+    return indicator_counts(*map(warehouse.read, (RAW, CLEAN, EXCEPTIONS, MART)))

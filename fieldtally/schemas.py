@@ -12,6 +12,7 @@ REQUIRED_TEXT = ["report_month", "team", "indicator_code"]
 REQUIRED = [*REQUIRED_TEXT, "value"]
 NATIONAL_KEY = ["report_month", "indicator_code"]
 MART_KEY = [*NATIONAL_KEY, *BREAKDOWNS]
+TALLY_KEY = [*FILE, "report_month", "team"]
 
 _TEXT = T.StringType()
 _INT = T.IntegerType()
@@ -25,11 +26,14 @@ _BYTES = T.BinaryType()
 _TYPES = {
     "actual_value": _DOUBLE,
     "baseline": _DOUBLE,
+    "bucket": _INT,
     "clean_rows": _LONG,
     "content": _BYTES,
     "created_at": _TIME,
     "duplicate_rows": _LONG,
+    "entry_id": _LONG,
     "error_rules": T.ArrayType(_INT),
+    "errors": _LONG,
     "faults": T.ArrayType(_TEXT),
     "file_id": _LONG,
     "first_row_idx": _LONG,
@@ -43,12 +47,14 @@ _TYPES = {
     "received_at": _TIME,
     "received_day": _DATE,
     "rejected_rows": _LONG,
+    "repaired_at": _TIME,
     "revision": _INT,
     "row_idx": _LONG,
     "rule_no": _INT,
     "saved_at": _TIME,
     "sheet_row": _INT,
     "target": _DOUBLE,
+    "warnings": _LONG,
     "workbook_id": _LONG,
 }
 
@@ -78,15 +84,31 @@ SHEET_ROWS = _schema(*ROW, "headers", "cells", headers=T.ArrayType(_TEXT), cells
 SUBMISSION_FILES = _schema("file_id", "file_path", "received_at", "content")
 REGISTRY_EDITIONS = _schema("issued_on", "sheet_row", *REGISTRY.names)
 REGISTRY_WORKBOOKS = _schema("workbook_id", "saved_at", "content")
+PORTAL_FEED = _schema(
+    "entry_id",
+    *FILE,
+    "month",
+    "team",
+    "indicator",
+    "region",
+    "gender",
+    "age_group",
+    "reported_value",
+    "value",
+    "submission_date",
+    "comments",
+)
 
 # Stored tables.
 RAW = _schema(*ROW, "revision", *CELLS, "loaded_at", value=_DOUBLE)
 CLEAN = _schema(*ROW, *CELLS, "loaded_at", value=_DOUBLE)
 EXCEPTIONS = _schema(*ROW, "rule_no", *REQUIRED_TEXT, "field", "issue", "severity", "created_at")
-SUBTOTALS = _schema("batch_month", *MART_KEY, "value", value=_DOUBLE)
+SUBTOTALS = _schema("batch_month", "bucket", *MART_KEY, "value", value=_DOUBLE)
+TALLIES = _schema(*TALLY_KEY, "raw_rows", "clean_rows", "flagged_rows", "errors", "warnings")
 MART = _schema(*MART_KEY, "actual_value", "baseline", "target", "progress_to_target")
 QUARANTINE = _schema(*ROW, *CELLS, "error_rules")
-FILE_LOG = _schema("file_id", *FILE, "reason", "loaded_at")
+REPAIRS = _schema(*ROW, "revision", "report_month", "original_code", "indicator_code", "repaired_at")
+FILE_LOG = _schema("file_id", *FILE, "received_at", "reason", "loaded_at")
 FINISHED_MONTHS = _schema("batch_month", "loaded_at")
 REFUSED_WORKBOOKS = _schema("workbook_id", "saved_at", "faults")
 REPEATED_KEYS = _schema(*FILE, *OBSERVATION, "first_row_idx", "last_row_idx", "duplicate_rows")

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.functions.dates import DATE_LENGTH
-from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, RAW, REGISTRY, Table, Warehouse
+from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, OTHER_PERIOD, PERIOD, RAW, REGISTRY, Table, Warehouse
 
 PUBLISHED_TABLES = (RAW, CLEAN, EXCEPTIONS, MART, REGISTRY)
 
@@ -36,6 +36,8 @@ class PublishedWarehouse(Warehouse):
     Opening it registers whatever is missing and finds all stored months, without loading or moving
     any data. That matters with Spark's default catalog, which forgets everything between sessions.
     Writes through this object show at once. After writes by another job, call `refresh`.
+
+    A table is registered as `stored_<name>`. Its plain name shows it without the columns that only serve storage.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str) -> None:
@@ -75,8 +77,7 @@ class PublishedWarehouse(Warehouse):
     def _written(self, table: Table) -> None:
         if table not in PUBLISHED_TABLES:
             return
-        name = f"{self.database}.{table.name}"
-        self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if table.partition else f"REFRESH TABLE {name}")
+        self.spark.sql(f"REPAIR TABLE {self.database}.stored_{table.name} SYNC PARTITIONS")
 
     def _create_database(self) -> None:
         home = self.storage.absolute(f"{self.root}/_catalog")
@@ -86,12 +87,12 @@ class PublishedWarehouse(Warehouse):
 
     def _create_table(self, table: Table) -> None:
         self.storage.make_folder(self.path(table))
-        layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table.name} ({table.stored_schema.toDDL()}) "
-            f"USING parquet {layout} LOCATION :folder",
+            f"CREATE TABLE IF NOT EXISTS stored_{table.name} ({table.stored_schema.toDDL()}) "
+            f"USING parquet PARTITIONED BY ({', '.join(table.layout)}) LOCATION :folder",
             args={"folder": self.storage.absolute(self.path(table))},
         )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {table.name} AS {_published_rows(table)}")
 
     @contextmanager
     def _as_current_database(self) -> Iterator[None]:
@@ -101,3 +102,14 @@ class PublishedWarehouse(Warehouse):
             yield
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
+
+
+def _published_rows(table: Table) -> str:
+    """The query behind a table's plain name."""
+    columns = ", ".join(name for name in table.schema.names if name != "revision")
+    rows = f"SELECT {columns} FROM stored_{table.name}"
+    if table.partition != PERIOD:
+        return rows
+    # A real month is read from the partition column, so that a filter on it picks one folder.
+    real_months = rows.replace("report_month", f"{PERIOD} AS report_month")
+    return f"{real_months} WHERE {PERIOD} != '{OTHER_PERIOD}' UNION ALL {rows} WHERE {PERIOD} = '{OTHER_PERIOD}'"

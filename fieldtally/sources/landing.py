@@ -20,6 +20,7 @@ KINDS = ("csv", "xlsx")
 
 _MONTH_FOLDER = "[0-9]{4}-[0-9]{2}"
 _BYTES_PER_TASK = 16 * 2**20
+_FILES_PER_BATCH = 10_000
 
 
 def open_landing(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> "Landing":
@@ -54,11 +55,11 @@ class Landing(ABC):
     @property
     @abstractmethod
     def listing(self) -> DataFrame:
-        """All files under the month folders, as from `classify_paths`, with `file_id` and `length`."""
+        """All files under the month folders, as from `classify_paths`, with `file_id`, `received_at`, `length`."""
 
     @abstractmethod
     def _with_content(self, listed: DataFrame) -> DataFrame:
-        """`file_id`, `batch_month`, `source_file` and `content` for some rows of the listing."""
+        """`file_id`, `batch_month`, `source_file`, `received_at` and `content` for some rows of the listing."""
 
     def submission_files(self, kinds: Sequence[str] = KINDS) -> DataFrame:
         """One row per submission file, with its bytes as `content`."""
@@ -96,7 +97,7 @@ class PackedLanding(Landing):
         return files.withColumn("length", F.length("content"))
 
     def _with_content(self, listed: DataFrame) -> DataFrame:
-        return spread(listed.select("file_id", *FILE, "content"), *FILE)
+        return spread(listed.select("file_id", *FILE, "received_at", "content"), *FILE)
 
 
 class FolderLanding(Landing):
@@ -122,15 +123,23 @@ class FolderLanding(Landing):
         def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             storage, root = FileSystem.from_uri(uri)
             for batch in batches:
-                for folder in storage.get_file_info([f"{root}/{folders[n]}" for n in batch["id"].to_pylist()]):
-                    entries = [] if folder.is_file else storage.get_file_info(FileSelector(folder.path, recursive=True))
-                    files = [{"file_path": e.path[len(root) + 1 :], "length": e.size} for e in entries if e.is_file]
-                    if files:
+                # Arrow lists a folder at once. Subfolders wait their turn, and rows leave in small batches.
+                waiting = storage.get_file_info([f"{root}/{folders[n]}" for n in batch["id"].to_pylist()])
+                files = []
+                while waiting:
+                    entry = waiting.pop()
+                    if entry.is_file:
+                        path = entry.path[len(root) + 1 :]
+                        files.append({"file_path": path, "received_at": entry.mtime, "length": entry.size})
+                    else:
+                        waiting += storage.get_file_info(FileSelector(entry.path, allow_not_found=True))
+                    if len(files) >= _FILES_PER_BATCH or files and not waiting:
                         yield pa.RecordBatch.from_pylist(files)
+                        files = []
 
         one_task_each = self.spark.range(len(folders), numPartitions=max(len(folders), 1))
-        files = materialize(one_task_each.mapInArrow(list_folders, "file_path string, length bigint"))
-        return classify_paths(files).withColumn("file_id", F.xxhash64("file_path"))
+        files = one_task_each.mapInArrow(list_folders, "file_path string, received_at timestamp, length bigint")
+        return classify_paths(materialize(files)).withColumn("file_id", F.xxhash64("file_path"))
 
     def _with_content(self, listed: DataFrame) -> DataFrame:
         uri = self._uri
@@ -138,11 +147,11 @@ class FolderLanding(Landing):
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             storage, root = FileSystem.from_uri(uri)
             for batch in batches:
-                for file in batch.to_pylist():
+                for row, file in enumerate(batch.select(FILE).to_pylist()):
                     with storage.open_input_file(f"{root}/{file['batch_month']}/{file['source_file']}") as opened:
-                        yield pa.RecordBatch.from_pylist([file | {"content": opened.read()}])
+                        yield batch.slice(row, 1).append_column("content", pa.array([opened.read()]))
 
         size = listed.agg(total("length")).first()[0]
         tasks = max(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-        names = listed.select("file_id", *FILE).repartition(tasks, "file_id")
-        return names.mapInArrow(read_files, "file_id bigint, batch_month string, source_file string, content binary")
+        names = listed.select("file_id", *FILE, "received_at").repartition(tasks, "file_id")
+        return names.mapInArrow(read_files, f"{names.schema.toDDL()}, content binary")

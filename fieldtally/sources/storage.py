@@ -51,6 +51,13 @@ class Storage:
 
         return folder, remove_early
 
+    def read_text(self, path: str) -> str:
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         stream = self._files.create(self._path(path), True)
         try:

@@ -14,6 +14,7 @@ INPUT_SCHEMAS = {
     "resubmission_rows": schemas.RESUBMISSION_ROWS,
     "sheet_rows": schemas.SHEET_ROWS,
     "submission_files": schemas.SUBMISSION_FILES,
+    "portal_feed": schemas.PORTAL_FEED,
     "indicator_registry": schemas.REGISTRY,
     "registry_editions": schemas.REGISTRY_EDITIONS,
     "registry_workbooks": schemas.REGISTRY_WORKBOOKS,

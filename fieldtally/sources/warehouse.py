@@ -1,13 +1,18 @@
-"""The stored tables: Parquet folders under one root, partitioned by month.
+"""The stored tables: Parquet folders under one root, partitioned by month and by a hash of the file name.
 
 Rows are stored under the month folder they came in, whatever month they report on, so that loading
-a folder again replaces exactly what it brought before. Parquet has no transactions. Every write
-here can be repeated, so a job that failed is mended by running it again, and a warehouse should
-have one writing job at a time.
+a folder again replaces exactly what it brought before. Within the month a file lies in one bucket,
+so that correcting it rewrites that bucket alone. Parquet has no transactions. Every write here can be
+repeated, so a job that failed is mended by running it again, and a warehouse should have one writing
+job at a time.
 """
 
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from threading import RLock
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -17,13 +22,23 @@ from pyspark.sql import types as T
 from fieldtally import schemas
 from fieldtally.functions.dates import is_real_month
 from fieldtally.operators.frames import join_matching_nulls
-from fieldtally.operators.months import in_months
-from fieldtally.settings import DEFAULTS
+from fieldtally.runtime import run_together
 from fieldtally.sources.storage import Storage
 
+BUCKET = "bucket"
 # `report_month` is typed by teams and may be any text, so it cannot name folders itself. This
 # partition column is that month if it is a real one, and "other" for all the rest.
 PERIOD = "period"
+OTHER_PERIOD = "other"
+# Spark empties a table before it overwrites it, but writes a partition beside the old one and then swaps.
+# So even a table without months has one partition, under this column.
+WHOLE = "whole"
+
+BUCKETS_SETTING = "spark.fieldtally.buckets"
+_CORES_PER_BUCKET = 8
+
+# A partition, by the values of a table's first partition columns: (month,) or (month, bucket).
+Part = tuple
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,40 +47,42 @@ class Table:
 
     The rows of a `compact` table are gathered by partition before they are written. That suits the
     small tables, where each task would otherwise leave a tiny file in every month. The large ones
-    are written as they come, without a shuffle.
+    are gathered only if months have several buckets.
     """
 
     name: str
     schema: T.StructType
-    partition: str | None = None
+    partition: str = WHOLE
     compact: bool = False
 
     @property
-    def stored_schema(self) -> T.StructType:
-        return T.StructType([*self.schema]).add(PERIOD, "string") if self.partition == PERIOD else self.schema
+    def layout(self) -> list[str]:
+        """The partition columns."""
+        return [self.partition, BUCKET] if self.partition == "batch_month" else [self.partition]
 
-    def with_partition(self, rows: DataFrame) -> DataFrame:
-        if self.partition != PERIOD:
-            return rows
-        month = F.col("report_month")
-        return rows.withColumn(PERIOD, F.when(is_real_month(month), month).otherwise("other"))
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that rows would be stored in."""
-        return [row[0] for row in self.with_partition(rows).select(self.partition).distinct().collect()]
+    @property
+    def stored_schema(self) -> T.StructType:
+        last = self.layout[-1]
+        added = [] if last in self.schema.names else [last]
+        kind = T.IntegerType() if last == BUCKET else T.StringType()
+        return T.StructType([*self.schema, *[T.StructField(name, kind) for name in added]])
 
-    def rows_in(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
-        """The rows that would be stored in the given partitions."""
-        return in_months(self.with_partition(rows), partitions, self.partition).select(*rows.columns)
+    def is_in(self, parts: Sequence[Part]) -> Column:
+        """Whether a row that has the partition columns lies in one of the parts."""
+        columns = self.layout[: len(parts[0]) if parts else 1]
+        place = F.col(columns[0]) if len(columns) == 1 else F.concat_ws("/", *columns)
+        return place.isin(["/".join(map(str, part)) for part in parts])
 
 
 RAW = Table("raw_submissions", schemas.RAW, "batch_month")
 CLEAN = Table("clean_submissions", schemas.CLEAN, "batch_month")
 EXCEPTIONS = Table("dq_exceptions", schemas.EXCEPTIONS, "batch_month", compact=True)
 SUBTOTALS = Table("folder_subtotals", schemas.SUBTOTALS, "batch_month", compact=True)
+TALLIES = Table("file_tallies", schemas.TALLIES, "batch_month", compact=True)
 MART = Table("gold_indicator_mart", schemas.MART, PERIOD, compact=True)
 REGISTRY = Table("dim_indicator_registry", schemas.REGISTRY)
 QUARANTINE = Table("rejected_submissions", schemas.QUARANTINE, "batch_month", compact=True)
+REPAIRS = Table("code_repairs", schemas.REPAIRS, "batch_month", compact=True)
 FILE_LOG = Table("loaded_files", schemas.FILE_LOG, "batch_month", compact=True)
 FINISHED_MONTHS = Table("backfilled_months", schemas.FINISHED_MONTHS)
 REFUSED_WORKBOOKS = Table("refused_registry_workbooks", schemas.REFUSED_WORKBOOKS)
@@ -74,61 +91,86 @@ DAILY_INTAKE = Table("daily_intake", schemas.DAILY_INTAKE)
 
 
 class Warehouse:
-    """The tables under `root`. Opening one reads and writes nothing, and hides no stored month."""
+    """The tables under `root`. Opening one reads and writes nothing, and hides no stored month.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    The number of `buckets` per month is fixed by the first write. It defaults to the session's
+    `spark.fieldtally.buckets`, or else to one per eight cores. Where rows are gathered for writing, each
+    `lane_rows` positions of a long file go their own way.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, lane_rows: int = 500_000) -> None:
         self.spark = spark
         self.root = root
         self.storage = Storage(spark, root)
+        self._asked_buckets = buckets
+        self._buckets: int | None = None
+        self._lane_rows = lane_rows
+        self._lock = RLock()
+
+    @property
+    def buckets(self) -> int:
+        with self._lock:
+            self._buckets = self._buckets or self._recorded_buckets()
+            return self._buckets
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def stream_path(self, name: str) -> str:
+        """Where the stream of that name keeps its progress."""
+        return f"{self.root}/_streams/{name}"
+
+    def has(self, table: Table) -> bool:
+        return self.storage.exists(self.path(table))
+
     def read(self, table: Table, months: Sequence[str] | None = None) -> DataFrame:
-        """A table as it is now, or only some of its partitions. One that was never written is empty."""
-        if not self.storage.exists(self.path(table)):
+        """A table as it is now, or only some of its months. One that was never written is empty."""
+        return self.read_parts(table, None if months is None else _whole(months))
+
+    def read_parts(self, table: Table, parts: Sequence[Part] | None) -> DataFrame:
+        if not self.has(table):
             return self._no_rows(table)
         stored = self.spark.read.schema(table.stored_schema).parquet(self.path(table))
-        if months is not None:
-            stored = in_months(stored, months, table.partition)
-        return stored.selectExpr(*table.schema.names)
+        return (stored if parts is None else stored.where(table.is_in(parts))).selectExpr(*table.schema.names)
 
     def partitions(self, table: Table) -> dict[str, str]:
         """The folder of each month that a table has been written for."""
-        folder, prefix = self.path(table), f"{table.partition}="
-        names = [name for name in self.storage.names(folder) if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}
+        return self._subfolders(self.path(table), table.partition)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole table. `rows` must not be read from it."""
-        self._writer(table, rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
-        self._written(table)
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.expr(f"int(pmod(xxhash64(source_file), {self.buckets}))"))
+
+    def parts_of(self, table: Table, rows: DataFrame) -> list[Part]:
+        """The partitions that rows would be stored in. The calendar and the buckets bound them."""
+        return [tuple(row) for row in self._placed(table, rows).select(*table.layout).distinct().collect()]
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._writer(table, rows).save(mode="append")
+        self._writer(table, rows, None).save(mode="append")
         self._written(table)
 
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Replace the whole table, as `replace_parts` does."""
+        self.replace_parts(table, rows, None)
+
     def replace_months(self, table: Table, rows: DataFrame, months: Sequence[str]) -> None:
-        """Replace the partitions `months` with their part of `rows`, which may be read from them. Others stay.
+        self.replace_parts(table, rows, _whole(months))
+
+    def replace_parts(self, table: Table, rows: DataFrame, parts: Sequence[Part] | None) -> None:
+        """Replace some partitions with their share of `rows`, which may be read from them. Others stay.
 
         The old files stay until all new ones are written, so a failed write loses nothing. Only
         the final swap of each folder is not atomic.
         """
-        if not months:
+        if parts is not None and not parts:
             return
         # Spark replaces only the partitions that get rows. One that still has an old file got none.
-        stored = self.partitions(table)
-        old_files = {month: self.storage.any_entry(stored[month]) for month in months if month in stored}
-        writer = self._writer(table, table.rows_in(rows, months))
-        writer.option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
-        self.clear_months(table, [month for month, file in old_files.items() if file and self.storage.exists(file)])
+        old_files = {folder: self.storage.any_entry(folder) for folder in self._folders(table, parts)}
+        self._writer(table, rows, parts).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        self._empty(table, [folder for folder, file in old_files.items() if file and self.storage.exists(file)])
 
     def clear_months(self, table: Table, months: Sequence[str]) -> None:
-        """Replace the partitions `months` with no rows."""
-        stored = self.partitions(table) if months else {}
-        for month in stored.keys() & set(months):
-            self._no_rows(table).drop(table.partition).write.mode("overwrite").parquet(stored[month])
-        self._written(table)
+        """Replace some months with no rows."""
+        self._empty(table, self._folders(table, _whole(months)))
 
     def merge(self, table: Table, changes: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> None:
         """Insert or update a row for each change, or remove its key where `deleted` holds.
@@ -136,25 +178,76 @@ class Warehouse:
         Only the partitions that the changes fall in are rewritten. `changes` is read more than
         once, so it should be a checkpoint.
         """
-        months = table.partitions_of(changes)
-        if not months:
+        parts = self.parts_of(table, changes)
+        if not parts:
             return
-        kept = join_matching_nulls(self.read(table, months), changes.select(*keys).hint("merge"), keys, "left_anti")
+        changed_keys = changes.select(*keys).hint("merge")
+        kept = join_matching_nulls(self.read_parts(table, parts), changed_keys, keys, "left_anti")
         upserts = changes if deleted is None else changes.where(~deleted)
-        self.replace_months(table, kept.unionByName(upserts.select(*table.schema.names)), months)
+        self.replace_parts(table, kept.unionByName(upserts.select(*table.schema.names)), parts)
 
     def _written(self, table: Table) -> None:
         """Called after each change to a table, for subclasses that keep something in step with it."""
 
+    def _recorded_buckets(self) -> int:
+        record = f"{self.root}/_layout.json"
+        if self.storage.exists(record):
+            return json.loads(self.storage.read_text(record))["buckets"]
+        by_cores = math.ceil(self.spark.sparkContext.defaultParallelism / _CORES_PER_BUCKET)
+        buckets = self._asked_buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(by_cores)))
+        if buckets < 1:
+            raise ValueError(f"A month cannot have {buckets} buckets")
+        self.storage.write_text(record, json.dumps({"buckets": buckets}))
+        return buckets
+
+    def _subfolders(self, folder: str, column: str) -> dict[str, str]:
+        names = [name for name in self.storage.names(folder) if name.startswith(f"{column}=")]
+        return {unquote(name.removeprefix(f"{column}=")): f"{folder}/{name}" for name in names}
+
+    def _folders(self, table: Table, parts: Sequence[Part] | None) -> list[str]:
+        """The innermost folders that some partitions, or all, have been written to."""
+        stored = self.partitions(table)
+        wanted = set(_whole(stored) if parts is None else parts)
+        months = stored.keys() & {part[0] for part in wanted}
+        if BUCKET not in table.layout:
+            return [stored[month] for month in months]
+        return [
+            folder
+            for month in months
+            for bucket, folder in self._subfolders(stored[month], BUCKET).items()
+            if wanted & {(month,), (month, int(bucket))}
+        ]
+
+    def _empty(self, table: Table, folders: Sequence[str]) -> None:
+        def empty(folder: str) -> None:
+            self._no_rows(table).drop(*table.layout).write.mode("overwrite").parquet(folder)
+
+        run_together(self.spark, *[partial(empty, folder) for folder in folders])
+        self._written(table)
+
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema]
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        rows = table.with_partition(rows.to(table.schema))
-        if table.compact:
-            # A long file is dealt over eight lanes, and adaptive execution splits whatever is still large.
-            lane = F.expr(f"row_idx div {DEFAULTS.block_rows} % 8" if "row_idx" in table.schema.names else "0")
-            rows = rows.withColumn("lane", lane).hint("rebalance", table.partition, "lane").drop("lane")
-        writer = rows.write.format("parquet").option("path", self.path(table))
-        return writer.partitionBy(table.partition) if table.partition else writer
+    def _placed(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add the partition column that is not one of the table's own."""
+        if table.partition == WHOLE:
+            return rows.withColumn(WHOLE, F.lit("table"))
+        if table.partition == PERIOD:
+            month = F.col("report_month")
+            return rows.withColumn(PERIOD, F.when(is_real_month(month), month).otherwise(OTHER_PERIOD))
+        return rows if BUCKET in table.schema.names else self.with_bucket(rows)
+
+    def _writer(self, table: Table, rows: DataFrame, parts: Sequence[Part] | None) -> DataFrameWriter:
+        rows = self._placed(table, rows.to(table.schema))
+        if parts is not None:
+            rows = rows.where(table.is_in(parts))
+        if table.compact or BUCKET in table.layout and self.buckets > 1:
+            position = next((name for name in table.schema.names if name.endswith("row_idx")), "0")
+            laned = rows.withColumn("lane", F.expr(f"{position} div {self._lane_rows}"))
+            rows = laned.hint("rebalance", *table.layout, "lane").drop("lane")
+        return rows.write.format("parquet").option("path", self.path(table)).partitionBy(*table.layout)
+
+
+def _whole(months: Sequence[str]) -> list[Part]:
+    return [(month,) for month in months]

@@ -1,21 +1,25 @@
-"""Storing new and corrected files as they arrive."""
+"""Storing new and corrected files as they arrive, with all layers kept in step.
 
-from functools import partial
+A file keeps one version: its highest revision; without one, its last readable landing; without that, the
+rows that were loaded for it. So the tables do not depend on the order in which the two streams run.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.operators.audit import layer_counts
-from fieldtally.operators.months import batch_months
-from fieldtally.plans.corrections import revise_raw
+from fieldtally.operators.blocks import join_on_file
+from fieldtally.operators.frames import stack
+from fieldtally.plans.corrections import merge_corrections, revise_raw
 from fieldtally.plans.load import Load
-from fieldtally.runtime import materialize, run_together, spread
-from fieldtally.schemas import FILE, ROW
+from fieldtally.plans.replacement import FileReplacement
+from fieldtally.runtime import materialize, spread
+from fieldtally.schemas import FILE
 from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sources.landing import classify_paths
 from fieldtally.sources.sheets import file_outcomes, read_submission_files, submitted_rows
-from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, FILE_LOG, RAW, SUBTOTALS, Table, Warehouse
+from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, FILE_LOG, RAW, REGISTRY, Warehouse
 from fieldtally.streaming.runner import start_stream
 
 
@@ -26,66 +30,67 @@ def start_file_intake(
     settings: Settings = DEFAULTS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Read, validate and append each landed submission file exactly once.
+    """Read, validate and store each landed submission file exactly once, and keep the mart current.
 
-    `files` is a stream with `file_id`, `file_path` and `content`. A file that is in the file log
-    already, from this stream or a monthly load, is skipped. An unreadable one is logged as such.
+    `files` is a stream with `file_id`, `file_path`, `received_at` and `content`. A file sent again under the
+    same path replaces the earlier one. An unreadable one is logged as such and replaces nothing.
     """
     Load(warehouse).store_registry(registry)
-    submissions = classify_paths(files).where("kind IS NOT NULL").select("file_id", *FILE, "content")
-    return start_stream(submissions, warehouse, "file_intake", "append", _FileAppender(warehouse, settings), interval)
+    submissions = classify_paths(files).where("kind IS NOT NULL").select("file_id", *FILE, "received_at", "content")
+
+    def store(batch: DataFrame) -> None:
+        _store_landings(Load(warehouse, settings), batch)
+
+    return start_stream(submissions, warehouse, "file_intake", "append", store, interval)
 
 
 def start_resubmission_stream(
     resubmitted: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each file of the raw table at its highest revision, despite retries and stale revisions.
+    """Keep each file at its highest revision in all layers, despite retries and stale revisions.
 
-    The table itself is the state: it says which revision and which of its rows have been seen. The
-    other layers follow when `reload_months` is next run.
+    The raw table itself is the state: it says which revision and which of its rows have been seen. A
+    warehouse without a registry has no other layers to keep.
     """
 
-    def revise(batch: DataFrame) -> None:
-        revise_raw(Load(warehouse, settings), materialize(batch))
+    def store(batch: DataFrame) -> None:
+        revise = merge_corrections if warehouse.partitions(REGISTRY) else revise_raw
+        revise(Load(warehouse, settings), materialize(batch))
 
-    return start_stream(resubmitted, warehouse, "resubmissions", "append", revise, interval)
+    return start_stream(resubmitted, warehouse, "resubmissions", "append", store, interval)
 
 
 def logged_files(warehouse: Warehouse) -> DataFrame:
-    """One row per file in the file log, with what each stored layer holds from it."""
-    counts = layer_counts(FILE, *map(warehouse.read, (RAW, CLEAN, EXCEPTIONS)))
+    """One row per landing in the file log, with what each layer holds from it. That is nothing once it is replaced."""
+    log, raw, clean, exceptions = map(warehouse.read, (FILE_LOG, RAW, CLEAN, EXCEPTIONS))
+    counts = layer_counts(FILE, raw, clean, exceptions).join(_current_landings(log, raw), FILE)
     figures = [F.zeroifnull(name).alias(name) for name in ("raw_rows", "clean_rows", "errors", "warnings")]
-    files = warehouse.read(FILE_LOG).join(counts, FILE, "left")
+    files = log.join(counts, [*FILE, "file_id"], "left")
     return files.select("file_id", *FILE, F.isnull("reason").alias("readable"), *figures)
 
 
-class _FileAppender:
-    """Appends a batch of files to the three layers and then, as the sign that it is done, to the file log."""
-
-    def __init__(self, warehouse: Warehouse, settings: Settings) -> None:
-        self.warehouse = warehouse
-        self.settings = settings
-        # Only the first batch after a start can have been half written before.
-        self.resuming = True
-
-    def __call__(self, files: DataFrame) -> None:
-        load = Load(self.warehouse, self.settings)
-        new_files = spread(files, *FILE).join(self.warehouse.read(FILE_LOG), FILE, "left_anti")
-        lines = materialize(read_submission_files(new_files, self.settings))
-        raw, months = load.raw_rows(submitted_rows(lines)), batch_months(lines)
-        # Without their subtotals, these months are added up afresh when the mart is next rebuilt.
-        self.warehouse.clear_months(SUBTOTALS, months)
-        append = partial(self._append, months=months)
-        run_together(
-            self.warehouse.spark,
-            partial(append, RAW, raw, ROW),
-            partial(append, CLEAN, load.clean_rows(raw), ROW),
-            partial(append, EXCEPTIONS, load.exception_log(raw), [*ROW, "rule_no"]),
-        )
-        self.warehouse.append(FILE_LOG, file_outcomes(lines).withColumn("loaded_at", F.lit(load.run_time)))
-        self.resuming = False
-
-    def _append(self, table: Table, rows: DataFrame, key: list[str], months: list[str]) -> None:
-        if self.resuming:
-            rows = rows.join(self.warehouse.read(table, months).hint("merge"), key, "left_anti")
-        self.warehouse.append(table, rows)
+def _current_landings(log: DataFrame, raw: DataFrame) -> DataFrame:
+    """The `file_id` of each file's last readable landing, unless the raw table holds a revision of that file."""
+    last = F.max(F.struct("received_at", "file_id"))["file_id"].alias("file_id")
+    revised = raw.where("revision > 0").select(*FILE).distinct()
+    return log.where("reason IS NULL").groupBy(*FILE).agg(last).join(revised, FILE, "left_anti")
+
+
+def _store_landings(load: Load, files: DataFrame) -> None:
+    """Store a batch in the layers and then, as the sign that it is done, in the file log.
+
+    Only the names and ids of the decoded files meet the log, and only its buckets for those names are read.
+    """
+    warehouse = load.warehouse
+    lines = materialize(read_submission_files(spread(files, *FILE), load.settings))
+    buckets = warehouse.parts_of(FILE_LOG, lines)
+    logged = warehouse.read_parts(FILE_LOG, buckets)
+    new = materialize(file_outcomes(lines).join(logged, "file_id", "left_anti"))
+    current = _current_landings(stack(logged, new), warehouse.read_parts(RAW, buckets))
+    winners = materialize(current.join(new, "file_id", "left_semi").withColumnRenamed("file_id", "winner"))
+
+    replacement = FileReplacement(load, winners)
+    if replacement.buckets:
+        winning = join_on_file(lines, winners, "inner", load.settings.block_rows).where("file_id = winner")
+        replacement.swap_all_layers(load.raw_rows(submitted_rows(winning)))
+    warehouse.append(FILE_LOG, new.withColumn("loaded_at", F.lit(load.run_time)))

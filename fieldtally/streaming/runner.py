@@ -1,5 +1,6 @@
 """Starting a stream that writes to a warehouse and keeps its progress there."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
@@ -20,6 +21,7 @@ STATE_DEFAULTS = {
 }
 
 _STARTING = Lock()
+_WRITING = defaultdict(Lock)
 
 
 def start_stream(
@@ -34,16 +36,17 @@ def start_stream(
 
     With an `interval` such as "5 minutes" the stream keeps running. Without one it works off what
     has arrived and ends. After a failure Spark repeats the unfinished batch, so `store` must give
-    the same tables when it is called twice.
+    the same tables when it is called twice. Streams of one application take turns at a warehouse.
     """
+    turn = _WRITING[warehouse.storage.absolute(warehouse.root)]
 
     def store_batch(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope():
+        with turn, scratch_scope():
             store(batch)
 
     writer = (
         results.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", warehouse.stream_path(name))
         .foreachBatch(store_batch)
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

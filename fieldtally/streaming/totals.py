@@ -31,6 +31,7 @@ def start_mart_stream(
 
     The state has one entry per mart row. The stream must be the only writer of this mart, and must
     have seen every row that belongs in it, so a warehouse that batch loads have filled is refused.
+    Once it has started, loads into its warehouse are refused in turn.
     """
     if warehouse.partitions(SUBTOTALS):
         raise ValueError(f"The mart in {warehouse.root} comes from batch loads, whose totals a stream would overwrite")
@@ -69,7 +70,7 @@ def start_daily_intake_stream(
     require_unique_codes(registry)
 
     def replace(counts: DataFrame) -> None:
-        warehouse.replace(DAILY_INTAKE, checkpoint(counts))
+        warehouse.replace(DAILY_INTAKE, counts)
 
     days = daily_intake(screen(standardize(rows, settings), registry, settings).scored())
     return start_stream(days, warehouse, DAILY_INTAKE.name, "complete", replace, interval)

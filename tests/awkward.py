@@ -88,6 +88,12 @@ def write_awkward_tables(data_dir: Path, seed: int = 0) -> str:
         "indicator_registry": registry,
         "registry_editions": [line for day in days for line in edition(day, *chance.choices(listings, k=14))],
         "registry_workbooks": [],
+        "portal_feed": [
+            row
+            | {alias: row[name] for alias, name in HEADER_ALIASES.items()}
+            | {"entry_id": 3 * n - 50, "value": {0: "8", 1: ""}.get(n % 9), "comments": REMARK}
+            for n, row in enumerate(first)
+        ],
     }
     for table, rows in tables.items():
         rows = chance.sample(rows, len(rows))

@@ -103,6 +103,25 @@ def test_refreshing_a_month_and_then_its_correction(spark, registry, landing, ou
     assert "No exceptions recorded for this month." in brief and "Note:" not in brief
 
 
+def test_workbooks_that_end_in_repeated_lines_give_a_report_of_duplicate_warnings(spark, registry, tmp_path, output):
+    def workbook(team, lines):
+        records = [[row[name] for name in schemas.CELLS] for row in file_of_values(range(lines), team=team)]
+        return workbook_bytes({"submission": sheet_xml([schemas.CELLS, *records, *records[:5]])})
+
+    teams = {"Hill": 14, "Lake": 17}
+    files = {f"2025-01/{team}.xlsx": workbook(team, lines) for team, lines in teams.items()}
+    # Made-up damage, which must not stop the run.
+    landing = land(tmp_path / "workbooks", files | {"2025-01/cut.xlsx": workbook("Vale", 3)[:200]})
+    summary = load_months(spark, ["2025-01"], landing, output.root, registry)
+    assert tuples(summary) == [("2025-01", 2, 1, 41, 41, 10, 247.0)]
+    issue = "Duplicate record detected on keys: report_month, team, indicator_code, region, gender, age_band"
+    assert [record[:8] for record in read_dataset(f"{output.exception_reports}/exceptions_2025-01")[1:]] == [
+        ["2025-01", team, "A", "record", issue, "warning", f"{team}.xlsx", str(lines + n)]
+        for team, lines in teams.items()
+        for n in range(5)
+    ]
+
+
 def test_the_command_line(spark, landing, output, tmp_path, capsys):
     def registry_option(target):
         sheet = sheet_xml([["target", "indicator_code", "indicator_name"], [target, "A", "Wells dug"]])

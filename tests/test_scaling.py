@@ -10,14 +10,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fieldtally.models.imputation import Effects, ValueModel
 from fieldtally.operators.revisions import changed_observations
 from fieldtally.operators.running import with_running_totals
 from fieldtally.operators.standardize import standardize
 from fieldtally.operators.validation import validate
+from fieldtally.plans.load import Load
 from fieldtally.queries import reporting, validation
 from fieldtally.runtime import fits_broadcast, materialize, run_together, scratch_folder, scratch_scope
+from fieldtally.schemas import OBSERVATION
 from fieldtally.settings import Settings
 from fieldtally.sources.tables import read_submissions, read_table
+from fieldtally.sources.warehouse import EXCEPTIONS, Warehouse
 from tests.builders import file_of_values, frame
 from tests.comparing import assert_matches_duckdb, assert_same_rows
 
@@ -65,6 +69,25 @@ def test_one_file_with_one_key_is_spread_over_the_tasks(like_a_cluster, registry
     assert max(per_task) < 4000 / 3
 
 
+def test_the_rows_of_one_team_are_estimated_in_many_tasks(like_a_cluster):
+    cells = [F.lit("same").alias(name) for name in ("batch_month", *OBSERVATION)]
+    rows = like_a_cluster.range(4000).select(*cells, F.expr("string(id % 97) source_file"), F.expr("id row_idx"))
+    effect = like_a_cluster.range(1).selectExpr("xxhash64('same') AS by_team", "1D AS effect")
+    model = ValueModel(Effects(0.0, {"by_team": effect}), Effects(0.0, {"by_team": effect}))
+    per_task = model.estimate(rows).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert per_task.sum() == 4000 and per_task.max() < 4000 / 3
+
+
+def test_the_exceptions_of_one_month_are_written_by_many_tasks(like_a_cluster, registry, tmp_path):
+    short = [row for n in range(200) for row in file_of_values([-1] * 10, name=f"{n}.csv")]
+    load = Load(Warehouse(like_a_cluster, str(tmp_path), buckets=16, lane_rows=100))
+    load.store_registry(registry)
+    load.store_exceptions(load.raw_rows(frame(like_a_cluster, short + file_of_values([-1] * 2000))), ["2025-01"])
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    per_task = load.warehouse.read(EXCEPTIONS).groupBy(task).count().toPandas()["count"]
+    assert per_task.sum() == 4000 and per_task.max() < 4000 / 3
+
+
 def test_results_are_the_same_when_nothing_can_be_broadcast(like_a_cluster, awkward_dir):
     rows, registry = read_submissions(like_a_cluster, awkward_dir)
     resubmitted = read_table(like_a_cluster, awkward_dir, "resubmission_rows")

@@ -99,7 +99,15 @@ def test_the_mart_stream_does_not_take_over_a_loaded_mart(spark, awkward_dir, re
         start_mart_stream(stream_table(spark, awkward_dir, "submission_rows"), registry, warehouse)
 
 
-def test_each_file_is_stored_once_and_reaches_the_next_mart(spark, registry, feed, warehouse):
+def test_a_load_does_not_erase_a_streamed_mart(spark, registry, warehouse, tmp_path):
+    deliver(tmp_path, "submission_rows", file_of({}), INPUT_SCHEMAS["submission_rows"])
+    start_mart_stream(stream_table(spark, str(tmp_path), "submission_rows"), registry, warehouse).awaitTermination()
+    with pytest.raises(ValueError, match="comes from a stream"):
+        Load(warehouse).run(frame(spark, file_of({}, month="2025-03")), registry)
+    assert tuples(warehouse.read(MART), "report_month", "actual_value") == [("2025-01", 10.0)]
+
+
+def test_each_file_is_stored_once_and_reaches_the_mart(spark, registry, feed, warehouse):
     Load(warehouse).run(frame(spark, file_of_values([100], name="loaded earlier.csv")), registry)
     faulty = csv_bytes(file_of({}, {"value": "x"}, {"region": None}))
     contents = {f"2025-01/{n}.csv": faulty for n in range(6)} | {
@@ -116,5 +124,4 @@ def test_each_file_is_stored_once_and_reaches_the_next_mart(spark, registry, fee
         (6, "2025-01", "header.csv", True, 0, 0, 0, 0),
         (8, "2025-02", "cut.xlsx", False, 0, 0, 0, 0),
     ]
-    Load(warehouse).rebuild_mart(changed=[])
     assert tuples(warehouse.read(MART), "actual_value") == [(60.0,), (160.0,)]

@@ -1,5 +1,7 @@
 """Reloading, merging, restating, backfilling, auditing and publishing the stored tables."""
 
+import re
+from dataclasses import replace
 from datetime import timedelta
 from itertools import product
 
@@ -13,7 +15,8 @@ from fieldtally.operators.mart import indicator_mart, summarize_nationally, tren
 from fieldtally.operators.reports import late_flags, severity_counts
 from fieldtally.operators.validation import accepted_rows
 from fieldtally.plans.backfill import backfill
-from fieldtally.plans.corrections import merge_into_mart, reload_months, stored_files
+from fieldtally.plans.briefs import stored_brief_lines
+from fieldtally.plans.corrections import merge_corrections, reload_months, stored_files
 from fieldtally.plans.exception_reports import read_exception_reports, write_exception_reports
 from fieldtally.plans.load import Load
 from fieldtally.plans.registry import load_latest_registry, restate_mart
@@ -72,10 +75,10 @@ def test_a_reload_replaces_its_month_and_leaves_the_others_alone(spark, loaded,
     assert_same_rows(loaded.read(MART), indicator_mart(current, registry))
 
 
-def test_a_merge_equals_a_rebuild_and_touches_only_affected_months(spark, loaded, rows, registry):
+def test_a_merge_equals_a_rebuild_and_touches_only_affected_months(spark, loaded, registry):
     february = files_of_february(loaded, MART)
-    merge_into_mart(loaded, rows, revisions_frame(spark, RESUBMITTED[:3]))
-    changes = merge_into_mart(loaded, rows, revisions_frame(spark, RESUBMITTED))
+    merge_corrections(Load(loaded), revisions_frame(spark, RESUBMITTED[:3]))
+    changes = merge_corrections(Load(loaded), revisions_frame(spark, RESUBMITTED))
     assert tuples(changes, "age_band", "change", "old_value", "new_value", "new_progress") == [
         ("band 0", "updated", 8.0, 11.0, 0.0138),
         ("band 1", "updated", 8.0, 5.0, 0.0063),
@@ -86,7 +89,7 @@ def test_a_merge_equals_a_rebuild_and_touches_only_affected_months(spark, loaded
     assert files_of_february(loaded, MART) == february
 
     merged = stored_files_of(loaded.path(MART))
-    assert merge_into_mart(loaded, rows, revisions_frame(spark, RESUBMITTED)).isEmpty()
+    assert merge_corrections(Load(loaded), revisions_frame(spark, RESUBMITTED)).isEmpty()
     assert stored_files_of(loaded.path(MART)) == merged
 
 
@@ -128,6 +131,22 @@ def test_a_write_that_fails_keeps_the_old_month(loaded):
     assert tuples(loaded.read(RAW)) == before
 
 
+@pytest.mark.parametrize("table", [REGISTRY, MART], ids=["registry", "mart"])
+def test_a_write_that_fails_in_its_last_stage_keeps_the_whole_table(loaded, table):
+    before = tuples(loaded.read(table))
+    failing = loaded.read(table).withColumn("target", F.raise_error("made-up failure").cast("double"))
+    with pytest.raises(Exception, match="made-up failure"):
+        loaded.replace(replace(table, compact=False), failing)
+    assert before and tuples(loaded.read(table)) == before
+
+
+def test_a_brief_counts_backdated_rows_without_reading_any_row(loaded):
+    lines = stored_brief_lines(loaded, ["2024-12"])
+    tables_read = {file.removeprefix(f"file://{loaded.root}/").split("/")[0] for file in lines.inputFiles()}
+    assert tables_read == {"file_tallies", MART.name, REGISTRY.name}
+    assert ("Rows loaded — Raw: 1 | Clean: 1",) in tuples(lines, "line")
+
+
 def test_a_restarted_backfill_equals_an_unbroken_load(spark, loaded, rows, registry, tmp_path, monkeypatch):
     resumed = Warehouse(spark, str(tmp_path / "resumed"))
     with_march = rows.union(frame(spark, file_of({}, month="2025-03")))
@@ -189,6 +208,35 @@ def test_published_views_follow_the_tables_and_survive_reopening(spark, awkward_
         PublishedWarehouse(spark, str(tmp_path / "another"), "first_opening")
 
 
+def test_a_bound_month_picks_its_folder_of_the_mart_and_no_private_column_shows(spark, warehouse, registry, capsys):
+    Load(warehouse).run(frame(spark, file_of({}, {"report_month": "2025/01"}, {"report_month": "other"})), registry)
+    published = PublishedWarehouse(spark, warehouse.root, "by_month")
+    for month in ("2025/01", "other", "2025-01"):
+        found = published.sql("SELECT * FROM gold_indicator_mart WHERE report_month = :month", month=month)
+        assert found.columns == schemas.MART.names and tuples(found, "report_month") == [(month,)]
+    found.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*period#\d+ = 2025-01", capsys.readouterr().out)
+    assert published.sql("TABLE raw_submissions").columns == schemas.CLEAN.names
+
+
+def test_reports_take_the_same_jobs_for_any_number_of_months(spark, warehouse, registry, tmp_path):
+    months = [f"2025-{month:02}" for month in range(1, 13)]
+    rows = frame(spark, [row for month in months[1:] for row in file_of({"value": "-1"}, month=month)])
+    load = Load(warehouse)
+    load.store_registry(registry)
+    load.store_exceptions(load.raw_rows(rows), months)
+
+    def jobs_for(some):
+        context, group = spark.sparkContext, f"reports of {len(some)} months"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        write_exception_reports(warehouse.read(EXCEPTIONS), some, f"{tmp_path}/it's here")
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(months) == jobs_for(months[:3])
+    assert [len(read_dataset(folder)) for folder in sorted((tmp_path / "it's here").iterdir())] == [1] + [2] * 11
+
+
 def test_a_report_keeps_its_order_across_part_files(spark, warehouse, registry, tmp_path):
     rows = [row for name in ("b.csv", "B.csv") for row in file_of_values([-1] * 12, name=name, submitted_on=None)]
     Load(warehouse).run(frame(spark, rows), registry)
