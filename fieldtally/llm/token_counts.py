@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fieldtally.llm.arrays import list_array
 from fieldtally.llm.files import TaskFolder, new_task_folder, task_folder
 from fieldtally.llm.inputs import texts_of
-from fieldtally.llm.tokenizing import TextEncoder
+from fieldtally.llm.tokenizing import Encoded, TextEncoder
 from fieldtally.runtime import materialize
 
 _CONTENTS = "file string, ordinal bigint, doc_id bigint"
@@ -32,8 +32,9 @@ def write_flat_tokens(documents: DataFrame, folder: str, encoder: TextEncoder) -
     an id; a null or empty text is a lone separator.
     """
     spark = documents.sparkSession
-    write = partial(_write_file, new_task_folder(spark, folder), encoder)
-    texts_of(documents).mapInArrow(write, _CONTENTS).write.parquet(f"{folder}/contents")
+    write, encode = partial(_write_file, new_task_folder(spark, folder), encoder.end_id), encoder.for_tasks(spark)
+    contents = texts_of(documents).mapInArrow(lambda batches: write(encode(batches)), _CONTENTS)
+    contents.write.parquet(f"{folder}/contents")
     return spark.read.schema(_CONTENTS).parquet(f"{folder}/contents")
 
 
@@ -77,15 +78,13 @@ def count_document_tokens(documents: DataFrame, folder: str, encoder: TextEncode
     return contents.join(counts, ["file", "ordinal"], "left").select("doc_id", "n_tokens")
 
 
-def _write_file(
-    folder: TaskFolder, encoder: TextEncoder, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _write_file(folder: TaskFolder, separator: int, slices: Iterator[Encoded]) -> Iterator[pa.RecordBatch]:
     name, file = folder.create(0, ".bin")
     written = 0
     with file:
-        for doc_ids, ids, _ in encoder.encode(batches):
-            if np.count_nonzero(ids == encoder.end_id) != len(doc_ids):
-                raise ValueError(f"Id {encoder.end_id} occurs inside a text, so it cannot separate documents")
+        for doc_ids, ids, _ in slices:
+            if np.count_nonzero(ids == separator) != len(doc_ids):
+                raise ValueError(f"Id {separator} occurs inside a text, so it cannot separate documents")
             file.write(ids)
             ordinals = np.arange(written, written + len(doc_ids))
             written += len(doc_ids)

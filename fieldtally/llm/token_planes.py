@@ -18,7 +18,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, count, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from fieldtally.llm.arrays import binary_array, list_array, offsets_of, sized_runs
 from fieldtally.llm.files import TaskFolder, new_task_folder, task_folder
 from fieldtally.llm.inputs import texts_of
-from fieldtally.llm.tokenizing import TextEncoder
+from fieldtally.llm.tokenizing import Encoded, TextEncoder
 from fieldtally.operators.running import with_running_totals
 from fieldtally.runtime import materialize
 
@@ -64,8 +64,9 @@ def write_token_planes(documents: DataFrame, folder: str, encoder: TextEncoder,
     spark = documents.sparkSession
     order = [F.col("doc_id"), F.crc32(F.coalesce("text", F.lit("")).cast("binary"))]
     ordered = texts_of(documents).repartitionByRange(*order).sortWithinPartitions(*order)
-    write = partial(_write_shards, new_task_folder(spark, folder), encoder, layout)
-    shards = materialize(ordered.mapInArrow(write, _SHARDS))
+    write = partial(_write_shards, new_task_folder(spark, folder), encoder.id_bytes, layout)
+    encode = encoder.for_tasks(spark)
+    shards = materialize(ordered.mapInArrow(lambda batches: write(encode(batches)), _SHARDS))
     placed = with_running_totals(shards, [], ["file"], ["n_tokens"])
     placed.selectExpr(*shards.columns, "running_n_tokens - n_tokens AS start").write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
@@ -108,18 +109,17 @@ def from_planes(planes: list[np.ndarray], plane_bits: int, size: int) -> np.ndar
 
 
 def _write_shards(
-    folder: TaskFolder, encoder: TextEncoder, layout: Layout, batches: Iterator[pa.RecordBatch]
+    folder: TaskFolder, id_bytes: int, layout: Layout, slices: Iterator[Encoded]
 ) -> Iterator[pa.RecordBatch]:
-    slices = encoder.encode(batches)
-    for number, opening in zip(count(), slices):
+    for number, opening in enumerate(slices):
         name, file = folder.create(number, ".planes")
         with file:
-            documents = _write_shard(file, chain([opening], slices), encoder.id_bytes, layout)
+            documents = _write_shard(file, chain([opening], slices), id_bytes, layout)
             sizes = {"n_documents": len(documents), "n_tokens": documents["n_tokens"].sum(), "n_bytes": file.tell()}
         yield pa.RecordBatch.from_pylist([{"file": name} | sizes])
 
 
-def _write_shard(file: pa.NativeFile, slices: Iterator[tuple], id_bytes: int, layout: Layout) -> np.ndarray:
+def _write_shard(file: pa.NativeFile, slices: Iterator[Encoded], id_bytes: int, layout: Layout) -> np.ndarray:
     """Write slices until the shard is full. Returns its table of documents."""
     compressor = zstandard.ZstdCompressor(layout.level, write_checksum=True)
     index, tables, size = [0], [], 0

@@ -1,23 +1,37 @@
 """Running a tokenizer of the `tokenizers` library inside tasks."""
 
 import json
-from collections.abc import Iterable, Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fieldtally.llm.arrays import binary_array, flat_bytes, offsets_of, text_slices
 
-_CACHED_STRETCHES = 500_000
-_CACHED_BYTES = 32 * 2**20
-_ENCODED_AT_ONCE = 4096
+_KNOWN = pa.schema({"stretch": pa.binary(), "ids": pa.binary()})
+_KNOWN_BYTES = 32 * 2**20
+_SLICE_BYTES = 4 * 2**20
+_ENCODED_AT_ONCE = 512
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
 
 
+class Encoded(NamedTuple):
+    """Some documents. The ids of the n-th, with its end id, are `ids[offsets[n]:offsets[n + 1]]`."""
+
+    doc_ids: pa.Array
+    ids: np.ndarray
+    offsets: np.ndarray
+
+
 @dataclass(frozen=True)
 class TextEncoder:
     """A tokenizer, and the id that ends each document.
@@ -39,31 +53,36 @@ class TextEncoder:
         highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         return cls(definition, end_id, 2 if highest < 2**16 else 4, _splits_like_gpt2(json.loads(definition)))
 
-    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For each slice of documents: their `doc_id`, all their ids and the offsets. A null text is empty."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+    def for_tasks(self, spark: SparkSession) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Encoded]]:
+        """`encode` for the tasks of one job. A Python worker keeps a broadcast value, so its tasks share one memory."""
+        memory = spark.sparkContext.broadcast({})
+        return lambda batches: self.encode(batches, memory.value)
+
+    def encode(self, batches: Iterable[pa.RecordBatch], memory: dict) -> Iterator[Encoded]:
+        """Encode documents slice by slice. A null text is empty.
+
+        `memory` starts empty, and then holds the loaded tokenizer and a bounded table of stretches with their ids.
+        """
+        if not memory:
+            memory.update(tokenizer=self._load(), known=_KNOWN.empty_table())
         dtype = np.dtype(f"<u{self.id_bytes}")
-        known: dict[bytes, bytes] = {}
-        known_bytes = 0
-        for batch in text_slices(batches):
-            if len(known) > _CACHED_STRETCHES or known_bytes > _CACHED_BYTES:
-                known, known_bytes = {}, 0
+        for batch in text_slices(batches, _SLICE_BYTES):
             data, bounds = flat_bytes(batch["text"])
             cuts = self._cuts(data, bounds)
             stretches = binary_array(data, cuts).dictionary_encode()
-            distinct = stretches.dictionary.to_pylist()
-            new = [stretch for stretch in distinct if stretch not in known]
-            known.update(zip(new, _packed_ids(tokenizer, new, dtype)))
-            known_bytes += sum(map(len, new))
-
-            encoded = pa.array([known[stretch] for stretch in distinct], pa.large_binary())
-            packed, starts = flat_bytes(encoded.take(stretches.indices))
+            packed, starts = flat_bytes(_recall(stretches.dictionary, memory, dtype).take(stretches.indices))
             offsets = starts[np.searchsorted(cuts, bounds)] // self.id_bytes
             ids = np.insert(packed.view(dtype), offsets[1:], self.end_id)
-            yield batch["doc_id"], ids, offsets + np.arange(len(offsets))
+            yield Encoded(batch["doc_id"], ids, offsets + np.arange(len(offsets)))
+
+    def _load(self) -> Tokenizer:
+        # A task has one core. The library's own threads would only add a cache each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Where texts can be cut into stretches that give the same ids one by one, so that each is encoded once.
@@ -80,12 +99,25 @@ class TextEncoder:
         return np.flatnonzero(is_cut)
 
 
-def _packed_ids(tokenizer: Tokenizer, texts: list[bytes], dtype: np.dtype) -> Iterator[bytes]:
-    for start in range(0, len(texts), _ENCODED_AT_ONCE):
-        some = [text.decode(errors="replace") for text in texts[start : start + _ENCODED_AT_ONCE]]
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        flat = np.array([token for tokens in ids for token in tokens], dtype)
-        yield from binary_array(flat, offsets_of(list(map(len, ids)))).to_pylist()
+def _recall(stretches: pa.Array, memory: dict, dtype: np.dtype) -> pa.Array:
+    """The packed ids of distinct stretches. Only those that are not known yet go through the tokenizer."""
+    known = memory["known"]
+    found = known.filter(pc.is_in(known["stretch"], stretches))
+    unknown = stretches.filter(pc.invert(pc.is_in(stretches, found["stretch"])))
+    parts = (unknown[start : start + _ENCODED_AT_ONCE] for start in range(0, len(unknown), _ENCODED_AT_ONCE))
+    new = pa.Table.from_batches((_tokenize(part, memory["tokenizer"], dtype) for part in parts), _KNOWN)
+    # The common stretches turn up first, so a full table is simply kept as it is.
+    if known.nbytes + new.nbytes <= _KNOWN_BYTES:
+        memory["known"] = pa.concat_tables([known, new.combine_chunks()])
+    both = pa.concat_tables([found, new])
+    return both["ids"].take(pc.index_in(stretches, both["stretch"])).combine_chunks()
+
+
+def _tokenize(stretches: pa.Array, tokenizer: Tokenizer, dtype: np.dtype) -> pa.RecordBatch:
+    texts = [stretch.decode(errors="replace") for stretch in stretches.to_pylist()]
+    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    packed = binary_array(np.fromiter(chain.from_iterable(ids), dtype), offsets_of(list(map(len, ids))))
+    return pa.record_batch([stretches, packed], _KNOWN)
 
 
 def _splits_like_gpt2(definition: dict) -> bool:
