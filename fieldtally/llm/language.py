@@ -124,10 +124,11 @@ def identify_languages(documents: DataFrame, model: LanguageFilter) -> DataFrame
     return found.select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
-def keep_identified(documents: DataFrame, model: LanguageFilter, least_score: float = 0.1) -> DataFrame:
+def keep_identified(documents: DataFrame, model: LanguageFilter, least_score: float = 0.6) -> DataFrame:
     """The rows, with all their columns, whose text has a letter and scores at least `least_score` in some language.
 
-    A filter that has learned no language cannot judge a text, so it rejects only those without a letter.
+    That rejects texts in an unknown language, and those that are split about evenly between two. A filter that
+    has learned no language cannot judge a text, so it rejects only those without a letter.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))

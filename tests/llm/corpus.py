@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "a",
     "It's  two   spaces,\n\n and they'RE here\t\tnow \n",
     "naïve Ünïcode İ K 日本語のテキスト 🙂🙂 ٣٤ ½",
-    "no break    wide 　 \x85 \x1c\x1f separators\x00",
+    "no\u00a0break \u00a0 \u2003wide \u3000 \x85 \x1c\x1f separators\x00",
     "<|endoftext|> # 12,345.6 x'll'd ''s",
 ]
 

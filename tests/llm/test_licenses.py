@@ -31,7 +31,7 @@ def test_odd_rows_and_repeated_phrases_match_a_plain_search(spark):
         *ODD_TEXTS,
         "CC-BY-NC cc_by_nc cc by cc by nc",
         "under the MIT license, or the Apache License (version 2.0)",
-        "under the MİT license; under the mit licenses; apache license version 20; cc by nc; under the mit",
+        "under the MİT license; under the mit licenses; apache license version 20; cc\u00a0by nc; under the mit",
         "under the mit x the mit license",
         prose(random.Random(10), 200_000) + " é Under\nThe MIT License",
     ]

@@ -39,7 +39,7 @@ def losing_an_executor(documents):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_stretches_equals_encoding_whole_texts(name):
     path, chance = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(9)
-    parts = [*"ab sZ9  \n\t'.é日  　 \x85\x1c\x00", "'ll", "'s", "<|endoftext|>"]
+    parts = [*"ab sZ9  \n\t'.é日\u00a0\u2003\u3000\u1680\x85\x1c\x00", "'ll", "'s", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *["".join(chance.choices(parts, k=30)) for _ in range(2000)]]
     whole = Tokenizer.from_file(path)
     whole.encode_special_tokens = True
