@@ -16,7 +16,7 @@ from fieldtally.sources.tables import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the rows that have a `lang`, and drop the texts that are in none of them.
+    """Learn the languages from the rows that have a `lang`, and drop the texts that are not mainly in one of them.
 
     Null texts and those without a letter go. A row with a null `lang` or id is judged by its text like any
     other, and repeated rows share their fate.
