@@ -1,35 +1,47 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding.
 
-Each task gathers its documents into blocks and lists the distinct words of a block. The merges are
-folded over the bytes of each distinct word once, and a document's ids are put together from those of
-its words. Nothing is shuffled, so no word is a hot key and a lost task is simply run again.
+Each task gathers its documents into blocks and lists the distinct words of a block. Spark's higher-order
+functions fold the merges over the bytes of each distinct word once, looking ranks up in a literal map. A
+document's ids are then those of its words in a row, and decoding puts the pieces of the ids in a row.
+Nothing is shuffled, so no word is a hot key and a lost task is simply run again.
 """
 
 import base64
-from collections.abc import Iterator, Sequence
+from array import array
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, count
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.arrays import SLICE_BYTES, flat_bytes, list_array, text_slices
+from fieldtally.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, sized_runs, text_slices
 from fieldtally.llm.expressions import let, literal
 from fieldtally.llm.inputs import texts_of
 
 # The split pattern of GPT-2's tokenizer.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK = "words array<array<smallint>>, documents array<struct<doc_id: bigint, codes: array<int>>>"
+BLOCK_BYTES = 32 * 2**20
+
+# `codes` holds an int32 for each word of each document: its place in `words`. `lengths` counts them per document.
+_BLOCK = "words array<array<smallint>>, doc_ids array<bigint>, lengths array<bigint>, codes binary"
+_SLICE_BYTES = 2**18
+_WORDS_PER_BATCH = 2**17
 _ID_BITS = 24
+_PLACE_BITS = 5
 _NO_MERGE = 2**_ID_BITS - 1
 # Above every id, and odd with mixed bits, so that pairs spread evenly over the buckets.
 _KEY_STRIDE = 0x9E3779B1
 _MAP_BUCKETS = 2**15
-_SHORT_WORD = 32
+_SHORT_WORD = 2**_PLACE_BITS
 
 
 @dataclass(frozen=True)
@@ -53,8 +65,13 @@ class Vocabulary:
     def size(self) -> int:
         return max(self.ranks.values()) + 1
 
+    def pieces(self) -> pa.Array:
+        """The piece of each id, or null where there is none."""
+        by_rank = {rank: piece for piece, rank in self.ranks.items()}
+        return pa.array([by_rank.get(rank) for rank in range(self.size)])
+
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 2**20) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """`doc_id` and `ids` for each row, also a repeated one or one without an id. An empty table gives no rows.
 
     Each match of the split pattern is encoded by itself: the neighbours that join into the piece of
@@ -62,42 +79,43 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 *
     tokens. A null or empty text has no ids, and texts and words of any length are encoded whole.
     `block_bytes` is how much text shares one list of distinct words; it never changes the result.
     """
-    blocks = texts_of(documents).mapInArrow(partial(_blocks, vocabulary.pattern, block_bytes), _BLOCK)
-    byte_ids = literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
+    return _merged_blocks(documents, vocabulary, block_bytes).mapInArrow(_documents, "doc_id bigint, ids array<int>")
 
-    def encode_words(rank_map: Column) -> Column:
-        return F.transform("words", lambda word: _fold_merges(rank_map, F.transform(word, lambda byte: byte_ids[byte])))
 
-    def encode_documents(words: Column) -> Column:
-        def with_ids(document: Column) -> Column:
-            ids = F.flatten(F.transform(document["codes"], lambda code: words[code]))
-            return F.struct(document["doc_id"].alias("doc_id"), ids.alias("ids"))
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The bytes that a list of ids stands for. Null if the list is, or if it has a null or an unknown id."""
+    pieces = vocabulary.pieces()
 
-        return F.transform("documents", with_ids)
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        return _concatenate(pieces, lists)
 
-    return blocks.select(F.inline(let(let(_rank_map(vocabulary), encode_words), encode_documents)))
+    return decoded(ids)
 
 
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that a list of ids stands for. Null if the list is, or if it has a null or an unknown id."""
-    pieces = {rank: piece for piece, rank in vocabulary.ranks.items()}
-    return _concatenate(ids, [pieces.get(rank) for rank in range(vocabulary.size)])
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Both steps in one pass: `doc_id`, `ids` as little-endian unsigned 32-bit integers, and the `decoded` bytes."""
+    pieces = vocabulary.pieces()
 
+    def both(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _documents(blocks):
+            ids = batch["ids"]
+            packed = binary_array(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed, "decoded": _concatenate(pieces, ids)})
 
-def packed_ids(ids: Column, vocabulary: Vocabulary) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers."""
-    return _concatenate(ids, [rank.to_bytes(4, "little") for rank in range(vocabulary.size)])
+    blocks = _merged_blocks(documents, vocabulary, BLOCK_BYTES)
+    return blocks.mapInArrow(both, "doc_id bigint, ids binary, decoded binary")
 
 
-def _concatenate(ids: Column, pieces: Sequence[bytes | None]) -> Column:
-    # Spark joins only strings, but its casts between binary and string leave the bytes as they are.
-    encoded = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
-    table = literal(encoded, "array<binary>").cast("array<string>")
+def _merged_blocks(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int) -> DataFrame:
+    """Blocks in which the bytes of each distinct word have become its ids."""
+    blocks = texts_of(documents).mapInArrow(partial(_blocks, vocabulary.pattern, block_bytes), _BLOCK)
+    byte_ids = literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
 
-    def joined(found: Column) -> Column:
-        return F.when(~F.exists(found, F.isnull), F.array_join(found, "").cast("binary"))
+    def merged(rank_map: Column) -> Column:
+        return F.transform("words", lambda word: _fold_merges(rank_map, F.transform(word, lambda byte: byte_ids[byte])))
 
-    return let(F.transform(ids, lambda token: F.get(table, token)), joined)
+    return blocks.withColumn("words", let(_rank_map(vocabulary), merged))
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
@@ -118,37 +136,41 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
 def _fold_merges(rank_map: Column, single_bytes: Column) -> Column:
     """The ids of a word, given those of its bytes.
 
-    The state has one number per piece. Its low bits are the piece's id, and its high bits the rank of its
-    merge with the next piece, so the least number is the merge to make.
+    The state has one number per piece. From its high bits to its low ones, that holds the rank of the piece's merge
+    with the next, its place in the word and its id. So the least number is the merge to make.
     """
+    place_mask = (_SHORT_WORD - 1) << _ID_BITS
 
-    def entry(left: Column, right: Column) -> Column:
+    def entry(place: Column, left: Column, right: Column) -> Column:
         rank = let(left * _KEY_STRIDE + right, lambda key: rank_map[key.bitwiseAND(_MAP_BUCKETS - 1)][key])
-        return F.shiftleft(F.coalesce(rank, F.lit(_NO_MERGE)), _ID_BITS).bitwiseOR(left)
+        return F.shiftleft(F.coalesce(rank, F.lit(_NO_MERGE)), _PLACE_BITS + _ID_BITS).bitwiseOR(place).bitwiseOR(left)
+
+    def place_of(number: Column) -> Column:
+        return number.bitwiseAND(place_mask)
 
     def id_of(number: Column) -> Column:
         return number.bitwiseAND(2**_ID_BITS - 1)
 
     def state_of(ids: Column) -> Column:
-        return F.transform(ids, lambda left, n: entry(left, F.get(ids, n + 1)))
+        return F.transform(ids, lambda left, n: entry(place_of(F.shiftleft(n, _ID_BITS)), left, F.get(ids, n + 1)))
+
+    def merge(state: Column, least: Column) -> Column:
+        rank = F.shiftright(least, _PLACE_BITS + _ID_BITS)
 
-    def merge_one(state: Column, rank: Column, at: Column) -> Column:
         def after_merge(following: Column, n: Column) -> Column:
+            own = state[n]
             return (
-                F.when(n > at, following)
-                .when(n == at, entry(rank, id_of(F.get(state, n + 2))))
-                .when(n == at - 1, entry(id_of(state[n]), rank))
-                .otherwise(state[n])
+                F.when(following == least, entry(place_of(own), id_of(own), rank))
+                .when(place_of(following) < place_of(least), own)
+                .when(own == least, entry(place_of(own), rank, id_of(F.get(state, n + 2))))
+                .otherwise(following)
             )
 
-        return F.transform(F.slice(state, 2, _SHORT_WORD), after_merge)
-
-    def merge(state: Column, least: Column) -> Column:
-        rank, at = F.shiftright(least, _ID_BITS), F.array_position(state, least).cast("int")
+        everywhere = _merge_all(F.transform(state, id_of), F.array_position(state, least).cast("int"), rank)
         return (
             F.when(rank == _NO_MERGE, state)
-            .when(F.size(state) <= _SHORT_WORD, let(at - 1, partial(merge_one, state, rank)))
-            .otherwise(let(_merge_all(F.transform(state, id_of), at, rank), state_of))
+            .when(F.size(state) <= _SHORT_WORD, F.transform(F.slice(state, 2, _SHORT_WORD), after_merge))
+            .otherwise(let(everywhere, state_of))
         )
 
     def step(state: Column, _: Column) -> Column:
@@ -175,26 +197,50 @@ def _merge_all(pieces: Column, at: Column, rank: Column) -> Column:
 
 
 def _blocks(pattern: str, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    split = regex.compile(pattern).findall
-    held, size = [], 0
-    for batch in text_slices(batches, min(block_bytes, SLICE_BYTES)):
-        words = pa.array([split(text or "") for text in batch["text"].to_pylist()], pa.list_(pa.string()))
-        held.append((batch["doc_id"].to_pylist(), words.offsets.to_numpy(), words.values.dictionary_encode()))
+    split, slices = regex.compile(pattern).findall, text_slices(batches, min(block_bytes, _SLICE_BYTES))
+    for opening in slices:
+        yield _block(chain([opening], slices), split, block_bytes)
+        # This worker now waits while Spark merges, beside another that takes the block apart.
+        pa.default_memory_pool().release_unused()
+
+
+def _block(slices: Iterator[pa.RecordBatch], split: Callable[[str], list[str]], block_bytes: int) -> pa.RecordBatch:
+    """One row made of the next slices."""
+    places, codes, doc_ids, lengths, size = defaultdict(count().__next__), array("i"), [], [], 0
+    for batch in slices:
+        for text in batch["text"].to_pylist():
+            words = split(text or "")
+            codes.fromlist(list(map(places.__getitem__, words)))
+            lengths.append(len(words))
+        doc_ids += batch["doc_id"].to_pylist()
         size += batch.nbytes
         if size >= block_bytes:
-            yield _block(*zip(*held))
-            held, size = [], 0
-    if held:
-        yield _block(*zip(*held))
-
-
-def _block(doc_ids: Sequence[list], offsets: Sequence, words: Sequence[pa.DictionaryArray]) -> pa.RecordBatch:
-    """One row with the distinct words of some slices, and each document as places in that list."""
-    shared = pa.chunked_array(words).unify_dictionaries().chunks
-    codes = pa.concat_arrays([list_array(chunk.indices, bounds) for chunk, bounds in zip(shared, offsets)])
-    names = pa.chunked_array(doc_ids, pa.int64()).combine_chunks()
-    columns = {
-        "words": list_array(*flat_bytes(shared[0].dictionary)).cast(pa.list_(pa.int16())),
-        "documents": pa.StructArray.from_arrays([names, codes], ["doc_id", "codes"]),
-    }
-    return pa.record_batch({name: list_array(column, [0, len(column)]) for name, column in columns.items()})
+            break
+    spelled = list_array(*flat_bytes(pa.array(list(places), pa.string()))).cast(pa.list_(pa.int16()))
+    return pa.record_batch(
+        {
+            "words": list_array(spelled, [0, len(spelled)]),
+            "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+            "lengths": [lengths],
+            "codes": binary_array(np.frombuffer(codes, np.int32), np.array([0, len(codes)])),
+        }
+    )
+
+
+def _documents(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take merged blocks apart into `doc_id` and `ids`."""
+    for batch in blocks:
+        for words, doc_ids, lengths, codes in zip(*batch.columns):
+            offsets, places = offsets_of(lengths.values.to_numpy()), np.frombuffer(codes.as_buffer(), np.int32)
+            for run in sized_runs(np.diff(offsets) + 1, _WORDS_PER_BATCH):
+                bounds = offsets[run.start : run.stop + 1]
+                in_a_row = words.values.take(places[bounds[0] : bounds[-1]])
+                ids = list_array(in_a_row.values, in_a_row.offsets.to_numpy()[bounds - bounds[0]])
+                yield pa.record_batch({"doc_id": doc_ids.values[run], "ids": ids})
+
+
+def _concatenate(pieces: pa.Array, lists: pa.ListArray) -> pa.Array:
+    ids = lists.flatten()
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(pieces))), ids, None)
+    spelled = list_array(pieces.take(known), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+    return pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)

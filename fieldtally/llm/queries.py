@@ -94,13 +94,13 @@ def token_plane_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 
 def encode_and_decode(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """`doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and `ids`. The second digest equals that of the text."""
+    """`doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and the packed `ids`. The second digest is the text's."""
     vocabulary = bpe.Vocabulary.from_rank_file(_vocabulary_file(tokenizer_dir, "byte_bpe_50k.tiktoken"))
-    return bpe.encode(documents, vocabulary).select(
+    return bpe.encode_and_decode(documents, vocabulary).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(F.col("ids"), vocabulary), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
         "ids",
     )
 

@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import STAGES, run
@@ -37,7 +38,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder, tiktoken_ids):
     drawn = tuples(mixed, "doc_id", "text")
     assert set(drawn) < {row[:2] for row in rows} and len(drawn) > 170
     assert sum("grumble" in text for _, text in drawn) <= 1
-    expected = [(doc_id, tiktoken_ids(text), hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in drawn]
+    expected = [
+        (doc_id, np.array(tiktoken_ids(text), "<u4").tobytes(), hashlib.sha256(text.encode()).hexdigest())
+        for doc_id, text in drawn
+    ]
     assert_same_rows(encoded.select("doc_id", "ids", "decoded_sha256"), expected)
 
 
