@@ -29,13 +29,6 @@ def first_versions(first: DataFrame, resubmitted: DataFrame, settings: Settings
     return join_on_file(in_months(first, batch_months(files)), files, "left_semi", settings.block_rows)
 
 
-def current_versions(first: DataFrame, resubmitted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every file as it stands: its highest revision, or its first version if it was never sent again."""
-    files = materialize(resubmitted.select(*FILE).distinct())
-    untouched = join_on_file(first, files, "left_anti", settings.block_rows)
-    return stack(untouched, latest_revision(resubmitted, settings)).select(*ROW, *CELLS)
-
-
 def sift_revisions(
     stored: DataFrame, arrived: DataFrame, settings: Settings = DEFAULTS
 ) -> tuple[DataFrame, DataFrame]:

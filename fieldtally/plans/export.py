@@ -29,28 +29,29 @@ CONTROL_COLUMNS = {
 }
 
 
-def dashboard_datasets(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """All months of each dataset, from the stored tables."""
+def export_datasets(warehouse: Warehouse, folder: str) -> None:
+    """Write all months of each dataset under its name in `folder`, replacing any earlier export."""
     tallies, exceptions, mart, registry = map(warehouse.read, (TALLIES, EXCEPTIONS, MART, REGISTRY))
-    summary = checkpoint(summarize_nationally(mart, registry))
-    # The id is built from the exception's key, so it stays the same when a month is loaded again.
-    identified = exceptions.withColumns({"id": F.concat_ws("/", *ROW, "rule_no"), "row_ref": F.col("row_idx")})
-    return {
-        "gold_indicator_mart": mart,
-        NATIONAL_SUMMARY: summary,
-        "vw_indicator_trend_national": trend_of(summary),
-        "dq_exceptions": identified.select("id", *REPORT_COLUMNS),
-        "dq_exceptions_monthly": tallied_severities(tallies),
-        "dim_indicator_registry": registry,
-        "late_reporting_flags": tallied_late_flags(tallies),
-    }
 
+    def write(name: str, rows: DataFrame) -> None:
+        write_csv(rows, f"{folder}/{name}", "overwrite")
 
-def export_datasets(warehouse: Warehouse, folder: str) -> None:
-    """Write each dataset under its name in `folder`, replacing any earlier export."""
-    datasets = dashboard_datasets(warehouse)
-    writes = [partial(write_csv, rows, f"{folder}/{name}", "overwrite") for name, rows in datasets.items()]
-    run_together(warehouse.spark, *writes)
+    def write_national_views() -> None:
+        summary = checkpoint(summarize_nationally(mart, registry))
+        write(NATIONAL_SUMMARY, summary)
+        write("vw_indicator_trend_national", trend_of(summary))
+
+    # The id is built from the exception's key, so it stays the same when a month is loaded again.
+    identified = exceptions.withColumns({"id": F.concat_ws("/", *ROW, "rule_no"), "row_ref": F.col("row_idx")})
+    run_together(
+        warehouse.spark,
+        write_national_views,
+        partial(write, "dq_exceptions", identified.select("id", *REPORT_COLUMNS)),
+        partial(write, "gold_indicator_mart", mart),
+        partial(write, "dq_exceptions_monthly", tallied_severities(tallies)),
+        partial(write, "dim_indicator_registry", registry),
+        partial(write, "late_reporting_flags", tallied_late_flags(tallies)),
+    )
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
