@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, count
+from itertools import chain, count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,10 +31,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 BLOCK_BYTES = 32 * 2**20
 
-# `codes` holds an int32 for each word of each document: its place in `words`. `lengths` counts them per document.
-_BLOCK = "words array<array<smallint>>, doc_ids array<bigint>, lengths array<bigint>, codes binary"
+# Distinct words are cut into `parts` that no piece can span, and `words` has the offset of each word's first part.
+# `codes` has the number of each word of each document, and `lengths` counts them. Both binary columns hold int32.
+_BLOCK = "parts array<array<smallint>>, words binary, doc_ids array<bigint>, lengths array<bigint>, codes binary"
 _SLICE_BYTES = 2**18
 _WORDS_PER_BATCH = 2**17
+_STEPS_PER_SERIES = 512
 _ID_BITS = 24
 _PLACE_BITS = 5
 _NO_MERGE = 2**_ID_BITS - 1
@@ -70,6 +72,13 @@ class Vocabulary:
         by_rank = {rank: piece for piece, rank in self.ranks.items()}
         return pa.array([by_rank.get(rank) for rank in range(self.size)])
 
+    def neighbours(self) -> np.ndarray:
+        """For each two bytes, whether some piece has one right after the other."""
+        found = np.zeros((256, 256), bool)
+        for pair in {pair for piece in self.ranks for pair in pairwise(piece)}:
+            found[pair] = True
+        return found
+
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """`doc_id` and `ids` for each row, also a repeated one or one without an id. An empty table gives no rows.
@@ -109,13 +118,13 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
 
 def _merged_blocks(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int) -> DataFrame:
     """Blocks in which the bytes of each distinct word have become its ids."""
-    blocks = texts_of(documents).mapInArrow(partial(_blocks, vocabulary.pattern, block_bytes), _BLOCK)
+    gather = partial(_blocks, vocabulary.pattern, vocabulary.neighbours(), block_bytes)
     byte_ids = literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
 
     def merged(rank_map: Column) -> Column:
-        return F.transform("words", lambda word: _fold_merges(rank_map, F.transform(word, lambda byte: byte_ids[byte])))
+        return F.transform("parts", lambda part: _fold_merges(rank_map, F.transform(part, lambda byte: byte_ids[byte])))
 
-    return blocks.withColumn("words", let(_rank_map(vocabulary), merged))
+    return texts_of(documents).mapInArrow(gather, _BLOCK).withColumn("parts", let(_rank_map(vocabulary), merged))
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
@@ -137,7 +146,8 @@ def _fold_merges(rank_map: Column, single_bytes: Column) -> Column:
     """The ids of a word, given those of its bytes.
 
     The state has one number per piece. From its high bits to its low ones, that holds the rank of the piece's merge
-    with the next, its place in the word and its id. So the least number is the merge to make.
+    with the next, its place in the word and its id. So the least number is the merge to make. When none is
+    left, the state becomes the ids with their bits flipped, which the remaining steps see at a glance.
     """
     place_mask = (_SHORT_WORD - 1) << _ID_BITS
 
@@ -168,16 +178,25 @@ def _fold_merges(rank_map: Column, single_bytes: Column) -> Column:
 
         everywhere = _merge_all(F.transform(state, id_of), F.array_position(state, least).cast("int"), rank)
         return (
-            F.when(rank == _NO_MERGE, state)
+            F.when(rank == _NO_MERGE, F.transform(state, lambda number: F.bitwise_not(id_of(number))))
             .when(F.size(state) <= _SHORT_WORD, F.transform(F.slice(state, 2, _SHORT_WORD), after_merge))
             .otherwise(let(everywhere, state_of))
         )
 
     def step(state: Column, _: Column) -> Column:
-        return let(F.array_min(state), partial(merge, state))
+        return F.when(state[0] < 0, state).otherwise(let(F.array_min(state), partial(merge, state)))
+
+    def finish(state: Column) -> Column:
+        return F.transform(state, lambda flipped: F.bitwise_not(flipped).cast("int"))
+
+    # Spark copies the state at each step, also an idle one. So steps come in series, which are skipped as a whole.
+    def series(state: Column, _: Column) -> Column:
+        steps = F.array_repeat(F.lit(0), F.least(F.size(state), F.lit(_STEPS_PER_SERIES)))
+        return F.when(state[0] < 0, state).otherwise(F.aggregate(steps, state, step))
 
     def fold(ids: Column) -> Column:
-        return F.aggregate(ids, state_of(ids), step, lambda state: F.transform(state, lambda x: id_of(x).cast("int")))
+        enough = F.array_repeat(F.lit(0), (F.size(ids) / _STEPS_PER_SERIES + 1).cast("int"))
+        return F.aggregate(enough, state_of(ids), series, finish)
 
     return let(single_bytes, fold)
 
@@ -196,15 +215,19 @@ def _merge_all(pieces: Column, at: Column, rank: Column) -> Column:
     return F.split(F.trim(replaced), "  ").cast("array<bigint>")
 
 
-def _blocks(pattern: str, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(
+    pattern: str, neighbours: np.ndarray, block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     split, slices = regex.compile(pattern).findall, text_slices(batches, min(block_bytes, _SLICE_BYTES))
     for opening in slices:
-        yield _block(chain([opening], slices), split, block_bytes)
+        yield _block(chain([opening], slices), split, neighbours, block_bytes)
         # This worker now waits while Spark merges, beside another that takes the block apart.
         pa.default_memory_pool().release_unused()
 
 
-def _block(slices: Iterator[pa.RecordBatch], split: Callable[[str], list[str]], block_bytes: int) -> pa.RecordBatch:
+def _block(
+    slices: Iterator[pa.RecordBatch], split: Callable[[str], list[str]], neighbours: np.ndarray, block_bytes: int
+) -> pa.RecordBatch:
     """One row made of the next slices."""
     places, codes, doc_ids, lengths, size = defaultdict(count().__next__), array("i"), [], [], 0
     for batch in slices:
@@ -216,10 +239,16 @@ def _block(slices: Iterator[pa.RecordBatch], split: Callable[[str], list[str]],
         size += batch.nbytes
         if size >= block_bytes:
             break
-    spelled = list_array(*flat_bytes(pa.array(list(places), pa.string()))).cast(pa.list_(pa.int16()))
+
+    data, bounds = flat_bytes(pa.array(list(places), pa.string()))
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = ~neighbours[data[:-1], data[1:]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
     return pa.record_batch(
         {
-            "words": list_array(spelled, [0, len(spelled)]),
+            "parts": list_array(list_array(data.astype(np.int16), cuts), [0, len(cuts) - 1]),
+            "words": [np.searchsorted(cuts, bounds).astype(np.int32).tobytes()],
             "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
             "lengths": [lengths],
             "codes": binary_array(np.frombuffer(codes, np.int32), np.array([0, len(codes)])),
@@ -230,11 +259,13 @@ def _block(slices: Iterator[pa.RecordBatch], split: Callable[[str], list[str]],
 def _documents(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take merged blocks apart into `doc_id` and `ids`."""
     for batch in blocks:
-        for words, doc_ids, lengths, codes in zip(*batch.columns):
+        for parts, firsts, doc_ids, lengths, codes in zip(*batch.columns):
+            starts = parts.values.offsets.to_numpy()[np.frombuffer(firsts.as_buffer(), np.int32)]
+            words = list_array(parts.values.values, starts)
             offsets, places = offsets_of(lengths.values.to_numpy()), np.frombuffer(codes.as_buffer(), np.int32)
             for run in sized_runs(np.diff(offsets) + 1, _WORDS_PER_BATCH):
                 bounds = offsets[run.start : run.stop + 1]
-                in_a_row = words.values.take(places[bounds[0] : bounds[-1]])
+                in_a_row = words.take(places[bounds[0] : bounds[-1]])
                 ids = list_array(in_a_row.values, in_a_row.offsets.to_numpy()[bounds - bounds[0]])
                 yield pa.record_batch({"doc_id": doc_ids.values[run], "ids": ids})
 
