@@ -51,16 +51,16 @@ class LanguageFilter:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the estimated share of the text's n-grams that the language contains."""
-        grams, rows = _grams(texts)
-        probes = _probes(grams, self.slots.shape[1])
-        bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
-        hits = []
-        for eight_languages in self.slots:
-            masks = np.bitwise_and.reduce(eight_languages.take(probes))
-            # How often each mask occurs in each text gives the popcounts of all eight languages at once.
-            hits.append(np.bincount(rows * 256 + masks, minlength=len(texts) * 256).reshape(-1, 256) @ bits)
-        totals = np.maximum(np.bincount(rows, minlength=len(texts)), 1)
-        shares = np.hstack(hits)[:, : len(self.languages)] / totals[:, None]
+        occurrences = np.zeros((len(self.slots), len(texts), 256))
+        for grams, rows in _grams(texts):
+            probes = _probes(grams, self.slots.shape[1])
+            for eight_languages, counted in zip(self.slots, occurrences):
+                masks = np.bitwise_and.reduce(eight_languages.take(probes))
+                counted += np.bincount(rows * 256 + masks, minlength=counted.size).reshape(counted.shape)
+        # How often each mask occurs in each text gives the popcounts of all its eight languages at once.
+        bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
+        hits = np.hstack(occurrences @ bits)[:, : len(self.languages)]
+        shares = hits / np.maximum(occurrences[0].sum(axis=1, keepdims=True), 1)
         return np.clip((shares - self.false_positive_rates) / np.maximum(1 - self.false_positive_rates, 1e-9), 0, 1)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
@@ -136,8 +136,8 @@ def keep_identified(documents: DataFrame, model: LanguageFilter, least_score: fl
     return documents.where((found["lang"] != UNDETERMINED) & (found["score"] >= least_score))
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of the texts, each packed into a number, and the text that each comes from.
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams of the texts, each packed into a number, and the text that each comes from, in portions.
 
     Texts are put in lower case, and each run of ASCII characters other than letters becomes one space.
     """
@@ -148,9 +148,11 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rows = row_numbers(offsets)[stays]
     letters = np.concatenate([np.where(is_letter, data, _SPACE)[stays], np.zeros(8, np.uint8)])
     windows = np.ndarray(len(rows), "<u8", letters, strides=1)
-    starts = [np.flatnonzero(rows[size - 1 :] == rows[: 1 - size]) for size in _GRAM_BYTES]
-    grams = [windows[at] & np.uint64(256**size - 1) for size, at in zip(_GRAM_BYTES, starts)]
-    return np.concatenate(grams), rows[np.concatenate(starts)]
+    for size in _GRAM_BYTES:
+        in_one_text = rows[size - 1 :] == rows[: 1 - size]
+        for first in range(0, len(rows), _RUN_BYTES):
+            starts = first + np.flatnonzero(in_one_text[first : first + _RUN_BYTES])
+            yield windows[starts] & np.uint64(256**size - 1), rows[starts]
 
 
 def _probes(grams: np.ndarray, slots: int) -> np.ndarray:
@@ -165,6 +167,6 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for run in text_runs(texts):
                 some = texts[run]
-                found = np.concatenate([_grams(some[part])[0] for part in text_runs(some, _RUN_BYTES)])
-                grams, counts = np.unique(found.view(np.int64), return_counts=True)
+                found = [grams for part in text_runs(some, _RUN_BYTES) for grams, _ in _grams(some[part])]
+                grams, counts = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
                 yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})

@@ -34,7 +34,9 @@ class Chain(NamedTuple):
 def log10_likelihoods(chain: Chain, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The likelihood of each sequence, summed over all paths through the states."""
     stepped, sequences, steps = _by_step(symbols, offsets)
-    scales = np.concatenate([scale for _, scale in _forward(chain, stepped, steps)])
+    scales = np.empty(len(stepped))
+    for first, (_, scale) in zip(map(int, steps), _forward(chain, stepped, steps)):
+        scales[first : first + len(scale)] = scale
     return np.bincount(sequences, np.log10(scales), len(offsets) - 1)
 
 
@@ -59,7 +61,7 @@ def expected_counts(chain: Chain, symbols: np.ndarray, offsets: np.ndarray) -> C
     return Chain(posteriors[:, : steps[1]].sum(axis=1, dtype=float), moves * chain.transitions, emitted)
 
 
-def _by_step(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+def _by_step(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All first symbols, then all second ones and so on; the sequence of each; and where each step begins.
 
     The longest sequences come first, so those still running at a step are the first of the step before.
@@ -68,14 +70,14 @@ def _by_step(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     steps = offsets_of(running)
     sequences = np.argsort(-lengths, kind="stable")[ranges(np.zeros_like(running), running)]
-    return symbols[offsets[sequences] + row_numbers(steps)].astype(np.intp), sequences, steps.tolist()
+    return symbols[offsets[sequences] + row_numbers(steps)].astype(np.intp), sequences, steps
 
 
-def _forward(chain: Chain, stepped: np.ndarray, steps: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _forward(chain: Chain, stepped: np.ndarray, steps: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The scaled forward variables of each step, and their scales."""
     by_symbol, ones = np.ascontiguousarray(chain.emissions.T), np.ones_like(chain.start)
     expected = np.tile(chain.start, (steps[1], 1))
-    for first, stop in pairwise(steps):
+    for first, stop in pairwise(map(int, steps)):
         alpha = by_symbol.take(stepped[first:stop], axis=0)
         alpha *= expected[: stop - first]
         scale = alpha.dot(ones)

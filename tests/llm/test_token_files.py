@@ -17,7 +17,7 @@ from fieldtally.llm.tokenizing import TextEncoder
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, prose, table
 
-LONG_TEXT = prose(random.Random(8), 650_000)
+LONG_TEXT = prose(random.Random(8), 750_000)
 ODD_ROWS = [(None, "no id"), (-1, LONG_TEXT), *enumerate(ODD_TEXTS), (20, "twice"), (20, "twice")]
 
 
