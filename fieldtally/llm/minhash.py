@@ -8,16 +8,15 @@
 3. Pairs are confirmed on their full sets, and the links are closed into components.
 4. A star misses members that are like each other but unlike its centre. So wherever a bucket still
    holds several components, each member outside the largest becomes the centre of a star too. Such
-   buckets are cut into tiles, and only spokes whose sketches are close leave the tile.
+   buckets are cut into tiles, where sketches tell which members are worth confirming.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise, product
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +34,12 @@ from fieldtally.llm.arrays import (
     split_words,
     text_slices,
 )
-from fieldtally.llm.grouping import components, join_by_lane, lanes_used, share_of, with_component
+from fieldtally.llm.grouping import components, join_by_lane, lanes_used, share_of, unite, with_component
 from fieldtally.llm.inputs import texts_of
 from fieldtally.runtime import materialize, run_together
 
 # A pair at the threshold has a sketch agreement this many standard deviations lower three times in ten million.
 _SKETCH_MARGIN = 5
-_CLOSEST_SPOKES = 4
-_STARS = pa.schema({"cell": pa.int64(), "doc_id": pa.int64(), "partners": pa.list_(pa.int64()), "more": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -178,19 +175,8 @@ def _linked_components(sketches: DataFrame, texts: DataFrame, settings: MinHash)
         partial(materialize, sketches.join(involved, "doc_id", "left_semi")),
     )
     roots = components(_confirmed_links(_first_stars(members), texts, settings))
-
-    # The closest spokes join most stragglers to their group. Only those still apart then try all the others.
-    for spokes in (_CLOSEST_SPOKES, None):
-        stars = materialize(_further_stars(members, sketches, roots, settings, spokes))
-        more = stars.agg(F.bool_or("more")).first()[0]
-        if more is None:
-            break
-        links = materialize(_confirmed_links(stars, texts, settings))
-        if not links.isEmpty():
-            roots = components(roots.unionByName(links))
-        if not more:
-            break
-    return roots
+    further = materialize(_confirmed_links(_further_stars(members, sketches, roots, settings), texts, settings))
+    return roots if further.isEmpty() else components(roots.unionByName(further))
 
 
 def _shared_buckets(sketches: DataFrame, settings: MinHash) -> DataFrame:
@@ -208,16 +194,23 @@ def _shared_buckets(sketches: DataFrame, settings: MinHash) -> DataFrame:
 
 
 def _first_stars(members: DataFrame) -> DataFrame:
-    """Each document with the centres of its buckets. Those with the same first centre share a `cell`, or several."""
-    spokes = members.where("doc_id != centre").groupBy("doc_id")
-    stars = spokes.agg(F.collect_set("centre").alias("partners"), F.max("tiles").alias("tiles"))
-    return stars.withColumn("cell", F.xxhash64(F.array_min("partners"), share_of("doc_id", F.col("tiles"))))
+    """Put each document in a `cell` with the centres of all its buckets.
+
+    Documents with the same least centre share a cell, or several if one of their buckets is large.
+    """
+    return (
+        members.where("doc_id != centre")
+        .groupBy("doc_id")
+        .agg(F.collect_set("centre").alias("centres"), F.max("tiles").alias("tiles"))
+        .withColumn("cell", F.xxhash64(F.array_min("centres"), share_of("doc_id", F.col("tiles"))))
+        .selectExpr("cell", "posexplode(concat(array(doc_id), centres)) AS (place, doc_id)")
+        .groupBy("cell", "doc_id")
+        .agg(F.expr("bool_or(place > 0) AS is_centre"), F.expr("bool_or(place = 0) AS is_spoke"))
+    )
 
 
-def _further_stars(
-    members: DataFrame, sketches: DataFrame, roots: DataFrame, settings: MinHash, spokes: int | None
-) -> DataFrame:
-    """A star around each member outside its bucket's largest component. `more` tells that it has further spokes."""
+def _further_stars(members: DataFrame, sketches: DataFrame, roots: DataFrame, settings: MinHash) -> DataFrame:
+    """Cells in which the members outside a bucket's largest component are the centres, and all members the spokes."""
     rest = materialize(
         with_component(members.where("doc_id != centre AND size > 2"), "doc_id", roots).select(
             "bucket", "doc_id", "component_id", "tiles", share_of("doc_id", F.col("tiles")).alias("spoke_tile")
@@ -254,59 +247,55 @@ def _further_stars(
             "sketch",
         )
     )
-    return placed.groupBy("cell").applyInArrow(
-        lambda tile: _close_spokes(tile, settings, spokes),
-        "cell bigint, doc_id bigint, partners array<bigint>, more boolean",
-    )
+    schema = "cell bigint, doc_id bigint, is_centre boolean, is_spoke boolean"
+    return placed.groupBy("cell").applyInArrow(lambda cell: _close_members(cell, settings), schema)
 
 
-def _close_spokes(tile: pa.Table, settings: MinHash, spokes: int | None) -> pa.Table:
+def _close_members(cell: pa.Table, settings: MinHash) -> pa.Table:
+    """The centres and spokes of a cell whose sketch is close to one in another component."""
     ids, component, is_centre, is_spoke, in_largest = (
-        tile[name].to_numpy() for name in ("doc_id", "component_id", "is_centre", "is_spoke", "in_largest")
+        cell[name].to_numpy() for name in ("doc_id", "component_id", "is_centre", "is_spoke", "in_largest")
     )
-    sketches = flat_bytes(tile["sketch"].combine_chunks())[0].view(np.uint16).reshape(len(ids), settings.bands, -1)
+    sketches = flat_bytes(cell["sketch"].combine_chunks())[0].view(np.uint16).reshape(len(ids), settings.bands, -1)
     first_common_band = (sketches == sketches[0]).all(axis=(0, 2)).argmax()
-    stars = []
+    close_centre, close_spoke = np.zeros((2, len(ids)), bool)
     for centre in np.flatnonzero(is_centre):
         others = np.flatnonzero(is_spoke & (component != component[centre]) & (in_largest | (ids < ids[centre])))
         equal = sketches[others] == sketches[centre]
-        agreement = np.count_nonzero(equal, axis=(1, 2))
-        close = np.flatnonzero(agreement >= settings.least_agreement)
+        close = np.flatnonzero(np.count_nonzero(equal, axis=(1, 2)) >= settings.least_agreement)
         # A pair that also shares an earlier band is left to the bucket of that band.
         close = close[~equal[close, :first_common_band].all(axis=2).any(axis=1)]
-        if len(close):
-            partners = ids[others[close[np.argsort(-agreement[close])]]][:spokes]
-            stars.append(dict(zip(_STARS.names, (tile["cell"][0], ids[centre], partners, len(partners) < len(close)))))
-    return pa.Table.from_pylist(stars, _STARS)
+        close_centre[centre] = len(close) > 0
+        close_spoke[others[close]] = True
+    roles = pa.table({"cell": cell["cell"], "doc_id": ids, "is_centre": close_centre, "is_spoke": close_spoke})
+    return roles.filter(close_centre | close_spoke)
 
 
 def _confirmed_links(stars: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
-    """Compare each `doc_id` with its `partners`. A text travels once per cell, however many pairs it is in there."""
-    needed = stars.select("cell", F.explode(F.array_append("partners", F.col("doc_id"))).alias("member")).distinct()
-    cell_texts = needed.join(texts.withColumnRenamed("doc_id", "member"), "member").toDF("member", "place", "text")
-    cells = stars.select("cell", "doc_id", "partners").groupBy("cell").cogroup(cell_texts.groupBy("place"))
-    return cells.applyInArrow(lambda pairs, members: _confirm(pairs, members, settings), "node bigint, root bigint")
-
-
-def _confirm(stars: pa.Table, texts: pa.Table, settings: MinHash) -> pa.Table:
-    sets = defaultdict(list)
-    for batch in text_slices(texts.to_batches()):
-        hashes, offsets = shingle_sets(batch["text"], settings.shingle_words)
-        for member, (start, end) in zip(batch["member"].to_pylist(), pairwise(offsets)):
-            sets[member].append(hashes[start:end])
-
-    threshold = Fraction(str(settings.threshold))
-    nodes = np.array(list(sets), np.int64)
-    place = {member: n for n, member in enumerate(sets)}
-    roots = nodes.copy()
-    for doc_id, partners in zip(stars["doc_id"].to_pylist(), stars["partners"].to_pylist()):
-        for partner in partners:
-            low, high = sorted((roots[place[doc_id]], roots[place[partner]]))
-            if low != high and any(_are_alike(*pair, threshold) for pair in product(sets[doc_id], sets[partner])):
-                roots[roots == high] = low
-    return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
-
-
-def _are_alike(one: np.ndarray, other: np.ndarray, threshold: Fraction) -> bool:
-    shared = len(np.intersect1d(one, other, assume_unique=True))
-    return shared > 0 and shared >= threshold * (len(one) + len(other) - shared)
+    """Compare the centres of each cell with its spokes. A text travels once per cell, and no pair gets a row."""
+    cells = stars.join(texts, "doc_id").groupBy("cell")
+    return cells.applyInArrow(lambda cell: _confirm(cell, settings), "node bigint, root bigint")
+
+
+def _confirm(cell: pa.Table, settings: MinHash) -> pa.Table:
+    """A forest that spans the links in a cell."""
+    sets = [shingle_sets(batch["text"], settings.shingle_words) for batch in text_slices(cell.to_batches())]
+    sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
+    offsets = offsets_of(sizes)
+    shingles = pa.array(np.concatenate([hashes for hashes, _ in sets])).dictionary_encode()
+    codes = shingles.indices.to_numpy()
+
+    threshold = Fraction(settings.threshold).limit_denominator(10**6)
+    is_spoke, roots = cell["is_spoke"].to_numpy() & (sizes > 0), np.arange(len(cell))
+    for centre in np.flatnonzero(cell["is_centre"].to_numpy()):
+        spokes = np.flatnonzero(is_spoke & (roots != roots[centre]))
+        if len(spokes):
+            in_centre = np.zeros(len(shingles.dictionary), bool)
+            in_centre[codes[offsets[centre] : offsets[centre + 1]]] = True
+            found = in_centre[codes[ranges(offsets[spokes], sizes[spokes])]]
+            shared = np.add.reduceat(found, offsets_of(sizes[spokes])[:-1], dtype=np.int64)
+            union = sizes[centre] + sizes[spokes] - shared
+            alike = spokes[shared * threshold.denominator >= union * threshold.numerator]
+            unite(roots, alike, np.full_like(alike, centre))
+    ids = cell["doc_id"].to_numpy()
+    return pa.table({"node": ids, "root": ids[roots]}).filter(ids != ids[roots])
