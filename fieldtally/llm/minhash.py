@@ -36,7 +36,7 @@ from fieldtally.llm.arrays import (
 )
 from fieldtally.llm.grouping import components, join_by_lane, lanes_used, share_of, unite, with_component
 from fieldtally.llm.inputs import texts_of
-from fieldtally.runtime import materialize, run_together
+from fieldtally.runtime import checkpoint, materialize, run_together, scratch_scope
 
 # A pair at the threshold has a sketch agreement this many standard deviations lower three times in ten million.
 _SKETCH_MARGIN = 5
@@ -104,7 +104,8 @@ def near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> Data
 
 def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """The documents that `near_duplicates` keeps, with all their columns. One row stays of those that share an id."""
-    kept = materialize(near_duplicates(documents, settings).where("kept").select("doc_id"))
+    with scratch_scope():
+        kept = checkpoint(near_duplicates(documents, settings).where("kept").select("doc_id"))
     named = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return documents.where(F.isnull("doc_id")).unionByName(named)
 
