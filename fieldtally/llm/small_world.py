@@ -9,6 +9,8 @@ import numpy as np
 
 _QUERIES_AT_ONCE = 512
 _NODES_AT_ONCE = 256
+# Takes a cosine below all others.
+_SETBACK = 4
 # A place in a beam is one number that sorts by distance: 32 bits of it, the node, and a bit for "expanded".
 _VACANT = np.iinfo(np.int64).max
 
@@ -81,9 +83,10 @@ def _search_layer(
 
 
 def _diverse(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-    """Pick neighbours, the nearest first, passing over any that is nearer to one already picked than to the node.
+    """Pick neighbours, the nearest first. One that is nearer to an earlier pick than to the node goes to the back.
 
-    This keeps a tight group from using up all links among its own members.
+    That keeps a tight group from using up all links of the nodes around it. Were such candidates dropped
+    instead, near copies would link only to their original, which has no room to link back to them all.
     """
     closeness = cosines(vectors, candidates, vectors[nodes])
     closeness[(candidates < 0) | (candidates == nodes[:, None])] = -np.inf
@@ -93,7 +96,8 @@ def _diverse(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, cou
     for slot in range(count):
         best = closeness.argmax(axis=1)
         picked[:, slot] = np.where(closeness[rows, best] > -np.inf, candidates[rows, best], -1)
-        closeness[(between[rows, best] > closeness) | (candidates == picked[:, [slot]])] = -np.inf
+        closeness[(between[rows, best] > closeness) & (closeness >= -1)] -= _SETBACK
+        closeness[candidates == picked[:, [slot]]] = -np.inf
     return picked
 
 
