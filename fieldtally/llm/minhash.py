@@ -95,6 +95,7 @@ def near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> Data
     )
 
     roots = _linked_components(sets.select("doc_id", "sketch"), texts, settings)
+    roots = _joined_through_ids(roots, sketched, sets)
     classes = with_component(sets, "doc_id", roots).select("digest", "lanes", "component_id")
     component = F.coalesce("component_id", "doc_id")
     return join_by_lane(sketched, classes, "digest", "doc_id", "left").select(
@@ -180,6 +181,17 @@ def _linked_components(sketches: DataFrame, texts: DataFrame, settings: MinHash)
     return roots if further.isEmpty() else components(roots.unionByName(further))
 
 
+def _joined_through_ids(roots: DataFrame, sketched: DataFrame, sets: DataFrame) -> DataFrame:
+    """Merge the components of the sets that one id comes with. Where ids are unique, this is one narrow aggregation."""
+    named = sketched.select("doc_id", "digest").dropna()
+    repeated = materialize(named.groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return roots
+    least = sets.selectExpr("digest", "lanes", "doc_id AS root")
+    links = join_by_lane(named.join(repeated, "doc_id", "left_semi").distinct(), least, "digest", "doc_id")
+    return components(roots.unionByName(links.selectExpr("doc_id AS node", "root")))
+
+
 def _shared_buckets(sketches: DataFrame, settings: MinHash) -> DataFrame:
     """`bucket`, `doc_id`, `centre`, `size` and `tiles` for each member of each bucket that has several."""
     width = 2 * settings.band_rows
