@@ -4,18 +4,23 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fieldtally import schemas
 from fieldtally.cli import main
 from fieldtally.operators.audit import damaged_months, indicator_counts, reconcile
+from fieldtally.operators.mart import indicator_mart
+from fieldtally.operators.standardize import standardize
+from fieldtally.operators.validation import validate
 from fieldtally.plans.corrections import merge_corrections
 from fieldtally.plans.export import export_datasets
 from fieldtally.plans.feed import stored_rows
 from fieldtally.plans.load import Load
 from fieldtally.plans.registry import restate_mart
 from fieldtally.plans.repairs import repaired_rows
-from fieldtally.queries import streams
-from fieldtally.sources.tables import INPUT_SCHEMAS, stream_table
+from fieldtally.queries import ingest, streams
+from fieldtally.runtime import materialize
+from fieldtally.sources.tables import INPUT_SCHEMAS, read_submissions, read_table, stream_table
 from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, RAW, SUBTOTALS, TALLIES, Warehouse
 from fieldtally.streaming.files import logged_files, start_file_intake, start_resubmission_stream
 from tests.builders import (
@@ -31,7 +36,7 @@ from tests.builders import (
     revisions_frame,
     stored_files_of,
 )
-from tests.comparing import tuples
+from tests.comparing import assert_same_rows, tuples
 from tests.test_streams import CrashingWarehouse
 
 LAYERS = (RAW, CLEAN, EXCEPTIONS, MART)
@@ -100,6 +105,21 @@ def test_a_revision_outranks_a_landing_which_outranks_the_loaded_rows(spark, tmp
     ]
 
 
+def test_streaming_the_given_tables_equals_validating_each_last_version_at_once(spark, data_dir):
+    rows, registry = read_submissions(spark, data_dir)
+    landings = ingest.ingest_csv(spark, data_dir).unionByName(ingest.ingest_workbooks(spark, data_dir))
+    resent = read_table(spark, data_dir, "resubmission_rows")
+    highest = resent.groupBy(*schemas.FILE).agg(F.max("revision").alias("revision"))
+    for newer in (landings, resent.join(highest, highest.columns)):
+        newer = materialize(newer.select(*schemas.ROW, *schemas.CELLS).distinct())
+        rows = rows.join(newer, schemas.FILE, "left_anti").select(newer.columns).union(newer)
+
+    raw = materialize(standardize(rows))
+    checked = validate(raw, registry)
+    expected = indicator_counts(raw, checked.clean(), checked.exceptions(), indicator_mart(checked.clean(), registry))
+    assert_same_rows(streams.stream_warehouse_sync(spark, data_dir), expected)
+
+
 def test_a_corrected_file_rewrites_only_its_own_bucket(spark, registry, tmp_path):
     rows = [row for n in range(24) for row in file_of({"region": None}, name=f"{n}.csv")]
     Load(Warehouse(spark, str(tmp_path), buckets=4)).run(frame(spark, rows), registry)
