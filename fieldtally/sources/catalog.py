@@ -1,8 +1,7 @@
 """A warehouse whose tables and reporting views can be queried by name in SQL."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +11,28 @@ from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, OTHER_PERIOD,
 
 PUBLISHED_TABLES = (RAW, CLEAN, EXCEPTIONS, MART, REGISTRY)
 
+# `{database}` stands for the warehouse's database.
 VIEWS = {
     "vw_indicator_summary_national": f"""
         WITH totals AS (
             SELECT report_month, indicator_code,
                    sum(actual_value) AS actual_value, max(baseline) AS baseline, max(target) AS target
-            FROM {MART.name} GROUP BY ALL
+            FROM {{database}}.{MART.name} GROUP BY ALL
         )
         SELECT report_month, indicator_code, indicator_name, actual_value, totals.baseline, totals.target,
                round(try_divide(actual_value, totals.target), 4) AS progress_to_target
-        FROM totals JOIN {REGISTRY.name} USING (indicator_code)""",
-    "vw_indicator_trend_national": "SELECT * EXCEPT (baseline) FROM vw_indicator_summary_national",
-    "vw_dq_exceptions_monthly": f"SELECT report_month, severity, count(*) AS n FROM {EXCEPTIONS.name} GROUP BY ALL",
+        FROM totals JOIN {{database}}.{REGISTRY.name} USING (indicator_code)""",
+    "vw_indicator_trend_national": "SELECT * EXCEPT (baseline) FROM {database}.vw_indicator_summary_national",
+    "vw_dq_exceptions_monthly": f"""
+        SELECT report_month, severity, count(*) AS n FROM {{database}}.{EXCEPTIONS.name} GROUP BY ALL""",
     "vw_late_reporting_flags": f"""
         SELECT report_month, team, count(*) AS flagged_rows
-        FROM {RAW.name} WHERE coalesce(length(submitted_on), 0) < {DATE_LENGTH} GROUP BY ALL""",
+        FROM {{database}}.{RAW.name} WHERE coalesce(length(submitted_on), 0) < {DATE_LENGTH} GROUP BY ALL""",
 }
 
+# All threads of a session share its current database.
+_SWITCHING_DATABASE = Lock()
+
 
 class PublishedWarehouse(Warehouse):
     """A warehouse registered as external tables and views in a database of Spark's catalog.
@@ -46,17 +50,22 @@ class PublishedWarehouse(Warehouse):
         super().__init__(spark, root)
         self.database = database
         self._create_database()
-        with self._as_current_database():
-            for table in PUBLISHED_TABLES:
-                self._create_table(table)
-            for name, query in VIEWS.items():
-                spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        for table in PUBLISHED_TABLES:
+            self._create_table(table)
+        for name, query in VIEWS.items():
+            self._create_view(name, query.format(database=database))
         self.refresh()
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Run SQL over the published names. A marker such as `:month` is bound to the parameter of that name."""
-        with self._as_current_database():
-            return self.spark.sql(query, args=parameters)
+        catalog = self.spark.catalog
+        with _SWITCHING_DATABASE:
+            previous = catalog.currentDatabase()
+            catalog.setCurrentDatabase(self.database)
+            try:
+                return self.spark.sql(query, args=parameters)
+            finally:
+                catalog.setCurrentDatabase(previous)
 
     def inventory(self, month: str | None = None) -> DataFrame:
         """The number of rows in each table and view per `report_month`, for one month or for all."""
@@ -88,26 +97,20 @@ class PublishedWarehouse(Warehouse):
     def _create_table(self, table: Table) -> None:
         self.storage.make_folder(self.path(table))
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS stored_{table.name} ({table.stored_schema.toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {self.database}.stored_{table.name} ({table.stored_schema.toDDL()}) "
             f"USING parquet PARTITIONED BY ({', '.join(table.layout)}) LOCATION :folder",
             args={"folder": self.storage.absolute(self.path(table))},
         )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {table.name} AS {_published_rows(table)}")
+        self._create_view(table.name, _published_rows(self.database, table))
 
-    @contextmanager
-    def _as_current_database(self) -> Iterator[None]:
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.database)
-        try:
-            yield
-        finally:
-            self.spark.catalog.setCurrentDatabase(previous)
+    def _create_view(self, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {query}")
 
 
-def _published_rows(table: Table) -> str:
+def _published_rows(database: str, table: Table) -> str:
     """The query behind a table's plain name."""
     columns = ", ".join(name for name in table.schema.names if name != "revision")
-    rows = f"SELECT {columns} FROM stored_{table.name}"
+    rows = f"SELECT {columns} FROM {database}.stored_{table.name}"
     if table.partition != PERIOD:
         return rows
     # A real month is read from the partition column, so that a filter on it picks one folder.

@@ -20,6 +20,7 @@ from fieldtally.plans.corrections import merge_corrections, reload_months, store
 from fieldtally.plans.exception_reports import read_exception_reports, write_exception_reports
 from fieldtally.plans.load import Load
 from fieldtally.plans.registry import load_latest_registry, restate_mart
+from fieldtally.runtime import run_together
 from fieldtally.settings import Settings
 from fieldtally.sources.catalog import PublishedWarehouse
 from fieldtally.sources.tables import read_submissions
@@ -219,6 +220,16 @@ def test_a_bound_month_picks_its_folder_of_the_mart_and_no_private_column_shows(
     assert published.sql("TABLE raw_submissions").columns == schemas.CLEAN.names
 
 
+def test_warehouses_published_side_by_side_keep_their_own_names(spark, tmp_path):
+    def codes_in(database):
+        published = PublishedWarehouse(spark, str(tmp_path / database), database)
+        Load(published).store_registry(registry_frame(spark, {database: 1.0}))
+        return {published.sql("SELECT indicator_code FROM dim_indicator_registry").first()[0] for _ in range(5)}
+
+    assert run_together(spark, lambda: codes_in("hill"), lambda: codes_in("dale")) == [{"hill"}, {"dale"}]
+    assert spark.catalog.currentDatabase() == "default" and not spark.catalog.tableExists("dim_indicator_registry")
+
+
 def test_reports_take_the_same_jobs_for_any_number_of_months(spark, warehouse, registry, tmp_path):
     months = [f"2025-{month:02}" for month in range(1, 13)]
     rows = frame(spark, [row for month in months[1:] for row in file_of({"value": "-1"}, month=month)])
