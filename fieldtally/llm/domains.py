@@ -1,16 +1,20 @@
 """A classifier of documents into domains that is learned from a table of labels and applied as a Spark expression.
 
-Spark picks the words whose presence says most about the domain. A softmax regression on those words
+Spark finds all words whose presence says something about the domain. A softmax regression on those words
 gives calibrated posteriors, which a mix needs because it adds them up as expected tokens.
 """
 
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.expressions import let, literal
+from fieldtally.llm.expressions import let, literal, lookup
 from fieldtally.llm.inputs import texts_of
 from fieldtally.runtime import materialize
 
@@ -19,7 +23,9 @@ UNLABELLED = "unlabelled"
 # The chi-square value that chance exceeds once in 100,000 times at one degree of freedom.
 _SIGNIFICANT = 19.5
 _RIDGE = 0.1
-_FIT_STEPS = 200
+# The fit ends when a step would gain less than this share of the loss.
+_LEAST_GAIN = 1e-9
+_REMEMBERED_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -33,13 +39,12 @@ class DomainClassifier:
     def posteriors(self, words: Column) -> Column:
         """The probability of each domain, given the `words_of` a text."""
         *rows, intercept = self.weights.tolist()
-        weights = literal(dict(zip(self.words, rows)), "map<string, array<double>>")
-        present = F.array_intersect(words, literal(self.words, "array<string>"))
+        weights = literal(rows, "array<array<double>>")
 
-        def add(logits: Column, word: Column) -> Column:
-            return F.zip_with(logits, weights[word], lambda logit, weight: logit + weight)
+        def add(logits: Column, place: Column) -> Column:
+            return F.zip_with(logits, weights[place], lambda logit, weight: logit + weight)
 
-        return F.aggregate(present, literal(intercept, "array<double>"), add, _softmax)
+        return F.aggregate(_places(words, self.words), literal(intercept, "array<double>"), add, _softmax)
 
 
 def words_of(text: Column) -> Column:
@@ -47,38 +52,46 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"\s"), "")
 
 
-def train_classifier(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_words: int = 256
-) -> DomainClassifier:
+def train_classifier(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DomainClassifier:
     """Learn from the documents named in `labels`, a table of `doc_id` and `domain`.
 
-    At most `max_examples` labels are used, picked by hash. With `max_words` that bounds all that is
-    broadcast or collected. Labels with a null or without a document are ignored, repeated ones count
-    once, and a document with two domains is an example of both. Without any example there is one
-    domain, `unlabelled`.
+    An example is a distinct text with a domain, however many ids and labels repeat it. At most
+    `max_examples` are used, picked by hash, and only their significant words are collected. Labels with
+    a null or without a document are ignored, a label holds for each text of its id, and a text with two
+    domains is an example of both. Without any example there is one domain, `unlabelled`.
     """
-    named = labels.selectExpr("bigint(doc_id) AS doc_id", "string(domain) AS domain")
-    picked = named.dropna().distinct().orderBy(F.xxhash64("doc_id"), "domain").limit(max_examples)
-    texts = texts_of(documents).join(F.broadcast(picked), "doc_id").groupBy("doc_id", "domain")
-    examples = materialize(texts.agg(F.array_distinct(words_of(F.min("text"))).alias("words")))
+    examples = materialize(_examples(documents, labels, max_examples))
     sizes = dict(sorted(examples.groupBy("domain").count().collect()))
     if len(sizes) < 2:
         return DomainClassifier(tuple(sizes) or (UNLABELLED,), (), np.zeros((1, 1)))
 
-    domains, words = tuple(sizes), _telling_words(examples, sizes, max_words)
-    known = literal(words, "array<string>")
-    places = F.transform(F.array_intersect("words", known), lambda word: F.array_position(known, word) - 1)
-    sample = sorted(examples.select("domain", places).collect())
-    features = np.zeros((len(sample), len(words) + 1))
-    features[:, -1] = 1
-    for row, (_, present) in enumerate(sample):
-        features[row, present] = 1
-    truth = np.eye(len(domains))[[domains.index(domain) for domain, _ in sample]]
-    return DomainClassifier(domains, words, _fit_softmax(features, truth))
+    domains, words = tuple(sizes), _telling_words(examples, sizes)
+    with_intercept = F.array_append(_places(F.col("words"), words), len(words))
+    sample = examples.select("text_hash", "domain", with_intercept.alias("features")).toArrow()
+    sample = sample.sort_by([("text_hash", "ascending"), ("domain", "ascending")])
+    truth = np.eye(len(domains))[[domains.index(domain) for domain in sample["domain"].to_pylist()]]
+    return DomainClassifier(domains, words, _fit_softmax(sample["features"], len(words) + 1, truth))
 
 
-def _telling_words(examples: DataFrame, sizes: dict[str, int], max_words: int) -> tuple[str, ...]:
-    """The words with the highest chi-square value for being commoner in one domain than in the others."""
+def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """`text_hash`, `domain` and the distinct `words` of each example. Only the picked texts are shuffled."""
+    named = labels.selectExpr("bigint(doc_id) AS doc_id", "string(domain) AS domain").dropna().distinct()
+    texts = texts_of(documents).withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    labelled = texts.select("doc_id", "text_hash").distinct().join(named, "doc_id")
+    distinct = labelled.groupBy("text_hash", "domain").agg(F.min("doc_id").alias("doc_id"))
+    picked = distinct.orderBy("text_hash", "domain").limit(max_examples)
+    found = texts.join(F.broadcast(picked), ["doc_id", "text_hash"]).groupBy("text_hash", "domain")
+    return found.agg(F.array_distinct(words_of(F.min("text"))).alias("words"))
+
+
+def _places(words: Column, known: Sequence[str]) -> Column:
+    """The place in `known` of each distinct word that has one."""
+    numbers = {word: place for place, word in enumerate(known)}
+    return F.array_compact(F.array_distinct(F.transform(words, lambda word: lookup(numbers, "int", word))))
+
+
+def _telling_words(examples: DataFrame, sizes: dict[str, int]) -> tuple[str, ...]:
+    """All words that are significantly commoner in one domain than in the others, by their chi-square value."""
     everything = sum(sizes.values())
     counts = examples.select("domain", F.explode("words").alias("word")).groupBy("word", "domain").count()
     share = (literal(sizes, "map<string, bigint>")[F.col("domain")] / everything).alias("share")
@@ -90,21 +103,55 @@ def _telling_words(examples: DataFrame, sizes: dict[str, int], max_words: int) -
         return F.try_divide(F.greatest(domain["count"] - expected - 0.5, F.lit(0.0)) ** 2, variance)
 
     scored = words.select("word", F.array_max(F.transform("by", chi_square)).alias("score"))
-    best = scored.where(F.col("score") >= _SIGNIFICANT).orderBy(F.desc("score"), "word").take(max_words)
-    return tuple(row.word for row in best)
-
-
-def _fit_softmax(features: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Ridge softmax regression by accelerated steps under Böhning's fixed bound on the Hessian."""
-    inverse_bound = np.linalg.inv(features.T @ features / 2 + _RIDGE * np.eye(features.shape[1]))
-    weights = ahead = np.zeros((features.shape[1], truth.shape[1]))
-    for step in range(_FIT_STEPS):
-        logits = features @ ahead
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        gradient = features.T @ (odds / odds.sum(axis=1, keepdims=True) - truth) + _RIDGE * ahead
-        before, weights = weights, ahead - inverse_bound @ gradient
-        ahead = weights + step / (step + 3) * (weights - before)
-    return weights
+    return tuple(sorted(row.word for row in scored.where(F.col("score") >= _SIGNIFICANT).collect()))
+
+
+def _fit_softmax(features: pa.ChunkedArray, width: int, truth: np.ndarray) -> np.ndarray:
+    """Ridge softmax regression. Each example lists which of `width` features it has, and has at least one."""
+    lengths = pc.list_value_length(features).to_numpy()
+    present, starts = pc.list_flatten(features).to_numpy().astype(np.intp), np.cumsum(lengths) - lengths
+
+    def loss_and_gradient(flat: np.ndarray) -> tuple[float, np.ndarray]:
+        logits = np.stack([np.add.reduceat(weights.take(present), starts) for weights in flat.reshape(-1, width)])
+        logs = logits - np.logaddexp.reduce(logits, axis=0)
+        slopes = [np.bincount(present, errors.repeat(lengths), width) for errors in np.exp(logs) - truth.T]
+        return _RIDGE / 2 * _dot(flat, flat) - _dot(logs, truth.T), np.concatenate(slopes) + _RIDGE * flat
+
+    return _minimize(loss_and_gradient, np.zeros(truth.shape[1] * width)).reshape(-1, width).T
+
+
+def _minimize(loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+    """The least point of a positive, strongly convex function by L-BFGS, whose memory is linear in the unknowns."""
+    loss, gradient = loss_and_gradient(point)
+    history = deque(maxlen=_REMEMBERED_STEPS)
+    step = -gradient
+    while (gain := -_dot(gradient, step)) > _LEAST_GAIN * loss:
+        new_loss, new_gradient = loss_and_gradient(point + step)
+        if new_loss > loss - 1e-4 * gain:
+            step = step / 2
+            continue
+        history.append((step, new_gradient - gradient))
+        point, loss, gradient = point + step, new_loss, new_gradient
+        step = _quasi_newton_step(gradient, history)
+    return point
+
+
+def _quasi_newton_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Newton's step under the curvature that earlier steps and their changes of the gradient show."""
+    step, shares = -gradient, []
+    for moved, change in reversed(history):
+        shares.append(_dot(moved, step) / _dot(moved, change))
+        step -= shares[-1] * change
+    moved, change = history[-1]
+    step *= _dot(moved, change) / _dot(change, change)
+    for moved, change in history:
+        step += (shares.pop() - _dot(change, step) / _dot(moved, change)) * moved
+    return step
+
+
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """An inner product that, unlike `@`, is rounded the same way with any number of threads."""
+    return (one * other).sum()
 
 
 def _softmax(logits: Column) -> Column:

@@ -1,6 +1,7 @@
 """Helpers for writing algorithms as Spark expressions."""
 
 import json
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -12,6 +13,16 @@ def literal(value: list | dict, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema, {"mode": "FAILFAST"})
 
 
+def lookup(entries: dict[str, object], kind: str, key: Column) -> Column:
+    """The value of type `kind` under a text key, or null, in a time that does not grow with the entries."""
+    # Spark searches a map from end to end, so the entries are dealt into many small maps.
+    buckets = [{} for _ in range(len(entries) // 4 + 1)]
+    for name, value in entries.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+    bucket = (F.crc32(key.cast("binary")) % len(buckets)).cast("int")
+    return literal(buckets, f"array<map<string, {kind}>>")[bucket][key]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once however often the body uses it."""
     # A fold over nothing hands its start straight to its last step. `transform` would copy the result.
