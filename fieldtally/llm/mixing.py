@@ -7,7 +7,8 @@ gives it. Each document gets a rate, the expected number of times that it is dra
 
 between 0 and a highest rate, by projected gradient descent with Nesterov's momentum. The projection is
 lazy: it is applied to the sum of all steps so far. That sum is one number per source and domain, so no
-rate is ever stored and each step is one aggregation over a narrow table.
+rate is ever stored and each step is one aggregation over a narrow table. The numbers of a few sources are
+constants of the plan. Those of many stay in a table that is joined to the documents, with the same result.
 
 All work on the corpus is done by Spark's own functions. Tokens are words between ASCII white space.
 """
@@ -21,15 +22,21 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.domains import DomainClassifier, words_of
 from fieldtally.llm.expressions import literal
-from fieldtally.runtime import materialize
+from fieldtally.llm.grouping import join_by_lane, lanes_used
+from fieldtally.runtime import fits_broadcast, materialize
 
 # A document is in one source and, in all, one domain. That bounds the curvature by 2.
 _STEP = 1 / 2
+# Each row searches the constants from end to end, so more sources than this are joined instead.
+_FEW_SOURCES = 256
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. `shifts`, `targets` and `totals` list the named sources, all other sources, then the domains."""
+    """Fitted rates. `shifts`, `targets` and `totals` list the named sources, all other sources, then the domains.
+
+    Where many sources are named, `sources` is empty and `table` has the `shift`, `target` and `total` of each.
+    """
 
     sources: tuple[str, ...]
     even_rate: float
@@ -37,11 +44,14 @@ class Mixture:
     shifts: np.ndarray
     targets: np.ndarray
     totals: np.ndarray
+    table: DataFrame | None = None
 
     def rate(self) -> Column:
-        """A document's rate, from the columns `source` and `membership` of its profile."""
+        """A document's rate, from the columns `source` and `membership` of its profile, and its `shift` in `table`."""
         by_source, by_domain = np.split(self.shifts, [len(self.sources) + 1])
         start = literal((self.even_rate + by_source).tolist(), "array<double>")[_source_number(self.sources)]
+        if self.table is not None:
+            start = F.coalesce(self.even_rate + F.col("shift"), start)
         shifts = literal(by_domain.tolist(), "array<double>")
         free = F.aggregate(F.zip_with("membership", shifts, lambda p, shift: p * shift), start, lambda a, b: a + b)
         return F.least(F.greatest(free, F.lit(0.0)), F.lit(float(self.max_rate)))
@@ -55,21 +65,18 @@ def profile_documents(documents: DataFrame, classifier: DomainClassifier) -> Dat
     return materialize(_profiled(documents, classifier).drop("document"))
 
 
-def tempered_weights(profile: DataFrame, exponent: float = 0.5, max_sources: int = 256) -> dict[str | None, float]:
-    """Weights in proportion to each source's tokens to a power: 1 changes nothing, 0 makes all sources equal.
+def tempered_weights(profile: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Each `source` that has tokens, with their count to a power as `weight`: 1 changes nothing, 0 makes all equal.
 
-    The `max_sources` largest are named, ties going by name. All others and the rows without a source share
-    the weight under None.
+    The rows without a source count as one source.
     """
     sizes = profile.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-    tokens = dict(sizes.dropna().orderBy(F.desc("tokens"), "source").take(max_sources))
-    tokens[None] = (profile.agg(F.sum("n_tokens")).first()[0] or 0) - sum(tokens.values())
-    return {source: count**exponent for source, count in tokens.items() if count}
+    return sizes.where("tokens > 0").select("source", (F.col("tokens") ** exponent).alias("weight"))
 
 
 def fit_mixture(
     profile: DataFrame,
-    source_weights: Mapping[str | None, float],
+    source_weights: Mapping[str | None, float] | DataFrame,
     domain_weights: Sequence[float],
     epochs: float = 1.0,
     max_rate: float = 4.0,
@@ -78,38 +85,38 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates so that the mix has `epochs` times the tokens of the corpus, shared out by the weights.
 
+    `source_weights` is a mapping, or a table of any size with one row of `source` and `weight` per source.
     Sources that are not named, and null, share the weight under None, or 0. `domain_weights` follow
     the order of the memberships. Weights are scaled to add up to 1 over the groups that have tokens;
     if none of those has a weight, they keep their shares. Where the targets cannot all be met, the
-    rates come as close as they can, and `Mixture.totals` shows how close. The descent ends when no total
-    moves by more than `tolerance` of the whole. A corpus without tokens gets the rate `epochs` throughout.
+    rates come as close as they can, and the mixture's totals show how close. The descent ends when neither
+    a domain nor all sources together move by more than `tolerance` of the whole. A corpus without tokens
+    gets the rate `epochs` throughout.
     """
-    sources = tuple(sorted(source for source in source_weights if source is not None))
-    weights = np.array([*(source_weights.get(source, 0) for source in (*sources, None)), *domain_weights], float)
-    if not (np.isfinite(weights).all() and weights.min() >= 0 and epochs > 0 and max_rate > 0):
+    held, table = _split_weights(source_weights)
+    sources = tuple(sorted(source for source in held if source is not None))
+    weights = np.array([*(held.get(source, 0) for source in (*sources, None)), *domain_weights], float)
+    checked = np.append(weights, _summary(table, "min(weight)", "max(coalesce(weight, double('NaN')))"))
+    if not (np.isfinite(checked).all() and checked.min() >= 0 and epochs > 0 and max_rate > 0):
         raise ValueError("Weights must be finite and not negative, and epochs and max_rate positive")
 
-    def totals_at(rate: Column) -> np.ndarray:
-        drawn = profile.withColumns({"group": _source_number(sources), "n": rate * F.col("n_tokens")})
-        by_domain = [F.expr(f"sum(n * membership[{domain}])") for domain in range(len(domain_weights))]
-        totals = np.zeros(len(weights))
-        for group, tokens, *domains in sorted(drawn.groupBy("group").agg(F.sum("n"), *by_domain).collect()):
-            totals[group] = tokens
-            totals[len(sources) + 1 :] += domains
-        return totals
-
-    available = totals_at(F.lit(1.0))
-    families = zip(np.split(weights, [len(sources) + 1]), np.split(available, [len(sources) + 1]))
-    targets = epochs * np.concatenate([_share_out(*family) for family in families])
-    mixture = Mixture(sources, epochs, max_rate, np.zeros(len(weights)), targets, min(epochs, max_rate) * available)
-    stepped = mixture.shifts
+    stepped = zeros = np.zeros(len(weights))
+    once = _measured(profile, Mixture(sources, 1.0, 1.0, zeros, zeros, zeros, table))
+    available, (whole, targets, table) = once.totals, _share_out(once, weights, epochs)
+    if table is not None:
+        table = table.withColumn("total", min(epochs, max_rate) * F.col("available"))
+    mixture = Mixture(sources, epochs, max_rate, zeros, targets, min(epochs, max_rate) * available, table)
     for step in range(max_steps):
+        momentum = step / (step + 3)
         gradient = np.divide(mixture.totals - targets, available, out=np.zeros(len(weights)), where=available > 0)
         earlier, stepped = stepped, mixture.shifts - _STEP * gradient
         # Nine decimals hide the order in which tasks added up their tokens, so a rerun draws the same documents.
-        moved = replace(mixture, shifts=np.round(stepped + step / (step + 3) * (stepped - earlier), 9))
-        before, mixture = mixture.totals, replace(moved, totals=totals_at(moved.rate()))
-        if np.abs(mixture.totals - before).max() <= tolerance * targets[: len(sources) + 1].sum():
+        shifts = np.round(stepped + momentum * (stepped - earlier), 9)
+        moved = replace(mixture, shifts=shifts, table=_step_table(mixture.table, momentum))
+        before, mixture = mixture.totals, _measured(profile, moved)
+        by_source, by_domain = np.split(np.abs(mixture.totals - before), [len(sources) + 1])
+        (in_table,) = _summary(mixture.table, "sum(abs(total - before))")
+        if by_domain.max(initial=by_source.sum() + in_table) <= tolerance * whole:
             break
     return mixture
 
@@ -120,11 +127,16 @@ def document_rates(profile: DataFrame, mixture: Mixture, seed: int = 0) -> DataF
     The draw is a hash of the seed, id, source and length, so reruns agree and so do repeated rows.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "source", "n_tokens"), F.lit(2**32)) / 2**32
-    return profile.withColumn("rate", mixture.rate()).withColumn("copies", F.floor(F.col("rate") + draw))
+    rows = profile.select(F.struct("*").alias("row"), "doc_id", "source", "membership")
+    rated = _with_shift(rows, mixture.table).withColumn("row", F.col("row").withField("rate", mixture.rate()))
+    return rated.select("row.*").withColumn("copies", F.floor(F.col("rate") + draw))
 
 
 def resample(documents: DataFrame, classifier: DomainClassifier, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Each row, with all its columns, as often as `document_rates` says. No text is shuffled."""
+    """Each row, with all its columns, as often as `document_rates` says.
+
+    No text is shuffled, unless the sources are too many to broadcast.
+    """
     rated = document_rates(_profiled(documents, classifier), mixture, seed)
     return rated.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
 
@@ -142,6 +154,71 @@ def _source_number(sources: Sequence[str]) -> Column:
     return F.coalesce(numbers[F.col("source")], F.lit(len(sources)))
 
 
-def _share_out(weights: np.ndarray, available: np.ndarray) -> np.ndarray:
-    weights = weights * (available > 0)
-    return available.sum() * weights / weights.sum() if weights.any() else available
+def _split_weights(weights: Mapping[str | None, float] | DataFrame) -> tuple[Mapping, DataFrame | None]:
+    """The weights to hold in memory, and the table of named sources if they are many."""
+    if not isinstance(weights, DataFrame):
+        return weights, None
+    weights = weights.selectExpr("string(source) AS source", "double(weight) AS weight")
+    if len(few := weights.take(_FEW_SOURCES + 1)) <= _FEW_SOURCES:
+        return dict(few), None
+    weights = materialize(weights)
+    named = weights.where("source IS NOT NULL").withColumns({"shift": F.lit(0.0), "stepped": F.lit(0.0)})
+    return dict(weights.where("source IS NULL").collect()), named
+
+
+def _summary(table: DataFrame | None, *aggregates: str) -> list[float]:
+    """Aggregates over a table of sources, each 0 where there is nothing to aggregate."""
+    return [0.0] * len(aggregates) if table is None else [x or 0.0 for x in table.selectExpr(*aggregates).first()]
+
+
+def _with_shift(rows: DataFrame, table: DataFrame | None) -> DataFrame:
+    """Add the `shift` that a row's source has in the table, or null. A large source is dealt over many tasks."""
+    if table is None:
+        return rows.withColumn("shift", F.lit(None).cast("double"))
+    shifts = table.select("source", "shift")
+    if fits_broadcast(shifts):
+        return rows.join(F.broadcast(shifts), "source", "left")
+    lanes = rows.groupBy("source").agg(lanes_used("doc_id"))
+    return join_by_lane(rows, shifts.join(lanes, "source"), "source", "doc_id", "left")
+
+
+def _measured(profile: DataFrame, mixture: Mixture) -> Mixture:
+    """The mixture with the totals that its rates give."""
+    first_domain, totals, table = len(mixture.sources) + 1, np.zeros(len(mixture.shifts)), mixture.table
+    by_domain = {f"domain_{n}": F.expr(f"total * membership[{n}]") for n in range(len(totals) - first_domain)}
+    sums = [F.sum(name).alias(name) for name in ("total", *by_domain)]
+    rows = _with_shift(profile.select("doc_id", "source", "n_tokens", "membership"), table)
+    drawn = rows.withColumn("total", mixture.rate() * F.col("n_tokens")).withColumns(by_domain)
+    if table is not None:
+        drawn = materialize(drawn.groupBy("source", "shift").agg(*sums))
+        table = table.drop("total").join(drawn.select("source", "total"), "source", "left")
+        table = materialize(table.fillna(0.0, "total"))
+    place = F.when(F.isnull("shift"), _source_number(mixture.sources)).otherwise(-1).alias("group")
+    for group, tokens, *domains in sorted(drawn.groupBy(place).agg(*sums).collect()):
+        if group >= 0:
+            totals[group] = tokens
+        totals[first_domain:] += domains
+    return replace(mixture, totals=totals, table=table)
+
+
+def _share_out(once: Mixture, weights: np.ndarray, epochs: float) -> tuple[float, np.ndarray, DataFrame | None]:
+    """The tokens of the mix, the targets, and the table with its own, from the totals of drawing each row once."""
+    by_source, by_domain = np.split(weights * (once.totals > 0), [len(once.sources) + 1])
+    of_source, of_domain = np.split(epochs * once.totals, [len(once.sources) + 1])
+    tokens, weight = _summary(once.table, "sum(total)", "sum(if(total > 0, weight, 0))")
+    whole, weight, table = float(of_source.sum() + epochs * tokens), float(by_source.sum() + weight), once.table
+    if table is not None:
+        target = whole * F.expr("if(total > 0, weight, 0)") / weight if weight else epochs * F.col("total")
+        table = table.withColumns({"available": F.col("total"), "target": target})
+    for_sources = whole * by_source / weight if weight else of_source
+    for_domains = of_domain.sum() * by_domain / by_domain.sum() if by_domain.any() else of_domain
+    return whole, np.concatenate([for_sources, for_domains]), table
+
+
+def _step_table(table: DataFrame | None, momentum: float) -> DataFrame | None:
+    """One step of the descent for the sources in a table. Their totals so far are kept as `before`."""
+    if table is None:
+        return None
+    stepped = F.col("shift") - _STEP * F.expr("coalesce(try_divide(total - target, available), 0)")
+    shift = F.bround(stepped + momentum * (stepped - F.col("stepped")), 9)
+    return table.withColumns({"stepped": stepped, "shift": shift, "before": F.col("total")})

@@ -67,11 +67,49 @@ def test_unreachable_targets_give_the_bounded_least_squares_rates(spark):
     loss = ((grid @ supply.T - [125, 375, 500, 0]) ** 2 / supply.sum(axis=1)).sum(axis=1)
     rates = [rate for _, rate in tuples(document_rates(profile, mixture), "doc_id", "rate")]
     assert rates == pytest.approx(grid[loss.argmin()], abs=0.03)
-    assert tempered_weights(profile, max_sources=1) == {"a": 20.0, None: 10.0}
+    assert dict(tempered_weights(profile).collect()) == {"a": 20.0, "b": 10.0}
     with pytest.raises(ValueError, match="negative"):
         fit_mixture(profile, {"a": -1}, [1, 1])
 
 
+def test_a_thousand_equal_sources_are_all_drawn_once(spark):
+    documents = table(spark, [(n, f"site{n}", "a few words") for n in range(1000)], DOCUMENTS)
+    classifier = train_classifier(documents, table(spark, [], LABELS))
+    profile = profile_documents(documents, classifier)
+    mixture = fit_mixture(profile, tempered_weights(profile), [1.0])
+    rates = document_rates(profile, mixture).toPandas().rate
+    assert (rates.min(), rates.max()) == pytest.approx((1, 1))
+    assert tuples(resample(documents, classifier, mixture), "doc_id") == [(n,) for n in range(1000)]
+
+
+def test_many_small_sources_beside_a_hot_one_each_meet_their_target(like_a_cluster):
+    rows = [(n, f"site{n}", 10 + n % 30, [1.0]) for n in range(5000)]
+    rows += [(n, "hot" if n % 4 else None, 1, [1.0]) for n in range(5000, 7000)]
+    profile = table(like_a_cluster, rows, PROFILE.replace("n_tokens", "n").replace("membership", "p"))
+    profile = profile.selectExpr("doc_id", "source", "n AS n_tokens", "p AS membership")
+    rated = document_rates(profile, fit_mixture(profile, tempered_weights(profile), [1.0])).toPandas()
+
+    source = rated.source.fillna("none")
+    supply, drawn = rated.n_tokens.groupby(source).sum(), (rated.rate * rated.n_tokens).groupby(source).sum()
+    assert len(rated) == len(rows)
+    assert np.allclose(drawn / supply, supply.sum() / supply**0.5 / (supply**0.5).sum(), atol=0.005)
+
+
+def test_a_table_of_weights_gives_the_same_rates_as_a_mapping(spark):
+    rows = [(n, f"site{n % 320}" if n % 50 else None, 5 + n % 7, [n % 3 / 2, 1 - n % 3 / 2]) for n in range(960)]
+    profile = spark.createDataFrame(spark.createDataFrame([*rows, (960, "mute", 0, [1.0, 0.0])], PROFILE).toArrow())
+    weights = {f"site{n}": 1.0 + n % 2 for n in range(300)} | {None: 40.0, "mute": 9.0, "absent": 9.0}
+    listed = table(spark, weights.items(), "source string, weight double")
+
+    def rates(source_weights):
+        mixture = fit_mixture(profile, source_weights, [3, 2], epochs=0.5, max_steps=4)
+        return [rate for _, rate in tuples(document_rates(profile, mixture), "doc_id", "rate")]
+
+    assert rates(listed) == pytest.approx(rates(weights), abs=1e-7)
+    with pytest.raises(ValueError, match="negative"):
+        rates(listed.replace(2.0, -2.0, "weight"))
+
+
 def test_empty_tables(spark):
     documents = table(spark, [], DOCUMENTS)
     classifier = train_classifier(documents, table(spark, [], LABELS))
