@@ -22,7 +22,6 @@ from fieldtally.llm.license_templates import BASE_PHRASES, TEMPLATES, WORD, Temp
 from fieldtally.runtime import materialize
 
 _GRAM_WORDS = 3
-_CONTEXT_WORDS = 8
 _MAX_DRIFT = 16
 _MAX_BROADCAST_WORDS = 500_000
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -99,12 +98,14 @@ def _hits(documents: DataFrame, templates: Sequence[Template]) -> DataFrame:
     lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(ascii_lower(text))
     words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
     split = texts_of(documents).select("doc_id", F.xxhash64(text).alias("text_hash"), words.alias("words"))
-    context = f"slice(words, context_start + 1, {2 * _CONTEXT_WORDS + _GRAM_WORDS})"
+    reach = literal([_context_words(template) for template in templates], "array<int>")[F.col("template")]
+    context = f"slice(words, context_start + 1, place - context_start + {_GRAM_WORDS} + reach)"
     return (
         _with_grams(split)
         .join(index, "gram", "left")
         .where("template IS NOT NULL OR coalesce(place, 0) = 0")
-        .withColumn("context_start", F.greatest(F.col("place") - _CONTEXT_WORDS, F.lit(0)))
+        .withColumn("reach", reach)
+        .withColumn("context_start", F.greatest(F.col("place") - F.col("reach"), F.lit(0)))
         .selectExpr(
             *_DOCUMENT,
             "size(words) AS n_words",
@@ -122,6 +123,11 @@ def _least_votes(template: Template) -> int:
     return len(template.words) - _GRAM_WORDS + 1 - _GRAM_WORDS * template.max_edits
 
 
+def _context_words(template: Template) -> int:
+    """No word of a match is further than this from a hit, even if all its edits spoil runs side by side."""
+    return _GRAM_WORDS * template.max_edits + _GRAM_WORDS - 1
+
+
 def _verified_spans(hits: DataFrame, templates: Sequence[Template]) -> DataFrame:
     def per_template(values: list, kind: str) -> Column:
         return literal(values, f"array<{kind}>")[F.col("template")]
@@ -161,23 +167,37 @@ def _verify(templates: Sequence[Template], batches: Iterator[pa.RecordBatch]) ->
 def _score(template: Template, votes: list[dict]) -> float | None:
     """How well the words around a span's hits match the template, or None if too badly.
 
-    A word more than `_CONTEXT_WORDS` from every hit counts as changed.
+    The required phrases must be in the matching stretch itself, not merely near it.
     """
     known = {vote["context_start"] + n: word for vote in votes for n, word in enumerate(vote["context"])}
     words = [known.get(place, "") for place in range(min(known), max(known) + 1)]
+    wanted, required = template.words, [split_words(phrase) for phrase in template.required]
+    if _starts(wanted, words) and all(_starts(phrase, wanted) for phrase in required):
+        return 1.0
+    edits = min((_least_edits(wanted, words, *cover) for cover in _covers(required, words)), default=np.inf)
+    return 1 - edits / len(wanted) if edits <= template.max_edits else None
+
+
+def _starts(phrase: list[str], words: list[str]) -> list[int]:
+    return [place for place in range(len(words)) if words[place : place + len(phrase)] == phrase]
 
-    def has(phrase: str) -> bool:
-        return f" {' '.join(split_words(phrase))} " in f" {' '.join(words)} "
 
-    edits = 0 if has(template.text) else _least_edits(template.words, words)
-    return 1 - edits / len(template.words) if edits <= template.max_edits and all(map(has, template.required)) else None
+def _covers(phrases: list[list[str]], words: list[str]) -> Iterator[tuple[int, int]]:
+    """Each latest start and earliest end with which a stretch of `words` holds all the phrases."""
+    if not phrases:
+        yield len(words), 0
+    found = [(_starts(phrase, words), len(phrase)) for phrase in phrases]
+    for start in {place for places, _ in found for place in places}:
+        ends = [next((place + length for place in places if place >= start), None) for places, length in found]
+        if None not in ends:
+            yield start, max(ends)
 
 
-def _least_edits(wanted: list[str], words: list[str]) -> int:
-    """The edit distance between `wanted` and the stretch of `words` that is most like it."""
+def _least_edits(wanted: list[str], words: list[str], latest_start: int, earliest_end: int) -> int:
+    """The edit distance between `wanted` and the stretch of `words` that is most like it, within these bounds."""
     text, places = np.array(words, object), np.arange(len(words) + 1)
-    costs = np.zeros(len(places), int)
+    costs = np.maximum(places - latest_start, 0)
     for done, word in enumerate(wanted, 1):
         costs = np.concatenate([[done], np.minimum(costs[:-1] + (text != word), costs[1:] + 1)])
         costs = np.minimum.accumulate(costs - places) + places
-    return int(costs.min())
+    return int(costs[earliest_end:].min())

@@ -59,6 +59,29 @@ def test_added_and_dropped_words_stay_in_one_span(spark):
     assert_same_rows(spans, [(0, "own", 1, 42, 0.9), (1, "own", 0, 40, 1.0), (1, "own", 40, 80, 1.0)])
 
 
+def notice(label):
+    return next(template for template in TEMPLATES if template.label == label and template.tolerance)
+
+
+def test_clustered_edits_count_once_each(spark):
+    mit = notice("mit")
+    # Deliberately corrupted copies, made up for this test: every third word from one end is changed.
+    changed = [range(2, 3 * edits, 3) for edits in range(mit.max_edits + 2)]
+    changed += [[len(mit.words) - 1 - place for place in places] for places in changed]
+    texts = [" ".join("x" if n in places else word for n, word in enumerate(mit.words)) for places in changed]
+    found = scan_licenses(table(spark, enumerate(f"{'before ' * 40}{text}{' after' * 40}" for text in texts)), [mit])
+    expected = [1 - len(places) / len(mit.words) if len(places) <= mit.max_edits else 0 for places in changed]
+    assert [score for _, score in tuples(found, "doc_id", "score")] == pytest.approx(expected)
+
+
+def test_a_required_phrase_counts_only_inside_the_notice(spark):
+    # Deliberately altered notices, made up for this test.
+    texts = [f"{notice('gpl-2').text} {'and ' * gap} version 3 of the manual" for gap in (6, 15)]
+    texts.append(notice("apache-2").text.replace("Apache", "Apache one two three four five"))
+    found = scan_licenses(table(spark, enumerate(texts)))
+    assert tuples(found, "doc_id", "labels") == [(0, "gpl-2"), (1, "gpl-2"), (2, "apache-2")]
+
+
 def test_an_empty_table_and_a_template_that_could_be_missed(spark):
     assert tuples(scan_licenses(table(spark, []))) == []
     with pytest.raises(ValueError, match="3 words"):
