@@ -1,6 +1,7 @@
 """Texts and lists inside a task, as one flat array of items and the offsets at which each row begins."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,28 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+def returns_memory(work: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Make a task's generator of batches hand its freed memory back to the system when it ends.
+
+    Workers outlive their tasks and take turns, so each would otherwise stay as large as its largest task made it.
+    Meanwhile Arrow allocates where NumPy does, so that either can use what the other has freed.
+    """
+
+    @wraps(work)
+    def run(*arguments: object) -> Iterator[pa.RecordBatch]:
+        usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+        usual.release_unused()
+        pa.set_memory_pool(shared)
+        try:
+            yield from work(*arguments)
+        finally:
+            pa.set_memory_pool(usual)
+            usual.release_unused()
+            shared.release_unused()
+
+    return run
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row begins, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -22,7 +22,15 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, sized_runs, text_slices
+from fieldtally.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    returns_memory,
+    sized_runs,
+    text_slices,
+)
 from fieldtally.llm.expressions import let, literal
 from fieldtally.llm.inputs import texts_of
 
@@ -215,6 +223,7 @@ def _merge_all(pieces: Column, at: Column, rank: Column) -> Column:
     return F.split(F.trim(replaced), "  ").cast("array<bigint>")
 
 
+@returns_memory
 def _blocks(
     pattern: str, neighbours: np.ndarray, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -256,6 +265,7 @@ def _block(
     )
 
 
+@returns_memory
 def _documents(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take merged blocks apart into `doc_id` and `ids`."""
     for batch in blocks:

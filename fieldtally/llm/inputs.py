@@ -6,10 +6,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
+
+
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """The same rows, which Spark will hand to Python in batches of `BATCH_BYTES` unless the session names a size.
+
+    By default a batch of texts takes up to 64 MB, in several copies outside the heap, and idle workers hold on to
+    that memory. The setting stays in the session, because Spark reads it only when the frame is computed.
+    """
+    conf = documents.sparkSession.conf
+    if conf.get(BATCH_BYTES_SETTING, None) is None:
+        conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return documents
+
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column can clash with those an operator adds."""
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return in_small_batches(texts)
 
 
 def is_finite(vector: Column) -> Column:

@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.llm.arrays import between_spaces, flat_bytes, row_numbers, scramble, text_runs
+from fieldtally.llm.arrays import between_spaces, flat_bytes, returns_memory, row_numbers, scramble, text_runs
+from fieldtally.llm.inputs import in_small_batches
 from fieldtally.runtime import materialize
 
 UNDETERMINED = "und"
@@ -85,7 +86,7 @@ def train_filter(
     if not 3 <= slot_bits <= 32:
         raise ValueError(f"slot_bits must lie between 3 and 32, not {slot_bits}")
     examples = labelled.select(*[F.col(name).cast("string").alias(name) for name in ("lang", "text")]).dropna()
-    tallies = examples.mapInArrow(_count_grams, "lang string, gram bigint, count bigint")
+    tallies = in_small_batches(examples).mapInArrow(_count_grams, "lang string, gram bigint, count bigint")
     counts = materialize(tallies.groupBy("gram", "lang").agg(F.sum("count").alias("count")))
     sizes = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     totals = dict(sizes.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1))
@@ -120,7 +121,7 @@ def train_filter(
 
 def identify_languages(documents: DataFrame, model: LanguageFilter) -> DataFrame:
     """`doc_id`, `lang_pred` and `score` for each row, also a repeated one or one without an id. See `predict`."""
-    found = documents.select("doc_id", model.predict(F.col("text")).alias("found"))
+    found = in_small_batches(documents).select("doc_id", model.predict(F.col("text")).alias("found"))
     return found.select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
@@ -133,7 +134,7 @@ def keep_identified(documents: DataFrame, model: LanguageFilter, least_score: fl
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     found = model.predict(F.col("text"))
-    return documents.where((found["lang"] != UNDETERMINED) & (found["score"] >= least_score))
+    return in_small_batches(documents).where((found["lang"] != UNDETERMINED) & (found["score"] >= least_score))
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -161,6 +162,7 @@ def _probes(grams: np.ndarray, slots: int) -> np.ndarray:
     return first + np.arange(_PROBES, dtype=np.uint32)[:, None] * (stride | 1) & np.uint32(slots - 1)
 
 
+@returns_memory
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():

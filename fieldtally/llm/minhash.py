@@ -29,6 +29,7 @@ from fieldtally.llm.arrays import (
     flat_bytes,
     offsets_of,
     ranges,
+    returns_memory,
     row_numbers,
     scramble,
     split_words,
@@ -154,6 +155,7 @@ def densified_sketches(hashes: np.ndarray, offsets: np.ndarray, bins: int) -> np
     return scramble(least + np.arange(bins, dtype=np.uint64)).astype(np.uint16)
 
 
+@returns_memory
 def _sketch(settings: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         hashes, offsets = shingle_sets(batch["text"], settings.shingle_words)
