@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.operators.sieve import Sieve
 from fieldtally.runtime import fits_broadcast, materialize
 from fieldtally.schemas import FILE
 
@@ -41,10 +42,24 @@ def join_on_file(rows: DataFrame, per_file: DataFrame, how: str, block_rows: int
     """Join rows to a materialized frame with one row per file.
 
     A small frame is broadcast. A large one is repeated for each block of a long file, and the rows
-    are shuffled by file and block.
+    are shuffled by file and block. A semi or anti join shuffles only the few rows that two sieves leave in doubt.
     """
     if fits_broadcast(per_file):
         return rows.join(F.broadcast(per_file), FILE, how)
+    if how not in ("left_semi", "left_anti"):
+        return _join_by_block(rows, per_file, how, block_rows)
+    listed = Sieve(per_file, FILE)
+    likely = listed.passed(rows)
+    # The second sieve holds the files that passed the first by chance, so a row that it stops is surely listed.
+    strays = Sieve(likely.select(*FILE).distinct().join(per_file, FILE, "left_anti"), FILE)
+    certain = strays.stopped(likely) if how == "left_semi" else listed.stopped(rows)
+    return _join_by_block(strays.passed(likely), per_file, how, block_rows).unionByName(certain)
+
+
+def _join_by_block(rows: DataFrame, per_file: DataFrame, how: str, block_rows: int) -> DataFrame:
+    if "row_idx" not in rows.columns:
+        # Rows that sum up a file have no positions, and are few however long the file is.
+        return rows.join(per_file, FILE, how)
     later_blocks = with_block(_beyond_first_block(rows, block_rows), block_rows).drop("row_idx").distinct()
     per_block = per_file.withColumn("block", F.lit(0)).unionByName(per_file.join(later_blocks, FILE))
     return with_block(rows, block_rows).join(per_block, [*FILE, "block"], how).drop("block")

@@ -32,7 +32,7 @@ class FileReplacement:
         """Give the files these rows in one table. Buckets without any of the files are neither read nor written."""
         stored = self.warehouse.read_parts(table, self.buckets)
         others = join_on_file(stored, self.files, "left_anti", self.load.settings.block_rows)
-        self.warehouse.replace_parts(table, others.unionByName(rows.select(*table.schema.names)), self.buckets)
+        self.warehouse.replace_parts(table, rows, self.buckets, others)
 
     def swap_all_layers(self, raw: DataFrame) -> DataFrame:
         """Validate the files' new raw rows, bring every layer in line, and return the mart figures that changed.

@@ -2,11 +2,13 @@
 
 import atexit
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,8 @@ SESSION_DEFAULTS = {
 
 _PARALLEL_ACTIONS = 8
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_default_users: Counter[tuple[object, str]] = Counter()
+_default_lock = Lock()
 
 
 def build_session(app_name: str = "fieldtally", conf: dict[str, str] | None = None) -> SparkSession:
@@ -43,6 +47,26 @@ def build_session(app_name: str = "fieldtally", conf: dict[str, str] | None = No
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | (conf or {})).getOrCreate()
 
 
+@contextmanager
+def session_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Fill in a setting that the session has not chosen, for as long as any thread is inside such a block."""
+    setting = (spark._jsparkSession, key)
+    with _default_lock:
+        filled = setting in _default_users or spark.conf.get(key, None) is None
+        if filled:
+            spark.conf.set(key, value)
+            _default_users[setting] += 1
+    try:
+        yield
+    finally:
+        if filled:
+            with _default_lock:
+                _default_users[setting] -= 1
+                if not _default_users[setting]:
+                    del _default_users[setting]
+                    spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

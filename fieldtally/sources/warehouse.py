@@ -15,14 +15,14 @@ from functools import partial
 from threading import RLock
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldtally import schemas
 from fieldtally.functions.dates import is_real_month
 from fieldtally.operators.frames import join_matching_nulls
-from fieldtally.runtime import run_together
+from fieldtally.runtime import run_together, session_default
 from fieldtally.sources.storage import Storage
 
 BUCKET = "bucket"
@@ -37,6 +37,13 @@ WHOLE = "whole"
 BUCKETS_SETTING = "spark.fieldtally.buckets"
 _CORES_PER_BUCKET = 8
 
+# A writing task keeps a file open for each partition that it meets, and sorts only what comes after this many.
+_OPEN_FILES = 100
+# With more buckets, two years no longer fit in those files, and each task would leave many tiny ones.
+_FEW_BUCKETS = 4
+# Each open file holds buffers of this size.
+_PAGE_BYTES = 2**18
+
 # A partition, by the values of a table's first partition columns: (month,) or (month, bucket).
 Part = tuple
 
@@ -47,7 +54,7 @@ class Table:
 
     The rows of a `compact` table are gathered by partition before they are written. That suits the
     small tables, where each task would otherwise leave a tiny file in every month. The large ones
-    are gathered only if months have several buckets.
+    are gathered only if months have many buckets.
     """
 
     name: str
@@ -145,7 +152,7 @@ class Warehouse:
         return [tuple(row) for row in self._placed(table, rows).select(*table.layout).distinct().collect()]
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._writer(table, rows, None).save(mode="append")
+        self._save(table, self._arranged(table, rows, None), "append")
         self._written(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -155,9 +162,13 @@ class Warehouse:
     def replace_months(self, table: Table, rows: DataFrame, months: Sequence[str]) -> None:
         self.replace_parts(table, rows, _whole(months))
 
-    def replace_parts(self, table: Table, rows: DataFrame, parts: Sequence[Part] | None) -> None:
+    def replace_parts(
+        self, table: Table, rows: DataFrame, parts: Sequence[Part] | None, kept: DataFrame | None = None
+    ) -> None:
         """Replace some partitions with their share of `rows`, which may be read from them. Others stay.
 
+        `kept` are rows read from those partitions that stay beside the new ones. They are not gathered again.
+
         The old files stay until all new ones are written, so a failed write loses nothing. Only
         the final swap of each folder is not atomic.
         """
@@ -165,7 +176,8 @@ class Warehouse:
             return
         # Spark replaces only the partitions that get rows. One that still has an old file got none.
         old_files = {folder: self.storage.any_entry(folder) for folder in self._folders(table, parts)}
-        self._writer(table, rows, parts).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        rows = self._arranged(table, rows, parts)
+        self._save(table, rows if kept is None else rows.unionByName(self._placed(table, kept)), "overwrite")
         self._empty(table, [folder for folder, file in old_files.items() if file and self.storage.exists(file)])
 
     def clear_months(self, table: Table, months: Sequence[str]) -> None:
@@ -238,15 +250,21 @@ class Warehouse:
             return rows.withColumn(PERIOD, F.when(is_real_month(month), month).otherwise(OTHER_PERIOD))
         return rows if BUCKET in table.schema.names else self.with_bucket(rows)
 
-    def _writer(self, table: Table, rows: DataFrame, parts: Sequence[Part] | None) -> DataFrameWriter:
+    def _arranged(self, table: Table, rows: DataFrame, parts: Sequence[Part] | None) -> DataFrame:
+        """The rows of some partitions with their partition columns, gathered if the table needs that."""
         rows = self._placed(table, rows.to(table.schema))
         if parts is not None:
             rows = rows.where(table.is_in(parts))
-        if table.compact or BUCKET in table.layout and self.buckets > 1:
+        if table.compact or BUCKET in table.layout and self.buckets > _FEW_BUCKETS:
             position = next((name for name in table.schema.names if name.endswith("row_idx")), "0")
             laned = rows.withColumn("lane", F.expr(f"{position} div {self._lane_rows}"))
             rows = laned.hint("rebalance", *table.layout, "lane").drop("lane")
-        return rows.write.format("parquet").option("path", self.path(table)).partitionBy(*table.layout)
+        return rows
+
+    def _save(self, table: Table, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic").option("parquet.page.size", _PAGE_BYTES)
+        with session_default(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
+            writer.parquet(self.path(table), mode, table.layout)
 
 
 def _whole(months: Sequence[str]) -> list[Part]:
