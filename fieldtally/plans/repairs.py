@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.audit import row_outcomes
+from fieldtally.operators.sieve import Sieve
 from fieldtally.operators.spelling import code_alignments
 from fieldtally.plans.load import Load
 from fieldtally.plans.replacement import FileReplacement
@@ -42,7 +43,8 @@ def repaired_rows(warehouse: Warehouse) -> DataFrame:
     """Each repair to a row that is still stored, with the rules that it fails now and its value if it is accepted."""
     repairs = warehouse.read(REPAIRS)
     buckets = warehouse.parts_of(RAW, repairs)
-    raw, clean, exceptions = (warehouse.read_parts(table, buckets) for table in (RAW, CLEAN, EXCEPTIONS))
+    sieve = Sieve(repairs, ROW)
+    raw, clean, exceptions = (sieve.passed(warehouse.read_parts(table, buckets)) for table in (RAW, CLEAN, EXCEPTIONS))
     current = repairs.join(raw, [*_VERSIONED_ROW, "indicator_code"], "left_semi")
     return row_outcomes(current, clean, exceptions).selectExpr(
         *ROW, "report_month", "original_code", "indicator_code", "failed_rules", "clean_value AS recovered_value"
