@@ -1,5 +1,6 @@
-"""Ways of combining frames in which a null key is a key like any other."""
+"""Ways of combining and dealing out frames in which a null key is a key like any other."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -8,6 +9,17 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import total
 
+TASK_ROWS = 500_000
+
+
+def deal(rows: DataFrame, keys: Sequence[str], row_count: int, task_rows: int) -> DataFrame:
+    """Shuffle rows by `keys` into tasks of about `task_rows`, ahead of a step that holds a task's rows in memory.
+
+    Spark sizes tasks by compressed bytes, and at a few bytes a row one split can hold tens of millions of rows.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * max(1, math.ceil(row_count / task_rows / cores)), *keys)
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """Put frames under one another by column name. A column that a frame lacks is null there."""

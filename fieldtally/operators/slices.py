@@ -1,27 +1,30 @@
 """Monthly totals for every combination of breakdowns that a dashboard can filter on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.operators.mart import national_totals
-from fieldtally.runtime import checkpoint, materialize
-from fieldtally.schemas import BREAKDOWNS, MART_KEY, NATIONAL_KEY
+from fieldtally.operators.frames import TASK_ROWS, deal
+from fieldtally.runtime import materialize
+from fieldtally.schemas import BREAKDOWNS, MART_KEY, NATIONAL_KEY, REQUIRED_TEXT
 
 
-def breakdown_slices(clean: DataFrame) -> DataFrame:
+def breakdown_slices(clean: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """The total, exact number of teams and national share for each of the eight subsets of the breakdowns.
 
     The flags `by_<breakdown>` tell a null cell from a breakdown that was summed away.
+    `task_rows` is about how many rows one task adds up; it never changes the result.
     """
-    cells = checkpoint(_cells_with_team_bits(clean))
-    national = materialize(national_totals(cells).withColumnRenamed("actual_value", "national_value"))
+    clean = clean.select(*MART_KEY, "team", "value").dropna(subset=REQUIRED_TEXT)
+    national = materialize(
+        clean.groupBy(*NATIONAL_KEY).agg(F.sum("value").alias("national_value"), F.count("*").alias("row_count"))
+    )
+    cells = _cells_with_team_bits(_in_lanes(clean, national, task_rows))
     kept = {name: F.expr(f"getbit(subset, {bit}) = 1") for bit, name in enumerate(BREAKDOWNS)}
     # With a word's cells side by side, they are multiplied by eight and reduced again without a shuffle.
     slices = (
-        cells.repartition(*NATIONAL_KEY, "word")
-        .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(BREAKDOWNS) - 1))))
+        cells.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(BREAKDOWNS) - 1))))
         .withColumns({name: F.when(flag, F.col(name)) for name, flag in kept.items()})
-        .groupBy(*MART_KEY, "subset", "word")
+        .groupBy(*MART_KEY, "subset", "lane", "word")
         .agg(F.sum("value").alias("value"), F.bit_count(F.bit_or("team_bits")).alias("teams"))
         .groupBy(*MART_KEY, "subset")
         .agg(F.sum("value").alias("actual_value"), F.sum("teams").alias("teams_reporting"))
@@ -36,18 +39,28 @@ def breakdown_slices(clean: DataFrame) -> DataFrame:
     )
 
 
-def _cells_with_team_bits(clean: DataFrame) -> DataFrame:
-    """Mart cells with their teams as a bitmap, one row for each `word` of 64 teams.
+def _in_lanes(clean: DataFrame, national: DataFrame, task_rows: int) -> DataFrame:
+    """Deal rows out by month and indicator. Where those have too many for a task, teams go in several lanes."""
+    (row_count,) = national.agg(F.sum("row_count")).first()
+    # There are fewer of these than tasks.
+    large = national.where(F.col("row_count") > task_rows)
+    lanes = large.select(*NATIONAL_KEY, F.ceil(F.col("row_count") / task_rows).alias("lanes"))
+    lane = F.expr("pmod(xxhash64(team), coalesce(lanes, 1))")
+    laned = clean.join(F.broadcast(lanes), NATIONAL_KEY, "left").withColumn("lane", lane).drop("lanes")
+    return deal(laned, [*NATIONAL_KEY, "lane"], row_count or 0, task_rows)
+
+
+def _cells_with_team_bits(laned: DataFrame) -> DataFrame:
+    """Mart cells with their teams as a bitmap, one row for each `word` of 64 teams of a lane. Nothing is shuffled.
 
     A plain cube with a distinct count would shuffle every row eight times. Bitmaps can be merged
-    instead, and they are dense because the teams of an indicator get consecutive numbers.
+    instead, and they are dense because the teams of a lane get consecutive numbers.
     """
-    pair = ["indicator_code", "team"]
-    # However many rows a team sends, the calendar and the breakdowns bound its cells for an indicator.
-    cells = materialize(clean.groupBy(*MART_KEY, "team").agg(F.sum("value").alias("value")))
-    numbered = cells.select(*pair).distinct().orderBy(*pair).withColumn("team_no", F.monotonically_increasing_id())
+    by_team = Window.partitionBy(*NATIONAL_KEY, "lane").orderBy("team")
+    # However many rows a team sends, the breakdowns bound its cells for a month and indicator.
+    cells = laned.groupBy(*MART_KEY, "lane", "team").agg(F.sum("value").alias("value"))
     return (
-        cells.join(materialize(numbered), pair)
-        .groupBy(*MART_KEY, F.expr("team_no div 64 AS word"))
-        .agg(F.sum("value").alias("value"), F.expr("bit_or(shiftleft(1L, int(team_no % 64))) AS team_bits"))
+        cells.withColumn("team_no", F.dense_rank().over(by_team) - 1)
+        .groupBy(*MART_KEY, "lane", F.expr("team_no div 64 AS word"))
+        .agg(F.sum("value").alias("value"), F.expr("bit_or(shiftleft(1L, team_no % 64)) AS team_bits"))
     )
