@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import TOLERANCE
-from fieldtally.operators.blocks import join_on_file
+from fieldtally.operators.blocks import join_on_file, with_block
 from fieldtally.operators.frames import stack
 from fieldtally.operators.months import batch_months, in_months
 from fieldtally.operators.standardize import standardize
@@ -32,7 +32,7 @@ def first_versions(first: DataFrame, resubmitted: DataFrame, settings: Settings
 def sift_revisions(
     stored: DataFrame, arrived: DataFrame, settings: Settings = DEFAULTS
 ) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that stay and the arrived rows that are new. Both frames have `revision`.
+    """The stored rows of the revisions that arrive again, and the arrived rows that are new. Both have `revision`.
 
     A higher revision replaces the stored file, more rows of the same revision complete it, and a
     lower revision or a retried row brings nothing new.
@@ -45,9 +45,15 @@ def sift_revisions(
     )
     on_file = partial(join_on_file, block_rows=settings.block_rows)
     offered = on_file(arrived, files, "inner").where("revision = offered").select(*ROW, "revision", *CELLS)
-    held_already = on_file(stored.select(*ROW), files.where("offered = held"), "left_semi")
-    kept = on_file(stored, files.where("offered > held"), "left_anti")
-    return kept, offered.join(held_already.hint("merge"), ROW, "left_anti").distinct()
+    continued = materialize(files.where("offered = held").select(*FILE))
+    if continued.isEmpty():
+        kept = stored.limit(0)
+    else:
+        kept = on_file(stored, continued, "left_semi")
+        offered = offered.join(kept.select(*ROW).hint("merge"), ROW, "left_anti")
+    # Retries meet in their block. A file's rows stay side by side, where they compress several times better.
+    new = with_block(offered, settings.block_rows).repartition(*FILE, "block").distinct().drop("block")
+    return kept, new.sortWithinPartitions(*ROW)
 
 
 def changed_observations(first: DataFrame, resubmitted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,7 +9,7 @@ from fieldtally.operators.revisions import sift_revisions
 from fieldtally.plans.load import Load
 from fieldtally.plans.replacement import FileReplacement
 from fieldtally.runtime import checkpoint
-from fieldtally.schemas import FILE, ROW
+from fieldtally.schemas import FILE
 from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, RAW, Warehouse
 
 
@@ -54,6 +54,6 @@ def _revised_files(load: Load, resubmitted: DataFrame) -> tuple[FileReplacement,
     """The files for which a row is new, and all the raw rows that they are to have."""
     stored = load.warehouse.read_parts(RAW, load.warehouse.parts_of(RAW, resubmitted))
     kept, new = sift_revisions(stored, resubmitted, load.settings)
-    new = checkpoint(load.raw_rows(new).repartitionByRange(*ROW))
+    new = checkpoint(load.raw_rows(new))
     files = FileReplacement(load, new)
     return files, files.own(kept).unionByName(new)
