@@ -39,10 +39,14 @@ def with_file_facts(
 
 
 def _compare_within_blocks(rows: DataFrame, rules: Collection[Rule], settings: Settings) -> DataFrame:
-    # As a hash and a struct, a key of several texts sorts and copies about twice as fast.
     packs = {"place": [*FILE, "block"]} | ({"key": OBSERVATION} if Rule.DUPLICATE in rules else {})
+    rows = rows.withColumn("place_hash", F.xxhash64(*packs["place"])).repartition("place_hash")
+    # As a hash and a struct, a key of several texts sorts and copies about twice as fast. But it takes more
+    # bytes, so it is packed after the shuffle.
+    if Rule.DUPLICATE in rules:
+        rows = rows.withColumn("key_hash", F.xxhash64(*OBSERVATION))
     for name, columns in packs.items():
-        rows = rows.withColumns({f"{name}_hash": F.xxhash64(*columns), name: F.struct(*columns)}).drop(*columns)
+        rows = rows.withColumn(name, F.struct(*columns)).drop(*columns)
 
     in_block = Window.partitionBy("place_hash", "place")
     facts = {}
