@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators.blocks import by_file_length, join_on_file
+from fieldtally.operators.blocks import by_file_length, with_block
+from fieldtally.operators.frames import TASK_ROWS, deal
 from fieldtally.operators.running import with_running_totals
 from fieldtally.runtime import materialize
 from fieldtally.schemas import FILE
@@ -30,20 +31,29 @@ def outlier_bounds(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return bounds.select(*FILE, "n", "q1", "q3", "upper_bound")
 
 
-def estimated_outlier_bounds(raw: DataFrame, settings: Settings = DEFAULTS, accuracy: int = 1000) -> DataFrame:
+def estimated_outlier_bounds(
+    raw: DataFrame, settings: Settings = DEFAULTS, accuracy: int = 1000, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Bounds from a quantile sketch that is off by at most 1 / `accuracy` in rank.
 
     Files with too few numbers for a bound are left out. `outlier_rows` is the exact number of
-    values above the returned bound.
+    values above the returned bound. One task sketches about `task_rows` rows.
     """
-    sketched = raw.groupBy(*FILE).agg(
+    place = [*FILE, "block"]
+    values = with_block(raw, settings.block_rows).select(*place, "value")
+    # Spark sorts all rows of a task once it has sketches of more than a few files.
+    dealt = partial(deal, keys=place, row_count=raw.count(), task_rows=task_rows)
+    sketched = dealt(values).groupBy(*FILE).agg(
         F.count("value").alias("n"),
         F.percentile_approx("value", QUARTILES, accuracy).alias("quartiles"),
     )
     # Sketches depend on the order in which they merge, so the estimates are fixed before counting.
     bounds = materialize(with_bound(sketched, settings).where("upper_bound IS NOT NULL"))
+    # A task holds the bounds of its own blocks, and their values stream past unsorted.
+    per_block = dealt(values.select(*place).distinct().join(bounds, FILE))
     return (
-        join_on_file(raw, bounds, "inner", settings.block_rows)
+        dealt(values)
+        .join(per_block.hint("shuffle_hash"), place)
         .groupBy(*bounds.columns)
         .agg(F.count_if(F.expr("value > upper_bound")).alias("outlier_rows"))
     )
