@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import progress
-from fieldtally.operators.frames import side_by_side
-from fieldtally.schemas import MART_KEY, NATIONAL_KEY, REQUIRED_TEXT, ROW
+from fieldtally.operators.frames import side_by_side, stack
+from fieldtally.runtime import materialize
+from fieldtally.schemas import FILE, MART_KEY, NATIONAL_KEY, REQUIRED_TEXT, ROW
 from fieldtally.settings import ERROR
 
 
@@ -63,8 +64,7 @@ def reconcile(raw: DataFrame, clean: DataFrame, exceptions: DataFrame, mart: Dat
     """
     lacks_key = F.greatest(*map(F.isnull, REQUIRED_TEXT))
     errors = exceptions.where(F.col("severity") == ERROR)
-    explained = clean.select(*ROW).union(errors.select(*ROW))
-    unexplained = raw.join(explained.hint("merge"), ROW, "left_anti")
+    unexplained = _unexplained_rows(raw, clean.select(*ROW).union(errors.select(*ROW)))
     mart_keys = mart.groupBy(*MART_KEY).agg(F.count("*").alias("copies"), F.sum("actual_value").alias("value"))
 
     def per_month(layer: DataFrame, **figures) -> DataFrame:
@@ -104,3 +104,21 @@ def damaged_months(audit: DataFrame) -> DataFrame:
         raw_rows != clean_rows + rejected_rows
         OR unexplained_rows + clean_null_rows + repeated_mart_keys > 0
         OR abs(clean_value - mart_value) > 1e-9 * abs(clean_value)""")
+
+
+def _unexplained_rows(raw: DataFrame, explained: DataFrame) -> DataFrame:
+    """The `report_month` of each raw row whose file and position are not among the `explained`. Null matches nothing.
+
+    The layers are compared as bitmaps, one for each `word` of 64 positions, so single rows need no shuffle.
+    """
+    word, bit = "shiftright(row_idx, 6) AS word", "shiftleft(1L, int(row_idx & 63))"
+    has_null = F.greatest(*map(F.isnull, ROW))
+    placed = raw.where(~has_null).selectExpr(*FILE, "report_month", word, f"{bit} AS stored")
+    gaps = materialize(
+        stack(placed, explained.selectExpr(*FILE, word, f"{bit} AS explained"))
+        .groupBy(*FILE, "word")
+        .agg(F.expr("bit_or(stored) & ~coalesce(bit_or(explained), 0) AS missing"))
+        .where("missing != 0")
+    )
+    missing = placed.join(gaps, [*FILE, "word"]).where("stored & missing != 0")
+    return missing.select("report_month").union(raw.where(has_null).select("report_month"))
