@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from fieldtally.plans.backfill import backfill
 from fieldtally.plans.corrections import merge_corrections
 from fieldtally.plans.load import Load
 from fieldtally.sources.warehouse import RAW, TALLIES, Warehouse
@@ -33,3 +34,9 @@ def test_files_are_replaced_when_their_names_cannot_be_broadcast(like_a_cluster,
     changes = merge_corrections(load, revisions_frame(like_a_cluster, file_of_values([9], name="0.csv", revision=1)))
     assert tuples(changes, "age_band", "old_value", "new_value") == [("band 0", 10, 18), ("band 1", 20, 18)]
     assert tuples(load.warehouse.read(TALLIES), "raw_rows") == [(1,)] + [(2,)] * 29
+
+
+def test_a_backfill_does_not_shuffle_raw_rows_to_store_them(like_a_cluster, registry, tmp_path):
+    load = Load(Warehouse(like_a_cluster, str(tmp_path), buckets=2))
+    assert not backfill(load, many_files(like_a_cluster), registry, "2025-01", "2025-03", should_stop=bool)
+    assert rows_by_writing_task(load.warehouse, RAW) == [(0, 60)]
