@@ -12,6 +12,8 @@ SLICE_BYTES = 2 * 2**20
 
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
+# The bytes with which a white space character can begin in UTF-8.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Words(NamedTuple):
@@ -108,6 +110,21 @@ def list_array(items: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
 
 
+def stretch_cuts(data: np.ndarray, bounds: np.ndarray, splits_like_gpt2: bool) -> np.ndarray:
+    """Where texts can be cut into stretches that give the same ids one by one, so that each is encoded once.
+
+    GPT-2's split pattern always begins a match at a space ahead of a character other than white space, and at an
+    ASCII character other than a letter that follows an ASCII letter. Other tokenizers get whole texts.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = True
+    if splits_like_gpt2 and len(data):
+        is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+        is_cut[:-2] |= (data[:-1] == 0x20) & ~_MAY_BEGIN_SPACE[data[1:]] & ~is_cut[1:-1]
+        is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    return np.flatnonzero(is_cut)
+
+
 def between_spaces(texts: pa.Array) -> pa.Array:
     """Each text with a space on either side, so that no word runs on into the next text. Null is empty."""
     return pc.binary_join_element_wise("", texts.cast(pa.string()).fill_null(""), "", " ")

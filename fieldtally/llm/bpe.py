@@ -1,15 +1,16 @@
 """Byte-level BPE encoding and decoding.
 
-Each task gathers its documents into blocks and lists the distinct words of a block. Spark's higher-order
-functions fold the merges over the bytes of each distinct word once, looking ranks up in a literal map. A
-document's ids are then those of its words in a row, and decoding puts the pieces of the ids in a row.
+Each task gathers its documents into blocks, splits each distinct stretch of a block into words and lists the
+distinct parts of those. Spark's higher-order functions fold the merges over the bytes of each distinct part once,
+looking ranks up in a literal map. A document's ids are then those of its parts in a row, and decoding puts the
+pieces of the ids in a row.
 Nothing is shuffled, so no word is a hot key and a lost task is simply run again.
 """
 
 import base64
 from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, count, pairwise
@@ -29,6 +30,8 @@ from fieldtally.llm.arrays import (
     offsets_of,
     returns_memory,
     sized_runs,
+    stretch_cuts,
+    text_runs,
     text_slices,
 )
 from fieldtally.llm.expressions import let, literal
@@ -39,11 +42,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 BLOCK_BYTES = 32 * 2**20
 
-# Distinct words are cut into `parts` that no piece can span, and `words` has the offset of each word's first part.
-# `codes` has the number of each word of each document, and `lengths` counts them. Both binary columns hold int32.
-_BLOCK = "parts array<array<smallint>>, words binary, doc_ids array<bigint>, lengths array<bigint>, codes binary"
-_SLICE_BYTES = 2**18
-_WORDS_PER_BATCH = 2**17
+# Words are cut into `parts` that no piece can span. `spelling` has the number of each part of each distinct stretch,
+# and `firsts` the offset of each stretch in it. `codes` has the number of each stretch of each document, `lengths`
+# counts them, and `sizes` counts its bytes. The binary columns hold int32.
+_BLOCK = (
+    "parts array<array<smallint>>, doc_ids array<bigint>, "
+    "spelling binary, firsts binary, codes binary, lengths binary, sizes binary"
+)
+_SLICE_BYTES = 2**19
 _STEPS_PER_SERIES = 512
 _ID_BITS = 24
 _PLACE_BITS = 5
@@ -125,7 +131,7 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
 
 
 def _merged_blocks(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int) -> DataFrame:
-    """Blocks in which the bytes of each distinct word have become its ids."""
+    """Blocks in which the bytes of each distinct part of a word have become its ids."""
     gather = partial(_blocks, vocabulary.pattern, vocabulary.neighbours(), block_bytes)
     byte_ids = literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
 
@@ -227,59 +233,84 @@ def _merge_all(pieces: Column, at: Column, rank: Column) -> Column:
 def _blocks(
     pattern: str, neighbours: np.ndarray, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    split, slices = regex.compile(pattern).findall, text_slices(batches, min(block_bytes, _SLICE_BYTES))
+    slices = text_slices(batches, min(block_bytes, _SLICE_BYTES))
     for opening in slices:
-        yield _block(chain([opening], slices), split, neighbours, block_bytes)
+        yield _block(chain([opening], slices), pattern, neighbours, block_bytes)
         # This worker now waits while Spark merges, beside another that takes the block apart.
         pa.default_memory_pool().release_unused()
 
 
-def _block(
-    slices: Iterator[pa.RecordBatch], split: Callable[[str], list[str]], neighbours: np.ndarray, block_bytes: int
-) -> pa.RecordBatch:
+def _block(slices: Iterator[pa.RecordBatch], pattern: str, neighbours: np.ndarray, block_bytes: int) -> pa.RecordBatch:
     """One row made of the next slices."""
-    places, codes, doc_ids, lengths, size = defaultdict(count().__next__), array("i"), [], [], 0
+    places, codes, doc_ids, lengths, sizes, size = defaultdict(count().__next__), array("i"), [], [], [], 0
     for batch in slices:
-        for text in batch["text"].to_pylist():
-            words = split(text or "")
-            codes.fromlist(list(map(places.__getitem__, words)))
-            lengths.append(len(words))
+        data, bounds = flat_bytes(batch["text"])
+        cuts = stretch_cuts(data, bounds, pattern == SPLIT_PATTERN)
+        own = binary_array(data, cuts).dictionary_encode()
+        numbers = np.fromiter(map(places.__getitem__, np.asarray(own.dictionary)), np.int32)
+        codes.frombytes(numbers[own.indices.to_numpy()].tobytes())
         doc_ids += batch["doc_id"].to_pylist()
+        lengths += np.diff(np.searchsorted(cuts, bounds)).tolist()
+        sizes += np.diff(bounds).tolist()
         size += batch.nbytes
         if size >= block_bytes:
             break
 
-    data, bounds = flat_bytes(pa.array(list(places), pa.string()))
-    is_cut = np.ones(len(data) + 1, bool)
-    is_cut[1:-1] = ~neighbours[data[:-1], data[1:]]
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
+    stretches = pa.array(list(places), pa.string())
+    del places
+    parts, firsts = _parts(stretches, pattern, neighbours)
+    data, bounds = flat_bytes(parts.dictionary)
     return pa.record_batch(
         {
-            "parts": list_array(list_array(data.astype(np.int16), cuts), [0, len(cuts) - 1]),
-            "words": [np.searchsorted(cuts, bounds).astype(np.int32).tobytes()],
+            "parts": list_array(list_array(data.astype(np.int16), bounds), [0, len(bounds) - 1]),
             "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-            "lengths": [lengths],
-            "codes": binary_array(np.frombuffer(codes, np.int32), np.array([0, len(codes)])),
+            "spelling": _packed(parts.indices),
+            "firsts": _packed(firsts),
+            "codes": _packed(codes),
+            "lengths": _packed(lengths),
+            "sizes": _packed(sizes),
         }
     )
 
 
+def _parts(stretches: pa.Array, pattern: str, neighbours: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The parts of the words of some stretches, and the offset of each stretch's first."""
+    split = regex.compile(pattern).findall
+    parts, counts = [pa.array([], pa.binary()).dictionary_encode()], []
+    for run in text_runs(stretches):
+        words = list(map(split, np.asarray(stretches[run])))
+        data, bounds = flat_bytes(pa.array(list(chain.from_iterable(words)), pa.string()))
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~neighbours[data[:-1], data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        parts.append(binary_array(data, cuts).dictionary_encode())
+        counts += np.diff(np.searchsorted(cuts, bounds[offsets_of(list(map(len, words)))])).tolist()
+    return pa.concat_arrays(parts), offsets_of(counts)
+
+
+def _packed(numbers: np.ndarray | pa.Array | Sequence[int]) -> pa.Array:
+    return binary_array(np.asarray(numbers, np.int32), np.array([0, len(numbers)]))
+
+
 @returns_memory
 def _documents(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take merged blocks apart into `doc_id` and `ids`."""
     for batch in blocks:
-        for parts, firsts, doc_ids, lengths, codes in zip(*batch.columns):
-            starts = parts.values.offsets.to_numpy()[np.frombuffer(firsts.as_buffer(), np.int32)]
-            words = list_array(parts.values.values, starts)
-            offsets, places = offsets_of(lengths.values.to_numpy()), np.frombuffer(codes.as_buffer(), np.int32)
-            for run in sized_runs(np.diff(offsets) + 1, _WORDS_PER_BATCH):
-                bounds = offsets[run.start : run.stop + 1]
-                in_a_row = words.take(places[bounds[0] : bounds[-1]])
-                ids = list_array(in_a_row.values, in_a_row.offsets.to_numpy()[bounds - bounds[0]])
+        for parts, doc_ids, *packed in zip(*batch.columns):
+            spelling, firsts, codes, lengths, sizes = (np.frombuffer(cell.as_buffer(), np.int32) for cell in packed)
+            stretches, offsets = _in_a_row(parts.values, spelling, firsts), offsets_of(lengths)
+            for run in sized_runs(sizes + 1, _SLICE_BYTES):
+                ids = _in_a_row(stretches, codes, offsets[run.start : run.stop + 1])
                 yield pa.record_batch({"doc_id": doc_ids.values[run], "ids": ids})
 
 
+def _in_a_row(lists: pa.ListArray, picks: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """For each run of `picks` between two bounds, the lists with those numbers joined into one."""
+    picked = lists.take(picks[bounds[0] : bounds[-1]])
+    return list_array(picked.values, picked.offsets.to_numpy()[bounds - bounds[0]])
+
+
 def _concatenate(pieces: pa.Array, lists: pa.ListArray) -> pa.Array:
     ids = lists.flatten()
     known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(pieces))), ids, None)

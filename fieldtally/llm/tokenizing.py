@@ -14,14 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fieldtally.llm.arrays import binary_array, flat_bytes, offsets_of, text_slices
+from fieldtally.llm.arrays import binary_array, flat_bytes, offsets_of, stretch_cuts, text_slices
 
 _KNOWN = pa.schema({"stretch": pa.binary(), "ids": pa.binary()})
 _KNOWN_BYTES = 32 * 2**20
 _SLICE_BYTES = 4 * 2**20
 _ENCODED_AT_ONCE = 512
-# The bytes with which a white space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Encoded(NamedTuple):
@@ -68,7 +66,7 @@ class TextEncoder:
         dtype = np.dtype(f"<u{self.id_bytes}")
         for batch in text_slices(batches, _SLICE_BYTES):
             data, bounds = flat_bytes(batch["text"])
-            cuts = self._cuts(data, bounds)
+            cuts = stretch_cuts(data, bounds, self.splits_like_gpt2)
             stretches = binary_array(data, cuts).dictionary_encode()
             packed, starts = flat_bytes(_recall(stretches.dictionary, memory, dtype).take(stretches.indices))
             offsets = starts[np.searchsorted(cuts, bounds)] // self.id_bytes
@@ -84,20 +82,6 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Where texts can be cut into stretches that give the same ids one by one, so that each is encoded once.
-
-        GPT-2's split pattern always begins a match at a space that no white space follows, and at an ASCII
-        character other than a letter that follows an ASCII letter. Other tokenizers get whole texts.
-        """
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.splits_like_gpt2 and len(data):
-            is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-            is_cut[:-2] = (data[:-1] == 0x20) & ~_MAY_BEGIN_SPACE[data[1:]]
-            is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-        is_cut[bounds] = True
-        return np.flatnonzero(is_cut)
-
 
 def _recall(stretches: pa.Array, memory: dict, dtype: np.dtype) -> pa.Array:
     """The packed ids of distinct stretches. Only those that are not known yet go through the tokenizer."""
