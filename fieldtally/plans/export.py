@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import total
@@ -41,8 +41,7 @@ def export_datasets(warehouse: Warehouse, folder: str) -> None:
         write(NATIONAL_SUMMARY, summary)
         write("vw_indicator_trend_national", trend_of(summary))
 
-    # The id is built from the exception's key, so it stays the same when a month is loaded again.
-    identified = exceptions.withColumns({"id": F.concat_ws("/", *ROW, "rule_no"), "row_ref": F.col("row_idx")})
+    identified = exceptions.withColumns({"id": _exception_id(), "row_ref": F.col("row_idx")})
     run_together(
         warehouse.spark,
         write_national_views,
@@ -67,3 +66,14 @@ def control_totals(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     return stack(*run_together(spark, *[partial(measure, *item) for item in CONTROL_COLUMNS.items()]))
+
+
+def _exception_id() -> Column:
+    """Sixteen characters that depend only on the exception's key, and so stay the same when a month is loaded again.
+
+    The key itself would repeat the file's name on every line. These are 96 bits of its SHA-256: the chance that
+    any two of a billion exceptions share them is below one in a hundred billion.
+    """
+    digest = F.sha2(F.concat_ws("/", *ROW, "rule_no"), 256)
+    # A spreadsheet takes a leading plus sign for a formula.
+    return F.replace(F.base64(F.unhex(F.substring(digest, 1, 24))), F.lit("+"), F.lit("_"))
