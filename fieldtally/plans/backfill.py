@@ -1,12 +1,13 @@
 """Loading a long history in steps, so that a run that stops does not have to start over."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fieldtally.operators.audit import layer_counts
-from fieldtally.operators.months import batch_months, month_frame
+from fieldtally.operators.months import batch_months, in_months, month_frame
 from fieldtally.plans.load import Load
 from fieldtally.runtime import run_together
 from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, FINISHED_MONTHS, MART, RAW, Warehouse
@@ -27,7 +28,8 @@ def backfill(
 
     A month is recorded as finished only once its raw rows, clean rows and exceptions are all
     stored. Any other month is replaced whole, so a run may die or be stopped at any point and the
-    next one neither loses nor doubles a row. The mart is rebuilt last, over all stored months.
+    next one neither loses nor doubles a row. Only if its stored raw rows still equal those given do
+    they stay, with their run time. The mart is rebuilt last, over all stored months.
 
     `should_stop` is asked after each step's raw rows are stored, with that step's months, and lets
     a run give way, for instance at the end of its time slot. Returns whether the run got through.
@@ -37,9 +39,11 @@ def backfill(
     in_range = batch_months(rows.where(F.col("batch_month").between(first_month, last_month)))
     pending = [month for month in in_range if month not in finished]
     load.store_registry(registry)
+    raw = load.raw_rows(rows)
     for start in range(0, len(pending), months_per_step):
         months = pending[start : start + months_per_step]
-        load.store_raw(load.raw_rows(rows), months)
+        in_place = _months_in_place(warehouse, raw, months)
+        load.store_raw(raw, [month for month in months if month not in in_place])
         if should_stop(months):
             return False
         _finish(load, months)
@@ -47,6 +51,25 @@ def backfill(
     return True
 
 
+def _months_in_place(warehouse: Warehouse, raw: DataFrame, months: Sequence[str]) -> set[str]:
+    """Those months whose stored rows equal their share of `raw`. Reading both costs less than writing one."""
+    stored = sorted(warehouse.partitions(RAW).keys() & months)
+    if not stored:
+        return set()
+    sides = in_months(raw, stored).to(RAW.schema), warehouse.read(RAW, stored)
+    given, found = run_together(warehouse.spark, *[partial(_checksums, side) for side in sides])
+    return {checksum.batch_month for checksum in given & found}
+
+
+def _checksums(raw: DataFrame) -> set[Row]:
+    """Per month, the count of rows and two digests of all but their run time, in whatever order they come."""
+    # A hash skips nulls, so each column is paired with its null flag.
+    cells = [part for name in raw.columns if name != "loaded_at" for part in (F.isnull(name), name)]
+    hashed = raw.select("batch_month", F.xxhash64(*cells).alias("hash"))
+    digests = F.count("*"), F.bit_xor("hash"), F.sum(F.shiftright("hash", 32))
+    return set(hashed.groupBy("batch_month").agg(*digests).collect())
+
+
 def _finish(load: Load, months: Sequence[str]) -> None:
     spark = load.warehouse.spark
     raw = load.warehouse.read(RAW, months)

@@ -93,7 +93,8 @@ def table_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a backfill in the middle of its last month, restart it, and report each month."""
     rows, registry = read_submissions(spark, data_dir)
-    first, last = rows.agg(F.min("batch_month"), F.max("batch_month")).first()
+    history = batch_months(rows.where("batch_month IS NOT NULL"))
+    first, last = min(history, default=None), max(history, default=None)
     root = scratch_folder(spark, "warehouse")
     backfill(Load(Warehouse(spark, root)), rows, registry, first, last, should_stop=lambda months: last in months)
     backfill(Load(Warehouse(spark, root)), rows, registry, first, last)

@@ -43,6 +43,14 @@ _OPEN_FILES = 100
 _FEW_BUCKETS = 4
 # Each open file holds buffers of this size.
 _PAGE_BYTES = 2**18
+# Rows lie in no order of these texts, so their least and greatest rule out no page, yet cost two comparisons a cell.
+_UNORDERED_TEXTS = ["source_file", "team", "indicator_code", *schemas.BREAKDOWNS, "submitted_on", "field", "issue"]
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    "parquet.page.size": _PAGE_BYTES,
+    "parquet.size.statistics.enabled": False,
+    **{f"parquet.column.statistics.enabled#{name}": False for name in _UNORDERED_TEXTS},
+}
 
 # A partition, by the values of a table's first partition columns: (month,) or (month, bucket).
 Part = tuple
@@ -262,9 +270,13 @@ class Warehouse:
         return rows
 
     def _save(self, table: Table, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic").option("parquet.page.size", _PAGE_BYTES)
-        with session_default(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
-            writer.parquet(self.path(table), mode, table.layout)
+        spark = rows.sparkSession
+        with (
+            session_default(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)),
+            # By default Spark turns each timestamp into twelve bytes, which are slower to encode than a number.
+            session_default(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"),
+        ):
+            rows.write.options(**_WRITE_OPTIONS).parquet(self.path(table), mode, table.layout)
 
 
 def _whole(months: Sequence[str]) -> list[Part]:
