@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import progress
 from fieldtally.operators.frames import side_by_side, stack
+from fieldtally.operators.months import batch_months, in_months
 from fieldtally.runtime import materialize
 from fieldtally.schemas import FILE, MART_KEY, NATIONAL_KEY, REQUIRED_TEXT, ROW
 from fieldtally.settings import ERROR
@@ -60,11 +61,9 @@ def reconcile(raw: DataFrame, clean: DataFrame, exceptions: DataFrame, mart: Dat
     """Measure each layer on its own, per month that raw rows name, so that a damaged layer shows.
 
     In sound layers, raw is clean plus rejected, the mart's total is the clean total, and
-    `unexplained_rows`, `clean_null_rows` and `repeated_mart_keys` are 0.
+    `unexplained_rows`, `clean_null_rows` and `repeated_mart_keys` are 0. Such layers are each read once.
     """
-    lacks_key = F.greatest(*map(F.isnull, REQUIRED_TEXT))
-    errors = exceptions.where(F.col("severity") == ERROR)
-    unexplained = _unexplained_rows(raw, clean.select(*ROW).union(errors.select(*ROW)))
+    words = materialize(_word_tallies(raw, clean, exceptions.where(F.col("severity") == ERROR)))
     mart_keys = mart.groupBy(*MART_KEY).agg(F.count("*").alias("copies"), F.sum("actual_value").alias("value"))
 
     def per_month(layer: DataFrame, **figures) -> DataFrame:
@@ -72,10 +71,8 @@ def reconcile(raw: DataFrame, clean: DataFrame, exceptions: DataFrame, mart: Dat
 
     measured = side_by_side(
         ["report_month"],
-        per_month(raw, raw_rows=F.count("*"), raw_null_rows=F.count_if(lacks_key)),
-        per_month(clean, clean_rows=F.count("*"), clean_null_rows=F.count_if(lacks_key), clean_value=F.sum("value")),
-        per_month(errors, rejected_rows=F.count_distinct(*ROW)),
-        per_month(unexplained, unexplained_rows=F.count("*")),
+        words.drop(*FILE, "word", "explained", "missing"),
+        per_month(_unexplained_rows(raw, words), unexplained_rows=F.count("*")),
         per_month(
             mart_keys,
             mart_rows=F.sum("copies"),
@@ -106,19 +103,51 @@ def damaged_months(audit: DataFrame) -> DataFrame:
         OR abs(clean_value - mart_value) > 1e-9 * abs(clean_value)""")
 
 
-def _unexplained_rows(raw: DataFrame, explained: DataFrame) -> DataFrame:
-    """The `report_month` of each raw row whose file and position are not among the `explained`. Null matches nothing.
+def _with_bit(rows: DataFrame) -> DataFrame:
+    """Add the `word` of 64 positions that a row lies in, and its `bit` there, which is 0 without a file or position."""
+    has_null = F.greatest(*map(F.isnull, ROW))
+    bit = F.when(has_null, 0).otherwise(F.expr("shiftleft(1L, int(row_idx & 63))"))
+    return rows.withColumns({"word": F.shiftright("row_idx", 6), "bit": bit})
+
+
+def _word_tallies(raw: DataFrame, clean: DataFrame, errors: DataFrame) -> DataFrame:
+    """The figures of three layers per file, word and named month, so single rows need no shuffle.
 
-    The layers are compared as bitmaps, one for each `word` of 64 positions, so single rows need no shuffle.
+    `explained` has the bits of the clean and rejected rows, and `missing` those of the other raw rows.
+    `unexplained_rows` counts only the raw rows without a file or position, which nothing can match.
     """
-    word, bit = "shiftright(row_idx, 6) AS word", "shiftleft(1L, int(row_idx & 63))"
-    has_null = F.greatest(*map(F.isnull, ROW))
-    placed = raw.where(~has_null).selectExpr(*FILE, "report_month", word, f"{bit} AS stored")
+    place = [*FILE, "word", "report_month"]
+    bit, lacks_key = F.col("bit"), F.greatest(*map(F.isnull, REQUIRED_TEXT))
+    layers = stack(
+        _with_bit(raw).select(*place, bit.alias("stored"), lacks_key.alias("raw_lacks_key")),
+        _with_bit(clean).select(*place, bit.alias("accepted"), lacks_key.alias("clean_lacks_key"), "value"),
+        _with_bit(errors).select(*place, bit.alias("rejected")),
+    )
+    explained = F.expr("coalesce(bit_or(accepted), 0) | coalesce(bit_or(rejected), 0)")
+    return layers.groupBy(*place).agg(
+        F.count("stored").alias("raw_rows"),
+        F.count_if("raw_lacks_key").alias("raw_null_rows"),
+        F.count("accepted").alias("clean_rows"),
+        F.count_if("clean_lacks_key").alias("clean_null_rows"),
+        F.sum("value").alias("clean_value"),
+        F.bit_count(F.bit_or("rejected")).alias("rejected_rows"),
+        F.count_if(F.col("stored") == 0).alias("unexplained_rows"),
+        explained.alias("explained"),
+        F.bit_or("stored").bitwiseAND(F.bitwise_not(explained)).alias("missing"),
+    )
+
+
+def _unexplained_rows(raw: DataFrame, words: DataFrame) -> DataFrame:
+    """The `report_month` of each raw row whose bit the `words` do not explain, under whatever month they name.
+
+    Only the month folders in which a bit is missing are read.
+    """
+    months = batch_months(words.where("missing != 0"))
     gaps = materialize(
-        stack(placed, explained.selectExpr(*FILE, word, f"{bit} AS explained"))
+        in_months(words, months)
         .groupBy(*FILE, "word")
-        .agg(F.expr("bit_or(stored) & ~coalesce(bit_or(explained), 0) AS missing"))
+        .agg(F.expr("bit_or(missing) & ~bit_or(explained) AS missing"))
         .where("missing != 0")
     )
-    missing = placed.join(gaps, [*FILE, "word"]).where("stored & missing != 0")
-    return missing.select("report_month").union(raw.where(has_null).select("report_month"))
+    suspects = _with_bit(in_months(raw, months)).join(gaps, [*FILE, "word"])
+    return suspects.where("bit & missing != 0").select("report_month")

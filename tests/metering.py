@@ -1,5 +1,6 @@
 """How much data Spark moves to compute a frame."""
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 
@@ -17,3 +18,14 @@ def shuffled(frame: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
 
     frame.collect()
     return below(frame._jdf.queryExecution().executedPlan())
+
+
+def metered(frame: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same rows, counted each time that they are read."""
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema)

@@ -5,7 +5,7 @@ from fieldtally.operators.audit import reconcile
 from fieldtally.runtime import materialize
 from tests.builders import file_of_values, frame
 from tests.comparing import tuples
-from tests.metering import shuffled
+from tests.metering import metered, shuffled
 
 
 def test_lost_rows_are_counted_without_shuffling_the_sound_ones(spark):
@@ -17,3 +17,34 @@ def test_lost_rows_are_counted_without_shuffling_the_sound_ones(spark):
     audit = reconcile(materialize(raw), materialize(clean), log, frame(spark, [], schemas.MART))
     assert shuffled(audit) < 640
     assert tuples(audit, "raw_rows", "rejected_rows", "unexplained_rows") == [(6405, 1, 6)]
+
+
+def test_sound_layers_are_each_read_once(like_a_cluster):
+    spark = like_a_cluster
+    rows = [row | {"value": 1.0, "severity": "error"} for row in file_of_values([1] * 200)]
+    layers = [(rows, schemas.RAW), (rows[:150], schemas.CLEAN), (rows[150:] * 2, schemas.EXCEPTIONS)]
+    meters = [spark.sparkContext.accumulator(0) for _ in layers]
+    stored = [metered(frame(spark, *layer), meter) for layer, meter in zip(layers, meters)]
+    audit = reconcile(*stored, frame(spark, [], schemas.MART))
+    assert tuples(audit, "raw_rows", "clean_rows", "rejected_rows", "unexplained_rows") == [(200, 150, 50, 0)]
+    assert [meter.value for meter in meters] == [200, 150, 100]
+
+
+def test_rows_match_by_file_and_position_whatever_month_they_name(spark):
+    # These damaged layers are made up for the test.
+    rows = [row | {"value": 2.0, "severity": "error", "report_month": "2025-01"} for row in file_of_values([2] * 4)]
+    moved, rejected, lost, undated = *rows[:3], rows[3] | {"report_month": None}
+    placeless = [moved | {name: None} for name in schemas.ROW]
+    raw = frame(spark, [moved, rejected, lost, lost, undated, *placeless], schemas.RAW)
+    clean = frame(spark, [moved | {"report_month": None}, *placeless], schemas.CLEAN)
+    log = frame(spark, [rejected, rejected, undated | {"report_month": "2024-12"}, *placeless], schemas.EXCEPTIONS)
+    audit = reconcile(raw, clean, log, frame(spark, [], schemas.MART))
+    assert {row.report_month: row[1:] for row in audit.collect()} == {
+        "2025-01": (7, 3, 0, 1, 5, 0, 0, 0, 6.0, 0.0),
+        None: (1, 1, 0, 0, 0, 1, 1, 0, 2.0, 0.0),
+    }
+
+
+def test_empty_layers_give_an_empty_audit(spark):
+    layers = [frame(spark, [], schema) for schema in (schemas.RAW, schemas.CLEAN, schemas.EXCEPTIONS, schemas.MART)]
+    assert reconcile(*layers).collect() == []
