stream_warehouse_sync: append new files to their buckets

Symptom: Each batch of landed files read and rewrote all stored rows of its buckets in every layer and summed the clean rows again, even where it replaced nothing.
Evidence: On 7.0 million loaded rows the query read 161.0 million rows in 138 scans and 201 stages, shuffled 970 MB, wrote 370 MB and took 470 s of task CPU.
Fix: A bucket that holds none of the batch's files is appended to, and its subtotals grow by the new rows; other buckets are rewritten as before. Tallies are written first, so a retry replaces what a failed attempt added, and an append no longer commits files left by a killed one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4175 -> 3492 s, shuffle 7.23 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 5.17 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 21032 -> 16538 s, shuffle 40.62 -> 39.87 GB, spill 0.00 -> 0.00 GB, read 52.60 -> 35.58 GB, longest task 104 -> 100 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 4830 -> 3809 s, shuffle 7.47 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 5.59 GB, longest task 41 -> 39 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -7,22 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.blocks import join_on_file
-from fieldtally.operators.mart import mart_changes, with_targets
+from fieldtally.operators.frames import stack
+from fieldtally.operators.mart import folder_subtotals, mart_changes, with_targets
 from fieldtally.operators.reports import file_tallies
 from fieldtally.plans.load import Load
 from fieldtally.runtime import checkpoint, materialize, run_together
 from fieldtally.schemas import FILE, MART_KEY
-from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, RAW, REGISTRY, SUBTOTALS, TALLIES, Table
+from fieldtally.sources.warehouse import CLEAN, EXCEPTIONS, MART, RAW, REGISTRY, SUBTOTALS, TALLIES, Part, Table
 
 
 class FileReplacement:
-    """Some files of a warehouse, named by any frame of their rows, that are to get other rows or none."""
+    """Some files of a warehouse, named by any frame of their rows, that are to get other rows or none.
 
-    def __init__(self, load: Load, files: DataFrame) -> None:
+    With `append_new`, a bucket that holds none of the files yet is appended to instead of rewritten. Finding
+    those buckets takes a scan of file names, which pays where most files are new.
+    """
+
+    def __init__(self, load: Load, files: DataFrame, append_new: bool = False) -> None:
         self.load = load
         self.warehouse = load.warehouse
         self.files = materialize(files.select(*FILE).distinct())
         self.buckets = self.warehouse.parts_of(RAW, self.files)
+        self._appended = self._buckets_without_the_files() if append_new else []
+        self._rewritten = _without(self.buckets, self._appended)
 
     def own(self, rows: DataFrame) -> DataFrame:
         """Those of the rows that belong to the files."""
@@ -30,14 +37,18 @@ class FileReplacement:
 
     def swap(self, table: Table, rows: DataFrame) -> None:
         """Give the files these rows in one table. Buckets without any of the files are neither read nor written."""
-        stored = self.warehouse.read_parts(table, self.buckets)
-        others = join_on_file(stored, self.files, "left_anti", self.load.settings.block_rows)
-        self.warehouse.replace_parts(table, rows, self.buckets, others)
+        if self._rewritten:
+            stored = self.warehouse.read_parts(table, self._rewritten)
+            others = join_on_file(stored, self.files, "left_anti", self.load.settings.block_rows)
+            self.warehouse.replace_parts(table, rows, self._rewritten, others)
+        if self._appended:
+            self.warehouse.append(table, self._to_append(rows))
 
     def swap_all_layers(self, raw: DataFrame) -> DataFrame:
         """Validate the files' new raw rows, bring every layer in line, and return the mart figures that changed.
 
         The raw table goes last. Callers tell from it what is left to do, so after a failure they do it all again.
+        The tallies go first. A second attempt finds the files there, and so replaces what the first appended.
         """
         if unsummed := self.load.unsummed_months():
             self.load.rebuild_mart(unsummed)
@@ -46,25 +57,53 @@ class FileReplacement:
 
         def clean_then_mart() -> DataFrame:
             self.swap(CLEAN, validated.clean())
-            return self._merge_mart()
+            return self._merge_mart(self._revised_subtotals(validated.clean()))
 
-        changes, *_ = run_together(
+        self.swap(TALLIES, file_tallies(validated.scored()))
+        changes, _ = run_together(
             self.warehouse.spark,
             clean_then_mart,
             partial(self.swap, EXCEPTIONS, self.load.exception_log(validated)),
-            partial(self.swap, TALLIES, file_tallies(validated.scored())),
         )
         self.swap(RAW, validated.rows)
         return changes
 
-    def _merge_mart(self) -> DataFrame:
-        """The buckets' subtotals are added up anew rather than adjusted, so the result equals a full rebuild."""
+    def _buckets_without_the_files(self) -> list[Part]:
+        """The small tallies are asked first, but a raw table may also have been stored without them."""
+        buckets = self.buckets
+        for table in (TALLIES, RAW):
+            names = self.warehouse.read_parts(table, buckets).select(*FILE).distinct()
+            buckets = _without(buckets, self.warehouse.parts_of(table, names.join(self.files, FILE, "left_semi")))
+        return buckets
+
+    def _to_append(self, rows: DataFrame) -> DataFrame:
+        return self.warehouse.with_bucket(rows).where(RAW.is_in(self._appended))
+
+    def _revised_subtotals(self, new_clean: DataFrame) -> DataFrame:
+        """Rewritten buckets are added up anew. Nothing is ever subtracted, so the result equals a full rebuild."""
+        warehouse = self.warehouse
+        rewritten = warehouse.read_parts(CLEAN, self._rewritten)
+        if not self._appended:
+            return self.load.subtotals(rewritten)
+        figures = stack(
+            warehouse.with_bucket(rewritten),
+            warehouse.read_parts(SUBTOTALS, self._appended),
+            self._to_append(new_clean),
+        )
+        return checkpoint(folder_subtotals(figures))
+
+    def _merge_mart(self, revised: DataFrame) -> DataFrame:
+        """Give the buckets their `revised` subtotals, and the mart the figures that follow from them."""
         warehouse = self.warehouse
         mart, subtotals, registry = map(warehouse.read, (MART, SUBTOTALS, REGISTRY))
-        revised = self.load.subtotals(warehouse.read_parts(CLEAN, self.buckets))
         changed = mart_changes(mart, subtotals, revised, SUBTOTALS.is_in(self.buckets))
         changes = checkpoint(with_targets(changed.withColumn("actual_value", F.col("new_value")), registry))
         # The mart goes first: while the old subtotals stand, a repeated run still finds the affected rows.
         warehouse.merge(MART, changes, MART_KEY, deleted=F.col("change") == "deleted")
         warehouse.replace_parts(SUBTOTALS, revised, self.buckets)
         return changes.selectExpr(*MART_KEY, "change", "old_value", "new_value", "progress_to_target AS new_progress")
+
+
+def _without(buckets: list[Part], others: list[Part]) -> list[Part]:
+    left_out = set(others)
+    return [bucket for bucket in buckets if bucket not in left_out]

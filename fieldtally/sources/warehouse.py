@@ -9,6 +9,7 @@ job at a time.
 
 import json
 import math
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -160,7 +161,9 @@ class Warehouse:
         return [tuple(row) for row in self._placed(table, rows).select(*table.layout).distinct().collect()]
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._save(table, self._arranged(table, rows, None), "append")
+        # Under the default attempt number, Hadoop would also commit the task files that a killed append left behind.
+        with session_default(rows.sparkSession, "mapreduce.job.application.attempt.id", str(secrets.randbits(31))):
+            self._save(table, self._arranged(table, rows, None), "append")
         self._written(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:

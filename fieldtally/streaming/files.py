@@ -89,7 +89,7 @@ def _store_landings(load: Load, files: DataFrame) -> None:
     current = _current_landings(stack(logged, new), warehouse.read_parts(RAW, buckets))
     winners = materialize(current.join(new, "file_id", "left_semi").withColumnRenamed("file_id", "winner"))
 
-    replacement = FileReplacement(load, winners)
+    replacement = FileReplacement(load, winners, append_new=True)
     if replacement.buckets:
         winning = join_on_file(lines, winners, "inner", load.settings.block_rows).where("file_id = winner")
         replacement.swap_all_layers(load.raw_rows(submitted_rows(winning)))
