@@ -23,10 +23,16 @@ def replay_rejected(load: Load) -> None:
     A second replay finds nothing to repair and writes nothing.
     """
     warehouse = load.warehouse
-    alignments = materialize(code_alignments(warehouse.read(RAW), warehouse.read(REGISTRY)))
-    repairs = materialize(
+    registry = warehouse.read(REGISTRY)
+    unregistered = materialize(
         warehouse.read(RAW)
-        .join(alignments, "indicator_code")
+        .select(*_VERSIONED_ROW, "report_month", "indicator_code")
+        .where("indicator_code IS NOT NULL")
+        .join(registry, "indicator_code", "left_anti")
+    )
+    alignments = materialize(code_alignments(unregistered, registry))
+    repairs = materialize(
+        unregistered.join(alignments, "indicator_code")
         .withColumns({"original_code": F.col("indicator_code"), "repaired_at": F.lit(load.run_time)})
         .withColumn("indicator_code", F.col("registered_code"))
         .to(REPAIRS.schema)

@@ -1,11 +1,12 @@
-"""Reporting a few repairs among many stored rows."""
+"""Finding and reporting a few repairs among many stored rows."""
 
 from fieldtally import schemas
-from fieldtally.plans.repairs import repaired_rows
-from fieldtally.sources.warehouse import CLEAN, RAW, REPAIRS
-from tests.builders import file_of_values, frame
+from fieldtally.plans.load import Load
+from fieldtally.plans.repairs import repaired_rows, replay_rejected
+from fieldtally.sources.warehouse import CLEAN, MART, RAW, REPAIRS
+from tests.builders import file_of, file_of_values, frame
 from tests.comparing import tuples
-from tests.metering import shuffled
+from tests.metering import metered, shuffled
 
 
 def test_rows_without_a_repair_are_not_shuffled(like_a_cluster, warehouse):
@@ -16,3 +17,26 @@ def test_rows_without_a_repair_are_not_shuffled(like_a_cluster, warehouse):
     repaired = repaired_rows(warehouse)
     assert shuffled(repaired) < 20
     assert tuples(repaired, "row_idx", "original_code", "failed_rules", "recovered_value") == [(7, "a", [], 3.0)]
+
+
+def test_one_pass_over_raw_finds_the_repairs_among_odd_codes(spark, warehouse, registry, monkeypatch):
+    # These misspelt and missing codes are made up for the test.
+    rows = file_of(*[{"indicator_code": code} for code in ("A", " a", "a_", None, "", "_", "Z")])
+    rows[2]["value"] = None
+    rows.append(rows[2])
+    Load(warehouse).run(frame(spark, rows), registry)
+    read, rows_read = warehouse.read, spark.sparkContext.accumulator(0)
+
+    def metered_read(table, months=None):
+        return metered(read(table, months), rows_read) if table is RAW else read(table, months)
+
+    monkeypatch.setattr(warehouse, "read", metered_read)
+    replay_rejected(Load(warehouse))
+
+    assert tuples(repaired_rows(warehouse), "row_idx", "original_code", "failed_rules", "recovered_value") == [
+        (1, " a", [], 10.0),
+        *[(2, "a_", [4, 4, 6, 6, 11], None)] * 2,
+    ]
+    assert [row.indicator_code for row in read(RAW).sort("row_idx").collect()] == [*"AAAA", None, "", "_", "Z"]
+    assert tuples(read(MART), "actual_value") == [(10.0,), (10.0,)]
+    assert rows_read.value == len(rows)
